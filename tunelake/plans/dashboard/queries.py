@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.dashboard import estimates, plays, sessions
-from tunelake.plans.warehouse.queries import unstored_wide
+from tunelake.plans.warehouse.adhoc import unstored_wide
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.tables import read_events, read_table
 

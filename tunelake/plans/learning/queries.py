@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.learning import churn, forecast, recommender, segments
+from tunelake.plans.warehouse.adhoc import with_dimensions
 from tunelake.plans.warehouse.models import DIM_SONGS
-from tunelake.plans.warehouse.queries import with_dimensions
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.tables import read_table, read_tables
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.quality import catalogue, events, messages, star
+from tunelake.plans.warehouse.adhoc import unstored_facts, with_dimensions
 from tunelake.plans.warehouse.models import DIM_SONGS, DIM_USERS
-from tunelake.plans.warehouse.queries import unstored_facts, with_dimensions
 from tunelake.sources.tables import read_table, read_tables
 
 

@@ -3,46 +3,19 @@
 from __future__ import annotations
 
 import datetime
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.plans.warehouse import incremental, models
+from tunelake.plans.warehouse.adhoc import with_dimensions
 from tunelake.plans.warehouse.models import Model
-from tunelake.session import concurrently, materialize
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.replay import growing_snapshots
 from tunelake.sources.tables import read_table, read_tables
 
 
-def with_dimensions(
-    spark: SparkSession, data_dir: str, wanted: Sequence[Model] = models.DIMENSIONS
-) -> Mapping[str, DataFrame]:
-    """The source tables plus dimensions for reports that have no warehouse to read from.
-
-    Those that grow with the data are put into scratch space, so that joins know their true sizes.
-    """
-    sources = read_tables(spark, data_dir, *models.SOURCES)
-
-    def prepare(model: Model) -> tuple[str, DataFrame]:
-        rows = model.compute(spark, sources)
-        return model.name, materialize(rows) if model.inputs else rows
-
-    return sources | dict(concurrently(spark, prepare, wanted))
-
-
-def unstored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows as a plan, of which a report computes only what it uses."""
-    return models.FACT_STREAMS.compute(spark, with_dimensions(spark, data_dir))
-
-
-def unstored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide rows as a plan, of which a report computes only what it uses."""
-    star = with_dimensions(spark, data_dir)
-    return models.WIDE_STREAMS.compute(spark, {**star, "fact_streams": models.FACT_STREAMS.compute(spark, star)})
-
-
 def _build(spark: SparkSession, data_dir: str, layers: Sequence[Sequence[Model]]) -> dict[str, DataFrame]:
     return models.build_models(Warehouse.scratch(spark), read_tables(spark, data_dir, *models.SOURCES), layers)
 

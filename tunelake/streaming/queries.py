@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tunelake.functions.clock import hour_start
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import read_landed
+from tunelake.plans.warehouse.adhoc import with_dimensions
 from tunelake.plans.warehouse.models import DIM_ARTISTS, DIM_SONGS, DIM_USERS
-from tunelake.plans.warehouse.queries import with_dimensions
 from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, MESSAGE_KEY, PAGE_VIEWS, TOPICS, Topic
 from tunelake.sinks.database import URL_VARIABLE, Database
 from tunelake.sinks.tables import Warehouse
