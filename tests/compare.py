@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import definitions
@@ -30,6 +31,10 @@ def defined_rows(connection: duckdb.DuckDBPyConnection, name: str) -> list[tuple
     return connection.sql(definitions.sql(name)).fetchall()
 
 
+def source_rows(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def substitute(connection: duckdb.DuckDBPyConnection, table: str, query: str) -> None:
     """Let a source table's name stand for the result of a query."""
     connection.sql(f"CREATE TABLE {table}_substitute AS {query}")
@@ -78,4 +83,7 @@ def settings(spark: SparkSession, values: dict[str, object]):
         yield
     finally:
         for key, value in former.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -1,4 +1,4 @@
-"""One local session for all tests, and the folders of sample tables."""
+"""One local session for all tests, and the folders of source tables."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ import time
 
 import pytest
 
+from tests.odd_tables import odd_tables, write_tables
 from tunelake.session import start_session
 from tunelake.sinks.tables import Warehouse
 
@@ -46,3 +47,19 @@ def medium_dir():
 @pytest.fixture(scope="session")
 def large_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["medium", "odd"])
+def data_dir(request):
+    """Realistic tables, then awkward ones."""
+    return request.getfixturevalue(f"{request.param}_dir")

@@ -37,11 +37,15 @@ PAGES = ["NextSong"] * 5 + ["Home", "Upgrade", "Upgrade", "Submit Upgrade", "Err
 STATES = {"AB": "Abland", "CD": "Cedia", "EF": "Efton"}
 
 
+def arrow_table(name: str, rows: list[dict]) -> pa.Table:
+    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in SOURCE_TABLES[name].items()])
+    return pa.Table.from_pylist(rows, schema)
+
+
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
     """Write every source table; those not given are empty, and columns not given are null."""
-    for name, declared in SOURCE_TABLES.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in declared.items()])
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in SOURCE_TABLES:
+        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -185,11 +189,11 @@ def _lookup_files() -> list[dict]:
         "," * 12,
     ]
     files = {
-        "a.csv": ("songs", "﻿" + "\n".join([header, *records])),
+        "a.csv": ("songs", "\ufeff" + "\n".join([header, *records])),
         "b.csv": ("songs", "\r\n".join([header, *records, ""])),
         "header only.csv": ("songs", header),
         "empty.csv": ("songs", ""),
-        "states.csv": ("state_codes", '﻿code,name\r\nGH,"Gehl, Isles of"\r\nNA,\r\n \r\ncode,name\r\nIJ,Ijsland'),
+        "states.csv": ("state_codes", '\ufeffcode,name\r\nGH,"Gehl, Isles of"\r\nNA,\r\n \r\ncode,name\r\nIJ,Ijsland'),
         "notes.csv": ("notes", "a,b\n1,2\n"),
     }
     return [{"file_name": name, "lookup_name": lookup, "content": content} for name, (lookup, content) in files.items()]

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.schemas import SONGS, STATE_CODES, columns
+from tunelake.plans.staging.us_states import US_STATES
+from tunelake.schemas import SONGS, STATE_CODES, columns, ddl
 from tunelake.session import cached
 from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
 from tunelake.sources.csv_files import parse_records, split_records
@@ -27,3 +28,11 @@ def load_lookup(warehouse: Warehouse, name: str, files: DataFrame) -> None:
     with cached(records.withColumn("record", F.when(F.col("rejected"), F.col("record")))) as parsed:
         warehouse.table(rejects_table(name)).replace(parsed.where("rejected"))
         warehouse.table(lookup_table(name)).replace(parsed.where("NOT rejected"))
+
+
+def seed_state_codes(warehouse: Warehouse) -> None:
+    """Store the default state list, unless the warehouse has one."""
+    table = warehouse.table(lookup_table("state_codes"))
+    if not table.exists():
+        states = [(None, code, name) for code, name in US_STATES.items()]
+        table.replace(warehouse.spark.createDataFrame(states, ddl(table.spec.columns)))
