@@ -104,7 +104,8 @@ def _songs(rng: random.Random) -> list[dict]:
         measures = dict.fromkeys(SOURCE_TABLES["songs"], 0) | {
             name: rng.randrange(1, 200) / 2 for name, kind in SOURCE_TABLES["songs"].items() if kind == "double"
         }
-        names = {"artist_name": rng.choice(ARTISTS[:-1]), "title": rng.choice(TITLES), "artist_location": rng.choice("Zé")}
+        texts = {"artist_name": ARTISTS[:-1], "title": TITLES, "artist_location": "Zé"}
+        names = {name: rng.choice(values) for name, values in texts.items()}
         return _with_nulls(rng, measures | names, 0.08) | {"song_id": f"S{rng.randrange(260):03}"}
 
     rows = [song() for _ in range(320)]
@@ -125,7 +126,8 @@ def _messages(rng: random.Random) -> list[dict]:
             sent[key] = rng.choice([str(sent[key]), "", "n/a", [1], {"a": 1}, True, 7, 10**15])
         payload = json.dumps(sent, ensure_ascii=rng.random() < 0.5, indent=rng.choice([None, None, 1]))
         if rng.random() < 0.12:
-            payload = rng.choice([None, "", " \n", "{}", "[]", "null", "7", payload[:-9], payload + " x", f"[{payload}]"])
+            damaged = [payload[:-9], payload + " x", f"[{payload}]"]
+            payload = rng.choice([None, "", " \n", "{}", "[]", "null", "7", *damaged])
         for _ in range(rng.choice([1, 1, 1, 2])):
             place = (rng.choice([topic.name] * 20 + ["other_events"]), rng.choice([0, 0, 1]))
             offsets[place] = offsets.get(place, 2**33) + rng.choice([1, 1, 1, 1, 2, 9000])

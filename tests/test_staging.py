@@ -15,7 +15,7 @@ from tunelake.functions.text import repair_text
 from tunelake.plans.staging import bronze, lookups, queries, tables
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.quarantine import QUARANTINE, bad_messages, quarantine
-from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, TOPIC_NAMES, TOPICS
+from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, TOPICS, TOPIC_NAMES
 from tunelake.sources.csv_files import read_csv_files
 
 

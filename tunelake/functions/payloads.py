@@ -8,6 +8,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+JSON_KINDS = ("null", "string", "number", "boolean", "nested")
+
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL_KEY = "end_of_payload"
 
@@ -51,14 +53,13 @@ def sole_value(payload: Column) -> Column:
     return F.transform(F.array(F.try_parse_json(_sealed(payload))), unseal)[0]
 
 
-def json_kind(value: Column) -> Column:
-    """'null', 'string', 'boolean', 'nested' (an array or object) or 'number' for a variant."""
-    kind = F.schema_of_variant(value)
+def json_kind(variant_type: Column) -> Column:
+    """Which of :data:`JSON_KINDS` a value is, given the type that ``schema_of_variant`` finds for it."""
     return (
-        F.when(kind == "VOID", "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("ARRAY") | kind.startswith("OBJECT"), "nested")
+        F.when(variant_type == "VOID", "null")
+        .when(variant_type == "STRING", "string")
+        .when(variant_type == "BOOLEAN", "boolean")
+        .when(variant_type.startswith("ARRAY") | variant_type.startswith("OBJECT"), "nested")
         .otherwise("number")
     )
 

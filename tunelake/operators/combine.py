@@ -1,11 +1,11 @@
-"""Unions and joins."""
+"""Unions, joins and generated rows."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _NUMBERS_PER_ARRAY = 10_000
@@ -21,6 +21,11 @@ def stack_topics(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias("topic"), "*") for name, rows in tables.items())
 
 
+def single_row(spark: SparkSession, **values: object) -> DataFrame:
+    """One row of literals or constant expressions, made without a Python worker."""
+    return spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
 def repeat_rows(rows: DataFrame, times: Column, name: str) -> DataFrame:
     """Repeat each row ``times`` times (at least once), numbered from 0 in ``name``, without a large array."""
     block_end = F.least("last_number", F.col("block") + _NUMBERS_PER_ARRAY - 1)

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.ranking import top_per_key
-from tunelake.session import materialize
 
 _SALTS = 16
 
@@ -28,7 +28,8 @@ def top_neighbours(members: DataFrame, limit: int, minimum: int, small_basket: i
         shared = _add_large_baskets(shared, eligible.join(large, "basket", "left_semi"), limit)
     best = top_per_key(shared.where(F.col("shared") >= minimum), ["item"], [F.desc("shared"), "neighbour"], limit)
     sized = best.join(items, "item").join(items.toDF("neighbour", "other_baskets"), "neighbour")
-    return sized.selectExpr("item", "rank", "neighbour", "shared", "shared / (baskets + other_baskets - shared) jaccard")
+    jaccard = F.expr("shared / (baskets + other_baskets - shared)").alias("jaccard")
+    return sized.select("item", "rank", "neighbour", "shared", jaccard)
 
 
 def _count_small_baskets(members: DataFrame) -> DataFrame:

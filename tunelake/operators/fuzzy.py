@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.session import materialize
+from tunelake.execution import materialize
 
 
 def near_matches(
@@ -40,7 +40,8 @@ def near_matches(
         return rows.select("*", F.inline(F.array(*ways))).select(*rows.columns, signature.alias("signature"))
 
     signed_entries = signed(entries, "entry_text", in_place)
-    crowded = materialize(signed_entries.groupBy("signature").agg(F.count("*").alias("crowd")).where(f"crowd > {crowd}"))
+    crowds = signed_entries.groupBy("signature").agg(F.count("*").alias("crowd"))
+    crowded = materialize(crowds.where(F.col("crowd") > crowd))
 
     def refined(rows: DataFrame, text: str) -> DataFrame:
         remnant = F.when(F.col("crowd").isNotNull(), F.col(text)).otherwise("")

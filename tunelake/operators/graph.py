@@ -7,11 +7,14 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize, materialize_and_measure, side_by_side
 from tunelake.operators.combine import join_summary, stack
-from tunelake.session import materialize, materialize_and_measure
 
 _STEPS_PER_PASS = 5
 
+# One value per node is broadcast up to this measured size, which spares shuffling the edges at every step.
+BROADCAST_BYTES = 32 * 2**20
+
 
 def _shares(edges: DataFrame) -> DataFrame:
     """Edges with their ``share`` of the weight that leaves their source."""
@@ -19,26 +22,42 @@ def _shares(edges: DataFrame) -> DataFrame:
     return join_summary(edges, totals, ["source"]).selectExpr("source", "target", "weight / total AS share")
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """The weighted PageRank ``score`` of every ``node``, each within ``tolerance`` of its exact value, relatively.
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """Every ``node`` with its ``inflow`` of weight and its PageRank ``score``, within a relative ``tolerance``.
 
-    ``edges`` has source, target and weight. Jumps and the scores of dead ends spread evenly, so the
-    scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``. Each pass takes
-    some steps of that equation and rescales so that its residuals sum to zero. Once no residual
-    exceeds e, no mass is off by more than the fraction e, nor any score by more than about 2e.
+    ``edges`` has source, target and weight, with text nodes; a null target only tells that the source
+    exists. Jumps and the scores of dead ends spread evenly, so the scores are proportional to the
+    solution of ``mass = 1 + damping * passed_on(mass)``. Each pass takes some steps of that equation
+    and rescales so that its residuals sum to zero. Once no residual exceeds e, no mass is off by
+    more than the fraction e, nor any score by more than about 2e.
     """
-    links = materialize(_shares(edges))
-    jumps = nodes.select("node", F.lit(1.0).alias("mass"))
-
-    def inflow(masses: DataFrame) -> DataFrame:
-        passed = join_summary(links, masses.withColumnRenamed("node", "source"), ["source"])
-        return passed.selectExpr("target AS node", f"mass * share * {damping}d AS mass")
-
-    masses = jumps
+    ends = edges.selectExpr("stack(2, source, 0L, target, weight) AS (node, weight)").dropna()
+    links, (nodes, graph) = side_by_side(
+        edges.sparkSession,
+        lambda: materialize(_shares(edges.dropna())),
+        lambda: materialize_and_measure(
+            ends.groupBy("node").agg(F.sum("weight").alias("inflow")),
+            mean_inflow=F.avg("inflow"),
+            bytes=F.sum(F.octet_length("node") + 32),
+        ),
+    )
+    is_small = (graph["bytes"] or 0) <= broadcast_bytes
+    jumps = nodes.selectExpr("node", "1d AS mass")
+
+    def passed_on(masses: DataFrame) -> DataFrame:
+        sources = masses.withColumnRenamed("node", "source")
+        joined = links.join(F.broadcast(sources), "source") if is_small else join_summary(links, sources, ["source"])
+        return joined.selectExpr("target AS node", f"mass * share * {damping}d AS mass")
+
+    # Where as much flows out of each node as in, the masses are nearly proportional to the inflow.
+    per_inflow = damping / (1 - damping) / (graph["mean_inflow"] or 1)
+    masses = nodes.select("node", (1 + F.col("inflow") * per_inflow).alias("mass"))
     while True:
         for _ in range(_STEPS_PER_PASS - 1):
-            masses = stack([jumps, inflow(masses)]).groupBy("node").agg(F.sum("mass").alias("mass"))
-        both = stack([jumps, inflow(masses), masses.withColumnRenamed("mass", "before")])
+            masses = jumps.union(passed_on(masses)).groupBy("node").agg(F.sum("mass").alias("mass"))
+        both = stack([jumps, passed_on(masses), masses.withColumnRenamed("mass", "before")])
         change = F.col("mass") - F.col("before")
         stepped, seen = materialize_and_measure(
             both.groupBy("node").agg(F.sum("mass").alias("mass"), F.sum("before").alias("before")),
@@ -47,7 +66,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
             total=F.sum("before"),
         )
         if not seen["total"] or seen["spread"] * seen["scale"] <= tolerance / 2.5:
-            return stepped.select("node", (F.col("before") / F.lit(seen["total"])).alias("score"))
+            return nodes.join(stepped.select("node", (F.col("before") / F.lit(seen["total"])).alias("score")), "node")
         masses = stepped.select("node", (1 + seen["scale"] * (F.col("mass") - 1)).alias("mass"))
 
 
@@ -81,7 +100,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links
 
 
-def hitting_probability(edges: DataFrame, goals: DataFrame, tolerance: float = 1e-5, dense_limit: int = 1000) -> DataFrame:
+def hitting_probability(
+    edges: DataFrame, goals: DataFrame, tolerance: float = 1e-5, dense_limit: int = 1000
+) -> DataFrame:
     """For each ``node``, the ``probability`` that a random walk from it reaches a goal before it ends.
 
     ``edges`` has source, target and weight, with text nodes and a null target for ending, which
@@ -112,7 +133,8 @@ def _solve_chain(links: DataFrame) -> DataFrame:
         while (wider := hopeful | (between @ hopeful > 0)).sum() > hopeful.sum():
             hopeful = wider
         system = np.eye(hopeful.sum()) - between[np.ix_(hopeful, hopeful)]
-        return pd.DataFrame({"node": nodes[hopeful], "probability": np.linalg.solve(system, direct[hopeful]).clip(0, 1)})
+        chances = np.linalg.solve(system, direct[hopeful])
+        return pd.DataFrame({"node": nodes[hopeful], "probability": chances.clip(0, 1)})
 
     into_goal = links.where("at_goal IS NOT NULL").groupBy("source").agg(F.sum("share").alias("share"))
     among_sources = links.join(links.selectExpr("source AS target"), "target", "left_semi").drop("at_goal")

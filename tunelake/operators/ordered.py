@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.operators.combine import stack
-from tunelake.session import materialize
 
 
 def with_next(

@@ -86,9 +86,10 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
             )
         )
     )
-    counts = fill_gaps(changes, [], "event_date", DAY).withColumns({name: _total_to_date(name) for name in changes.columns[1:]})
     return (
-        counts.selectExpr("*", "max(if(users_1d > 0, event_date, NULL)) OVER () AS last_day")
+        fill_gaps(changes, [], "event_date", DAY)
+        .withColumns({name: _total_to_date(name) for name in changes.columns[1:]})
+        .selectExpr("*", "max(if(users_1d > 0, event_date, NULL)) OVER () AS last_day")
         .where("event_date <= last_day")
         .select(*changes.columns, F.try_divide("users_1d", "users_28d").alias("stickiness"))
     )

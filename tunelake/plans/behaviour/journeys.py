@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.functions.clock import hour_start, seconds_between
 from tunelake.operators.graph import hitting_probability
 from tunelake.operators.ordered import with_next
 from tunelake.operators.timeline import funnel_depth
 from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, PLAY_PAGE
-from tunelake.session import materialize
 
 UPGRADE_PAGE, SUBMIT_PAGE = "Upgrade", "Submit Upgrade"
 
@@ -64,7 +64,8 @@ def upgrade_funnel(page_view_events: DataFrame) -> DataFrame:
         try_divide(count_if(depth >= {number}), count_if(depth >= {number - 1} AND {number} > 1)) AS conversion)"""
         for number, (name, _, _) in enumerate(FUNNEL, start=1)
     )
-    return funnel_depth(hits, ["session_id"], len(FUNNEL)).selectExpr(f"array({totals}) steps").select(F.inline("steps"))
+    depths = funnel_depth(hits, ["session_id"], len(FUNNEL))
+    return depths.selectExpr(f"array({totals}) AS steps").select(F.inline("steps"))
 
 
 def _views_with_next(page_view_events: DataFrame, state: Sequence[str]) -> DataFrame:
@@ -101,4 +102,5 @@ def upgrade_probability(page_view_events: DataFrame) -> DataFrame:
     states = moves.groupBy(*state, F.col("source").alias("node")).agg(F.sum("weight").alias("views"))
     goals = states.where(F.col("page") == SUBMIT_PAGE).select("node")
     chances = hitting_probability(moves.select("source", "target", "weight"), goals)
-    return states.join(chances, "node", "left").selectExpr(*state, "views", "coalesce(probability, 0) upgrade_probability")
+    valued = states.join(chances, "node", "left")
+    return valued.selectExpr(*state, "views", "coalesce(probability, 0) AS upgrade_probability")

@@ -31,7 +31,8 @@ def song_skip_rates(listen_events: DataFrame) -> DataFrame:
     even one without a usable name or duration.
     """
     timed = listen_events.dropna(subset=["session_id", "ts"])
-    successions = with_next(timed.select("session_id", "ts").distinct(), ["session_id"], ["ts"], hour_start("ts"), ["ts"])
+    moments = timed.select("session_id", "ts").distinct()
+    successions = with_next(moments, ["session_id"], ["ts"], hour_start("ts"), ["ts"])
     plays = (
         timed.where(is_finite("duration") & (F.col("duration") > 0))
         .select("session_id", "ts", "duration", clean_name("artist").alias("artist"), clean_name("song").alias("song"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.functions.clock import hour_start
 from tunelake.functions.text import clean_name
 from tunelake.operators.cooccurrence import top_neighbours
 from tunelake.operators.graph import page_rank
 from tunelake.operators.ordered import with_next
-from tunelake.session import materialize
 
 
 def _session_plays(listen_events: DataFrame) -> DataFrame:
@@ -21,7 +21,8 @@ def _session_plays(listen_events: DataFrame) -> DataFrame:
 def similar_artists(listen_events: DataFrame, limit: int = 10, min_sessions: int = 2) -> DataFrame:
     """For each artist, those heard in most of the same sessions, with the Jaccard similarity of their sessions."""
     members = _session_plays(listen_events).selectExpr("session_id AS basket", "artist AS item")
-    return top_neighbours(members, limit, min_sessions).withColumnsRenamed({"item": "artist", "shared": "shared_sessions"})
+    neighbours = top_neighbours(members, limit, min_sessions)
+    return neighbours.withColumnsRenamed({"item": "artist", "shared": "shared_sessions"})
 
 
 def flow_rank(listen_events: DataFrame) -> DataFrame:
@@ -32,6 +33,4 @@ def flow_rank(listen_events: DataFrame) -> DataFrame:
         .groupBy(F.col("artist").alias("source"), F.nullif("next.artist", "artist").alias("target"))
         .agg(F.count("*").alias("weight"))
     )
-    ends = moves.selectExpr("stack(2, source, 0L, target, weight) AS (node, weight)").dropna()
-    artists = materialize(ends.groupBy("node").agg(F.sum("weight").alias("inflow")))
-    return artists.join(page_rank(artists, moves.dropna()), "node").withColumnRenamed("node", "artist_name")
+    return page_rank(moves).withColumnRenamed("node", "artist_name")

@@ -7,11 +7,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize, materialize_and_measure
 from tunelake.functions.clock import DAY, instant, micros_between
 from tunelake.plans.learning.scores import report_scores
 from tunelake.schemas import columns
-from tunelake.session import materialize, materialize_and_measure
-from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
+from tunelake.sinks.tables import TableSpec, Warehouse
 
 HORIZON_DAYS = 14
 
@@ -19,7 +19,6 @@ CHURN_SCORES = TableSpec(
     "serving",
     "churn_scores",
     columns("user_id bigint, last_seen timestamp, sessions bigint, churned boolean, churn_score double"),
-    by_hash("user_id"),
 )
 
 
@@ -60,15 +59,15 @@ def churn_scores(page_view_events: DataFrame) -> DataFrame:
             F.max("ts").alias("last_seen"), F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid")
         )
     )
+    earlier = _users_as_of(visits.where(F.col("days_ago") >= HORIZON_DAYS), 2 * HORIZON_DAYS)
     examples, seen = materialize_and_measure(
-        _users_as_of(visits.where(F.col("days_ago") >= HORIZON_DAYS), 2 * HORIZON_DAYS).selectExpr("features", "double(churned) AS label"),
-        users=F.count("*"),
-        churned=F.sum("label"),
+        earlier.selectExpr("features", "double(churned) AS label"), users=F.count("*"), churned=F.sum("label")
     )
     users, churned = seen["users"] or 0, seen["churned"] or 0
     current = _users_as_of(visits, HORIZON_DAYS)
     if 0 < churned < users:
-        model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(examples.withColumn("features", array_to_vector("features")))
+        learner = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
+        model = learner.fit(examples.withColumn("features", array_to_vector("features")))
         terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
         scored = current.withColumn("churn_score", 1 / (1 + F.exp(-sum(terms, model.intercept))))
     else:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached, materialize_and_measure
 from tunelake.functions.clock import DAY, HOUR, hour_start, instant, micros_between
 from tunelake.plans.learning.scores import report_scores
 from tunelake.schemas import EVENT_KEY, columns
-from tunelake.session import cached, materialize_and_measure
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 
 WEEK_HOURS = 168
@@ -69,10 +69,13 @@ def forecast_last_week(listen_events: DataFrame, state_codes: DataFrame) -> Data
     )
 
 
-def forecast_and_score(warehouse: Warehouse, listen_events: DataFrame, state_codes: DataFrame) -> dict[str, float | None]:
+def forecast_and_score(
+    warehouse: Warehouse, listen_events: DataFrame, state_codes: DataFrame
+) -> dict[str, float | None]:
     """Store the forecast and report the mean absolute error of its hourly totals beside the baseline's."""
     with cached(forecast_last_week(listen_events, state_codes)) as forecast:
         warehouse.table(FORECASTS).replace(forecast)
-        hourly = forecast.groupBy("event_hour", "flat").agg(F.sum("plays").alias("plays"), F.sum("forecast").alias("forecast"))
+        totals = [F.sum(name).alias(name) for name in ("plays", "forecast")]
+        hourly = forecast.groupBy("event_hour", "flat").agg(*totals)
         errors = hourly.selectExpr("avg(abs(plays - forecast)) AS error", "avg(abs(plays - flat)) AS baseline_error")
         return report_scores(warehouse, "forecast", errors)

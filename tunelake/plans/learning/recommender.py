@@ -10,11 +10,13 @@ the first h + 10, so the lists are exact although no listener is scored against
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize, materialize_and_measure, side_by_side
 from tunelake.functions.clock import DAY, instant
 from tunelake.operators.combine import join_summary, repeat_rows
 from tunelake.operators.ordered import with_position
@@ -22,7 +24,6 @@ from tunelake.operators.ranking import top_per_key
 from tunelake.plans.learning.scores import report_scores
 from tunelake.plans.warehouse.facts import with_catalogue_names
 from tunelake.schemas import columns
-from tunelake.session import materialize, materialize_and_measure
 from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
 
 LIST_LENGTH = 10
@@ -46,6 +47,11 @@ class TasteModel:
     shelves: DataFrame
 
 
+def _per_taste(template: str, totals: Sequence[float] = TASTES) -> list[Column]:
+    """A SQL expression for each taste, with its number put for ``{k}`` and its entry of ``totals`` for ``{total}``."""
+    return [F.expr(template.format(k=k, total=f"double({totals[k]})")) for k in TASTES]
+
+
 def _best(per_taste: list[Column]) -> Column:
     return (F.array_position(F.array(*per_taste), F.greatest(*per_taste)) - 1).cast("int").alias("taste")
 
@@ -56,32 +62,40 @@ def catalogue_plays(listen_events: DataFrame, dim_songs: DataFrame) -> DataFrame
     return plays.join(dim_songs, ["artist_name", "title"]).select("user_id", "ts", "song_id", "artist_name")
 
 
-def _learn_memberships(heard: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each user's weight ``w_N`` in every taste and each artist's fits, by expectation maximisation.
+def _reweigh(weighted: DataFrame, artists: DataFrame, totals: Sequence[float]) -> DataFrame:
+    """Each user's new weights: how well each taste explains their artists, as shares.
 
     A user's own weight is left out when judging them, or rare artists would tie them to their start.
     """
+    fit = "sum(ln((in_{k} - w_{k} + prior) / ({total} - w_{k} * artists))) AS fit_{k}"
+    return (
+        join_summary(weighted, artists, ["artist_name"])
+        .groupBy("user_id", "artists")
+        .agg(*_per_taste(fit, totals))
+        .withColumn("best", F.greatest(*_per_taste("fit_{k}")))
+        .withColumn("all_odds", sum(_per_taste("exp(fit_{k} - best)")))
+        .select("user_id", "artists", *_per_taste("exp(fit_{k} - best) / all_odds AS w_{k}"))
+    )
+
+
+def _learn_memberships(heard: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each user's weight ``w_N`` in every taste and each artist's fits, by expectation maximisation."""
     follows, seen = materialize_and_measure(heard.select("user_id", "artist_name").distinct(), rows=F.count("*"))
-    prior = F.col("followers") * (ARTIST_SMOOTHING / (seen["rows"] or 1))
-    start = F.pmod(F.xxhash64("user_id"), F.lit(len(TASTES)))
-    weights = follows.groupBy("user_id").agg(
-        F.count("*").alias("artists"), *((start == k).cast("double").alias(f"w_{k}") for k in TASTES)
+    prior = (F.count("*") * (ARTIST_SMOOTHING / (seen["rows"] or 1))).alias("prior")
+    weights = (
+        follows.groupBy("user_id")
+        .agg(F.count("*").alias("artists"))
+        .withColumn("start", F.pmod(F.xxhash64("user_id"), F.lit(len(TASTES))))
+        .select("user_id", "artists", *_per_taste("double(start = {k}) AS w_{k}"))
     )
+    sizes = F.array(*_per_taste("coalesce(sum(w_{k} * artists), 0)"))
     for _ in range(PASSES):
-        weights, sizes = materialize_and_measure(weights, **{f"w_{k}": F.expr(f"sum(w_{k} * artists)") for k in TASTES})
-        totals = [(sizes[f"w_{k}"] or 0.0) + ARTIST_SMOOTHING for k in TASTES]
+        weights, seen = materialize_and_measure(weights, sizes=sizes)
+        totals = [size + ARTIST_SMOOTHING for size in seen["sizes"]]
         weighted = follows.join(weights, "user_id")
-        artists = weighted.groupBy("artist_name").agg(
-            F.count("*").alias("followers"), *(F.expr(f"sum(w_{k}) AS in_{k}") for k in TASTES)
-        ).withColumn("prior", prior)
-        fits = join_summary(weighted, artists, ["artist_name"]).groupBy("user_id", "artists").agg(
-            *(F.expr(f"sum(ln((in_{k} - w_{k} + prior) / ({totals[k]}d - w_{k} * artists))) AS fit_{k}") for k in TASTES)
-        )
-        best = f"greatest({', '.join(f'fit_{k}' for k in TASTES)})"
-        odds = fits.selectExpr("user_id", "artists", *(f"exp(fit_{k} - {best}) AS odds_{k}" for k in TASTES))
-        all_odds = " + ".join(f"odds_{k}" for k in TASTES)
-        weights = odds.selectExpr("user_id", "artists", *(f"odds_{k} / ({all_odds}) AS w_{k}" for k in TASTES))
-    return weights, artists.selectExpr("artist_name", *(f"ln((in_{k} + prior) / {totals[k]}d) AS fit_{k}" for k in TASTES))
+        artists = weighted.groupBy("artist_name").agg(prior, *_per_taste("sum(w_{k}) AS in_{k}"))
+        weights = _reweigh(weighted, artists, totals)
+    return weights, artists.select("artist_name", *_per_taste("ln((in_{k} + prior) / {total}) AS fit_{k}", totals))
 
 
 def _shelve(scored: DataFrame) -> DataFrame:
@@ -92,22 +106,22 @@ def _shelve(scored: DataFrame) -> DataFrame:
 def train(heard: DataFrame) -> TasteModel:
     """Learn the tastes. A song's score on a shelf is its smoothed share of that taste's listens."""
     weights, artists = _learn_memberships(heard)
-    listeners = materialize(weights.select("user_id", _best([F.col(f"w_{k}") for k in TASTES])))
+    listeners = materialize(weights.select("user_id", _best(_per_taste("w_{k}"))))
     listens = heard.select("user_id", "song_id").distinct().join(listeners, "user_id")
-    counts, sizes = materialize_and_measure(
-        listens.groupBy("song_id").agg(F.count("*").alias("listeners"), *(F.expr(f"count_if(taste = {k}) AS in_{k}") for k in TASTES)),
-        **{f"in_{k}": F.sum(f"in_{k}") for k in TASTES},
+    counts, seen = materialize_and_measure(
+        listens.groupBy("song_id").agg(F.count("*").alias("listeners"), *_per_taste("count_if(taste = {k}) AS in_{k}")),
+        sizes=F.array(*_per_taste("coalesce(sum(in_{k}), 0)")),
     )
-    totals = [sizes[f"in_{k}"] or 0 for k in TASTES]
-    prior = F.col("listeners") * (SONG_SMOOTHING / (sum(totals) or 1))
-    scores = F.array(*((F.col(f"in_{k}") + prior) / (totals[k] + SONG_SMOOTHING) for k in TASTES))
-    return TasteModel(artists, listeners, _shelve(counts.select("song_id", F.posexplode(scores).alias("taste", "score"))))
+    smoothed = counts.withColumn("prior", F.col("listeners") * (SONG_SMOOTHING / (sum(seen["sizes"]) or 1)))
+    scores = _per_taste("(in_{k} + prior) / {total}", [size + SONG_SMOOTHING for size in seen["sizes"]])
+    shelves = _shelve(smoothed.select("song_id", F.posexplode(F.array(*scores)).alias("taste", "score")))
+    return TasteModel(artists, listeners, shelves)
 
 
 def tastes_of(heard: DataFrame, artists: DataFrame) -> DataFrame:
     """The taste that explains each user's artists best, for new users and changed histories."""
     fits = heard.select("user_id", "artist_name").distinct().join(artists, "artist_name", "left")
-    return fits.groupBy("user_id").agg(_best([F.coalesce(F.sum(f"fit_{k}"), F.lit(0.0)) for k in TASTES]))
+    return fits.groupBy("user_id").agg(_best(_per_taste("coalesce(sum(fit_{k}), 0)")))
 
 
 def pick_unheard(shelves: DataFrame, listeners: DataFrame, heard: DataFrame) -> DataFrame:
@@ -145,8 +159,8 @@ def recommend_and_score(
     is_known = F.col("ts") <= instant(latest - held_out_days * DAY)
     plays = materialize(catalogue_plays(listen_events, dim_songs).withColumn("known", is_known).drop("ts").distinct())
     heard = plays.where("known").drop("known")
-    model = train(heard)
+    model, baseline = side_by_side(warehouse.spark, lambda: train(heard), lambda: materialize(most_listened(heard)))
     table = warehouse.table(RECOMMENDATIONS)
     table.replace(pick_unheard(model.shelves, model.listeners, heard))
-    rates = hit_rates(heard, plays.where("NOT known"), hit_rate=table.read(), baseline_hit_rate=most_listened(heard))
+    rates = hit_rates(heard, plays.where("NOT known"), hit_rate=table.read(), baseline_hit_rate=baseline)
     return report_scores(warehouse, "recommendations", rates)

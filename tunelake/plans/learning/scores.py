@@ -7,19 +7,22 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.combine import single_row
 from tunelake.schemas import columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_value
 
 log = logging.getLogger(__name__)
 
-MODEL_SCORES = TableSpec("serving", "model_scores", columns("model string, measure string, value double"), by_value(model="string"))
+MODEL_SCORES = TableSpec(
+    "serving", "model_scores", columns("model string, measure string, value double"), by_value(model="string")
+)
 
 
 def report_scores(warehouse: Warehouse, model: str, scores: DataFrame) -> dict[str, float | None]:
     """Store and log a model's scores, given as one row with a column per measure."""
-    table = warehouse.table(MODEL_SCORES)
-    as_doubles = scores.select(F.lit(model).alias("model"), *(F.col(name).cast("double") for name in scores.columns))
-    table.replace(as_doubles.unpivot("model", None, "measure", "value"), partitions=())
-    stored = dict(table.read([f"model={model}"]).select("measure", "value").take(len(scores.columns)))
-    log.info("%s: %s", model, stored)
-    return stored
+    measured = scores.first().asDict()
+    row = single_row(warehouse.spark, **{name: F.lit(value).cast("double") for name, value in measured.items()})
+    listed = row.withColumn("model", F.lit(model)).unpivot("model", None, "measure", "value")
+    warehouse.table(MODEL_SCORES).replace(listed, partitions=())
+    log.info("%s: %s", model, measured)
+    return measured

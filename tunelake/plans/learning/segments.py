@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize_and_measure
 from tunelake.functions.numbers import is_finite
 from tunelake.plans.warehouse.facts import with_catalogue_names
-from tunelake.session import materialize_and_measure
 
 TRAITS = ("tempo", "loudness", "duration")
 

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import instant
+from tunelake.operators.combine import single_row
 from tunelake.schemas import columns
-from tunelake.sinks.tables import PartitionColumn, Table, TableSpec, Warehouse
+from tunelake.sinks.tables import Table, TableSpec, Warehouse
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class Load:
 
 def above_mark(staged: DataFrame, marked: Table) -> DataFrame:
     """The rows staged after the greatest ``processed_time`` in a table. The mark reaches the scan as a literal."""
-    mark = marked.read().agg(F.unix_micros(F.max("processed_time"))).first()[0] if marked.exists() else None
+    mark = marked.scan().agg(F.unix_micros(F.max("processed_time"))).first()[0] if marked.exists() else None
     return staged if mark is None else staged.where(F.col("processed_time") > instant(mark))
 
 
@@ -34,13 +35,12 @@ def run_load(warehouse: Warehouse, job: str, staged: DataFrame, apply: Callable[
     The mark rises only afterwards. An interrupted load is therefore offered again, so ``apply``
     must be safe to repeat.
     """
-    by_year = (PartitionColumn("year", "int", "year(processed_time)"),)
-    marks = warehouse.table(TableSpec("control", f"{job}_marks", columns("processed_time timestamp"), by_year))
+    marks = warehouse.table(TableSpec("control", f"{job}_mark", columns("processed_time timestamp")))
     pending = above_mark(staged, marks)
     mark, earliest = pending.agg(F.unix_micros(F.max("processed_time")), F.unix_micros(F.min("ts"))).first()
     if mark is None:
         return False
     in_load = F.col("processed_time") <= instant(mark)
     apply(Load(pending.where(in_load), staged.where(in_load), instant(earliest)))
-    marks.append(warehouse.spark.range(1, numPartitions=1).select(instant(mark).alias("processed_time")))
+    marks.replace(single_row(warehouse.spark, processed_time=instant(mark)))
     return True

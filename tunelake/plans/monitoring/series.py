@@ -29,7 +29,8 @@ MANAGER, WORKER = "jobmanager", "taskmanager"
 
 def label(name: str, alias: str | None = None) -> Column:
     """The value of a series' label; null if it has none of that name."""
-    return F.try_element_at(F.map_from_entries("labels"), F.lit(name)).alias(alias or name)
+    place = F.array_position("labels.name", name).cast("int") - 1
+    return F.get("labels.value", place).alias(alias or name)
 
 
 def label_text() -> Column:
@@ -55,23 +56,27 @@ def one_per_instant(samples: DataFrame, *key: Column | str) -> DataFrame:
 
 
 def latest(samples: DataFrame, *key: Column | str) -> DataFrame:
-    """Per key, ``ts`` and ``value`` of its latest sample; at equal times the greatest value."""
+    """Per key, ``ts`` and ``value`` of its latest sample; at equal times the greatest value.
+
+    Spark sorts by the key for this, which is quickest if a time comes first and the labels last.
+    """
     newest = samples.groupBy(*key).agg(F.max(F.struct("ts", "value")).alias("newest"))
     return newest.select("*", "newest.*").drop("newest")
 
 
 def readings(samples: DataFrame, *metrics: str) -> DataFrame:
     """Each series' latest sample in every ``slot`` of one scrape interval. Nothing carries over between slots."""
-    return latest(usable_samples(samples, *metrics), *SERIES, floor_time("ts", SCRAPE_INTERVAL).alias("slot"))
+    return latest(usable_samples(samples, *metrics), floor_time("ts", SCRAPE_INTERVAL).alias("slot"), *SERIES)
 
 
 def minute_grid(samples: DataFrame) -> DataFrame:
     """Every series at every whole minute, with its latest sample of the five minutes up to then.
 
-    Each minute's last sample offers itself to the next five grid points, so no series is ever sorted.
+    Each minute's last sample offers itself to the next five grid points, so no series is ever gathered.
     """
-    last_in_minute = latest(usable_samples(samples), *SERIES, ceil_time("ts", MINUTE).alias("minute"))
+    last_in_minute = latest(usable_samples(samples), ceil_time("ts", MINUTE).alias("minute"), *SERIES)
     grid_points = F.array(*(shift("minute", delay) for delay in range(0, LOOKBACK, MINUTE)))
     named = last_in_minute.select("metric", label_text(), "minute", "ts", "value")
     offers = named.withColumn("eval_time", F.explode(grid_points))
-    return latest(offers, "metric", "label_text", "eval_time").withColumnRenamed("ts", "sample_ts")
+    chosen = latest(offers, "eval_time", "metric", "label_text")
+    return chosen.selectExpr("metric", "label_text", "eval_time", "ts AS sample_ts", "value")

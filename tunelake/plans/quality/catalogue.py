@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import concurrently, materialize
 from tunelake.functions.text import clean_name, fold_name
 from tunelake.operators.combine import join_summary
 from tunelake.operators.fuzzy import near_matches
 from tunelake.operators.graph import connected_components
 from tunelake.plans.warehouse.facts import with_catalogue_names
-from tunelake.session import materialize
 
 _FOLDED = ["folded_artist", "folded_title"]
 
@@ -21,8 +21,8 @@ def _with_folded_names(songs: DataFrame) -> DataFrame:
 
 def _either_name(songs: DataFrame, text: str) -> DataFrame:
     """Each song twice: with its artist ``exact`` and its title open to typos, and the other way round."""
-    both = f"stack(2, true, folded_artist, folded_title, false, folded_title, folded_artist) AS (by_artist, exact, {text})"
-    return songs.selectExpr("*", both).drop(*_FOLDED)
+    both_ways = F.expr("stack(2, true, folded_artist, folded_title, false, folded_title, folded_artist)")
+    return songs.select("*", both_ways.alias("by_artist", "exact", text)).drop(*_FOLDED)
 
 
 def song_suggestions(listen_events: DataFrame, dim_songs: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -33,14 +33,15 @@ def song_suggestions(listen_events: DataFrame, dim_songs: DataFrame, max_edits:
     """
     played = with_catalogue_names(listen_events.dropna(subset=["artist", "song"]))
     counted = played.groupBy("artist_name", "title").agg(F.count("*").alias("plays"))
-    missed = materialize(_with_folded_names(counted.join(dim_songs, ["artist_name", "title"], "left_anti")))
-    entries = materialize(
-        _with_folded_names(dim_songs).groupBy(_FOLDED).agg(F.min(F.struct("artist_name", "title", "song_id")).alias("entry"))
-    )
+    unmatched = _with_folded_names(counted.join(dim_songs, ["artist_name", "title"], "left_anti"))
+    first_entry = F.min(F.struct("artist_name", "title", "song_id")).alias("entry")
+    spellings = _with_folded_names(dim_songs).groupBy(_FOLDED).agg(first_entry)
+    missed, entries = concurrently(dim_songs.sparkSession, materialize, [unmatched, spellings])
     probes = _either_name(missed.select(_FOLDED).distinct(), "text")
     closest = (
         near_matches(probes, _either_name(entries, "entry_text"), ["by_artist", "exact"], max_edits)
-        .groupBy(F.expr("if(by_artist, exact, text) AS folded_artist"), F.expr("if(by_artist, text, exact) AS folded_title"))
+        .selectExpr("*", "if(by_artist, exact, text) AS folded_artist", "if(by_artist, text, exact) AS folded_title")
+        .groupBy(_FOLDED)
         .agg(F.min(F.struct("distance", "entry.*")).alias("best"))
     )
     return missed.join(closest, _FOLDED, "left").selectExpr(
@@ -60,7 +61,7 @@ def duplicate_clusters(songs: DataFrame) -> DataFrame:
     Ids are linked if they share an artist and title, ignoring quotes, case and outer spaces, and a
     cluster is all that chains of links connect. Linking each id to the least id of its name is enough.
     """
-    cleaned = songs.select("song_id", clean_name("artist_name").alias("artist_name"), clean_name("title").alias("title"))
+    cleaned = songs.withColumns({name: clean_name(name) for name in ("artist_name", "title")})
     named = _with_folded_names(cleaned).where("folded_artist <> '' AND folded_title <> ''").select("song_id", *_FOLDED)
     least = named.groupBy(_FOLDED).agg(F.min("song_id").alias("target"), F.max("song_id").alias("greatest"))
     links = join_summary(named.withColumnRenamed("song_id", "source"), least.where("target < greatest"), _FOLDED)

@@ -5,22 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.payloads import json_kind, sole_value
+from tunelake.functions.payloads import JSON_KINDS, json_kind, sole_value
 from tunelake.operators.ordered import with_next
-from tunelake.schemas import MESSAGE_KEY, TOPIC_NAMES, TOPIC_PARTITION, TOPICS, json_key
+from tunelake.schemas import MESSAGE_KEY, TOPICS, TOPIC_NAMES, TOPIC_PARTITION, json_key
 from tunelake.sources.messages import offset_block
 
 
 def payload_field_audit(messages: DataFrame) -> DataFrame:
     """Per topic and top-level JSON key, its messages by kind of value and whether the topic declares it."""
-    objects = messages.where(F.col("topic").isin(TOPIC_NAMES)).select("topic", sole_value(F.col("payload")).alias("json"))
-    fields = objects.lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("json").outer()))
-    kinds = fields.where("key IS NOT NULL").select("topic", F.col("key").alias("json_key"), json_kind(F.col("value")).alias("kind"))
+    counts = (
+        messages.where(F.col("topic").isin(TOPIC_NAMES))
+        .select("topic", sole_value(F.col("payload")).alias("json"))
+        .lateralJoin(messages.sparkSession.tvf.variant_explode(F.col("json").outer()))
+        .where("key IS NOT NULL")
+        .groupBy("topic", F.col("key").alias("json_key"), F.schema_of_variant("value").alias("type"))
+        .count()
+        .withColumn("kind", json_kind(F.col("type")))
+    )
     declared = [f"{topic.name}.{json_key(name)}" for topic in TOPICS for name in topic.fields]
-    return kinds.groupBy("topic", "json_key").agg(
+    return counts.groupBy("topic", "json_key").agg(
         F.concat_ws(".", "topic", "json_key").isin(declared).alias("declared"),
-        F.count("*").alias("messages"),
-        *(F.count_if(F.col("kind") == kind).alias(f"{kind}_values") for kind in ("null", "string", "number", "boolean", "nested")),
+        F.sum("count").alias("messages"),
+        *(F.expr(f"sum(if(kind = '{kind}', count, 0)) AS {kind}_values") for kind in JSON_KINDS),
     )
 
 

@@ -40,7 +40,8 @@ def user_history_findings(dim_users: DataFrame, listen_events: DataFrame) -> Dat
     )
     periods = lasting_rows(history).withColumnsRenamed({"user_id": "period_user", "level": "period_level"})
     contradicts = F.expr("user_id = period_user AND level <> period_level") & valid_on(F.col("played_on"))
-    wrong = daily.join(periods, contradicts, "left_semi").groupBy("user_id").agg(F.sum("count").alias("misattributed_plays"))
+    contradicted = daily.join(periods, contradicts, "left_semi")
+    wrong = contradicted.groupBy("user_id").agg(F.sum("count").alias("misattributed_plays"))
     return (
         shape.join(wrong, "user_id", "left")
         .fillna(0, "misattributed_plays")

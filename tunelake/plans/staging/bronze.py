@@ -7,10 +7,10 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from tunelake.execution import concurrently
 from tunelake.operators.ranking import first_per_key
 from tunelake.plans.loads import run_load
 from tunelake.schemas import EVENT_KEY, TOPICS, Topic, columns
-from tunelake.session import concurrently
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 
 # Which copy of an event is kept: the one staged first, or the one that reached the broker first.

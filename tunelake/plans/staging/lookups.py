@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached
 from tunelake.plans.staging.us_states import US_STATES
 from tunelake.schemas import SONGS, STATE_CODES, columns, ddl
-from tunelake.session import cached
-from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
+from tunelake.sinks.tables import TableSpec, Warehouse
 from tunelake.sources.csv_files import parse_records, split_records
 
 LOOKUPS = {"songs": SONGS, "state_codes": STATE_CODES}
 
 
 def lookup_table(name: str) -> TableSpec:
-    return TableSpec("staging", name, columns("file_name string") | LOOKUPS[name], by_hash("file_name"))
+    return TableSpec("staging", name, columns("file_name string") | LOOKUPS[name])
 
 
 def rejects_table(name: str) -> TableSpec:
-    return TableSpec("staging", f"{name}_rejects", columns("file_name string, record string"), by_hash("file_name"))
+    return TableSpec("staging", f"{name}_rejects", columns("file_name string, record string"))
 
 
 def load_lookup(warehouse: Warehouse, name: str, files: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.payloads import parse_sealed, sole_object, sole_value
-from tunelake.schemas import MESSAGE_KEY, MESSAGES, TOPIC_NAMES, columns
+from tunelake.schemas import MESSAGES, MESSAGE_KEY, TOPIC_NAMES, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 
 QUARANTINE = TableSpec(

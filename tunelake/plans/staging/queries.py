@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.execution import concurrently
 from tunelake.operators.combine import stack, stack_topics
 from tunelake.plans.staging import bronze, lookups, tables
 from tunelake.plans.staging.quarantine import QUARANTINE, quarantine
-from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, PAGE_VIEWS, TOPIC_NAMES, TOPICS, Topic
-from tunelake.session import concurrently
+from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, PAGE_VIEWS, TOPICS, TOPIC_NAMES, Topic
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.replay import growing_snapshots
 from tunelake.sources.tables import read_table, read_tables

@@ -7,12 +7,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import concurrently
 from tunelake.functions.text import repair_text
 from tunelake.operators.combine import stack, stack_topics
 from tunelake.plans.staging.parsing import repair_names, stage_events
 from tunelake.schemas import DERIVED, PROVENANCE, TOPICS, Topic
-from tunelake.session import concurrently
-from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_value
+from tunelake.sinks.tables import TableSpec, Warehouse, by_value
 
 
 def staging_table(topic: Topic) -> TableSpec:
@@ -27,7 +27,7 @@ def landing_table(topic: Topic) -> TableSpec:
 
 
 def repaired_table(topic: Topic) -> TableSpec:
-    return TableSpec("repaired", topic.name, topic.staged, by_date("ts"), delivered=True)
+    return TableSpec("repaired", topic.name, topic.staged)
 
 
 def set_up_staging(warehouse: Warehouse) -> None:
@@ -63,7 +63,7 @@ def backfill(warehouse: Warehouse, messages: DataFrame, topic: Topic, name: str)
 
 def write_repaired_copy(warehouse: Warehouse, staged: DataFrame, topic: Topic) -> None:
     """Copy rows that were staged without the text repair, with their names repaired and all else unchanged."""
-    warehouse.table(repaired_table(topic)).deliver(repair_names(staged, topic.repaired), "repair")
+    warehouse.table(repaired_table(topic)).replace(repair_names(staged, topic.repaired))
 
 
 def name_repairs(events: DataFrame) -> DataFrame:

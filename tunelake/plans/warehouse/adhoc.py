@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunelake.execution import concurrently, materialize
 from tunelake.plans.warehouse import models
 from tunelake.plans.warehouse.models import Model
-from tunelake.session import concurrently, materialize
 from tunelake.sources.tables import read_tables
 
 

@@ -1,8 +1,8 @@
 """Copies of the location, user and fact tables that are kept current between daily refreshes.
 
 They live in their own schema, INTRADAY, so that a refresh never moves a table away from its mark.
-After every load each equals a full build over the plays staged so far, but a load reads only the
-plays from its own earliest event time on, not the whole history.
+After every load each equals a full build over the plays staged so far. Yet a load takes up only the
+users who occur in it, and each of them only from their earliest new play on.
 """
 
 from __future__ import annotations
@@ -10,25 +10,24 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached, materialize, side_by_side
 from tunelake.functions.clock import DAY, floor_time
-from tunelake.operators.combine import matching
 from tunelake.plans.loads import Load, above_mark, run_load
 from tunelake.plans.warehouse import dimensions, facts, users
 from tunelake.plans.warehouse.models import DIM_LOCATIONS, DIM_USERS, FACT_STREAMS, Model
-from tunelake.session import concurrently, materialize
-from tunelake.sinks.tables import TableSpec, Warehouse
+from tunelake.sinks.tables import Layout, TableSpec, Warehouse, by_date, by_hash
 
 
-def _intraday(model: Model, **bookkeeping: str) -> TableSpec:
-    return replace(model.table, schema="intraday", columns=model.table.columns | bookkeeping)
+def _intraday(model: Model, layout: Layout, **bookkeeping: str) -> TableSpec:
+    return replace(model.table, schema="intraday", columns=model.table.columns | bookkeeping, layout=layout)
 
 
-LOCATIONS = _intraday(DIM_LOCATIONS)
-USERS = _intraday(DIM_USERS, first_seen="timestamp")
-FACTS = _intraday(FACT_STREAMS, user_id="bigint")
+LOCATIONS = _intraday(DIM_LOCATIONS, by_hash("location_key"))
+USERS = _intraday(DIM_USERS, by_hash("user_id"), first_seen="timestamp")
+FACTS = _intraday(FACT_STREAMS, by_date("ts"), user_id="bigint")
 
 _PLACE = ("location_key", "city", "state_code", "state_name", "latitude", "longitude")
 
@@ -39,50 +38,62 @@ def update_locations(warehouse: Warehouse, listen_events: DataFrame, state_codes
     table.upsert(dimensions.dim_locations(above_mark(listen_events, table), state_codes), _PLACE)
 
 
-def _users_in(load: Load) -> DataFrame:
-    return materialize(load.new.select("user_id").distinct())
+def _affected_users(load: Load) -> DataFrame:
+    """Each ``affected`` user with the time ``since`` which their history may change; null if it can't."""
+    return materialize(load.new.groupBy(F.col("user_id").alias("affected")).agg(F.min("ts").alias("since")))
 
 
-def update_users(warehouse: Warehouse, listen_events: DataFrame) -> bool:
-    """Rewrite the history of the users who have newly staged plays.
+def _of_affected(rows: DataFrame, affected: DataFrame, condition: Column) -> DataFrame:
+    return rows.join(affected, F.expr("user_id <=> affected") & condition, "left_semi")
+
 
-    Before the load's earliest play nothing has changed, and there a user's stored rows stand for
-    all their plays: each is the first play of a run, and the plays in between decide nothing.
+def _rewrite_histories(warehouse: Warehouse, load: Load, affected: DataFrame) -> None:
+    """Before a user's earliest new play, their stored rows stand for all their plays.
+
+    Each such row is the first play of a run, and the plays in between decide nothing.
     """
     table = warehouse.table(USERS)
+    stored = table.read().withColumnRenamed("first_seen", "ts").select(*users.OBSERVED, F.lit(True).alias("stored"))
+    recent = load.so_far.where(F.col("ts") >= load.earliest).select(*users.OBSERVED, F.lit(False).alias("stored"))
+    plays = _of_affected(stored.union(recent), affected, F.expr("stored = coalesce(ts < since, true)"))
+    table.replace_keys(affected.selectExpr("affected AS user_id"), users.dim_users(plays))
 
-    def apply(load: Load) -> None:
-        settled = table.read().withColumnRenamed("first_seen", "ts").where(F.col("ts") < load.earliest)
-        recent = load.so_far.where(F.col("ts") >= load.earliest)
-        plays = settled.select(*users.OBSERVED).unionByName(recent.select(*users.OBSERVED))
-        table.upsert(users.dim_users(matching(plays, _users_in(load), ["user_id"])), ["user_id"])
 
-    return run_load(warehouse, USERS.name, listen_events, apply)
+def update_users(warehouse: Warehouse, listen_events: DataFrame) -> bool:
+    """Rewrite the history of the users who have newly staged plays, and tell whether there were any."""
+    return run_load(
+        warehouse, USERS.name, listen_events, lambda load: _rewrite_histories(warehouse, load, _affected_users(load))
+    )
 
 
 def update_facts(warehouse: Warehouse, listen_events: DataFrame, fixed: Mapping[str, DataFrame]) -> bool:
     """Update the two dimensions, add the new plays' facts and restate those of the same users.
 
-    ``fixed`` holds state_codes, dim_datetime, dim_artists and dim_songs. A play can move a user's
-    periods only from its own day on, so facts before the load's earliest day are left alone, as
-    are the facts of all other users.
+    ``fixed`` holds state_codes, dim_datetime, dim_artists and dim_songs. A play can move its user's
+    periods only from its own day on, so earlier facts and those of other users are left alone.
     """
 
     def apply(load: Load) -> None:
-        updates = [
-            lambda: update_users(warehouse, load.so_far),
+        affected = _affected_users(load)
+        side_by_side(
+            warehouse.spark,
+            lambda: _rewrite_histories(warehouse, load, affected),
             lambda: update_locations(warehouse, load.so_far, fixed["state_codes"]),
-        ]
-        concurrently(warehouse.spark, lambda update: update(), updates)
-        open_to_change = F.col("ts").isNull() | (F.col("ts") >= floor_time(load.earliest, DAY))
+        )
+
+        def undated_or_from(start: Column | str) -> Column:
+            return F.isnull("ts") | (F.col("ts") >= floor_time(start, DAY))
+
+        plays = _of_affected(load.so_far.where(undated_or_from(load.earliest)), affected, undated_or_from("since"))
         restated = facts.fact_streams(
-            matching(load.so_far.where(open_to_change), _users_in(load), ["user_id"]),
+            plays,
             dim_datetime=fixed["dim_datetime"],
             dim_users=warehouse.table(USERS).read(),
             dim_locations=warehouse.table(LOCATIONS).read(),
             dim_artists=fixed["dim_artists"],
             dim_songs=fixed["dim_songs"],
         )
-        warehouse.table(FACTS).upsert(restated, ["user_id", "ts"])
+        with cached(plays.select("user_id", F.to_date("ts").alias("event_date")).distinct()) as user_days:
+            warehouse.table(FACTS).replace_keys(user_days, restated)
 
     return run_load(warehouse, FACTS.name, listen_events, apply)

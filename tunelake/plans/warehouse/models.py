@@ -10,11 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.execution import concurrently
 from tunelake.operators.combine import stack
 from tunelake.plans.warehouse import dimensions, facts, users
 from tunelake.schemas import columns
-from tunelake.session import concurrently
-from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_hash, by_value
+from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_value
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,6 @@ DIM_DATETIME = Model(
             """date_key string, date_hour timestamp, hour int, day_of_week int, day_of_month int,
             week_of_year int, month int, year int, weekend_flag boolean"""
         ),
-        by_value(year="int"),
     ),
     dimensions.dim_datetime,
     inputs=(),
@@ -59,7 +58,6 @@ DIM_ARTISTS = Model(
         "dim",
         "dim_artists",
         columns("artist_key string, latitude double, longitude double, location string, artist_name string"),
-        by_hash("artist_key"),
     ),
     dimensions.dim_artists,
     inputs=("songs",),
@@ -73,7 +71,6 @@ DIM_SONGS = Model(
             """song_id string, artist_name string, title string, duration double, key int,
             key_confidence double, loudness double, song_hotness double, tempo double, year int"""
         ),
-        by_hash("artist_name", "title"),
     ),
     dimensions.dim_songs,
     inputs=("songs",),
@@ -87,7 +84,6 @@ DIM_LOCATIONS = Model(
             """location_key string, city string, state_code string, state_name string, latitude double,
             longitude double, processed_time timestamp"""
         ),
-        by_hash("location_key"),
     ),
     dimensions.dim_locations,
     inputs=("listen_events", "state_codes"),
@@ -101,7 +97,6 @@ DIM_USERS = Model(
             """user_key string, user_id bigint, first_name string, last_name string, gender string, level string,
             registration bigint, row_activation_date date, row_expiration_date date, current_row int"""
         ),
-        by_hash("user_id"),
     ),
     users.dim_users,
     inputs=("listen_events",),
@@ -197,7 +192,7 @@ def refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_date: da
     midnight = F.lit(run_date + datetime.timedelta(days=1)).cast("timestamp")
     plays = sources["listen_events"].where(F.col("processed_time") < midnight)
     stored = build_models(warehouse, {**sources, "listen_events": plays})
-    sizes = stack(rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count")) for name, rows in stored.items())
+    sizes = stack(rows.selectExpr(f"'{name}' AS model", "count(*) AS row_count") for name, rows in stored.items())
     warehouse.table(REFRESH_LOG).replace(sizes.withColumn("run_date", F.lit(run_date)), partitions=())
 
 

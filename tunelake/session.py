@@ -1,21 +1,8 @@
-"""Session settings, scratch space and the few ways in which jobs reuse or overlap their work."""
+"""The settings that the jobs need from a Spark session."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from typing import Any, TypeVar
-
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-
-from tunelake import files
-
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from pyspark.sql import SparkSession
 
 # Results depend on these: days and hours are UTC, and the last of two equal JSON keys counts.
 REQUIRED_SETTINGS = {
@@ -23,16 +10,33 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Applied unless the session has its own value: split hot join keys, keep stream state off the heap.
+# Applied unless the session has its own value.
 PREFERRED_SETTINGS = {
+    # Split hot join keys even at the price of a shuffle, and don't sort where one side is measured to be small.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The JVM never compiles a longer method, which would leave the widest projections interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Stream state stays off the heap, and a batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Likewise, but only on one machine, where tasks, listings and renames cost next to nothing.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    # Streaming queries then share their Python workers and generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Only for sessions that this library starts, because they are static or would affect other writers.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,58 +52,16 @@ def start_session(name: str, master: str | None = None, settings: dict[str, str]
     return configure((builder.master(master) if master else builder).getOrCreate())
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application is one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in PREFERRED_SETTINGS.items():
+    for key, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
-
-
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that all executors can reach and that lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tunelake-"))
-        shared = spark.sparkContext.getCheckpointDir()
-    return files.make_temporary(spark, f"{shared.rstrip('/')}/tunelake-{purpose}-{uuid.uuid4().hex}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to scratch space and read them back.
-
-    This cuts the lineage in a way that survives the loss of executors, and it gives the planner a
-    measured size with which to decide whether the rows may be broadcast.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize rows and take aggregates of them in the same job."""
-    seen = Observation()
-    stored = materialize(rows.observe(seen, *(measure.alias(name) for name, measure in measures.items())))
-    return stored, seen.get
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors while the block runs. The lineage stays, so lost blocks are rebuilt."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark actions side by side, and wait for all of them even if one fails."""
-    with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in running]

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelake import files
-from tunelake.operators.combine import matching, missing_from, stack
+from tunelake.execution import cached, scratch_folder
+from tunelake.operators.combine import matching, missing_from
 from tunelake.schemas import Columns, ddl
-from tunelake.session import cached, configure, scratch_folder
+from tunelake.session import configure
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -34,6 +35,9 @@ class PartitionColumn:
 
 Layout = tuple[PartitionColumn, ...]
 
+# For tables that are only ever replaced as a whole: a single folder, with a file from each writing task.
+WHOLE: Layout = (PartitionColumn("edition", "string", "'current'"),)
+
 
 def by_date(column: str, name: str = "event_date") -> Layout:
     return (PartitionColumn(name, "date", f"CAST(`{column}` AS date)"),)
@@ -45,7 +49,7 @@ def by_month(column: str) -> Layout:
 
 
 def by_hash(*columns: str, buckets: int = 8) -> Layout:
-    """For tables without a time axis. A bucket is the unit of rewriting; it may hold many files."""
+    """For updated tables without a time axis. A bucket is the unit of rewriting; it may hold many files."""
     return (PartitionColumn("bucket", "int", f"pmod(hash({', '.join(columns)}), {buckets})"),)
 
 
@@ -65,7 +69,7 @@ class TableSpec:
     schema: str
     name: str
     columns: Columns
-    layout: Layout
+    layout: Layout = WHOLE
     delivered: bool = False
 
 
@@ -105,11 +109,10 @@ class Table:
         if not self.exists():
             self._write_empty("/".join(f"{name}={_NULL_PARTITION}" for name in self._levels), "ignore")
 
-    def register(self) -> None:
-        """Show the table to SQL users as ``SCHEMA.name``. A view sees new partitions without repair."""
-        self.create()
+    def publish(self) -> None:
+        """Show the table to SQL users as ``schema.name``. A view sees new partitions without repair."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.spec.schema}")
-        shown = self.spec.columns | {column.name: column.kind for column in self.spec.layout}
+        shown = self.spec.columns | {column.name: column.kind for column in self._partitioning()}
         select = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in shown.items())
         view = f"{self.spec.schema}.{self.spec.name}"
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {select} FROM parquet.`{self.path}`")
@@ -126,8 +129,8 @@ class Table:
         return self.spark.read.schema(ddl(stored)).option("basePath", self.path).parquet(*folders)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows with exactly the declared columns."""
-        return self.scan(partitions).selectExpr(*(f"`{name}`" for name in self.spec.columns))
+        """The rows with exactly the declared columns. A table that doesn't exist yet has none."""
+        return self._declared(self.scan(partitions))
 
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
@@ -144,28 +147,32 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong: at most one per date or bucket."""
-        return set(rows.agg(F.collect_set(self._partition_name())).first()[0])
+        return set(self._placed(rows).agg(F.collect_set(self._partition_name())).first()[0])
 
     def append(self, rows: DataFrame) -> None:
         self._write(self._clustered(rows), "append")
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Append a stream through Spark's file sink, which must then be the table's only writer."""
-        return self._with_layout(rows).writeStream.format("parquet").partitionBy(*self._levels).option("path", self.path)
+        writer = self._placed(self._declared(rows)).writeStream
+        return writer.format("parquet").partitionBy(*self._levels).option("path", self.path)
 
     def deliver(self, rows: DataFrame, delivery: str) -> None:
-        """Append rows under a name. Delivering the same name again replaces them instead of adding."""
-        self._write(self._with_layout(rows).withColumn("delivery", F.lit(delivery)), "overwrite")
+        """Append rows under a name, without a shuffle. Delivering the name again replaces them instead of adding."""
+        self._write(self._placed(self._declared(rows)).withColumn("delivery", F.lit(delivery)), "overwrite")
 
     def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
         """Make ``rows`` the whole content of ``partitions`` (default: all) and of those that they fall in."""
         former = self.partitions()
         if partitions is not None:
             former.intersection_update(partitions)
+        if not former:
+            self._write(self._clustered(rows), "overwrite")
+            return
         written = Observation()
         names = F.collect_set(self._partition_name()).alias("names")
         self._write(self._clustered(rows).observe(written, names), "overwrite")
-        for emptied in former.difference(written.get["names"]) if former else ():
+        for emptied in former.difference(written.get["names"]):
             self._write_empty(emptied, "overwrite")
 
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -174,6 +181,8 @@ class Table:
         Stored keys are first narrowed to those on offer, so that a small load is broadcast against
         them and they are never shuffled.
         """
+        if not self.exists():
+            return rows
         return missing_from(rows, matching(self.read(self.partitions_of(rows)).select(*key), rows, key), key)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -184,37 +193,46 @@ class Table:
         with cached(rows):
             self.append(self.unseen(rows, key))
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], obsolete: DataFrame | None = None) -> None:
-        """Put ``rows`` in place of the stored rows that share a key with them or with ``obsolete``.
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert rows, unique by ``key``, in place of the stored ones with the same key."""
+        if not self.exists():
+            self.replace(rows)
+            return
+        with cached(self._declared(rows)) as changed:
+            self.replace_keys(changed.select(*key), changed)
+
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` all that is stored under ``keys``, which must include the key of every one of them.
 
-        The key must hold the columns that the partition is computed from; only those partitions
-        are read and rewritten.
+        A key holds the partition column or what it is computed from. Only the keys' partitions are
+        read and rewritten. ``keys`` is evaluated twice, so it should be cached or stored.
         """
-        rows = rows.select(*self.spec.columns)
         if not self.exists():
             self.replace(rows)
-            return
-        with cached(rows):
-            keys = stack(part.select(*key) for part in (rows, obsolete) if part is not None)
-            if touched := self.partitions_of(keys):
-                self.replace(missing_from(self.read(touched), keys, key).unionByName(rows), touched)
+        elif touched := self.partitions_of(keys):
+            others = missing_from(self.scan(touched), keys, keys.columns)
+            self.replace(self._declared(others).union(self._declared(rows)), touched)
+
+    def _partitioning(self) -> Layout:
+        return () if self.spec.layout == WHOLE else self.spec.layout
 
     def _partition_name(self) -> Column:
-        levels = (
-            f"concat('{column.name}=', coalesce(string({column.expression}), '{_NULL_PARTITION}'))"
-            for column in self.spec.layout
-        )
-        return F.expr(f"concat_ws('/', {', '.join(levels)})")
-
-    def _with_layout(self, rows: DataFrame) -> DataFrame:
-        declared = {name: f"CAST(`{name}` AS {kind})" for name, kind in self.spec.columns.items()}
-        derived = {column.name: column.expression for column in self.spec.layout}
-        typed = rows.selectExpr(*(f"{value} AS `{name}`" for name, value in declared.items()))
-        return typed.withColumns({name: F.expr(value) for name, value in derived.items()})
+        levels = (f"'{c.name}=' || coalesce(string(`{c.name}`), '{_NULL_PARTITION}')" for c in self.spec.layout)
+        return F.expr(" || '/' || ".join(levels))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.spec.columns.items()))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Add the partition columns that the rows lack."""
+        lacking = [column for column in self.spec.layout if column.name not in rows.columns]
+        return rows.selectExpr("*", *(f"{column.expression} AS `{column.name}`" for column in lacking))
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows for few, full files. Spark splits partitions that are too large."""
-        return self._with_layout(rows).hint("rebalance", *(column.name for column in self.spec.layout))
+        placed = self._placed(self._declared(rows))
+        levels = [column.name for column in self._partitioning()]
+        return placed.hint("rebalance", *levels) if levels else placed
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")

@@ -6,19 +6,20 @@ in steps as in one go.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import concurrently, materialize, scratch_folder
 from tunelake.functions.clock import instant
 from tunelake.operators.combine import stack
-from tunelake.session import materialize, scratch_folder
+from tunelake.schemas import TOPIC_PARTITION
 
 STEPS = 3
 
 
-def _time_cuts(tables: tuple[DataFrame, ...], column: str, steps: int) -> list[Column]:
+def _time_cuts(tables: Sequence[DataFrame], column: str, steps: int) -> list[Column]:
     """Instants that cut the rows into ``steps`` ranges of similar size."""
     shares = [step / steps for step in range(1, steps)]
     arrivals = stack(table.select(column) for table in tables)
@@ -26,58 +27,55 @@ def _time_cuts(tables: tuple[DataFrame, ...], column: str, steps: int) -> list[C
     return [instant(cut) for cut in cuts or [0] * len(shares)]
 
 
-def _ranges(position: Column, cuts: list[Column]) -> list[Column]:
-    above = [F.lit(True), *(position > cut for cut in cuts)]
-    up_to = [*(position <= cut for cut in cuts), F.lit(True)]
-    return [low & high for low, high in zip(above, up_to)]
-
-
 def growing_snapshots(table: DataFrame, steps: int = STEPS) -> list[DataFrame]:
     """A staging table as it stood at ``steps`` successive moments, the last being now."""
-    cuts = _time_cuts((table,), "processed_time", steps)
+    cuts = _time_cuts([table], "processed_time", steps)
     return [*(table.where(F.col("processed_time") <= cut) for cut in cuts), table]
 
 
 class Replay:
-    """One inbox folder per table, each filled step by step and read as a file stream."""
+    """Tables copied into one scratch folder per step, in a single pass each, to be read as file streams."""
+
+    def __init__(self, tables: Sequence[DataFrame], steps: int):
+        """Each table tells in ``step``, counted from 0, when a row arrives."""
+        self.steps = steps
+        self._spark = tables[0].sparkSession
+        self._schemas = [table.drop("step").schema for table in tables]
+        root = scratch_folder(self._spark, "replay")
+        self._folders = [f"{root}/{number}" for number in range(len(tables))]
+
+        def copy(number: int) -> None:
+            tables[number].write.partitionBy("step").parquet(self._folders[number])
 
-    def __init__(self, steps: list[list[DataFrame]]):
-        self._steps = steps
-        self._spark = steps[0][0].sparkSession
-        self.inboxes = [scratch_folder(self._spark, "inbox") for _ in steps[0]]
+        concurrently(self._spark, copy, range(len(tables)))
 
     @classmethod
     def by_time(cls, *tables: DataFrame, column: str = "processed_time", steps: int = STEPS) -> Replay:
         """Rows arrive in the order of a timestamp that is never null; equal ones arrive together."""
-        ranges = _ranges(F.col(column), _time_cuts(tables, column, steps))
-        return cls([[table.where(inside) for table in tables] for inside in ranges])
+        step = sum(((F.col(column) > cut).cast("int") for cut in _time_cuts(tables, column, steps)), F.lit(0))
+        return cls([table.withColumn("step", step) for table in tables], steps)
 
     @classmethod
     def by_offset(cls, messages: DataFrame, steps: int = STEPS) -> Replay:
         """Every step brings the next share of each partition's offsets."""
-        spans = messages.groupBy("topic", "partition_id").agg(
+        spans = messages.groupBy(*TOPIC_PARTITION).agg(
             F.min("msg_offset").cast("double").alias("low"), F.max("msg_offset").cast("double").alias("high")
         )
-        placed = messages.join(materialize(spans), ["topic", "partition_id"])
-        share = F.expr("(msg_offset - low) / (high - low + 1)")
-        ranges = _ranges(share, [F.lit(step / steps) for step in range(1, steps)])
-        return cls([[placed.where(inside).select(messages.columns)] for inside in ranges])
-
-    def streams(self) -> list[DataFrame]:
-        return [
-            self._spark.readStream.schema(rows.schema).parquet(inbox)
-            for rows, inbox in zip(self._steps[0], self.inboxes)
-        ]
-
-    def arrivals(self) -> Iterator[int]:
-        """Put the next step's rows into the inboxes, then yield the step's number."""
-        for number, step in enumerate(self._steps):
-            for rows, inbox in zip(step, self.inboxes):
-                rows.write.mode("append").parquet(inbox)
-            yield number
-
-    def fill(self) -> list[str]:
-        """Let all steps arrive at once, as a backlog, and return the inboxes."""
-        for _ in self.arrivals():
-            pass
-        return self.inboxes
+        step = f"least(int({steps} * (msg_offset - low) / (high - low + 1)), {steps - 1}) AS step"
+        placed = messages.join(materialize(spans), list(TOPIC_PARTITION))
+        return cls([placed.selectExpr(*messages.columns, step)], steps)
+
+    def paths(self, step: int) -> list[str]:
+        """Per table, a pattern for the folders that have arrived by the end of a step."""
+        arrived = ",".join(map(str, range(step + 1)))
+        return [f"{folder}/step={{{arrived}}}" for folder in self._folders]
+
+    def streams(self, step: int) -> list[DataFrame]:
+        """The tables as streams that end with a step. A job that resumes on them reads only what is new."""
+        reader = self._spark.readStream
+        return [reader.schema(schema).parquet(path) for schema, path in zip(self._schemas, self.paths(step))]
+
+    def files_per_step(self) -> int:
+        """How many files a step brings on average."""
+        copies = self._spark.read.schema(self._schemas[0]).option("recursiveFileLookup", True).parquet(*self._folders)
+        return max(len(copies.inputFiles()) // self.steps, 1)

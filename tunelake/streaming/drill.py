@@ -6,10 +6,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.plans.staging.parsing import parse_events
 from tunelake.plans.staging.tables import read_landed
-from tunelake.schemas import TOPIC_NAMES, TOPIC_PARTITION, TOPICS
-from tunelake.session import materialize
+from tunelake.schemas import TOPICS, TOPIC_NAMES, TOPIC_PARTITION, Topic
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.replay import Replay
 from tunelake.streaming.ingest import IngestToTables
@@ -20,9 +20,12 @@ class _CrashingIngest(IngestToTables):
 
     crashed = False
 
+    def store_topic(self, messages: DataFrame, topic: Topic, batch_id: int) -> None:
+        if topic is not TOPICS[-1]:
+            super().store_topic(messages, topic, batch_id)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        for topic in TOPICS[:-1]:
-            self.store_topic(batch, batch_id, topic)
+        super().store(batch, batch_id)
         self.crashed = True
         raise RuntimeError("planned crash of the recovery drill")
 
@@ -30,19 +33,14 @@ class _CrashingIngest(IngestToTables):
 def run_drill(warehouse: Warehouse, messages: DataFrame) -> None:
     """Ingest a third of the messages and stop, crash on the second third, then restart and finish."""
     replay = Replay.by_time(messages, column="broker_ts", steps=3)
-    (stream,) = replay.streams()
-    arrivals = replay.arrivals()
-    next(arrivals)
-    IngestToTables(warehouse).catch_up(stream)
-    next(arrivals)
+    IngestToTables(warehouse).catch_up(*replay.streams(0))
     doomed = _CrashingIngest(warehouse)
     try:
-        doomed.catch_up(stream)
+        doomed.catch_up(*replay.streams(1))
     except StreamingQueryException:
         if not doomed.crashed:
             raise
-    next(arrivals)
-    IngestToTables(warehouse).catch_up(stream)
+    IngestToTables(warehouse).catch_up(*replay.streams(2))
 
 
 def _coverage(rows: DataFrame) -> DataFrame:

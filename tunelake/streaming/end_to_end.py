@@ -14,7 +14,9 @@ from tunelake.sources.messages import MessageSource
 from tunelake.streaming.ingest import run_ingest
 
 
-def messages_to_panels(warehouse: Warehouse, source: MessageSource, songs: DataFrame, state_codes: DataFrame) -> DataFrame:
+def messages_to_panels(
+    warehouse: Warehouse, source: MessageSource, songs: DataFrame, state_codes: DataFrame
+) -> DataFrame:
     """Land the messages that have arrived, rebuild bronze, star and wide from all landed, and return the play panels.
 
     Landing resumes from its checkpoint and the later layers are replaced, so a rerun doubles nothing.

@@ -94,9 +94,8 @@ class HealthRecorder(StreamingQueryListener):
 
     def _sample(self, metric: str, value: Column | float, **labels: Column | str) -> Column:
         named = {"job": self._job, "instance": self._spark.sparkContext.appName, **labels}
-        pairs = (
-            F.struct(F.lit(name).alias("name"), F.lit(named[name]).cast("string").alias("value")) for name in sorted(named)
-        )
+        texts = {name: F.lit(named[name]).cast("string") for name in sorted(named)}
+        pairs = (F.struct(F.lit(name).alias("name"), text.alias("value")) for name, text in texts.items())
         return F.struct(
             F.lit(metric).alias("metric"),
             F.array(*pairs).alias("labels"),

@@ -6,11 +6,10 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunelake.schemas import Columns, columns
-from tunelake.sinks.tables import TableSpec, Warehouse, by_value
+from tunelake.schemas import Columns
+from tunelake.sinks.tables import TableSpec, Warehouse
 from tunelake.sources.replay import Replay
 
 CHECKPOINT_INTERVAL = "10 seconds"
@@ -45,9 +44,8 @@ class StreamJob(ABC):
 
     def replay(self, history: Replay) -> None:
         """Feed the job stored history, stopping after each step and resuming for the next."""
-        streams = history.streams()
-        for _ in history.arrivals():
-            self.catch_up(*streams)
+        for step in range(history.steps):
+            self.catch_up(*history.streams(step))
 
 
 class BatchwiseJob(StreamJob):
@@ -74,14 +72,15 @@ class BatchwiseJob(StreamJob):
 class CarriedRows:
     """A few rows that each batch hands to the next.
 
-    Batches write to two slots in turn, so a repeated batch still finds what its predecessor left.
+    Batches write to two tables in turn, so a repeated batch still finds what its predecessor left.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, declared: Columns):
-        self._table = warehouse.table(TableSpec("control", name, declared | columns("slot int"), by_value(slot="int")))
+        self._turns = [warehouse.table(TableSpec("control", f"{name}_{turn}", declared)) for turn in ("even", "odd")]
 
     def before(self, batch_id: int) -> DataFrame:
-        return self._table.read([f"slot={(batch_id - 1) % 2}"] if batch_id else []).drop("slot")
+        left = self._turns[(batch_id - 1) % 2].read()
+        return left if batch_id else left.limit(0)
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
-        self._table.replace(rows.withColumn("slot", F.lit(batch_id % 2)), [f"slot={batch_id % 2}"])
+        self._turns[batch_id % 2].replace(rows)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake import files
+from tunelake.execution import cached, side_by_side
 from tunelake.functions.clock import MINUTE, SECOND, floor_time, shift
-from tunelake.operators.combine import stack
+from tunelake.operators.combine import single_row, stack
 from tunelake.operators.ordered import with_preceding
 from tunelake.plans.staging.parsing import parse_events
 from tunelake.schemas import MESSAGE_KEY, TOPIC_NAMES, TOPIC_PARTITION, columns
-from tunelake.session import cached
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_month
 from tunelake.sources.messages import offset_block
 from tunelake.streaming.job import BatchwiseJob, CarriedRows
@@ -29,7 +32,11 @@ class MinuteCounts(BatchwiseJob):
     name = "minute_counts"
     INPUT = columns("topic string, session_id bigint, item_in_session int, ts timestamp, processed_time timestamp")
     COUNTS = TableSpec(
-        "live", "minute_counts", columns("topic string, window_start timestamp, on_time bigint"), by_month("window_start"), delivered=True
+        "live",
+        "minute_counts",
+        columns("topic string, window_start timestamp, on_time bigint"),
+        by_month("window_start"),
+        delivered=True,
     )
     LATE_ROWS = TableSpec("live", "late_rows", INPUT, by_date("processed_time", "arrival_date"), delivered=True)
 
@@ -53,20 +60,30 @@ class MinuteCounts(BatchwiseJob):
         is_late = F.unix_millis(shift(floor_time("ts", MINUTE), MINUTE)) <= closed_ms
         advanced = F.greatest(F.lit(closing_ms), F.unix_millis(F.max("ts")) - WATERMARK_SECONDS * 1000)
         with cached(batch):
-            self._watermarks.leave(batch.agg(advanced.alias("closing_ms"), F.lit(closing_ms).alias("closed_ms")), batch_id)
-            self.warehouse.table(self.COUNTS).deliver(batch.where("on_time IS NOT NULL"), self.delivery(batch_id))
-            self.warehouse.table(self.LATE_ROWS).deliver(batch.where(is_late), self.delivery(batch_id))
+            watermark, minutes, late_rows = batch.agg(advanced, F.count("on_time"), F.count_if(is_late)).first()
+            watermarks = single_row(self.spark, closing_ms=watermark, closed_ms=closing_ms)
+            writes = [partial(self._watermarks.leave, watermarks, batch_id)]
+            if minutes:
+                writes.append(partial(self._publish, batch.where("on_time IS NOT NULL"), self.delivery(batch_id)))
+            if late_rows:
+                side_table = self.warehouse.table(self.LATE_ROWS)
+                writes.append(partial(side_table.deliver, batch.where(is_late), self.delivery(batch_id)))
+            side_by_side(self.spark, *writes)
+
+    def _publish(self, minutes: DataFrame, delivery: str) -> None:
+        self.warehouse.table(self.COUNTS).deliver(minutes.hint("rebalance"), delivery)
 
     def finish(self) -> None:
         """Publish the minutes that are still open. Only for an input that has ended for good."""
+        if not files.exists(self.spark, f"{self.warehouse.checkpoint(self.name)}/state"):
+            return
         state = self.spark.read.format("statestore").load(self.warehouse.checkpoint(self.name))
         still_open = state.selectExpr("key.topic", "key.window.start AS window_start", "value.count AS on_time")
-        self.warehouse.table(self.COUNTS).deliver(still_open, "end-of-input")
+        self._publish(still_open, "end-of-input")
 
     def result(self) -> DataFrame:
-        late = self.warehouse.table(self.LATE_ROWS).read().select(
-            "topic", floor_time("ts", MINUTE).alias("window_start"), F.lit(1).alias("late")
-        )
+        late_rows = self.warehouse.table(self.LATE_ROWS).read()
+        late = late_rows.select("topic", floor_time("ts", MINUTE).alias("window_start"), F.lit(1).alias("late"))
         both = stack([self.warehouse.table(self.COUNTS).read(), late]).fillna(0)
         return both.groupBy("topic", "window_start").agg(
             F.expr("sum(on_time + late) AS events"), F.sum("on_time").alias("on_time"), F.sum("late").alias("late")
@@ -97,18 +114,19 @@ class LateMessages(BatchwiseJob):
         return parse_events(messages.where(F.col("topic").isin(TOPIC_NAMES)), {}).select(*MESSAGE_KEY, "ts").dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        # One row per partition stands for all earlier batches; being first, it is never late itself.
+        messages = self._fronts.before(batch_id).unionByName(batch)
+        fronts = messages.groupBy(*TOPIC_PARTITION).agg(*(F.max(name).alias(name) for name in ("msg_offset", "ts")))
+        late = (
+            with_preceding(messages, TOPIC_PARTITION, ["msg_offset"], offset_block(), F.max, "ts")
+            .withColumn("watermark", shift("preceding", -WATERMARK_SECONDS * SECOND))
+            .where("ts <= watermark")
+            .withColumn("behind_ms", F.unix_millis("watermark") - F.unix_millis("ts"))
+            .withColumn("missed_window", shift(floor_time("ts", MINUTE), MINUTE) <= F.col("watermark"))
+        )
         with cached(batch):
-            # One row per partition stands for all earlier batches; being first, it is never late itself.
-            messages = self._fronts.before(batch_id).unionByName(batch)
-            seen = with_preceding(messages, TOPIC_PARTITION, ["msg_offset"], offset_block(), F.max, "ts")
-            late = seen.withColumn("watermark", shift("preceding", -WATERMARK_SECONDS * SECOND)).where("ts <= watermark")
-            verdict = {
-                "behind_ms": F.unix_millis("watermark") - F.unix_millis("ts"),
-                "missed_window": shift(floor_time("ts", MINUTE), MINUTE) <= F.col("watermark"),
-            }
-            self.warehouse.table(self.LATE).deliver(late.withColumns(verdict), self.delivery(batch_id))
-            fronts = messages.groupBy(*TOPIC_PARTITION).agg(F.max("msg_offset").alias("msg_offset"), F.max("ts").alias("ts"))
             self._fronts.leave(fronts, batch_id)
+            self.warehouse.table(self.LATE).deliver(late, self.delivery(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.LATE).read()

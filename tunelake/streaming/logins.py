@@ -12,11 +12,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, seconds_between, shift
 from tunelake.operators.combine import stack
 from tunelake.operators.timeline import count_in_range
 from tunelake.schemas import columns
-from tunelake.session import cached
 from tunelake.sinks.tables import Table, TableSpec, by_date
 from tunelake.streaming.job import BatchwiseJob
 

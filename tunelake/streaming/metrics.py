@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached, side_by_side
 from tunelake.functions.clock import shift
 from tunelake.operators.combine import matching
 from tunelake.plans.monitoring.series import LOOKBACK, SERIES, label_text, latest, usable_samples
 from tunelake.schemas import columns
-from tunelake.session import cached
 from tunelake.sinks.tables import TableSpec, by_hash
 from tunelake.streaming.health import METRIC_HISTORY
 from tunelake.streaming.job import BatchwiseJob
@@ -21,19 +21,24 @@ class LatestMetrics(BatchwiseJob):
     name = "latest_metrics"
     _KEY = ("metric", "label_text")
     LATEST = TableSpec(
-        "monitoring", "latest_samples", columns("metric string, label_text string, ts timestamp, value double"), by_hash(*_KEY)
+        "monitoring",
+        "latest_samples",
+        columns("metric string, label_text string, ts timestamp, value double"),
+        by_hash(*_KEY),
     )
 
     def transform(self, samples: DataFrame) -> DataFrame:
         return usable_samples(samples)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
+        history = self.warehouse.table(METRIC_HISTORY)
+        side_by_side(self.spark, lambda: history.deliver(batch, self.delivery(batch_id)), lambda: self._advance(batch))
+
+    def _advance(self, batch: DataFrame) -> None:
         table = self.warehouse.table(self.LATEST)
-        with cached(batch):
-            self.warehouse.table(METRIC_HISTORY).deliver(batch, self.delivery(batch_id))
-            arrived = latest(batch, *SERIES).select("metric", label_text(), "ts", "value")
+        with cached(latest(batch, *SERIES).select("metric", label_text(), "ts", "value")) as arrived:
             rivals = matching(table.read(), arrived, self._KEY)
-            table.upsert(latest(rivals.unionByName(arrived), *self._KEY), self._KEY)
+            table.replace_keys(arrived.select(*self._KEY), latest(rivals.unionByName(arrived), *self._KEY))
 
     def result(self) -> DataFrame:
         """The live series: those with a sample less than five minutes before the newest of all."""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunelake.execution import cached, materialize
 from tunelake.functions.clock import MINUTE, floor_time, hour_start, shift
 from tunelake.functions.text import clean_name
 from tunelake.operators.ranking import top_per_key
@@ -15,7 +16,6 @@ from tunelake.plans.staging.bronze import bronze_table, insert_first_arrivals
 from tunelake.plans.warehouse.facts import with_catalogue_names, with_user_key
 from tunelake.plans.warehouse.users import sole_periods
 from tunelake.schemas import LISTENS, columns
-from tunelake.session import cached, materialize
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_month
 from tunelake.streaming.job import BatchwiseJob, StreamJob
 
@@ -77,11 +77,16 @@ class TrendingSongs(BatchwiseJob):
 
     name = "trending_songs"
     chart_length = 5
-    PLAYS = TableSpec("live", "chart_plays", columns("session_id bigint, ts timestamp, artist string, song string"), by_date("ts"))
+    PLAYS = TableSpec(
+        "live", "chart_plays", columns("session_id bigint, ts timestamp, artist string, song string"), by_date("ts")
+    )
     CHARTS = TableSpec(
         "live",
         "trending_songs",
-        columns("chart_time timestamp, rank int, artist string, song string, plays bigint, previous_plays bigint, gain bigint"),
+        columns(
+            """chart_time timestamp, rank int, artist string, song string, plays bigint, previous_plays bigint,
+            gain bigint"""
+        ),
         by_month("chart_time"),
     )
     _QUARTER = 15 * MINUTE
@@ -104,20 +109,23 @@ class TrendingSongs(BatchwiseJob):
             needed = chart_times.select(F.explode(self._two_hours("chart_time", -1)).alias("ts"))
             stored = plays.read(plays.partitions_of(needed)).select(quarter, "artist", "song")
             counts = stored.join(needed, "ts", "left_semi").groupBy("ts", "artist", "song").count()
-            self.warehouse.table(self.CHARTS).upsert(self._charts(counts, chart_times), ["chart_time"], chart_times)
+            self.warehouse.table(self.CHARTS).replace_keys(chart_times, self._charts(counts, chart_times))
 
     def _charts(self, counts: DataFrame, chart_times: DataFrame) -> DataFrame:
+        """A song has one count per quarter hour, and gathering those first spares shuffling them eightfold."""
         gains = (
-            counts.select("*", F.posexplode(self._two_hours("ts", 1)).alias("age", "chart_time"))
-            .join(chart_times, "chart_time", "left_semi")
+            counts.repartition("artist", "song")
+            .select("*", F.posexplode(self._two_hours("ts", 1)).alias("age", "chart_time"))
             .groupBy("chart_time", "artist", "song")
             .agg(
                 F.expr(f"sum(if(age < {self._PER_HOUR}, count, 0)) AS plays"),
                 F.expr(f"sum(if(age < {self._PER_HOUR}, 0, count)) AS previous_plays"),
             )
             .withColumn("gain", F.col("plays") - F.col("previous_plays"))
+            .where("gain > 0")
         )
-        return top_per_key(gains.where("gain > 0"), ["chart_time"], [F.desc("gain"), "artist", "song"], self.chart_length)
+        charts = top_per_key(gains, ["chart_time"], [F.desc("gain"), "artist", "song"], self.chart_length)
+        return charts.join(chart_times, "chart_time", "left_semi")
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.CHARTS).read()

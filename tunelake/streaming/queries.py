@@ -21,7 +21,7 @@ from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, MESSAGE_KEY, PA
 from tunelake.sinks.database import URL_VARIABLE, Database
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.messages import FileMessages
-from tunelake.sources.replay import STEPS, Replay
+from tunelake.sources.replay import Replay
 from tunelake.sources.tables import BACKLOG_OPTIONS, read_table, read_tables, stream_table, table_pattern
 from tunelake.streaming import drill
 from tunelake.streaming.end_to_end import messages_to_panels
@@ -91,9 +91,8 @@ def stream_progress_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let ingest work off all messages as a backlog, and return the samples that it records about itself."""
     warehouse = Warehouse.scratch(spark)
     backlog = Replay.by_time(read_table(spark, data_dir, "topic_messages"), column="broker_ts")
-    (inbox,) = backlog.fill()
-    files_per_step = max(len(spark.read.parquet(inbox).inputFiles()) // STEPS, 1)
-    source = FileMessages(inbox, {"maxFilesPerTrigger": str(files_per_step)})
+    (inbox,) = backlog.paths(backlog.steps - 1)
+    source = FileMessages(inbox, {"maxFilesPerTrigger": str(backlog.files_per_step())})
     with recording_health(warehouse, source):
         run_ingest(warehouse, source, interval=None)
     return warehouse.table(METRIC_HISTORY).read()
@@ -179,4 +178,5 @@ def stream_login_to_play(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failed_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments at which a session had failed to log in three times within five minutes."""
-    return _replayed(FailedLoginAlerts, _staged(spark, data_dir, AUTHS, "session_id", "item_in_session", "ts", "success"))
+    logins = _staged(spark, data_dir, AUTHS, "session_id", "item_in_session", "ts", "success")
+    return _replayed(FailedLoginAlerts, logins)

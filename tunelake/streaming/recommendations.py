@@ -4,28 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tunelake.execution import cached, concurrently
 from tunelake.operators.combine import join_summary
-from tunelake.plans.learning.recommender import (
-    RECOMMENDATIONS,
-    TASTES,
-    catalogue_plays,
-    pick_unheard,
-    tastes_of,
-    train,
-)
+from tunelake.plans.learning.recommender import RECOMMENDATIONS, TASTES, catalogue_plays, pick_unheard, tastes_of, train
 from tunelake.schemas import columns
-from tunelake.session import cached, concurrently
-from tunelake.sinks.tables import TableSpec, Warehouse, by_hash, by_value
+from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
 from tunelake.streaming.job import BatchwiseJob
 
-SONG_NAMES = TableSpec("serving", "song_names", columns("artist_name string, title string, song_id string"), by_hash("song_id"))
+SONG_NAMES = TableSpec("serving", "song_names", columns("artist_name string, title string, song_id string"))
 HEARD = TableSpec("serving", "heard", columns("user_id bigint, song_id string, artist_name string"), by_hash("user_id"))
-ARTIST_FITS = TableSpec(
-    "serving", "artist_fits", {"artist_name": "string"} | {f"fit_{k}": "double" for k in TASTES}, by_hash("artist_name")
-)
-SHELVES = TableSpec(
-    "serving", "shelves", columns("taste int, position bigint, song_id string, score double"), by_value(taste="int")
-)
+ARTIST_FITS = TableSpec("serving", "artist_fits", {"artist_name": "string"} | {f"fit_{k}": "double" for k in TASTES})
+SHELVES = TableSpec("serving", "shelves", columns("taste int, position bigint, song_id string, score double"))
 
 
 def prepare_serving(warehouse: Warehouse, listen_events: DataFrame, dim_songs: DataFrame) -> None:
@@ -61,7 +50,7 @@ class LiveRecommendations(BatchwiseJob):
             heard = join_summary(table(HEARD).read(table(HEARD).partitions_of(users)), users, ["user_id"], "left_semi")
             with cached(heard):
                 lists = pick_unheard(table(SHELVES).read(), tastes_of(heard, table(ARTIST_FITS).read()), heard)
-                table(RECOMMENDATIONS).upsert(lists, ["user_id"], obsolete=users)
+                table(RECOMMENDATIONS).replace_keys(users, lists)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(RECOMMENDATIONS).read()

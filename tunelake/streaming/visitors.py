@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, instant, micros_between
 from tunelake.operators.combine import join_summary
 from tunelake.schemas import PLAY_PAGE, columns
-from tunelake.session import cached
 from tunelake.sinks.tables import TableSpec, by_date, by_hash
 from tunelake.streaming.job import BatchwiseJob
 
@@ -60,7 +60,9 @@ class ActivityPeriods(BatchwiseJob):
         by_date("ts"),
     )
     _PERIOD = columns("user_id bigint, started_at timestamp, ended_at timestamp, page_views bigint, plays bigint")
-    PERIODS = TableSpec("live", "activity_periods", _PERIOD | columns("changed_by string"), by_date("ended_at", "end_date"))
+    PERIODS = TableSpec(
+        "live", "activity_periods", _PERIOD | columns("changed_by string"), by_date("ended_at", "end_date")
+    )
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
         return page_view_events.select(*self.VIEWS.columns).dropna(subset=["user_id", "ts"])
@@ -87,8 +89,9 @@ class ActivityPeriods(BatchwiseJob):
             F.count("*").alias("page_views"),
             F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
         )
-        merged = self._merge(former.select(*self._PERIOD).union(pieces.select(*self._PERIOD)))
-        table.upsert(merged.withColumn("changed_by", F.lit(delivery)), ["user_id", "ended_at"], obsolete=former)
+        with cached(former.select(*self._PERIOD).union(pieces.select(*self._PERIOD))) as parts:
+            merged = self._merge(parts).withColumn("changed_by", F.lit(delivery))
+            table.replace_keys(parts.select("user_id", "ended_at"), merged)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("started_at")
