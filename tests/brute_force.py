@@ -77,6 +77,16 @@ def csv_records(content: str, declared: Columns) -> Iterator[dict | None]:
         yield row if len(fields) == len(declared) else None
 
 
+def edit_distance(left: str, right: str) -> int:
+    above = list(range(len(right) + 1))
+    for length, letter in enumerate(left, start=1):
+        row = [length]
+        for place, other in enumerate(right):
+            row.append(min(row[-1] + 1, above[place + 1] + 1, above[place] + (letter != other)))
+        above = row
+    return above[-1]
+
+
 def _transitions(nodes: Sequence[Hashable], edges: Iterable[tuple]) -> np.ndarray:
     """Row i holds the shares of node i's weight; the last column is for edges without a target."""
     place = {node: number for number, node in enumerate([*nodes, None])}

@@ -6,6 +6,7 @@ import math
 import os
 from collections.abc import Iterable
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import definitions
 from tunelake.schemas import SOURCE_TABLES
+from tunelake.sinks.tables import Table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -35,6 +37,10 @@ def source_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def stored_files(table: Table) -> set[Path]:
+    return set(Path(table.path).rglob("*.parquet"))
+
+
 def substitute(connection: duckdb.DuckDBPyConnection, table: str, query: str) -> None:
     """Let a source table's name stand for the result of a query."""
     connection.sql(f"CREATE TABLE {table}_substitute AS {query}")

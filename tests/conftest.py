@@ -19,6 +19,9 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.driver.memory": "6g",
+        # The tables are small, so the JVM's quick compiler finishes the tests sooner than its thorough one.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 from collections.abc import Iterable
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.odd_tables import EPOCH, arrow_table
-from tunelake.schemas import SOURCE_TABLES, ddl
+from tunelake.schemas import SOURCE_TABLES, ddl, json_key
 
 
 def at(day: int, hour: int = 0, minute: int = 0, second: float = 0) -> datetime:
@@ -49,6 +53,20 @@ def message(offset: int, payload: dict | str | None, topic: str = "listen_events
     return {"topic": topic, "partition_id": partition, "msg_offset": offset, "broker_ts": at(20), "payload": payload}
 
 
+def play_message(offset: int, ts: datetime, topic: str = "listen_events", **columns: object) -> dict:
+    """The usual :func:`event` as a player sends it."""
+    return message(offset, {json_key(name): value for name, value in event(ts, **columns).items()}, topic)
+
+
+def drop_file(folder: Path, rows: Iterable[dict], table: str = "topic_messages") -> None:
+    """Add a file to a folder that a stream watches, whole and newer than those before it."""
+    number = len(list(folder.iterdir()))
+    hidden = folder / f".{number}.parquet"
+    pq.write_table(arrow_table(table, list(rows)), hidden)
+    os.utime(hidden, (time.time() + number,) * 2)
+    hidden.rename(folder / f"{number}.parquet")
+
+
 def sample(metric: str, ts: datetime, value: float | None, **labels: str) -> dict:
     pairs = [{"name": name, "value": text} for name, text in labels.items()]
     return {"metric": metric, "labels": pairs, "ts": ts, "value": value}

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
+import random
 from datetime import datetime
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import assert_rows, source_rows
@@ -107,10 +107,23 @@ def test_backfill_and_quarantine_can_be_repeated(spark, warehouse):
 
 def test_text_repair(spark):
     changed = {r"Br\xc3\xa9l": "Brél", "BrÃ©l": "Brél", r"\303\251": "é", r"a\"b\\c\n": 'a"b\\c\n'}
-    kept = ["Brél", r"bad\xff", "日本", "lone\\", r"AC\DC", r"cut\x4", r"日", " plain ", "", None]
+    kept = ["Brél", r"bad\xff", "日本", "lone\\", r"AC\DC", r"cut\x4", r"\u65e5", " plain ", "", None]
     expected = [*changed.items(), *zip(kept, kept)]
     names = spark.createDataFrame(expected, "name string, expected string")
-    assert_rows(names.select("name", repair_text(F.col("name"))), expected)
+    assert_rows(names.select("name", repair_text("name")), expected)
+
+
+def test_text_repair_equals_the_codecs_of_python_on_jumbled_escapes(spark):
+    parts = [*"\\\\\\xuUN{}abfnrtv'\"\n\r 0178cé%Ã©\x00\x80\xa0\xc0\xe2\xed\xf0\xf4\x90日", "\U0001f3b5"]
+    parts += [r"\xc3", r"\xA9", r"\u00c3", r"\u0100", r"\U000000a9", r"\UFFFFFFFF", r"\xf0\x9f\x8e\xb5"]
+    parts += [r"\303", r"\251", r"\400", r"\0"]
+    parts += [r"\N{AMPERSAND}", r"\N{copyright sign}", r"\N{SNOWMAN}", r"\N{}", r"\N{NO SUCH NAME}"]
+    rng = random.Random(1)
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 6))) for _ in range(60_000)] + [r"\xc3\xa9 " * 50_000]
+    expected = [(text, brute_force.repaired(text)) for text in texts]
+    assert sum(text != repaired for text, repaired in expected) > 2000
+    plays = frame(spark, LISTENS.name, [{"artist": text} for text in texts])
+    assert_rows(plays.select("artist", repair_text("artist")), expected)
 
 
 def test_a_repaired_copy_changes_only_the_names(spark, warehouse):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,8 +13,13 @@ JSON_KINDS = ("null", "string", "number", "boolean", "nested")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL_KEY = "end_of_payload"
 
-_INTEGER = r"^-?[0-9]+\z"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+# How a value of each type may be written, quoted or not.
+_SPELLINGS = {
+    "boolean": r"^(true|false)\z",
+    "int": r"^-?[0-9]+\z",
+    "bigint": r"^-?[0-9]+\z",
+    "double": r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
+}
 
 
 def _seal(payload: Column) -> Column:
@@ -64,19 +69,24 @@ def json_kind(variant_type: Column) -> Column:
     )
 
 
-def typed_value(text: str, kind: str, key: str, payload: str) -> Column:
-    """Convert the column ``text``, read from ``key`` of the column ``payload``; null if it doesn't fit.
+def second_reading(payload: str, texts: Sequence[str]) -> str:
+    """SQL for the payload as a variant, but only in the rare rows where one of the ``texts`` is in doubt.
 
-    Numbers and booleans may be quoted. An array or object fits no type; since its text looks like
-    a string that starts with a bracket, only those rare values are looked up a second time.
+    Read as text, an array or object looks like a string that starts with a bracket.
+    """
+    in_doubt = " OR ".join(f"ascii(`{text}`) IN (ascii('['), ascii('{{'))" for text in texts) or "false"
+    return f"try_parse_json(CASE WHEN {in_doubt} THEN `{payload}` END)"
+
+
+def typed_value(text: str, kind: str, key: str, variant: str) -> str:
+    """SQL that converts the column ``text``, which was read from ``key``, to ``kind``; null if it doesn't fit.
+
+    Numbers and booleans may be quoted. An array or object fits no type, not even text, and the
+    column ``variant`` holds the :func:`second_reading` that tells them from strings.
     """
     if kind == "string":
-        quoted = f"schema_of_variant(try_variant_get(try_parse_json({payload}), '$.{key}')) = 'STRING'"
-        fits = f"NOT (startswith({text}, '{{') OR startswith({text}, '[')) OR {quoted}"
-    elif kind == "boolean":
-        fits = f"{text} IN ('true', 'false')"
-    elif kind == "double":
-        fits = f"{text} RLIKE r'{_NUMBER}' AND abs(try_cast({text} AS double)) < double('inf')"
-    else:
-        fits = f"{text} RLIKE r'{_INTEGER}'"
-    return F.expr(f"CASE WHEN {fits} THEN try_cast({text} AS {kind}) END")
+        sent_as = f"schema_of_variant(try_variant_get(`{variant}`, '$.{key}'))"
+        return f"if({sent_as} RLIKE '^(ARRAY|OBJECT)', NULL, `{text}`)"
+    value = f"try_cast(`{text}` AS {kind})"
+    is_finite = f" AND abs({value}) < double('inf')" if kind == "double" else ""
+    return f"CASE WHEN `{text}` RLIKE r'{_SPELLINGS[kind]}'{is_finite} THEN {value} END"

@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
-import warnings
+import unicodedata
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Text splits into stretches without a backslash and the escapes of Python string literals.
+_PIECE = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|N\{[A-Za-z -]++\}|.?)"
+
+# The official names of the 256 Latin-1 characters, in order. Control characters have none.
+_LATIN_1_NAMES = ",".join(unicodedata.name(chr(code), "") for code in range(256))
+
+# The byte that a numbered or named escape stands for; outside 0..255 or null if it is broken.
+_ESCAPED_BYTE = f"""CASE
+    WHEN substr(piece, 2, 1) = 'N' THEN find_in_set(upper(btrim(substr(piece, 3), '{{}}')), '{_LATIN_1_NAMES}') - 1
+    WHEN substr(piece, 2, 1) <= '7' THEN bigint(conv(substr(piece, 2), 8, 10))
+    ELSE bigint(conv(substr(piece, 3), 16, 10))
+END"""
+
+# A piece's bytes as hex digits. A broken escape gives a question mark, which spoils the whole text.
+_PIECE_AS_HEX = rf"""CASE
+    WHEN NOT startswith(piece, chr(92)) THEN hex(encode(piece, 'ISO-8859-1'))
+    WHEN substr(piece, 2) IN ('', 'x', 'u', 'U', 'N') THEN '?'
+    WHEN length(piece) > 2 OR substr(piece, 2) BETWEEN '0' AND '7'
+        THEN transform(array({_ESCAPED_BYTE}), code -> if(code >= 0 AND code < 256, lpad(hex(code), 2, '0'), '?'))[0]
+    ELSE CASE substr(piece, 2)
+        WHEN 'a' THEN '07' WHEN 'b' THEN '08' WHEN 't' THEN '09' WHEN 'n' THEN '0A' WHEN 'v' THEN '0B'
+        WHEN 'f' THEN '0C' WHEN 'r' THEN '0D' WHEN '"' THEN '22' WHEN chr(39) THEN '27' WHEN chr(92) THEN '5C'
+        WHEN chr(10) THEN '' ELSE hex(encode(piece, 'ISO-8859-1'))
+    END
+END"""
+
 
 def clean_name(name: Column | str) -> Column:
     """Remove the double quotes and backslashes in which players and the catalogue disagree."""
@@ -19,25 +44,18 @@ def fold_name(name: Column | str) -> Column:
     return F.lower(F.trim(name))
 
 
-def repair_text(text: Column) -> Column:
-    """Undo backslash escapes and UTF-8 that was read as Latin-1. Text that doesn't decode stays as it is.
+def repair_text(column: str) -> Column:
+    r"""Undo backslash escapes and UTF-8 that was read as Latin-1: 'Br\xc3\xa9l' and 'BrÃ©l' give 'Brél'.
 
-    ASCII without a backslash can't change, so Python receives null in its place, and it decodes
-    each remaining value once per Arrow batch. Both functions are nested so that they travel with
-    the job and executors don't need this package installed.
+    Every character and escape is taken as one byte, and the bytes are read as UTF-8. Where that fails
+    the text stays as it is. Only built-in functions are used, so ingest needs no Python workers,
+    and only text with a backslash is taken apart.
     """
-
-    def decode(value: str) -> str:
-        try:
-            return bytes(str(bytes(value, "latin-1"), "unicode_escape"), "latin-1").decode()
-        except UnicodeError:
-            return value
-
-    def decode_distinct(values: pa.Array) -> pa.Array:
-        coded = values.dictionary_encode()
-        with warnings.catch_warnings(action="ignore", category=DeprecationWarning):
-            decoded = [decode(value) for value in coded.dictionary.to_pylist()]
-        return pa.array(decoded, values.type).take(coded.indices)
-
-    suspect = text.contains("\\") | (F.octet_length(text) != F.length(text))
-    return F.coalesce(F.arrow_udf(decode_distinct, "string")(F.when(suspect, text)), text)
+    pieces = f"regexp_extract_all(`{column}`, r'{_PIECE}', 0)"
+    as_bytes = rf"""CASE
+        WHEN octet_length(`{column}`) = length(`{column}`) AND NOT contains(`{column}`, chr(92)) THEN NULL
+        WHEN `{column}` RLIKE r'[^\x00-\xff]' THEN NULL
+        WHEN NOT contains(`{column}`, chr(92)) THEN encode(`{column}`, 'ISO-8859-1')
+        ELSE unhex(array_join(transform({pieces}, piece -> {_PIECE_AS_HEX}), ''))
+    END"""
+    return F.expr(f"coalesce(try_validate_utf8(string({as_bytes})), `{column}`)")

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY
+from tunelake.functions.clock import DAY, hour_start
 from tunelake.operators.timeline import fill_gaps
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -93,3 +93,21 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
         .where("event_date <= last_day")
         .select(*changes.columns, F.try_divide("users_1d", "users_28d").alias("stickiness"))
     )
+
+
+def shared_accounts(listen_events: DataFrame) -> DataFrame:
+    """The users who have hours with plays from several sessions and several cities, as shared accounts do."""
+    plays = listen_events.dropna(subset=["user_id", "session_id", "ts", "state", "city"])
+    visits = plays.select("user_id", hour_start("ts").alias("event_hour"), "session_id", "state", "city").distinct()
+    hours = visits.groupBy("user_id", "event_hour").agg(
+        F.count_distinct("session_id").alias("sessions"), F.count_distinct("state", "city").alias("places")
+    )
+    is_shared = F.expr("sessions > 1 AND places > 1")
+    users = hours.groupBy("user_id").agg(
+        F.count("*").alias("active_hours"),
+        F.count_if(is_shared).alias("shared_hours"),
+        F.max("sessions").alias("most_sessions"),
+        F.max("places").alias("most_places"),
+        F.max(F.when(is_shared, F.col("event_hour"))).alias("last_shared_hour"),
+    )
+    return users.where("shared_hours > 0")

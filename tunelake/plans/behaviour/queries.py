@@ -43,6 +43,11 @@ def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.rolling_active_users(read_events(spark, data_dir))
 
 
+def shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that play from several places at once."""
+    return audience.shared_accounts(read_table(spark, data_dir, "listen_events"))
+
+
 def concurrent_plays_peak(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most songs playing at the same moment in each hour."""
     return listening.concurrent_plays_peak(read_table(spark, data_dir, "listen_events"))

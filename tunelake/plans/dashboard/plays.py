@@ -10,6 +10,8 @@ from tunelake.operators.combine import join_summary
 from tunelake.operators.ranking import top_per_key
 from tunelake.operators.timeline import fill_gaps
 
+EARTH_RADIUS_KM = 6371
+
 
 def _plays() -> Column:
     return F.count("*").alias("plays")
@@ -102,6 +104,31 @@ def top_songs_by_state(wide: DataFrame, limit: int = 5) -> DataFrame:
     )
 
 
+def audience_by_gender(wide: DataFrame) -> DataFrame:
+    """Plays and listeners per gender and subscription level, on weekends and on other days."""
+    return (
+        wide.groupBy("gender", "level", F.col("day_of_week").isin(1, 7).alias("weekend"))
+        .agg(_plays(), _listeners())
+        .withColumn("plays_per_listener", F.col("plays") / F.col("listeners"))
+    )
+
+
+def artist_reach(wide: DataFrame, home_km: float = 500) -> DataFrame:
+    """How far from their home each artist is heard, over the plays for which both places are on the map."""
+    on_map = wide.where(
+        "abs(latitude) <= 90 AND abs(longitude) <= 180 AND abs(artist_latitude) <= 90 AND abs(artist_longitude) <= 180"
+    )
+    north, east = (F.sin(F.radians(F.col(axis) - F.col(f"artist_{axis}")) / 2) for axis in ("latitude", "longitude"))
+    haversine = north**2 + F.cos(F.radians("latitude")) * F.cos(F.radians("artist_latitude")) * east**2
+    distances = on_map.withColumn("km", 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0)))))
+    return distances.groupBy("artist_name").agg(
+        _plays(),
+        F.avg("km").alias("mean_km"),
+        F.max("km").alias("farthest_km"),
+        (F.count_if(F.col("km") <= home_km) / F.count("*")).alias("home_share"),
+    )
+
+
 def play_panels(wide: DataFrame, artists: int = 10) -> DataFrame:
     """The hourly, state, tier and top-artist panels as (panel, label) rows, from one scan."""
     labelled = wide.selectExpr(

@@ -45,6 +45,16 @@ def top_songs_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return plays.top_songs_by_state(unstored_wide(spark, data_dir))
 
 
+def audience_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who listens when: by gender, subscription level and weekend."""
+    return plays.audience_by_gender(unstored_wide(spark, data_dir))
+
+
+def artist_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far from their home each artist is heard."""
+    return plays.artist_reach(unstored_wide(spark, data_dir))
+
+
 def active_sessions_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active and new sessions and active users per hour."""
     return sessions.active_sessions_hourly(read_events(spark, data_dir))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import instant
+from tunelake.functions.clock import SECOND, instant
 from tunelake.operators.combine import single_row
 from tunelake.schemas import columns
 from tunelake.sinks.tables import Table, TableSpec, Warehouse
@@ -23,6 +24,15 @@ class Load:
     earliest: Column
 
 
+def settled(staged: DataFrame, seconds: float) -> DataFrame:
+    """The rows staged at least ``seconds`` ago.
+
+    Rows are stamped before their batch becomes visible. While ingest runs, a load must stay further
+    behind than a batch takes, or its mark could pass rows that it hasn't seen.
+    """
+    return staged.where(F.col("processed_time") <= instant(int((time.time() - seconds) * SECOND)))
+
+
 def above_mark(staged: DataFrame, marked: Table) -> DataFrame:
     """The rows staged after the greatest ``processed_time`` in a table. The mark reaches the scan as a literal."""
     mark = marked.scan().agg(F.unix_micros(F.max("processed_time"))).first()[0] if marked.exists() else None

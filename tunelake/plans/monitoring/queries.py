@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake.plans.monitoring import consumers, series, traffic, workers
+from tunelake.plans.monitoring import broker, consumers, series, traffic, workers
 from tunelake.sources.tables import read_events, read_table
 
 
@@ -48,6 +48,11 @@ def job_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.job_outages(read_table(spark, data_dir, "metric_samples"))
 
 
+def scrape_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How reliably each process could be scraped, hour by hour."""
+    return workers.scrape_availability(read_table(spark, data_dir, "metric_samples"))
+
+
 def metric_minute_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every monitoring series on a one-minute grid."""
     return series.minute_grid(read_table(spark, data_dir, "metric_samples"))
@@ -71,3 +76,18 @@ def ingest_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated hourly percentiles of the delay from event to staged row."""
     return traffic.estimated_hourly_latency(read_events(spark, data_dir))
+
+
+def staging_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods of more than 15 minutes in which nothing of a topic was staged."""
+    return traffic.staging_stalls(read_events(spark, data_dir))
+
+
+def partition_load_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each topic's messages spread over its partitions, hour by hour."""
+    return broker.partition_load(read_table(spark, data_dir, "topic_messages"))
+
+
+def broker_delay_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long events take to reach the broker, hour by hour."""
+    return broker.arrival_delay(read_table(spark, data_dir, "topic_messages"))

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import MINUTE, SECOND, ceil_time, floor_time, shift
 from tunelake.functions.numbers import is_finite
+from tunelake.schemas import METRIC_SAMPLES
+from tunelake.sinks.tables import TableSpec, by_date
 
 SERIES = ("metric", "labels")
 
+METRIC_HISTORY = TableSpec("monitoring", "metric_samples", METRIC_SAMPLES, by_date("ts", "sample_date"), delivered=True)
+
 # Time between two scrapes, and how long a sample stands for its series.
 SCRAPE_INTERVAL = 15 * SECOND
 LOOKBACK = 5 * MINUTE
@@ -24,6 +28,7 @@ RECORDS_TOTAL = "flink_taskmanager_job_task_operator_numRecordsOut"
 CPU_LOAD = "flink_{role}_Status_JVM_CPU_Load"
 HEAP_USED = "flink_{role}_Status_JVM_Memory_Heap_Used"
 MANAGED_USED = "flink_{role}_Status_Flink_Memory_Managed_Used"
+SCRAPE_WORKED = "up"
 MANAGER, WORKER = "jobmanager", "taskmanager"
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import HOUR, SECOND, floor_time, hour_start
+from tunelake.functions.clock import HOUR, MINUTE, SECOND, floor_time, hour_start, micros_between, seconds_between
 from tunelake.operators.combine import join_summary
 from tunelake.operators.ordered import with_preceding
 from tunelake.operators.timeline import fill_gaps
@@ -83,3 +83,19 @@ def estimated_hourly_latency(events: DataFrame, accuracy: int = 5000) -> DataFra
     )
     named = {f"p{p}_ms": F.col("estimates")[place] for place, p in enumerate(PERCENTILES)}
     return hourly.withColumns(named).drop("estimates")
+
+
+def staging_stalls(events: DataFrame, longest_pause: int = 15 * MINUTE) -> DataFrame:
+    """The pauses of more than ``longest_pause`` microseconds between two staged rows of a topic.
+
+    No such pause fits into a block of time of that length, so only each block's first and last row matter.
+    """
+    blocks = events.groupBy("topic", floor_time("processed_time", longest_pause)).agg(
+        F.min("processed_time").alias("first_staged"), F.max("processed_time").alias("stalled_at")
+    )
+    resumed = F.lead("first_staged").over(Window.partitionBy("topic").orderBy("first_staged"))
+    return (
+        blocks.select("topic", "stalled_at", resumed.alias("resumed_at"))
+        .where(micros_between("stalled_at", "resumed_at") > longest_pause)
+        .withColumn("seconds", seconds_between("stalled_at", "resumed_at"))
+    )

@@ -15,6 +15,7 @@ from tunelake.plans.monitoring.series import (
     RECORDS_PER_SECOND,
     RECORDS_TOTAL,
     RUNNING_JOBS,
+    SCRAPE_WORKED,
     WORKER,
     label,
     one_per_instant,
@@ -88,3 +89,15 @@ def job_outages(samples: DataFrame) -> DataFrame:
         seconds_between("ts", "next.ts").alias("recovery_seconds"),
         F.col("length").alias("samples"),
     )
+
+
+def scrape_availability(samples: DataFrame) -> DataFrame:
+    """Per monitored process and hour, the share of scrapes that worked. It tells blind spots from real silence."""
+    scrapes = one_per_instant(usable_samples(samples, SCRAPE_WORKED), label("job"), label("instance"))
+    failed = F.col("value") != 1
+    return scrapes.groupBy("job", "instance", hour_start("ts").alias("scrape_hour")).agg(
+        F.count("*").alias("scrapes"),
+        F.count_if(failed).alias("failures"),
+        (F.count_if(~failed) / F.count("*")).alias("availability"),
+        F.max(F.when(failed, F.col("ts"))).alias("last_failure"),
+    )

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.plans.quality import catalogue, events, messages, star
-from tunelake.plans.warehouse.adhoc import unstored_facts, with_dimensions
-from tunelake.plans.warehouse.models import DIM_SONGS, DIM_USERS
+from tunelake.plans.warehouse.adhoc import unstored_star, with_dimensions
+from tunelake.plans.warehouse.models import DIM_SONGS, DIM_USERS, WIDE_STREAMS
 from tunelake.sources.tables import read_table, read_tables
 
 
@@ -32,7 +32,13 @@ def page_traffic_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that find no match in a dimension and so vanish from the dashboard."""
-    return star.unmatched_keys(unstored_facts(spark, data_dir))
+    return star.unmatched_keys(unstored_star(spark, data_dir)["fact_streams"])
+
+
+def star_key_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated, unused and missing keys of each dimension, with the facts that they multiply or lose."""
+    tables = unstored_star(spark, data_dir)
+    return star.key_integrity(**{name: tables[name] for name in WIDE_STREAMS.inputs})
 
 
 def dim_users_validity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.operators.combine import stack
 from tunelake.plans.warehouse.facts import FACT_KEYS
 from tunelake.plans.warehouse.users import CHAIN, lasting_rows, valid_on
 
@@ -23,6 +24,42 @@ def unmatched_keys(fact_streams: DataFrame) -> DataFrame:
     )
 
 
+def key_integrity(
+    fact_streams: DataFrame,
+    dim_datetime: DataFrame,
+    dim_users: DataFrame,
+    dim_locations: DataFrame,
+    dim_artists: DataFrame,
+    dim_songs: DataFrame,
+) -> DataFrame:
+    """Per dimension, whether its keys are unique and cover the facts, from one scan and without a join.
+
+    The wide table repeats the ``multiplied_facts``, whose key the dimension holds more than once,
+    and loses the ``orphan_facts``, whose key it lacks, as after rebuilding only that dimension.
+    """
+    held = {
+        "dim_datetime": dim_datetime.select("date_key"),
+        "dim_users": lasting_rows(dim_users).select("user_key"),
+        "dim_locations": dim_locations.select("location_key"),
+        "dim_artists": dim_artists.select("artist_key"),
+        "dim_songs": dim_songs.selectExpr("song_id AS song_key"),
+    }
+    entries = stack(keys.toDF("key").withColumn("dimension", F.lit(name)) for name, keys in held.items())
+    uses = fact_streams.select(*(F.col(keys.columns[0]).alias(name) for name, keys in held.items()))
+    per_key = (
+        stack([entries.withColumn("held", F.lit(True)), uses.unpivot([], None, "dimension", "key").dropna()])
+        .groupBy("dimension", "key")
+        .agg(F.count("held").alias("entries"), F.count_if(F.isnull("held")).alias("facts"))
+    )
+    return per_key.groupBy("dimension").agg(
+        F.expr("count_if(entries > 0) AS keys"),
+        F.expr("count_if(entries > 1) AS repeated_keys"),
+        F.expr("count_if(facts = 0) AS unused_keys"),
+        F.expr("sum(if(entries > 1, facts, 0)) AS multiplied_facts"),
+        F.expr("sum(if(entries = 0, facts, 0)) AS orphan_facts"),
+    )
+
+
 def user_history_findings(dim_users: DataFrame, listen_events: DataFrame) -> DataFrame:
     """The users whose history overlaps, has rows valid on no day, repeats keys, or gives plays the wrong level."""
     history = dim_users.where("user_id IS NOT NULL")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.payloads import parse_sealed, sole_object, typed_value
+from tunelake.functions.payloads import parse_sealed, second_reading, sole_object, typed_value
 from tunelake.functions.text import repair_text
 from tunelake.schemas import MESSAGE_KEY, Topic, json_key
 
@@ -34,23 +34,30 @@ def parse_events(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     parsed = messages.withColumn("parsed", parse_sealed(payload, keys.values()))
     # Unlike a filter, a generator drops the invalid rows without making Spark parse them twice.
     texts = parsed.select(*_ENVELOPE, payload, F.inline(sole_object(F.col("parsed"), payload)).alias(*keys, "seal"))
-    values = {name: typed_value(name, kind, keys[name], "payload") for name, kind in kinds.items()}
+    doubts = second_reading("payload", [name for name, kind in kinds.items() if kind == "string"])
+    values = {name: typed_value(name, kind, keys[name], "doubts") for name, kind in kinds.items()}
     if "session_id" in kinds:
-        values["session_id"] = F.coalesce(values["session_id"], values.pop("session_variant"))
-    typed = texts.select(*_ENVELOPE, *(value.alias(name) for name, value in values.items()))
-    event_time = F.when(F.col("ts").between(_FIRST_MS, _LAST_MS), F.timestamp_millis("ts"))
-    return typed.withColumns({"ts": event_time, "ts_ms": F.col("ts")})
+        values["session_id"] = f"coalesce({values['session_id']}, {values.pop('session_variant')})"
+    values["ts_ms"] = values.pop("ts")
+    return (
+        texts.selectExpr("*", f"{doubts} AS doubts")
+        .selectExpr(*_ENVELOPE, *(f"{value} AS `{name}`" for name, value in values.items()))
+        .selectExpr("*", f"if(ts_ms BETWEEN {_FIRST_MS} AND {_LAST_MS}, timestamp_millis(ts_ms), NULL) AS ts")
+    )
 
 
 def repair_names(events: DataFrame, names: Sequence[str]) -> DataFrame:
     """Repair the text columns ``names`` and tell in ``repaired`` whether that changed any of them."""
-    fixed = {name: repair_text(F.col(name)) for name in names}
-    changed = ~F.struct(*fixed.values()).eqNullSafe(F.struct(*names)) if names else F.lit(False)
-    return events.withColumns(fixed | {"repaired": changed})
+    return (
+        events.withColumn("as_sent", F.array(*names))
+        .withColumns({name: repair_text(name) for name in names})
+        .withColumn("repaired", F.col("as_sent") != F.array(*names))
+        .drop("as_sent")
+    )
 
 
 def stage_events(messages: DataFrame, topic: Topic) -> DataFrame:
     """A topic's messages as typed, repaired rows with their calendar fields and the time of staging."""
     events = parse_events(messages.where(F.col("topic") == topic.name), topic.fields)
-    calendar = {part: F.expr(f"{part}(ts)") for part in ("year", "month", "day", "hour")}
-    return repair_names(events, topic.repaired).withColumns(calendar | {"processed_time": F.current_timestamp()})
+    calendar = [f"{part}(ts) AS {part}" for part in ("year", "month", "day", "hour")]
+    return repair_names(events, topic.repaired).selectExpr("*", *calendar, "current_timestamp() AS processed_time")

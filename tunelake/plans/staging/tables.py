@@ -70,5 +70,5 @@ def name_repairs(events: DataFrame) -> DataFrame:
     """Every distinct artist and song name with its repair and its number of rows."""
     names = events.unpivot([], ["artist", "song"], "field", "original").where("original IS NOT NULL")
     counted = names.groupBy("field", "original").agg(F.count("*").alias("occurrences"))
-    repaired = counted.withColumn("repaired", repair_text(F.col("original")))
+    repaired = counted.withColumn("repaired", repair_text("original"))
     return repaired.selectExpr("field", "original", "repaired", "repaired <> original AS changed", "occurrences")

@@ -28,12 +28,12 @@ def with_dimensions(
     return sources | dict(concurrently(spark, prepare, wanted))
 
 
-def unstored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact rows as a plan, of which a report computes only what it uses."""
-    return models.FACT_STREAMS.compute(spark, with_dimensions(spark, data_dir))
+def unstored_star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]:
+    """The sources and dimensions plus the facts, as a plan of which a report computes only what it uses."""
+    tables = with_dimensions(spark, data_dir)
+    return {**tables, "fact_streams": models.FACT_STREAMS.compute(spark, tables)}
 
 
 def unstored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide rows as a plan, of which a report computes only what it uses."""
-    star = with_dimensions(spark, data_dir)
-    return models.WIDE_STREAMS.compute(spark, {**star, "fact_streams": models.FACT_STREAMS.compute(spark, star)})
+    """The wide rows, likewise as a plan."""
+    return models.WIDE_STREAMS.compute(spark, unstored_star(spark, data_dir))

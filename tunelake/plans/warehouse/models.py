@@ -150,13 +150,19 @@ class BuildError(RuntimeError):
         self.failed, self.skipped = failed, skipped
 
 
+def _overlay(
+    preferred: Mapping[str, DataFrame], others: Mapping[str, DataFrame], names: Sequence[str]
+) -> dict[str, DataFrame]:
+    return {name: preferred[name] if name in preferred else others[name] for name in names}
+
+
 def build_models(
     warehouse: Warehouse, sources: Mapping[str, DataFrame], layers: Sequence[Sequence[Model]] = LAYERS
 ) -> dict[str, DataFrame]:
     """Replace the models' tables, those of one layer side by side, and return them by name.
 
-    Later layers read the stored tables of earlier ones. A failure stops only the models that
-    depend on it, and is raised as :class:`BuildError` at the end.
+    Later layers read the stored tables of earlier ones; ``sources`` holds every other input. A
+    failure stops only the models that depend on it, and is raised as :class:`BuildError` at the end.
     """
     stored: dict[str, DataFrame] = {}
     failed: dict[str, Exception] = {}
@@ -168,7 +174,7 @@ def build_models(
             return
         table = warehouse.table(model.table)
         try:
-            table.replace(model.compute(warehouse.spark, {**sources, **stored}))
+            table.replace(model.compute(warehouse.spark, _overlay(stored, sources, model.inputs)))
         except Exception as error:
             log.exception("model %s failed", model.name)
             failed[model.name] = error
@@ -191,7 +197,7 @@ def refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame], run_date: da
     """
     midnight = F.lit(run_date + datetime.timedelta(days=1)).cast("timestamp")
     plays = sources["listen_events"].where(F.col("processed_time") < midnight)
-    stored = build_models(warehouse, {**sources, "listen_events": plays})
+    stored = build_models(warehouse, _overlay({"listen_events": plays}, sources, SOURCES))
     sizes = stack(rows.selectExpr(f"'{name}' AS model", "count(*) AS row_count") for name, rows in stored.items())
     warehouse.table(REFRESH_LOG).replace(sizes.withColumn("run_date", F.lit(run_date)), partitions=())
 

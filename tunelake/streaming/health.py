@@ -18,13 +18,11 @@ from pyspark.sql.streaming.listener import (
 )
 
 from tunelake.plans.monitoring import series
-from tunelake.schemas import METRIC_SAMPLES
-from tunelake.sinks.tables import TableSpec, Warehouse, by_date
+from tunelake.plans.monitoring.series import METRIC_HISTORY
+from tunelake.sinks.tables import Warehouse
 from tunelake.sources.messages import MessageSource
 from tunelake.streaming.ingest import MESSAGE_COUNTS
 
-METRIC_HISTORY = TableSpec("monitoring", "metric_samples", METRIC_SAMPLES, by_date("ts", "sample_date"), delivered=True)
-
 INPUT_RATE = "ingest_input_rows_per_second"
 PROCESSING_RATE = "ingest_processed_rows_per_second"
 BATCH_SECONDS = "ingest_batch_seconds"

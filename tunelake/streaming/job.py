@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tunelake.schemas import Columns
+from tunelake.schemas import Columns, Topic
 from tunelake.sinks.tables import TableSpec, Warehouse
 from tunelake.sources.replay import Replay
 
@@ -20,6 +20,9 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
 
+    # The event streams that the job takes, in order. A job without any takes one stream of another kind.
+    topics: ClassVar[tuple[Topic, ...]] = ()
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark

@@ -13,7 +13,7 @@ from tunelake.functions.clock import MINUTE, SECOND, floor_time, shift
 from tunelake.operators.combine import single_row, stack
 from tunelake.operators.ordered import with_preceding
 from tunelake.plans.staging.parsing import parse_events
-from tunelake.schemas import MESSAGE_KEY, TOPIC_NAMES, TOPIC_PARTITION, columns
+from tunelake.schemas import MESSAGE_KEY, TOPICS, TOPIC_NAMES, TOPIC_PARTITION, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_month
 from tunelake.sources.messages import offset_block
 from tunelake.streaming.job import BatchwiseJob, CarriedRows
@@ -30,6 +30,7 @@ class MinuteCounts(BatchwiseJob):
     """
 
     name = "minute_counts"
+    topics = TOPICS
     INPUT = columns("topic string, session_id bigint, item_in_session int, ts timestamp, processed_time timestamp")
     COUNTS = TableSpec(
         "live",

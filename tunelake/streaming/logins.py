@@ -16,7 +16,7 @@ from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, seconds_between, shift
 from tunelake.operators.combine import stack
 from tunelake.operators.timeline import count_in_range
-from tunelake.schemas import columns
+from tunelake.schemas import AUTHS, LISTENS, columns
 from tunelake.sinks.tables import Table, TableSpec, by_date
 from tunelake.streaming.job import BatchwiseJob
 
@@ -35,6 +35,7 @@ class LoginToPlay(BatchwiseJob):
     """For each successful login, the plays of its session in the next ten minutes, whichever arrives first."""
 
     name = "login_to_play"
+    topics = (AUTHS, LISTENS)
     span = 10 * MINUTE
     EVENTS = TableSpec("live", "logins_and_plays", _EVENT | columns("is_login boolean"), by_date("ts"))
     MATCHES = TableSpec(
@@ -69,6 +70,7 @@ class FailedLoginAlerts(BatchwiseJob):
     """An alert at every failed login that is at least its session's third within five minutes."""
 
     name = "failed_login_alerts"
+    topics = (AUTHS,)
     span = 5 * MINUTE
     threshold = 3
     FAILURES = TableSpec("live", "failed_logins", _EVENT, by_date("ts"))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from tunelake.execution import cached, side_by_side
 from tunelake.functions.clock import shift
 from tunelake.operators.combine import matching
-from tunelake.plans.monitoring.series import LOOKBACK, SERIES, label_text, latest, usable_samples
+from tunelake.plans.monitoring.series import LOOKBACK, METRIC_HISTORY, SERIES, label_text, latest, usable_samples
 from tunelake.schemas import columns
 from tunelake.sinks.tables import TableSpec, by_hash
-from tunelake.streaming.health import METRIC_HISTORY
 from tunelake.streaming.job import BatchwiseJob
 
 

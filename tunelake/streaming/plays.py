@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tunelake.execution import cached, materialize
+from tunelake.execution import cached, concurrently, materialize
 from tunelake.functions.clock import MINUTE, floor_time, hour_start, shift
 from tunelake.functions.text import clean_name
 from tunelake.operators.ranking import top_per_key
 from tunelake.plans.staging.bronze import bronze_table, insert_first_arrivals
+from tunelake.plans.stored import StoredTables
 from tunelake.plans.warehouse.facts import with_catalogue_names, with_user_key
 from tunelake.plans.warehouse.users import sole_periods
 from tunelake.schemas import LISTENS, columns
@@ -28,6 +29,7 @@ class FirstArrivals(BatchwiseJob):
     """
 
     name = "first_arrivals"
+    topics = (LISTENS,)
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
         return listen_events.select(*LISTENS.staged)
@@ -43,6 +45,7 @@ class LivePlayCounts(BatchwiseJob):
     """Plays per artist and hour. The query emits new totals, not increments, so a replayed batch is harmless."""
 
     name = "play_counts"
+    topics = (LISTENS,)
     output_mode = "update"
     COUNTS = TableSpec(
         "live",
@@ -76,6 +79,7 @@ class TrendingSongs(BatchwiseJob):
     """
 
     name = "trending_songs"
+    topics = (LISTENS,)
     chart_length = 5
     PLAYS = TableSpec(
         "live", "chart_plays", columns("session_id bigint, ts timestamp, artist string, song string"), by_date("ts")
@@ -138,6 +142,7 @@ class EnrichedPlays(StreamJob):
     """
 
     name = "enriched_plays"
+    topics = (LISTENS,)
     PLAYS = TableSpec(
         "live",
         "enriched_plays",
@@ -148,13 +153,20 @@ class EnrichedPlays(StreamJob):
         by_date("ts"),
     )
 
-    def __init__(self, warehouse: Warehouse, lookups: Mapping[str, DataFrame]):
-        """``lookups`` holds dim_users, dim_artists, dim_songs and state_codes."""
+    def __init__(self, warehouse: Warehouse, lookups: Mapping[str, DataFrame] | None = None):
+        """``lookups`` holds dim_users, dim_artists, dim_songs and state_codes, by default the warehouse's own.
+
+        The job works on copies, so a refresh can replace the tables meanwhile; a restart takes up the new ones.
+        """
         super().__init__(warehouse)
-        self._periods = materialize(sole_periods(lookups["dim_users"]))
-        self._artists = lookups["dim_artists"].select("artist_name", "artist_key")
-        self._songs = lookups["dim_songs"].select("artist_name", "title", "song_id", "tempo")
-        self._states = lookups["state_codes"].selectExpr("state_code AS state", "state_name")
+        lookups = StoredTables(warehouse) if lookups is None else lookups
+        needed = [
+            sole_periods(lookups["dim_users"]),
+            lookups["dim_artists"].select("artist_name", "artist_key"),
+            lookups["dim_songs"].select("artist_name", "title", "song_id", "tempo"),
+            lookups["state_codes"].selectExpr("state_code AS state", "state_name"),
+        ]
+        self._periods, self._artists, self._songs, self._states = concurrently(self.spark, materialize, needed)
 
     def writer(self, plays: DataFrame) -> DataStreamWriter:
         enriched = (

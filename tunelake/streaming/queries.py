@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import hour_start
+from tunelake.plans.monitoring.series import METRIC_HISTORY
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import read_landed
 from tunelake.plans.warehouse.adhoc import with_dimensions
@@ -25,7 +26,7 @@ from tunelake.sources.replay import Replay
 from tunelake.sources.tables import BACKLOG_OPTIONS, read_table, read_tables, stream_table, table_pattern
 from tunelake.streaming import drill
 from tunelake.streaming.end_to_end import messages_to_panels
-from tunelake.streaming.health import METRIC_HISTORY, recording_health
+from tunelake.streaming.health import recording_health
 from tunelake.streaming.ingest import IngestAndDiscard, IngestToDatabase, run_ingest
 from tunelake.streaming.job import StreamJob
 from tunelake.streaming.lateness import LateMessages, MinuteCounts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tunelake.execution import cached, concurrently
 from tunelake.operators.combine import join_summary
 from tunelake.plans.learning.recommender import RECOMMENDATIONS, TASTES, catalogue_plays, pick_unheard, tastes_of, train
-from tunelake.schemas import columns
+from tunelake.schemas import LISTENS, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
 from tunelake.streaming.job import BatchwiseJob
 
@@ -39,6 +39,7 @@ class LiveRecommendations(BatchwiseJob):
     """
 
     name = "recommendations"
+    topics = (LISTENS,)
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
         return catalogue_plays(listen_events, self.warehouse.table(SONG_NAMES).read()).select(*HEARD.columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, instant, micros_between
 from tunelake.operators.combine import join_summary
-from tunelake.schemas import PLAY_PAGE, columns
+from tunelake.schemas import PAGE_VIEWS, PLAY_PAGE, columns
 from tunelake.sinks.tables import TableSpec, by_date, by_hash
 from tunelake.streaming.job import BatchwiseJob
 
@@ -17,6 +17,7 @@ class UserProfiles(BatchwiseJob):
     """Each user's level and place as of their latest view by event time, whenever that view arrived."""
 
     name = "user_profiles"
+    topics = (PAGE_VIEWS,)
     output_mode = "update"
     PROFILES = TableSpec(
         "live",
@@ -52,6 +53,7 @@ class ActivityPeriods(BatchwiseJob):
     """
 
     name = "activity_periods"
+    topics = (PAGE_VIEWS,)
     idle_limit = 30 * MINUTE
     VIEWS = TableSpec(
         "live",
