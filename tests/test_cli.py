@@ -19,11 +19,11 @@ from tunelake.schemas import SONGS
 from tunelake.sinks.tables import Warehouse
 from tunelake.streaming.live import LIVE_JOBS
 
-# Three plays, one of them sent twice, with a page view, three failed logins and a broken payload.
+# Three plays, one of them sent twice, with a page view, a login at the fourth try and a broken payload.
 MESSAGES = [
     *(play_message(offset, ts, state="AK") for offset, ts in enumerate([at(1), at(2), at(3), at(2)])),
     play_message(0, at(1), topic="page_view_events"),
-    *(play_message(second, at(1, second=second), topic="auth_events", success=False) for second in range(3)),
+    *(play_message(turn, at(1, second=turn), topic="auth_events", success=turn == 3) for turn in range(4)),
     message(9, "{"),
 ]
 

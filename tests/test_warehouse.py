@@ -10,7 +10,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_defined, assert_rows, connect, defined_rows, stored_files, substitute
+from tests.compare import assert_defined, assert_rows, connect, defined_rows, source_rows, stored_files, substitute
 from tests.rows import at, event, frame, star_sources
 from tunelake.plans.quality.star import key_integrity
 from tunelake.plans.warehouse import dimensions, incremental, models, queries, users
@@ -93,7 +93,7 @@ def test_a_refresh_sees_only_its_own_days_and_leaves_nothing_of_another(spark, w
 
 
 def test_the_last_two_refreshes_equal_full_builds(spark, odd_dir):
-    (last_day,) = connect(odd_dir).sql("SELECT max(processed_time)::DATE FROM listen_events").fetchone()
+    last_day = max(play["processed_time"] for play in source_rows(odd_dir, "listen_events")).date()
     expected = []
     for run_date in (last_day - timedelta(days=1), last_day):
         connection = connect(odd_dir)
