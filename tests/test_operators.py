@@ -99,8 +99,9 @@ def test_points_in_range(spark, start, end):
     anchors, points = ([(rng.randrange(3), rng.randrange(10, 50)) for _ in range(60)] for _ in range(2))
     near = {(key, t): [u for k, u in points if k == key and start <= u - t <= end] for key, t in anchors}
     expected = [(key, at(1, 0, t), len(us), at(1, 0, min(us)) if us else None) for (key, t), us in near.items()]
-    frames = (spark.createDataFrame([(k, at(1, 0, t)) for k, t in rows], ["key", "ts"]) for rows in (anchors, points))
-    assert_rows(count_in_range(*frames, ["key"], start * MINUTE, end * MINUTE), expected)
+    rows = [(key, at(1, 0, t), kind is anchors, kind is points) for kind in (anchors, points) for key, t in kind]
+    events = spark.createDataFrame(rows, ["key", "ts", "is_anchor", "is_point"])
+    assert_rows(count_in_range(events, ["key"], start * MINUTE, end * MINUTE), expected)
 
 
 def test_funnel_depth_across_hours_and_ties(spark):

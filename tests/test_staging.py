@@ -9,14 +9,14 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.compare import assert_rows, source_rows
+from tests.compare import assert_rows, source_rows, stored_files
 from tests.rows import at, event, frame, message
 from tunelake.functions.text import repair_text
 from tunelake.plans.staging import bronze, lookups, queries, tables
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.quarantine import QUARANTINE, bad_messages, quarantine
-from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, TOPICS, TOPIC_NAMES
-from tunelake.sources.csv_files import read_csv_files
+from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, SONGS, STATE_CODES, TOPICS, TOPIC_NAMES
+from tunelake.sources.csv_files import parse_csv_contents, read_csv_files
 
 
 @pytest.mark.parametrize("topic", TOPICS, ids=TOPIC_NAMES)
@@ -145,10 +145,18 @@ def test_lookup_files_equal_a_plain_csv_reader(spark, data_dir):
     assert_rows(loaded, expected)
 
 
+def test_files_on_disk_are_read_like_their_contents(spark, data_dir, tmp_path):
+    files = [file for file in source_rows(data_dir, "lookup_files") if file["lookup_name"] == "songs"]
+    for file in files:
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+    on_disk = read_csv_files(spark, str(tmp_path), SONGS)
+    assert_rows(on_disk, parse_csv_contents(frame(spark, "lookup_files", files), SONGS))
+
+
 def test_a_delivery_replaces_the_lookup_table_and_its_rejects(spark, warehouse, tmp_path):
     def load(name, content):
         (tmp_path / name).write_text(content, encoding="utf-8-sig")
-        lookups.load_lookup(warehouse, "state_codes", read_csv_files(spark, str(tmp_path / name)))
+        lookups.load_lookup(warehouse, "state_codes", read_csv_files(spark, str(tmp_path / name), STATE_CODES))
 
     states = warehouse.table(lookups.lookup_table("state_codes"))
     rejects = warehouse.table(lookups.rejects_table("state_codes"))
@@ -179,8 +187,8 @@ def test_a_merge_adds_late_events_to_their_date_and_touches_no_stored_file(spark
     early = [event(at(1)), event(at(2))]
     late = [event(at(1, 5), processed_time=at(9)), event(at(2), processed_time=at(9))]
     assert bronze.merge_into_bronze(warehouse, PAGE_VIEWS, frame(spark, PAGE_VIEWS.name, early))
-    before = set(Path(table.path).rglob("*.parquet"))
+    before = stored_files(table)
     assert bronze.merge_into_bronze(warehouse, PAGE_VIEWS, frame(spark, PAGE_VIEWS.name, early + late))
     assert not bronze.merge_into_bronze(warehouse, PAGE_VIEWS, frame(spark, PAGE_VIEWS.name, early + late))
-    assert {file.parent.name for file in before ^ set(Path(table.path).rglob("*.parquet"))} == {"event_date=2025-01-01"}
+    assert {file.parent.name for file in before ^ stored_files(table)} == {"event_date=2025-01-01"}
     assert_rows(table.read(), frame(spark, PAGE_VIEWS.name, early + late[:1]))

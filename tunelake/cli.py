@@ -62,7 +62,8 @@ def _setup(args: Namespace) -> None:
 def _load(args: Namespace) -> None:
     """Replace the song catalogue or the state list with a CSV delivery."""
     warehouse = _warehouse(args)
-    lookups.load_lookup(warehouse, args.lookup, read_csv_files(warehouse.spark, args.path))
+    records = read_csv_files(warehouse.spark, args.path, lookups.LOOKUPS[args.lookup])
+    lookups.load_lookup(warehouse, args.lookup, records)
 
 
 def _ingest(args: Namespace) -> None:

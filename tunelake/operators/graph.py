@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize, materialize_and_measure, side_by_side
+from tunelake.execution import materialize, materialize_and_measure
 from tunelake.operators.combine import join_summary, stack
 
 _STEPS_PER_PASS = 5
@@ -34,33 +34,35 @@ def page_rank(
     more than the fraction e, nor any score by more than about 2e.
     """
     ends = edges.selectExpr("stack(2, source, 0L, target, weight) AS (node, weight)").dropna()
-    links, (nodes, graph) = side_by_side(
-        edges.sparkSession,
-        lambda: materialize(_shares(edges.dropna())),
-        lambda: materialize_and_measure(
-            ends.groupBy("node").agg(F.sum("weight").alias("inflow")),
-            mean_inflow=F.avg("inflow"),
-            bytes=F.sum(F.octet_length("node") + 32),
-        ),
+    nodes, graph = materialize_and_measure(
+        ends.groupBy("node").agg(F.sum("weight").alias("inflow")),
+        mean_inflow=F.avg("inflow"),
+        bytes=F.sum(F.octet_length("node") + 32),
     )
-    is_small = (graph["bytes"] or 0) <= broadcast_bytes
-    jumps = nodes.selectExpr("node", "1d AS mass")
-
-    def passed_on(masses: DataFrame) -> DataFrame:
-        sources = masses.withColumnRenamed("node", "source")
-        joined = links.join(F.broadcast(sources), "source") if is_small else join_summary(links, sources, ["source"])
-        return joined.selectExpr("target AS node", f"mass * share * {damping}d AS mass")
+    # A link to itself without a share keeps every node in each step and shows it its mass before the step.
+    links = materialize(stack([_shares(edges.dropna()), nodes.selectExpr("node AS source", "node AS target")]))
+
+    def step(masses: DataFrame) -> DataFrame:
+        sources = masses.selectExpr("node AS source", "mass")
+        if (graph["bytes"] or 0) <= broadcast_bytes:
+            # No node has more links than there are nodes, and all steps of a pass share this one shuffle.
+            passing = links.repartition("target").join(F.broadcast(sources), "source")
+        else:
+            passing = join_summary(links, sources, ["source"])
+        return passing.groupBy(F.col("target").alias("node")).agg(
+            F.expr(f"1 + {damping}d * sum(mass * coalesce(share, 0)) AS mass"),
+            F.expr("sum(if(share IS NULL, mass, 0)) AS before"),
+        )
 
     # Where as much flows out of each node as in, the masses are nearly proportional to the inflow.
     per_inflow = damping / (1 - damping) / (graph["mean_inflow"] or 1)
     masses = nodes.select("node", (1 + F.col("inflow") * per_inflow).alias("mass"))
+    change = F.col("mass") - F.col("before")
     while True:
-        for _ in range(_STEPS_PER_PASS - 1):
-            masses = jumps.union(passed_on(masses)).groupBy("node").agg(F.sum("mass").alias("mass"))
-        both = stack([jumps, passed_on(masses), masses.withColumnRenamed("mass", "before")])
-        change = F.col("mass") - F.col("before")
+        for _ in range(_STEPS_PER_PASS):
+            masses = step(masses)
         stepped, seen = materialize_and_measure(
-            both.groupBy("node").agg(F.sum("mass").alias("mass"), F.sum("before").alias("before")),
+            masses,
             scale=1 / (1 - F.avg(change)),
             spread=F.greatest(F.max(change) - F.avg(change), F.avg(change) - F.min(change)),
             total=F.sum("before"),

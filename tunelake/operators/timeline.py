@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import HOUR, floor_time, hour_start, micros_between, shift
-from tunelake.operators.combine import repeat_rows, stack
+from tunelake.operators.combine import repeat_rows
 
 
 def fill_gaps(counts: DataFrame, key: Sequence[str], period: str, step: int) -> DataFrame:
@@ -28,37 +28,42 @@ def fill_gaps(counts: DataFrame, key: Sequence[str], period: str, step: int) ->
     )
 
 
-def count_in_range(anchors: DataFrame, points: DataFrame, key: Sequence[str], start: int, end: int) -> DataFrame:
-    """For each distinct anchor, the ``points`` with its key from ``start`` to ``end`` microseconds after it.
+def count_in_range(events: DataFrame, key: Sequence[str], start: int, end: int) -> DataFrame:
+    """For each distinct anchor, the points with its key from ``start`` to ``end`` microseconds after it.
 
-    Both inputs have the key and ``ts``, and both ends are included. The result has the key, the
-    anchor's ``ts``, the number of ``points`` and the earliest one's time in ``first_point``.
+    ``events`` has the key, ``ts``, ``is_anchor`` and ``is_point``, and both ends are included. The
+    result has the key, the anchor's ``ts``, the number of ``points`` and the earliest's time in ``first_point``.
 
     Anchors and points are never paired. Time is cut into blocks as long as the range, so a range
     is the tail of one block plus the head of the next, and running totals give both parts.
     """
     width = end - start + 1
     opens = shift("ts", start)
-    block = floor_time(opens, width)
-    tail = F.struct(F.lit(-1).alias("side"), block.alias("block"), opens.alias("at"))
-    head = F.struct(F.lit(1).alias("side"), shift(block, width).alias("block"), shift("ts", end).alias("at"))
-    probes = anchors.select(*key, "ts").distinct().select(*key, "ts", F.inline(F.array(tail, head)))
-    weighted = (
-        points.groupBy(*key, F.col("ts").alias("at"))
-        .agg(F.count("*").alias("weight"))
-        .withColumns({"side": F.lit(0), "block": floor_time("at", width), "point": F.col("at")})
+
+    def mark(side: int, block: Column, at: Column) -> Column:
+        return F.struct(F.lit(side).alias("side"), block.alias("block"), at.alias("at"))
+
+    tail = mark(-1, floor_time(opens, width), opens)
+    point = mark(0, floor_time("ts", width), F.col("ts"))
+    head = mark(1, shift(floor_time(opens, width), width), shift("ts", end))
+    marks = (
+        events.groupBy(*key, "ts")
+        .agg(F.bool_or("is_anchor").alias("is_anchor"), F.count_if("is_point").alias("points"))
+        .select("*", F.inline(F.array(tail, point, head)))
+        .where("if(side = 0, points > 0, is_anchor)")
+        .selectExpr("*", "if(side = 0, points, 0) AS weight", "if(side = 0, ts, NULL) AS point")
     )
     in_block = Window.partitionBy(*key, "block").rowsBetween(Window.unboundedPreceding, 0)
     forward, backward = in_block.orderBy("at", "side"), in_block.orderBy(F.desc("at"), F.desc("side"))
     totals = {"points": F.sum("weight"), "first_point": F.min("point")}
     is_head = F.col("side") == 1
-    parts = stack([probes, weighted]).withColumns(
+    parts = marks.withColumns(
         {name: F.when(is_head, total.over(forward)).otherwise(total.over(backward)) for name, total in totals.items()}
     )
     return (
         parts.where("side <> 0")
         .groupBy(*key, "ts")
-        .agg(F.coalesce(F.sum("points"), F.lit(0)).alias("points"), F.min("first_point").alias("first_point"))
+        .agg(F.sum("points").alias("points"), F.min("first_point").alias("first_point"))
     )
 
 

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tunelake.execution import cached
 from tunelake.plans.staging.us_states import US_STATES
 from tunelake.schemas import SONGS, STATE_CODES, columns, ddl
 from tunelake.sinks.tables import TableSpec, Warehouse
-from tunelake.sources.csv_files import parse_records, split_records
 
 LOOKUPS = {"songs": SONGS, "state_codes": STATE_CODES}
 
@@ -22,12 +20,12 @@ def rejects_table(name: str) -> TableSpec:
     return TableSpec("staging", f"{name}_rejects", columns("file_name string, record string"))
 
 
-def load_lookup(warehouse: Warehouse, name: str, files: DataFrame) -> None:
-    """Replace a lookup table with the records of ``files``, and set those with a wrong field count aside."""
-    records = parse_records(split_records(files), LOOKUPS[name])
-    with cached(records.withColumn("record", F.when(F.col("rejected"), F.col("record")))) as parsed:
-        warehouse.table(rejects_table(name)).replace(parsed.where("rejected"))
-        warehouse.table(lookup_table(name)).replace(parsed.where("NOT rejected"))
+def load_lookup(warehouse: Warehouse, name: str, records: DataFrame) -> None:
+    """Replace a lookup table with the records of a CSV delivery, and set the misfits among them aside."""
+    with cached(records):
+        misfits = records.selectExpr("file_name", "misfit AS record").where("record IS NOT NULL")
+        warehouse.table(rejects_table(name)).replace(misfits)
+        warehouse.table(lookup_table(name)).replace(records.where("misfit IS NULL"))
 
 
 def seed_state_codes(warehouse: Warehouse) -> None:

@@ -11,6 +11,7 @@ from tunelake.plans.staging import bronze, lookups, tables
 from tunelake.plans.staging.quarantine import QUARANTINE, quarantine
 from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, PAGE_VIEWS, TOPICS, TOPIC_NAMES, Topic
 from tunelake.sinks.tables import Warehouse
+from tunelake.sources.csv_files import parse_csv_contents
 from tunelake.sources.replay import growing_snapshots
 from tunelake.sources.tables import read_table, read_tables
 
@@ -71,7 +72,8 @@ def load_lookup_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "lookup_files")
 
     def load(name: str) -> DataFrame:
-        lookups.load_lookup(warehouse, name, files.where(F.col("lookup_name") == name))
+        records = parse_csv_contents(files.where(F.col("lookup_name") == name), lookups.LOOKUPS[name])
+        lookups.load_lookup(warehouse, name, records)
         return warehouse.table(lookups.lookup_table(name)).read().select(F.lit(name).alias("lookup_name"), "*")
 
     return stack(concurrently(spark, load, lookups.LOOKUPS))

@@ -14,29 +14,29 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 
 
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name`` and ``content`` for each file at ``path``, a file, folder or pattern."""
-    return spark.read.text(path, wholetext=True).select("_metadata.file_name", F.col("value").alias("content"))
+def read_csv_files(spark: SparkSession, path: str, declared: Columns) -> DataFrame:
+    """The parsed records of the files at ``path``, a file, folder or pattern. Each file must fit into one task.
 
-
-def split_records(files: DataFrame) -> DataFrame:
-    """One row of ``file_name`` and ``record`` for each non-empty record below a file's header.
-
-    The records are spread evenly afterwards, so that one large file is parsed by many tasks.
+    Files are read whole because Spark's own CSV reader rewrites the line breaks inside quoted fields.
     """
-    text = F.regexp_replace("content", r"^\x{FEFF}?(?:\r?\n)*+", "")
-    records = files.select(
-        "file_name", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("position", "record")
-    )
-    return records.where("position > 0 AND record <> ''").drop("position").hint("rebalance")
+    files = spark.read.text(path, wholetext=True).select("_metadata.file_name", F.col("value").alias("content"))
+    return parse_csv_contents(files, declared)
 
 
-def parse_records(records: DataFrame, declared: Columns) -> DataFrame:
-    """Add the declared columns, by position, and ``rejected`` for a wrong number of fields.
+def parse_csv_contents(files: DataFrame, declared: Columns) -> DataFrame:
+    """One row for each non-empty record below the header of a ``content``, with its ``file_name``.
 
-    Empty fields and numbers that don't parse become null.
+    The declared columns go by position; empty fields and numbers that don't parse become null.
+    ``misfit`` holds the record's text if it has a wrong number of fields. Records are spread evenly
+    before they are parsed, so that one large file occupies many tasks.
     """
+    text = F.regexp_replace("content", r"^\x{FEFF}?(?:\r?\n)*+", "")
     as_text = ddl(dict.fromkeys([*declared, "misfit"], "string"))
-    fields = records.select("*", F.inline(F.array(F.from_csv("record", as_text, _DIALECT))))
     typed = [f"try_cast(nullif(`{name}`, '') AS {kind}) AS `{name}`" for name, kind in declared.items()]
-    return fields.selectExpr(*records.columns, *typed, "misfit IS NOT NULL AS rejected")
+    return (
+        files.select("file_name", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("position", "record"))
+        .where("position > 0 AND record <> ''")
+        .hint("rebalance")
+        .select("file_name", F.inline(F.array(F.from_csv("record", as_text, _DIALECT))))
+        .selectExpr("file_name", *typed, "misfit")
+    )

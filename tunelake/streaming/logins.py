@@ -1,20 +1,20 @@
 """Live tables about logins.
 
 Both jobs look at a short span of time around an event, and both must take in events of any
-lateness, for which the state of a stream join or window could never be dropped. They store the
-distinct events instead, and each batch computes again only the answers near its own events.
+lateness, for which the state of a stream join or window could never be dropped. They log the
+events in a table instead, and each batch computes again only the answers near its own events.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, seconds_between, shift
-from tunelake.operators.combine import stack
+from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.timeline import count_in_range
 from tunelake.schemas import AUTHS, LISTENS, columns
 from tunelake.sinks.tables import Table, TableSpec, by_date
@@ -23,12 +23,20 @@ from tunelake.streaming.job import BatchwiseJob
 _EVENT = columns("session_id bigint, item_in_session int, ts timestamp")
 
 
-def _stored_near(table: Table, batch: DataFrame, span: int, steps: Iterable[int]) -> DataFrame:
-    """The stored events whose block of ``span`` lies one of ``steps`` from that of a batch event of their session."""
+def _logged_near(log: Table, batch: DataFrame, span: int, changing: Sequence[int]) -> DataFrame:
+    """The distinct logged events in the same block of ``span`` as a batch event of their session, or next to it.
+
+    They are ``affected`` if their block lies one of the ``changing`` numbers of blocks after that event's.
+    """
     block = floor_time("ts", span)
-    blocks = batch.select("session_id", F.explode(F.array(*(shift(block, step * span) for step in steps))).alias("ts"))
-    stored = table.read(table.partitions_of(blocks)).withColumn("block", block)
-    return stored.join(blocks.toDF("session_id", "block").distinct(), ["session_id", "block"], "left_semi")
+    blocks = (
+        batch.withColumn("step", F.explode(F.lit([-1, 0, 1])))
+        .select("session_id", "step", shift(block, F.col("step") * span).alias("ts"))
+        .withColumn("affected", F.col("step").isin(*changing))
+    )
+    wanted = blocks.groupBy("session_id", F.col("ts").alias("block")).agg(F.bool_or("affected").alias("affected"))
+    logged = log.read(log.partitions_of(blocks)).withColumn("block", block)
+    return join_summary(logged, wanted, ["session_id", "block"]).distinct()
 
 
 class LoginToPlay(BatchwiseJob):
@@ -37,7 +45,7 @@ class LoginToPlay(BatchwiseJob):
     name = "login_to_play"
     topics = (AUTHS, LISTENS)
     span = 10 * MINUTE
-    EVENTS = TableSpec("live", "logins_and_plays", _EVENT | columns("is_login boolean"), by_date("ts"))
+    EVENTS = TableSpec("live", "logins_and_plays", _EVENT | columns("is_login boolean"), by_date("ts"), delivered=True)
     MATCHES = TableSpec(
         "live",
         "login_to_play",
@@ -51,16 +59,18 @@ class LoginToPlay(BatchwiseJob):
         return stack([plays, logins]).dropna(subset=["session_id", "ts"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.EVENTS)
+        log = self.warehouse.table(self.EVENTS)
         with cached(batch):
-            table.insert_missing(batch.distinct(), batch.columns)
-            logins = _stored_near(table, batch, self.span, (-1, 0)).where("is_login")
-            plays = _stored_near(table, batch, self.span, (-1, 0, 1)).where("NOT is_login")
-            matches = count_in_range(logins, plays, ["session_id"], 0, self.span).withColumnsRenamed(
-                {"ts": "auth_ts", "first_point": "first_play_ts", "points": "plays"}
+            log.deliver(batch, self.delivery(batch_id))
+            events = _logged_near(log, batch, self.span, changing=(-1, 0)).selectExpr(
+                "session_id", "ts", "affected AND is_login AS is_anchor", "NOT is_login AS is_point"
             )
-            waited = matches.withColumn("wait_seconds", seconds_between("auth_ts", "first_play_ts"))
-            self.warehouse.table(self.MATCHES).upsert(waited, ["session_id", "auth_ts"])
+            matches = (
+                count_in_range(events, ["session_id"], 0, self.span)
+                .toDF("session_id", "auth_ts", "plays", "first_play_ts")
+                .withColumn("wait_seconds", seconds_between("auth_ts", "first_play_ts"))
+            )
+            self.warehouse.table(self.MATCHES).upsert(matches, ["session_id", "auth_ts"])
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.MATCHES).read()
@@ -73,7 +83,7 @@ class FailedLoginAlerts(BatchwiseJob):
     topics = (AUTHS,)
     span = 5 * MINUTE
     threshold = 3
-    FAILURES = TableSpec("live", "failed_logins", _EVENT, by_date("ts"))
+    FAILURES = TableSpec("live", "failed_logins", _EVENT, by_date("ts"), delivered=True)
     ALERTS = TableSpec(
         "live",
         "failed_login_alerts",
@@ -85,15 +95,17 @@ class FailedLoginAlerts(BatchwiseJob):
         return auth_events.where("NOT success").select(*_EVENT).dropna(subset=["session_id", "ts"])
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table(self.FAILURES)
+        log = self.warehouse.table(self.FAILURES)
         with cached(batch):
-            table.insert_missing(batch.distinct(), batch.columns)
-            ends = _stored_near(table, batch, self.span, (0, 1))
-            failures = _stored_near(table, batch, self.span, (-1, 0, 1))
-            bursts = count_in_range(ends, failures, ["session_id"], 1 - self.span, 0).withColumnsRenamed(
-                {"ts": "alert_ts", "first_point": "first_failure_ts", "points": "failures"}
+            log.deliver(batch, self.delivery(batch_id))
+            failures = _logged_near(log, batch, self.span, changing=(0, 1)).selectExpr(
+                "session_id", "ts", "affected AS is_anchor", "true AS is_point"
+            )
+            alerts = (
+                count_in_range(failures, ["session_id"], 1 - self.span, 0)
+                .toDF("session_id", "alert_ts", "failures", "first_failure_ts")
+                .where(F.col("failures") >= self.threshold)
             )
-            alerts = bursts.where(F.col("failures") >= self.threshold)
             self.warehouse.table(self.ALERTS).upsert(alerts, ["session_id", "alert_ts"])
 
     def result(self) -> DataFrame:
