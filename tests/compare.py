@@ -33,6 +33,12 @@ def defined_rows(connection: duckdb.DuckDBPyConnection, name: str) -> list[tuple
     return connection.sql(definitions.sql(name)).fetchall()
 
 
+def defined_columns(connection: duckdb.DuckDBPyConnection, name: str) -> list[tuple[str, str]]:
+    """A definition's column names with the types that Spark calls them by."""
+    result = connection.sql(definitions.sql(name))
+    return list(zip(result.columns, (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types)))
+
+
 def source_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
@@ -73,10 +79,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
 
 def assert_defined(actual: DataFrame, connection: duckdb.DuckDBPyConnection, name: str) -> None:
     """Equal to a SQL definition in column names, column types and rows."""
-    expected = connection.sql(definitions.sql(name))
-    kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, kinds)), f"{actual.dtypes} against {expected.description}"
-    assert_rows(actual, expected.fetchall())
+    assert actual.dtypes == defined_columns(connection, name), f"{actual.dtypes} are not the columns of {name}"
+    assert_rows(actual, defined_rows(connection, name))
 
 
 @contextmanager

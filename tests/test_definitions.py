@@ -1,16 +1,48 @@
-"""Every query that plain SQL can state returns exactly what that SQL does."""
+"""Every query returns exactly what its plain SQL does, where it has some, and copes with tables that have no rows."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.compare import assert_defined, connect
+from tests.compare import assert_rows, connect, defined_columns, defined_rows
 from tunelake import definitions
 from tunelake.catalog import all_queries
 
 QUERIES = all_queries()
 
+# Without any events, these still describe their tables or steps.
+FIXED_ROWS = {"create_staging_tables": 72, "warehouse_full_build": 7, "upgrade_funnel": 4, "star_key_integrity": 1}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The results for all selected cases, computed a few at a time since no query fills the cores alone."""
+
+    def compute(name, data_dir):
+        rows = QUERIES[name](spark, data_dir)
+        return rows.dtypes, rows.collect()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [(case["name"], case["tables"]) for case in selected]
+    folders = {tables: request.getfixturevalue(f"{tables}_dir") for _, tables in cases}
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compute, name, folders[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["medium", "odd"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in definitions.names()])
-def test_query_equals_its_definition(spark, data_dir, name):
-    assert_defined(QUERIES[name](spark, data_dir), connect(data_dir), name)
+def test_query_equals_its_definition(request, results, name, tables):
+    columns, rows = results[name, tables].result()
+    connection = connect(request.getfixturevalue(f"{tables}_dir"))
+    assert columns == defined_columns(connection, name)
+    assert_rows(rows, defined_rows(connection, name))
+
+
+@pytest.mark.parametrize("tables", ["empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_without_input(results, name, tables):
+    _, rows = results[name, tables].result()
+    assert len(rows) == FIXED_ROWS.get(name, 0)

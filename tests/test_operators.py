@@ -116,8 +116,8 @@ def test_funnel_depth_across_hours_and_ties(spark):
     assert_rows(found, [(key, depth) for key, (depth, _) in walks.items()])
 
 
-@pytest.mark.parametrize("small_basket", [1, 6, 1000])
-def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, small_basket):
+@pytest.mark.parametrize("bounds", [(1, 1), (2, 1000), (1000, 1000)], ids=["all", "few", "none"])
+def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, bounds):
     rng = random.Random(1)
     baskets = [rng.sample(range(60), size) for size in [60, 45, 30, 20, 12, *(rng.randint(1, 6) for _ in range(70))]]
     sizes = Counter(item for basket in baskets for item in basket)
@@ -131,7 +131,7 @@ def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, small_b
         for rank, (fewer, other) in enumerate(sorted(others)[:3], start=1)
     ]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket] * 2
-    assert_rows(top_neighbours(spark.createDataFrame(members, ["basket", "item"]), 3, 2, small_basket), expected)
+    assert_rows(top_neighbours(spark.createDataFrame(members, ["basket", "item"]), 3, 2, *bounds), expected)
 
 
 @pytest.mark.parametrize("crowd", [0, 3, 1000])

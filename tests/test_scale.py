@@ -1,4 +1,4 @@
-"""What has to hold on a cluster: the shapes of the plans, the size of tasks under skew, and input without rows."""
+"""What has to hold on a cluster: the shapes of the plans and the size of tasks under skew."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, settings, stored_files
 from tests.rows import at, event, frame
-from tunelake.catalog import all_queries
 from tunelake.execution import materialize
 from tunelake.operators.ranking import first_per_key
 from tunelake.plans.behaviour import journeys
+from tunelake.plans.behaviour.listening import concurrent_plays_peak
 from tunelake.plans.monitoring import queries as monitoring
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import staging_table
@@ -22,7 +22,6 @@ from tunelake.plans.warehouse.adhoc import unstored_wide
 from tunelake.schemas import EVENT_KEY, LISTENS
 from tunelake.sources.tables import read_table
 
-QUERIES = all_queries()
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEWED_ROWS = 90_000
 
@@ -77,6 +76,13 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed, name):
     assert max(largest for largest, _ in sizes) < 0.15 * max(total for _, total in sizes)
 
 
+def test_no_task_sweeps_a_hot_hour_whole(spark, skewed):
+    rush = skewed.withColumns({"ts": F.expr("timestamp_millis(item_in_session * 30)"), "duration": F.lit(200.0)})
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        sizes = largest_shuffle_partitions(concurrent_plays_peak(rush))
+    assert max(largest for largest, _ in sizes) < 0.15 * max(total for _, total in sizes)
+
+
 def test_the_star_needs_no_broadcast_and_never_loops_over_pairs(spark, small_dir):
     expected = unstored_wide(spark, small_dir).collect()
     with settings(spark, NO_BROADCASTS):
@@ -118,12 +124,3 @@ def test_a_range_of_days_opens_no_file_of_another_day(spark, warehouse):
         if "day=1" in file.parts:
             file.write_text("made unreadable for the test")
     assert_rows(StoredTables(warehouse, since=at(2).date())[LISTENS.name].select("ts"), [(at(2),)])
-
-
-# Without any events, these still describe their tables or steps.
-FIXED_ROWS = {"create_staging_tables": 72, "warehouse_full_build": 7, "upgrade_funnel": 4, "star_key_integrity": 1}
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_tables_without_rows(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)

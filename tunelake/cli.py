@@ -69,7 +69,7 @@ def _load(args: Namespace) -> None:
 def _ingest(args: Namespace) -> None:
     """Stream the three event topics into the staging tables, a database or nowhere."""
     warehouse, source = _warehouse(args), _source(args)
-    with recording_health(warehouse, source) if args.record_health else nullcontext():
+    with recording_health(warehouse, source, args.sink) if args.record_health else nullcontext():
         run_ingest(warehouse, source, args.sink, args.interval)
 
 

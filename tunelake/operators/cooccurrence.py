@@ -5,27 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize
+from tunelake.execution import concurrently, materialize
 from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.ranking import top_per_key
 
 _SALTS = 16
 
+# So many large baskets make at most 1,023 profiles, however many items they hold.
+_FEW_BASKETS = 10
 
-def top_neighbours(members: DataFrame, limit: int, minimum: int, small_basket: int = 128) -> DataFrame:
+
+def top_neighbours(
+    members: DataFrame, limit: int, minimum: int, small_basket: int = 128, medium_basket: int = 2048
+) -> DataFrame:
     """For each ``item``, the ``limit`` others that share most baskets with it, and at least ``minimum``.
 
     ``members`` has basket and item. The result has item, rank, neighbour, ``shared`` and ``jaccard``;
     ties go to the least neighbour. Every basket counts. Those of up to ``small_basket`` items are
     counted directly, at a bounded cost per member, and larger ones by :func:`_add_large_baskets`.
+    That is cheapest for few baskets, so if there are many, the bound rises as far as ``medium_basket``.
     """
     members = materialize(members.select("basket", "item").distinct())
-    items = materialize(members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum))
+    items, oversized = concurrently(
+        members.sparkSession,
+        materialize,
+        [
+            members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum),
+            members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > small_basket),
+        ],
+    )
     eligible = members.join(items, "item", "left_semi")
-    large = materialize(eligible.groupBy("basket").count().where(F.col("count") > small_basket))
-    shared = _count_small_baskets(eligible.join(large, "basket", "left_anti"))
-    if not large.isEmpty():
+    greatest = [basket.size for basket in oversized.orderBy(F.desc("size")).take(_FEW_BASKETS + 1)]
+    if greatest:
+        bound = min(greatest[-1], medium_basket) if len(greatest) > _FEW_BASKETS else small_basket
+        large = oversized.where(F.col("size") > bound)
+        shared = _count_small_baskets(eligible.join(large, "basket", "left_anti"))
         shared = _add_large_baskets(shared, eligible.join(large, "basket", "left_semi"), limit)
+    else:
+        shared = _count_small_baskets(eligible)
     best = top_per_key(shared.where(F.col("shared") >= minimum), ["item"], [F.desc("shared"), "neighbour"], limit)
     sized = best.join(items, "item").join(items.toDF("neighbour", "other_baskets"), "neighbour")
     jaccard = F.expr("shared / (baskets + other_baskets - shared)").alias("jaccard")

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import HOUR, floor_time, hour_start, micros_between, shift
+from tunelake.functions.clock import HOUR, MINUTE, floor_time, hour_start, micros_between, shift
 from tunelake.operators.combine import repeat_rows
+from tunelake.operators.ordered import with_preceding
 
 
 def fill_gaps(counts: DataFrame, key: Sequence[str], period: str, step: int) -> DataFrame:
@@ -70,8 +71,8 @@ def count_in_range(events: DataFrame, key: Sequence[str], start: int, end: int)
 def hourly_peak_overlap(spans: DataFrame) -> DataFrame:
     """Per hour, the ``peak`` number of spans ``starts <= t < ends`` open at once and when it is first reached.
 
-    Spans are clipped to each hour that they touch, which makes the hours independent: every hour
-    sweeps its own openings and closings, summed per instant beforehand.
+    Spans are clipped to each hour that they touch, which makes the hours independent. Openings and
+    closings are summed per instant and then swept minute by minute, so even a rush hour is shared out.
     """
     hours = F.sequence(hour_start("starts"), hour_start(shift("ends", -1)), F.expr("INTERVAL 1 HOUR"))
     opening = F.struct(F.greatest("starts", "hour").alias("at"), F.lit(1).alias("change"))
@@ -83,7 +84,8 @@ def hourly_peak_overlap(spans: DataFrame) -> DataFrame:
         .groupBy("hour", "at")
         .agg(F.sum("change").alias("change"))
     )
-    swept = changes.withColumn("open", F.sum("change").over(Window.partitionBy("hour").orderBy("at")))
+    totalled = with_preceding(changes, ["hour"], ["at"], floor_time("at", MINUTE), F.sum, "change")
+    swept = totalled.withColumn("open", F.expr("coalesce(preceding, 0) + change"))
     return swept.groupBy("hour").agg(
         F.max("open").alias("peak"), F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at")
     )

@@ -6,6 +6,7 @@ import threading
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import UUID
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tunelake.plans.monitoring import series
 from tunelake.plans.monitoring.series import METRIC_HISTORY
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.messages import MessageSource
-from tunelake.streaming.ingest import MESSAGE_COUNTS
+from tunelake.streaming.ingest import MESSAGE_COUNTS, SINKS
 
 INPUT_RATE = "ingest_input_rows_per_second"
 PROCESSING_RATE = "ingest_processed_rows_per_second"
@@ -35,35 +36,35 @@ class HealthRecorder(StreamingQueryListener):
     already chart, so those work on this job as they do on scraped samples.
     """
 
-    def __init__(self, warehouse: Warehouse, source: MessageSource, job: str = "ingest"):
+    def __init__(self, warehouse: Warehouse, source: MessageSource, job: str):
         self._spark, self._source, self._job = warehouse.spark, source, job
+        self._query_name = warehouse.checkpoint(job)
         self._table = warehouse.table(METRIC_HISTORY)
         self._totals: Counter[str] = Counter()
-        self._started: set[str] = set()
-        self._reporting: set[str] = set()
+        self._run: UUID | None = None
         self._finished = threading.Event()
 
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        self._started.add(str(event.runId))
+        if event.name == self._query_name:
+            self._run = event.runId
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
-        progress, run = event.progress, str(event.progress.runId)
-        if run in self._started and MESSAGE_COUNTS in progress.observedMetrics:
-            self._reporting.add(run)
-            self._table.deliver(self._rates(progress).union(self._backlog(progress)), f"{run}-{progress.batchId}")
+        progress = event.progress
+        if progress.runId == self._run and MESSAGE_COUNTS in progress.observedMetrics:
+            self._table.deliver(self._rates(progress).union(self._backlog(progress)), f"{self._run}-{progress.batchId}")
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
-        run = str(event.runId)
+        if event.runId != self._run:
+            return
         try:
-            if run in self._reporting:
-                self._table.deliver(self._rows([self._sample(series.RUNNING_JOBS, 0)]), f"{run}-end")
+            if self._totals:
+                self._table.deliver(self._rows([self._sample(series.RUNNING_JOBS, 0)]), f"{self._run}-end")
         finally:
-            if run in self._started:
-                self._finished.set()
+            self._finished.set()
 
     def wait(self, seconds: float) -> None:
-        """Wait until the last report of a query that was started has been recorded."""
-        if self._started:
+        """Wait until the last report of the query, if it was started, has been recorded."""
+        if self._run:
             self._finished.wait(seconds)
 
     def _rates(self, progress: StreamingQueryProgress) -> DataFrame:
@@ -106,9 +107,11 @@ class HealthRecorder(StreamingQueryListener):
 
 
 @contextmanager
-def recording_health(warehouse: Warehouse, source: MessageSource, patience_seconds: float = 600) -> Iterator[None]:
+def recording_health(
+    warehouse: Warehouse, source: MessageSource, sink: str = "tables", patience_seconds: float = 600
+) -> Iterator[None]:
     """Record the ingest query that runs and ends inside the block. Reports lag behind it, so leaving waits for them."""
-    recorder = HealthRecorder(warehouse, source)
+    recorder = HealthRecorder(warehouse, source, SINKS[sink].name)
     warehouse.spark.streams.addListener(recorder)
     try:
         yield

@@ -36,10 +36,13 @@ class StreamJob(ABC):
         """What the job has stored so far."""
 
     def start(self, *streams: DataFrame, interval: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
-        """Run a batch every ``interval``; with None, process what has arrived and then stop."""
+        """Run a batch every ``interval``; with None, process what has arrived and then stop.
+
+        The query is named after its checkpoint, which tells it from the same job in another warehouse.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         checkpoint = self.warehouse.checkpoint(self.name)
-        return self.writer(*streams).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+        return self.writer(*streams).trigger(**trigger).start(queryName=checkpoint, checkpointLocation=checkpoint)
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return."""
