@@ -65,6 +65,14 @@ def test_replacing_keys_can_remove_rows_and_rewrites_only_their_partitions(wareh
     assert {file.parent.name for file in before ^ stored_files(table)} == {"event_date=2025-01-01"}
 
 
+def test_an_append_does_not_adopt_the_finished_tasks_of_a_killed_application(warehouse, rows):
+    table = filled(warehouse, rows, "date")
+    added = [(3, at(3), "d")]
+    rows(added).write.parquet(f"{table.path}/_temporary/0/task_202501030000_0001_m_000000/event_date=2025-01-03")
+    table.insert_missing(rows(added), ["id", "ts"])
+    assert_rows(table.read(), STORED + added)
+
+
 def test_a_delivery_replaces_only_itself(warehouse, rows):
     table = warehouse.table(TableSpec("test", "notes", columns(COLUMNS), by_date("ts"), delivered=True))
     for delivery in ("first", "second", "second"):

@@ -11,7 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tunelake import catalog
 from tunelake.plans.dashboard import estimates
@@ -44,8 +44,12 @@ _TRAININGS = {
 }
 
 
+def _session(args: Namespace) -> SparkSession:
+    return start_session(f"tunelake-{args.command}", settings=dict(args.conf))
+
+
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(start_session(f"tunelake-{args.command}"), args.warehouse)
+    return Warehouse(_session(args), args.warehouse)
 
 
 def _source(args: Namespace) -> MessageSource:
@@ -163,7 +167,7 @@ def _sql(args: Namespace) -> DataFrame:
 
 def _query(args: Namespace) -> DataFrame:
     """Run any job or report over a folder of source tables, without a warehouse."""
-    return catalog.all_queries()[args.name](start_session(f"tunelake-{args.name}"), args.data)
+    return catalog.all_queries()[args.name](_session(args), args.data)
 
 
 def _list(args: Namespace) -> None:
@@ -205,6 +209,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tunelake", description=__doc__)
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     shared = _shared_options()
 

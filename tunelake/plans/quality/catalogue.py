@@ -20,7 +20,7 @@ def _with_folded_names(songs: DataFrame) -> DataFrame:
 
 
 def _either_name(songs: DataFrame, text: str) -> DataFrame:
-    """Each song twice: with its artist ``exact`` and its title open to typos, and the other way round."""
+    """Each song twice: with its artist ``exact`` and its title open to typos, and vice versa."""
     both_ways = F.expr("stack(2, true, folded_artist, folded_title, false, folded_title, folded_artist)")
     return songs.select("*", both_ways.alias("by_artist", "exact", text)).drop(*_FOLDED)
 

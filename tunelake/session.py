@@ -61,7 +61,10 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the library's runtime settings to a session that was started elsewhere."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in (PREFERRED_SETTINGS | (LOCAL_SETTINGS if is_local(spark) else {})).items():
+    defaults = dict(PREFERRED_SETTINGS)
+    if is_local(spark):
+        defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

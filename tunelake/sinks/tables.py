@@ -7,6 +7,7 @@ a failed job leaves the former rows readable and a job may read the partitions t
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -236,6 +237,8 @@ class Table:
 
     def _write(self, rows: DataFrame, mode: str) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        # Hadoop commits all tasks that it finds under the attempt's number, even those of a killed application.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.partitionBy(*self._levels).parquet(self.path)
 
     def _write_empty(self, partition: str, mode: str) -> None:
