@@ -134,6 +134,15 @@ def test_a_missing_table_is_an_error_and_not_an_empty_report(warehouse, capsys):
     assert "wide_streams has not been written yet" in capsys.readouterr().err
 
 
+def test_live_recommendations_refuse_to_start_without_a_model(warehouse, inbox):
+    assert main(["live", "recommendations", "--source", inbox, "--once", "--warehouse", warehouse.root]) == 1
+
+
+def test_a_query_runs_without_a_warehouse(spark, small_dir, capsys):
+    assert main(["query", "auth_success_rate", "--data", small_dir]) == 0
+    assert "success_rate" in capsys.readouterr().out
+
+
 def test_the_list_describes_every_query(capsys):
     assert main(["list"]) == 0
     assert set(all_queries()) <= set(capsys.readouterr().out.split())

@@ -99,6 +99,7 @@ def test_the_database_comes_from_the_environment_and_is_never_printed():
     database = Database.from_environment({"TUNELAKE_JDBC_URL": "jdbc:made:up", "TUNELAKE_JDBC_PASSWORD": "made-up"})
     assert (database.url, database.properties, database.batch_size) == ("jdbc:made:up", {"password": "made-up"}, 1000)
     assert "made" not in repr(database)
+    assert Database.from_environment({"TUNELAKE_JDBC_URL": "", "TUNELAKE_JDBC_BATCH_SIZE": "50"}).batch_size == 50
     with pytest.raises(ValueError, match="TUNELAKE_JDBC_URL"):
         Database.from_environment({})
 

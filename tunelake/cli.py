@@ -20,11 +20,11 @@ from tunelake.plans.loads import settled
 from tunelake.plans.reports import REPORTS, run_report
 from tunelake.plans.staging import bronze, lookups, tables
 from tunelake.plans.staging.quarantine import quarantine
-from tunelake.plans.stored import EVENT_LAYERS, MissingTable, StoredTables
+from tunelake.plans.stored import EVENT_LAYERS, StoredTables
 from tunelake.plans.warehouse import incremental, models
 from tunelake.schemas import MESSAGES, METRIC_SAMPLES, TOPICS, ddl
 from tunelake.session import start_session
-from tunelake.sinks.tables import Warehouse
+from tunelake.sinks.tables import MissingTable, Warehouse
 from tunelake.sources.csv_files import read_csv_files
 from tunelake.sources.messages import MessageSource, message_source
 from tunelake.streaming.end_to_end import messages_to_panels

@@ -79,27 +79,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Components in MapReduce and Beyond") turn each component into a star; their number grows with
     the logarithm of its size, and a node's neighbours are only ever aggregated.
     """
+    links = materialize(_downward(edges, "greatest(source, target)", "least(source, target)"))
+    while True:
+        arcs = links.selectExpr("stack(2, node, root, root, node) AS (hub, neighbour)")
+        hubs, seen = materialize_and_measure(
+            arcs.groupBy("hub").agg(F.min("neighbour").alias("lowest"), F.count("*").alias("degree")),
+            off_star=F.expr("count_if(lowest < hub AND degree > 1)"),
+        )
+        if not seen["off_star"]:
+            return links
+        large_star = _downward(arcs.where("neighbour > hub").join(hubs, "hub"), "neighbour", "least(hub, lowest)")
+        lowest = large_star.groupBy("node").agg(F.min("root").alias("lowest"))
+        small_star = _downward(join_summary(large_star, lowest, ["node"]), "explode(array(node, root))", "lowest")
+        links = materialize(small_star)
 
-    def both_ways(links: DataFrame) -> DataFrame:
-        return links.selectExpr("stack(2, node, root, root, node) AS (hub, neighbour)")
-
-    def with_least_neighbour(arcs: DataFrame) -> DataFrame:
-        return join_summary(arcs, arcs.groupBy("hub").agg(F.min("neighbour").alias("lowest")), ["hub"])
-
-    def all_stars(links: DataFrame) -> bool:
-        degrees = both_ways(links).groupBy("hub").agg(F.count("*").alias("arcs"), F.min("neighbour").alias("lowest"))
-        return degrees.where("lowest < hub AND arcs > 1").isEmpty()
-
-    def tidy(links: DataFrame) -> DataFrame:
-        return materialize(links.where("node <> root").distinct())
 
-    links = tidy(edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS root"))
-    while not all_stars(links):
-        larger = with_least_neighbour(both_ways(links)).where("neighbour > hub")
-        links = tidy(larger.selectExpr("neighbour AS node", "least(hub, lowest) AS root"))
-        smaller = with_least_neighbour(links.toDF("hub", "neighbour"))
-        links = tidy(smaller.selectExpr("explode(array(hub, neighbour)) AS node", "lowest AS root"))
-    return links
+def _downward(rows: DataFrame, node: str, root: str) -> DataFrame:
+    """The distinct links from a node to a lesser one, both given as SQL."""
+    return rows.selectExpr(f"{node} AS node", f"{root} AS root").where("node <> root").distinct()
 
 
 def hitting_probability(

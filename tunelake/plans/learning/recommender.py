@@ -140,7 +140,7 @@ def most_listened(heard: DataFrame) -> DataFrame:
 
 
 def hit_rates(heard: DataFrame, held_out: DataFrame, **lists: DataFrame) -> DataFrame:
-    """Of the users who went on to play a known song new to them, the share whom each of ``lists`` offered one."""
+    """Of the known users who then played a known song new to them, the share whom each of ``lists`` offered one."""
     pair = ["user_id", "song_id"]
     finds = held_out.select(pair).distinct().join(heard, pair, "left_anti")
     finds = join_summary(finds, heard.select("song_id").distinct(), ["song_id"], "left_semi")
@@ -148,7 +148,8 @@ def hit_rates(heard: DataFrame, held_out: DataFrame, **lists: DataFrame) -> Data
         finds = finds.join(offered.select(*pair, F.lit(1).alias(name)), pair, "left")
     per_user = finds.groupBy("user_id").agg(*(F.max(name).alias(name) for name in lists))
     rates = [F.try_divide(F.count(name), F.count("*")).alias(name) for name in lists]
-    return per_user.agg(F.count("*").alias("test_users"), *rates)
+    known = per_user.join(heard.select("user_id").distinct(), "user_id", "left_semi")
+    return known.agg(F.count("*").alias("test_users"), *rates)
 
 
 def recommend_and_score(

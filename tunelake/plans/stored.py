@@ -21,10 +21,6 @@ from tunelake.sinks.tables import Warehouse
 EVENT_LAYERS = {"staging": staging_table, "bronze": bronze_table}
 
 
-class MissingTable(LookupError):
-    """A job asked for a table that no job has written yet."""
-
-
 class StoredTables(Mapping[str, DataFrame]):
     """Tables are opened when asked for. The name ``events`` stands for the three event tables together.
 
@@ -53,9 +49,7 @@ class StoredTables(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name == "events":
             return stack_topics({topic: self[topic] for topic in TOPIC_NAMES})
-        table = self._tables[name]
-        if not table.exists():
-            raise MissingTable(f"{table.path} has not been written yet")
+        table = self._tables[name].required()
         rows = table.scan()
         if name in self._days and self._since:
             rows = rows.where(F.expr(self._days[name]) >= self._since)

@@ -25,6 +25,10 @@ from tunelake.session import configure
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class MissingTable(LookupError):
+    """A job needs a table that no job has written yet."""
+
+
 @dataclass(frozen=True)
 class PartitionColumn:
     """A folder level of a table, computed from the row by a SQL expression."""
@@ -105,6 +109,12 @@ class Table:
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
+    def required(self) -> Table:
+        """This table, for readers to whom its absence is a mistake and not just a lack of rows."""
+        if not self.exists():
+            raise MissingTable(f"{self.path} has not been written yet")
+        return self
+
     def create(self) -> None:
         """Store the declared columns in an empty file, unless the table exists."""
         if not self.exists():

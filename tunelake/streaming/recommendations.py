@@ -42,7 +42,8 @@ class LiveRecommendations(BatchwiseJob):
     topics = (LISTENS,)
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
-        return catalogue_plays(listen_events, self.warehouse.table(SONG_NAMES).read()).select(*HEARD.columns)
+        songs = self.warehouse.table(SONG_NAMES).required().read()
+        return catalogue_plays(listen_events, songs).select(*HEARD.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         table = self.warehouse.table
