@@ -19,7 +19,7 @@ from tunelake.schemas import SONGS
 from tunelake.sinks.tables import Warehouse
 from tunelake.streaming.live import LIVE_JOBS
 
-# Three plays, one of them sent twice, with a page view, a login at the fourth try and a broken payload.
+# Made up for the tests: three plays, one sent twice, a page view, a login at the fourth try and a broken payload.
 MESSAGES = [
     *(play_message(offset, ts, state="AK") for offset, ts in enumerate([at(1), at(2), at(3), at(2)])),
     play_message(0, at(1), topic="page_view_events"),

@@ -13,6 +13,7 @@ from tunelake.execution import materialize
 from tunelake.operators.ranking import first_per_key
 from tunelake.plans.behaviour import journeys
 from tunelake.plans.behaviour.listening import concurrent_plays_peak
+from tunelake.plans.loads import run_load
 from tunelake.plans.monitoring import queries as monitoring
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import staging_table
@@ -117,6 +118,17 @@ def test_panels_read_only_their_metrics_and_columns(spark, small_dir):
     assert read == ["struct<ts:timestamp>"] * 3
 
 
+def test_a_high_water_mark_reaches_the_scan(spark, warehouse):
+    def remember(load):
+        plans.append(plan_of(load.new.select("ts")))
+
+    table, plans = warehouse.table(staging_table(LISTENS)), []
+    for day in (1, 2):
+        table.deliver(frame(spark, LISTENS.name, [event(at(day))]), f"day-{day}")
+        run_load(warehouse, "test", table.read(), remember)
+    assert "GreaterThan(processed_time,2025-01-01" in plans[1]
+
+
 def test_a_range_of_days_opens_no_file_of_another_day(spark, warehouse):
     table = warehouse.table(staging_table(LISTENS))
     table.deliver(frame(spark, LISTENS.name, [event(at(day), year=2025, month=1, day=day) for day in (1, 2)]), "test")

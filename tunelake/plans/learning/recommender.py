@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +48,9 @@ class TasteModel:
     shelves: DataFrame
 
 
-def _per_taste(template: str, totals: Sequence[float] = TASTES) -> list[Column]:
+def _per_taste(template: str, totals: Sequence[float] = ()) -> list[Column]:
     """A SQL expression for each taste, with its number put for ``{k}`` and its entry of ``totals`` for ``{total}``."""
-    return [F.expr(template.format(k=k, total=f"double({totals[k]})")) for k in TASTES]
+    return [F.expr(template.format(k=k, total=f"double({total})")) for k, total in zip_longest(TASTES, totals)]
 
 
 def _best(per_taste: list[Column]) -> Column:
