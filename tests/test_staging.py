@@ -54,6 +54,10 @@ VALUES = [
     ('{"city": false}', "city", "false"),
     ('{"city": "[old town]"}', "city", "[old town]"),
     ('{"city": ["old town"]}', "city", None),
+    ('{"city": {}}', "city", None),
+    (' {"city": "{}", "other": null}', "city", "{}"),
+    ('{"city": [], "city": "Ash"}', "city", "Ash"),
+    ('{"city": "Ash", "city": []}', "city", None),
     ('{"city": "ZÃ©lo"}', "city", "ZÃ©lo"),
     ('{"success": "true"}', "success", True),
     ('{"success": false}', "success", False),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -69,24 +69,25 @@ def json_kind(variant_type: Column) -> Column:
     )
 
 
-def second_reading(payload: str, texts: Sequence[str]) -> str:
-    """SQL for the payload as a variant, but only in the rare rows where one of the ``texts`` is in doubt.
+def nested_keys(payload: str) -> Column:
+    """The top-level keys of the column ``payload`` that hold an array or object.
 
-    Read as text, an array or object looks like a string that starts with a bracket.
+    Read as text, such a value looks like a string that starts with a bracket. Only the rare payloads
+    with an inner bracket are parsed a second time for this; the others give null.
     """
-    in_doubt = " OR ".join(f"ascii(`{text}`) IN (ascii('['), ascii('{{'))" for text in texts) or "false"
-    return f"try_parse_json(CASE WHEN {in_doubt} THEN `{payload}` END)"
+    fields = f"try_cast(try_parse_json(`{payload}`) AS map<string, variant>)"
+    nested = f"map_filter({fields}, (key, value) -> schema_of_variant(value) RLIKE '^(ARRAY|OBJECT)')"
+    return F.expr(f"if(contains(`{payload}`, '[') OR locate('{{', `{payload}`, 2) > 0, map_keys({nested}), NULL)")
 
 
-def typed_value(text: str, kind: str, key: str, variant: str) -> str:
+def typed_value(text: str, kind: str, key: str, nested: str) -> str:
     """SQL that converts the column ``text``, which was read from ``key``, to ``kind``; null if it doesn't fit.
 
-    Numbers and booleans may be quoted. An array or object fits no type, not even text, and the
-    column ``variant`` holds the :func:`second_reading` that tells them from strings.
+    Numbers and booleans may be quoted. An array or object fits no type, not even text, which is why
+    the column ``nested`` must hold the payload's :func:`nested_keys`.
     """
     if kind == "string":
-        sent_as = f"schema_of_variant(try_variant_get(`{variant}`, '$.{key}'))"
-        return f"if({sent_as} RLIKE '^(ARRAY|OBJECT)', NULL, `{text}`)"
+        return f"if(array_contains(`{nested}`, '{key}'), NULL, `{text}`)"
     value = f"try_cast(`{text}` AS {kind})"
     is_finite = f" AND abs({value}) < double('inf')" if kind == "double" else ""
     return f"CASE WHEN `{text}` RLIKE r'{_SPELLINGS[kind]}'{is_finite} THEN {value} END"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.payloads import parse_sealed, second_reading, sole_object, typed_value
+from tunelake.functions.payloads import nested_keys, parse_sealed, sole_object, typed_value
 from tunelake.functions.text import repair_text
 from tunelake.schemas import MESSAGE_KEY, Topic, json_key
 
@@ -31,19 +31,15 @@ def parse_events(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     if "session_id" in kinds:
         kinds["session_variant"], keys["session_variant"] = kinds["session_id"], _SESSION_KEY_VARIANT
     payload = F.col("payload")
-    parsed = messages.withColumn("parsed", parse_sealed(payload, keys.values()))
+    parsed = messages.withColumns({"parsed": parse_sealed(payload, keys.values()), "nested": nested_keys("payload")})
     # Unlike a filter, a generator drops the invalid rows without making Spark parse them twice.
-    texts = parsed.select(*_ENVELOPE, payload, F.inline(sole_object(F.col("parsed"), payload)).alias(*keys, "seal"))
-    doubts = second_reading("payload", [name for name, kind in kinds.items() if kind == "string"])
-    values = {name: typed_value(name, kind, keys[name], "doubts") for name, kind in kinds.items()}
+    texts = parsed.select(*_ENVELOPE, "nested", F.inline(sole_object(F.col("parsed"), payload)).alias(*keys, "seal"))
+    values = {name: typed_value(name, kind, keys[name], "nested") for name, kind in kinds.items()}
     if "session_id" in kinds:
         values["session_id"] = f"coalesce({values['session_id']}, {values.pop('session_variant')})"
     values["ts_ms"] = values.pop("ts")
-    return (
-        texts.selectExpr("*", f"{doubts} AS doubts")
-        .selectExpr(*_ENVELOPE, *(f"{value} AS `{name}`" for name, value in values.items()))
-        .selectExpr("*", f"if(ts_ms BETWEEN {_FIRST_MS} AND {_LAST_MS}, timestamp_millis(ts_ms), NULL) AS ts")
-    )
+    typed = texts.selectExpr(*_ENVELOPE, *(f"{value} AS `{name}`" for name, value in values.items()))
+    return typed.selectExpr("*", f"if(ts_ms BETWEEN {_FIRST_MS} AND {_LAST_MS}, timestamp_millis(ts_ms), NULL) AS ts")
 
 
 def repair_names(events: DataFrame, names: Sequence[str]) -> DataFrame:
