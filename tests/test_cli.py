@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -105,9 +106,9 @@ def test_an_update_waits_for_staged_rows_to_settle(lake):
 
 
 @pytest.mark.parametrize("job", [name for name in LIVE_JOBS if name != "recommendations"])
-def test_live_jobs_follow_the_broker(lake, inbox, job):
+def test_live_jobs_follow_the_broker(lake, inbox, result_of, job):
     run(lake, "live", job, "--source", inbox, "--once")
-    assert not LIVE_JOBS[job](lake).result().isEmpty()
+    assert not result_of(lake, "show", job).isEmpty()
 
 
 def test_scraped_samples_are_charted_beside_recorded_ones(lake, result_of, tmp_path_factory):
@@ -124,6 +125,12 @@ def test_training_and_sketching(lake, result_of):
     assert_rows(result_of(lake, "sketch").where("grain = 'all'"), [("free", "all", None, 1, 1)])
 
 
+def test_one_command_carries_messages_to_the_panels(warehouse, lake, inbox, result_of):
+    run(warehouse, "setup")
+    run(warehouse, "load", "songs", str(Path(lake.root).with_name("songs.csv")))
+    assert_rows(result_of(warehouse, "run", "--source", inbox).where("panel = 'state'"), [("state", "Alaska", 3, 1)])
+
+
 def test_a_backfill_stages_or_quarantines_every_message(warehouse, inbox):
     run(warehouse, "backfill", inbox, "--name", "january")
     assert (read_landed(warehouse).count(), warehouse.table(QUARANTINE).read().count()) == (len(MESSAGES) - 1, 1)

@@ -29,7 +29,7 @@ from tunelake.sources.csv_files import read_csv_files
 from tunelake.sources.messages import MessageSource, message_source
 from tunelake.streaming.end_to_end import messages_to_panels
 from tunelake.streaming.health import recording_health
-from tunelake.streaming.ingest import SINKS, run_ingest
+from tunelake.streaming.ingest import SINKS, IngestAndDiscard, run_ingest
 from tunelake.streaming.job import CHECKPOINT_INTERVAL
 from tunelake.streaming.live import LIVE_JOBS, start_live_job
 from tunelake.streaming.metrics import LatestMetrics
@@ -43,6 +43,9 @@ _TRAININGS = {
     "forecast": (forecast.forecast_and_score, "listen_events", "state_codes"),
 }
 
+# The streaming jobs whose result can be shown.
+_SHOWN = LIVE_JOBS | {job.name: job for job in (LatestMetrics, IngestAndDiscard)}
+
 
 def _session(args: Namespace) -> SparkSession:
     return start_session(f"tunelake-{args.command}", settings=dict(args.conf))
@@ -137,6 +140,11 @@ def _metrics(args: Namespace) -> None:
     LatestMetrics(warehouse).start(samples, interval=args.interval).awaitTermination()
 
 
+def _show(args: Namespace) -> DataFrame:
+    """Read what a streaming job has stored so far."""
+    return _SHOWN[args.job](_warehouse(args)).result()
+
+
 def _train(args: Namespace) -> None:
     """Learn a model and fill its serving table. Held-out scores are logged and stored."""
     warehouse = _warehouse(args)
@@ -203,7 +211,7 @@ def _shared_options() -> dict[str, ArgumentParser]:
         "--once", dest="interval", action="store_const", const=None, help="process what has arrived, then stop"
     )
     groups["rows"].add_argument("--output", help="write the whole result as Parquet to this new folder")
-    groups["rows"].add_argument("--show", type=int, default=50, help="otherwise print so many rows (%(default)s)")
+    groups["rows"].add_argument("--rows", type=int, default=50, help="otherwise print so many rows (%(default)s)")
     return dict(groups)
 
 
@@ -237,6 +245,7 @@ def _parser() -> ArgumentParser:
     add(_run, "warehouse", "source", "rows")
     add(_live, "warehouse", "source", "pace").add_argument("job", choices=LIVE_JOBS)
     add(_metrics, "warehouse", "pace").add_argument("path")
+    add(_show, "warehouse", "rows").add_argument("job", choices=_SHOWN)
     add(_train, "warehouse", "layer").add_argument("model", choices=_TRAININGS)
     add(_sketch, "warehouse", "layer", "days", "rows")
     add(_report, "warehouse", "layer", "days", "rows").add_argument("name", choices=REPORTS, metavar="NAME")
@@ -261,5 +270,5 @@ def main(argv: Sequence[str] | None = None) -> int:
     if rows is not None and args.output:
         rows.write.parquet(args.output)
     elif rows is not None:
-        rows.show(args.show, truncate=False)
+        rows.show(args.rows, truncate=False)
     return 0

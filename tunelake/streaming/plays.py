@@ -154,27 +154,25 @@ class EnrichedPlays(StreamJob):
     )
 
     def __init__(self, warehouse: Warehouse, lookups: Mapping[str, DataFrame] | None = None):
-        """``lookups`` holds dim_users, dim_artists, dim_songs and state_codes, by default the warehouse's own.
-
-        The job works on copies, so a refresh can replace the tables meanwhile; a restart takes up the new ones.
-        """
+        """``lookups`` holds dim_users, dim_artists, dim_songs and state_codes, by default the warehouse's own."""
         super().__init__(warehouse)
-        lookups = StoredTables(warehouse) if lookups is None else lookups
-        needed = [
-            sole_periods(lookups["dim_users"]),
-            lookups["dim_artists"].select("artist_name", "artist_key"),
-            lookups["dim_songs"].select("artist_name", "title", "song_id", "tempo"),
-            lookups["state_codes"].selectExpr("state_code AS state", "state_name"),
-        ]
-        self._periods, self._artists, self._songs, self._states = concurrently(self.spark, materialize, needed)
+        self._lookups = StoredTables(warehouse) if lookups is None else lookups
 
     def writer(self, plays: DataFrame) -> DataStreamWriter:
+        """The query works on copies, so a refresh can replace the tables meanwhile; a restart takes up the new ones."""
+        needed = [
+            sole_periods(self._lookups["dim_users"]),
+            self._lookups["dim_artists"].select("artist_name", "artist_key"),
+            self._lookups["dim_songs"].select("artist_name", "title", "song_id", "tempo"),
+            self._lookups["state_codes"].selectExpr("state_code AS state", "state_name"),
+        ]
+        periods, artists, songs, states = concurrently(self.spark, materialize, needed)
         enriched = (
             with_catalogue_names(plays)
-            .join(self._artists, "artist_name", "left")
-            .join(self._songs, ["artist_name", "title"], "left")
-            .join(self._states, "state", "left")
-            .transform(with_user_key, self._periods)
+            .join(artists, "artist_name", "left")
+            .join(songs, ["artist_name", "title"], "left")
+            .join(states, "state", "left")
+            .transform(with_user_key, periods)
         )
         return self.warehouse.table(self.PLAYS).stream_writer(enriched)
 
