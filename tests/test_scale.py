@@ -114,8 +114,8 @@ def test_ingest_parses_once_without_a_shuffle_or_python(spark, small_dir):
 
 def test_panels_read_only_their_metrics_and_columns(spark, small_dir):
     assert "EqualTo(metric,kafka_consumergroup_lag)" in plan_of(monitoring.consumer_lag_by_topic(spark, small_dir))
-    read = re.findall(r"ReadSchema: (\S+)", plan_of(monitoring.event_volume_hourly(spark, small_dir)))
-    assert read == ["struct<ts:timestamp>"] * 3
+    scans = re.findall(r"PushedFilters: .*", plan_of(monitoring.event_volume_hourly(spark, small_dir)))
+    assert scans == ["PushedFilters: [IsNotNull(ts)], ReadSchema: struct<ts:timestamp>"] * 3
 
 
 def test_a_high_water_mark_reaches_the_scan(spark, warehouse):

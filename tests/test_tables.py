@@ -25,7 +25,7 @@ def rows(spark):
     return lambda values: spark.createDataFrame(values, COLUMNS)
 
 
-def filled(warehouse, rows, layout):
+def stocked(warehouse, rows, layout):
     table = warehouse.table(TableSpec("test", "notes", columns(COLUMNS), LAYOUTS[layout]))
     table.replace(rows(STORED))
     return table
@@ -33,7 +33,7 @@ def filled(warehouse, rows, layout):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_replacing_leaves_nothing_of_the_former_rows(warehouse, rows, layout):
-    table = filled(warehouse, rows, layout)
+    table = stocked(warehouse, rows, layout)
     table.replace(rows(STORED[1:2]))
     assert_rows(table.read(), STORED[1:2])
     table.replace(rows([]))
@@ -42,7 +42,7 @@ def test_replacing_leaves_nothing_of_the_former_rows(warehouse, rows, layout):
 
 @pytest.mark.parametrize("layout", ["whole", "date"])
 def test_a_failed_replacement_keeps_the_former_rows(warehouse, rows, layout):
-    table = filled(warehouse, rows, layout)
+    table = stocked(warehouse, rows, layout)
     with pytest.raises(Exception, match="planned"):
         table.replace(rows(STORED).withColumn("note", F.expr("if(id = 2, raise_error('planned'), 'new')")))
     assert_rows(table.read(), STORED)
@@ -50,7 +50,7 @@ def test_a_failed_replacement_keeps_the_former_rows(warehouse, rows, layout):
 
 @pytest.mark.parametrize("layout", ["date", "hash"])
 def test_an_upsert_matches_null_keys_and_can_be_repeated(warehouse, rows, layout):
-    table = filled(warehouse, rows, layout)
+    table = stocked(warehouse, rows, layout)
     changes = [(None, None, "changed"), (3, at(2), "new")]
     for offered in (changes, changes, []):
         table.upsert(rows(offered), ["id", "ts"])
@@ -58,7 +58,7 @@ def test_an_upsert_matches_null_keys_and_can_be_repeated(warehouse, rows, layout
 
 
 def test_replacing_keys_can_remove_rows_and_rewrites_only_their_partitions(warehouse, rows):
-    table = filled(warehouse, rows, "date")
+    table = stocked(warehouse, rows, "date")
     before = stored_files(table)
     table.replace_keys(rows(STORED[:1]).select("ts"), rows([]))
     assert_rows(table.read(), STORED[1:])
@@ -66,7 +66,7 @@ def test_replacing_keys_can_remove_rows_and_rewrites_only_their_partitions(wareh
 
 
 def test_an_append_does_not_adopt_the_finished_tasks_of_a_killed_application(warehouse, rows):
-    table = filled(warehouse, rows, "date")
+    table = stocked(warehouse, rows, "date")
     added = [(3, at(3), "d")]
     rows(added).write.parquet(f"{table.path}/_temporary/0/task_202501030000_0001_m_000000/event_date=2025-01-03")
     table.insert_missing(rows(added), ["id", "ts"])

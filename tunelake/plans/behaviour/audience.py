@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import DAY, hour_start
+from tunelake.functions.nulls import filled
 from tunelake.operators.timeline import fill_gaps
 
 ACTIVITY_WINDOWS = (1, 7, 28)
@@ -24,7 +25,7 @@ def subscribers_daily(listen_events: DataFrame) -> DataFrame:
     A user keeps the level of their latest play; at equal times 'paid' wins.
     """
     days = (
-        listen_events.dropna(subset=["user_id", "ts"])
+        listen_events.where(filled("user_id", "ts"))
         .where(F.col("level").isin("free", "paid"))
         .groupBy("user_id", F.to_date("ts").alias("event_date"))
         .agg(F.expr("max(ts) FILTER (WHERE level = 'paid') <=> max(ts) AS paid"))
@@ -44,7 +45,7 @@ def subscribers_daily(listen_events: DataFrame) -> DataFrame:
 def weekly_retention(listen_events: DataFrame) -> DataFrame:
     """Of the users whose first play fell in a week at a level, how many play again in each later week."""
     weeks = (
-        listen_events.dropna(subset=["user_id", "ts", "level"])
+        listen_events.where(filled("user_id", "ts", "level"))
         .groupBy("user_id", F.trunc("ts", "week").alias("week"), "level")
         .agg(F.min("ts").alias("ts"))
     )
@@ -72,7 +73,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
     An active day counts its user in until the window has passed or their next active day takes
     over. Summing these entries and exits by date replaces a distinct count per window.
     """
-    active = events.select("user_id", F.to_date("ts").alias("day")).dropna().distinct()
+    active = events.where(filled("user_id", "ts")).select("user_id", F.to_date("ts").alias("day")).distinct()
     paced = active.withColumn("next_day", F.lead("day").over(Window.partitionBy("user_id").orderBy("day")))
     spans = paced.groupBy("day", "next_day").agg(F.count("*").alias("users"))
     exits = ", ".join(f"{days}, least(next_day, date_add(day, {days}))" for days in ACTIVITY_WINDOWS)
@@ -97,7 +98,7 @@ def rolling_active_users(events: DataFrame) -> DataFrame:
 
 def shared_accounts(listen_events: DataFrame) -> DataFrame:
     """The users who have hours with plays from several sessions and several cities, as shared accounts do."""
-    plays = listen_events.dropna(subset=["user_id", "session_id", "ts", "state", "city"])
+    plays = listen_events.where(filled("user_id", "session_id", "ts", "state", "city"))
     visits = plays.select("user_id", hour_start("ts").alias("event_hour"), "session_id", "state", "city").distinct()
     hours = visits.groupBy("user_id", "event_hour").agg(
         F.count_distinct("session_id").alias("sessions"), F.count_distinct("state", "city").alias("places")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import materialize
 from tunelake.functions.clock import hour_start, seconds_between
+from tunelake.functions.nulls import filled
 from tunelake.operators.graph import hitting_probability
 from tunelake.operators.ordered import with_next
 from tunelake.operators.timeline import funnel_depth
@@ -34,7 +35,7 @@ def session_summary(events: DataFrame) -> DataFrame:
         "failed_logins": (topic == AUTHS.name) & ~F.col("success"),
     }
     moments = (
-        events.dropna(subset=["session_id", "ts"])
+        events.where(filled("session_id", "ts"))
         .groupBy("session_id", "ts", "item_in_session")
         .agg(
             F.min("user_id").alias("user_id"),
@@ -58,7 +59,8 @@ def upgrade_funnel(page_view_events: DataFrame) -> DataFrame:
     """How many sessions reach each step of the funnel, in order, and their share of the step before."""
     tests = [(F.col("page") == page) & (F.col("level") == level if level else F.lit(True)) for _, page, level in FUNNEL]
     step = F.coalesce(*(F.when(test, number) for number, test in enumerate(tests, start=1)))
-    hits = page_view_events.select("session_id", "ts", step.alias("step")).dropna()
+    on_the_way = page_view_events.where(filled("session_id", "ts") & F.col("page").isin([row[1] for row in FUNNEL]))
+    hits = on_the_way.select("session_id", "ts", step.alias("step")).dropna()
     totals = ", ".join(
         f"""struct({number} AS step_no, '{name}' AS step, count_if(depth >= {number}) AS sessions,
         try_divide(count_if(depth >= {number}), count_if(depth >= {number - 1} AND {number} > 1)) AS conversion)"""
@@ -71,7 +73,7 @@ def upgrade_funnel(page_view_events: DataFrame) -> DataFrame:
 def _views_with_next(page_view_events: DataFrame, state: Sequence[str]) -> DataFrame:
     """Each session's distinct, complete views, with the time and ``state`` columns of the following one."""
     order = ["ts", "item_in_session", *state]
-    views = page_view_events.select("session_id", *order).dropna().distinct()
+    views = page_view_events.select("session_id", *order).where(filled("session_id", *order)).distinct()
     return with_next(views, ["session_id"], order, hour_start("ts"), ["ts", *state])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import DAY, SECOND, hour_start, seconds_between, shift
+from tunelake.functions.nulls import filled
 from tunelake.functions.numbers import is_finite
 from tunelake.functions.text import clean_name
 from tunelake.operators.ordered import with_next
@@ -30,7 +31,7 @@ def song_skip_rates(listen_events: DataFrame) -> DataFrame:
     A session's last play tells nothing and is left out. Any later row counts as the next play,
     even one without a usable name or duration.
     """
-    timed = listen_events.dropna(subset=["session_id", "ts"])
+    timed = listen_events.where(filled("session_id", "ts"))
     moments = timed.select("session_id", "ts").distinct()
     successions = with_next(moments, ["session_id"], ["ts"], hour_start("ts"), ["ts"])
     plays = (

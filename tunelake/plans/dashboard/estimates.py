@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name
 from tunelake.schemas import columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_month
@@ -27,7 +28,7 @@ def _user_sketch() -> Column:
 def artist_listeners(listen_events: DataFrame) -> DataFrame:
     """Each artist's exact plays and estimated distinct listeners."""
     return (
-        listen_events.dropna(subset=["artist", "user_id"])
+        listen_events.where(filled("artist", "user_id"))
         .groupBy(clean_name("artist").alias("artist_name"))
         .agg(F.count("*").alias("plays"), F.hll_sketch_estimate(_user_sketch()).alias("listeners"))
     )
@@ -36,7 +37,7 @@ def artist_listeners(listen_events: DataFrame) -> DataFrame:
 def store_user_sketches(warehouse: Warehouse, page_view_events: DataFrame) -> None:
     """Store one sketch of active users per day and level. Pass whole days: their former sketches are replaced."""
     sketches = (
-        page_view_events.dropna(subset=["user_id", "ts", "level"])
+        page_view_events.where(filled("user_id", "ts", "level"))
         .groupBy(F.to_date("ts").alias("event_date"), "level")
         .agg(F.count("*").alias("page_views"), _user_sketch().alias("sketch"))
     )
@@ -63,7 +64,7 @@ def heavy_songs(listen_events: DataFrame, one_in: int = 200) -> DataFrame:
     order of the input. A second pass counts those few candidates exactly and all others as one.
     """
     plays = (
-        listen_events.dropna(subset=["artist", "song"])
+        listen_events.where(filled("artist", "song"))
         .select(clean_name("artist").alias("artist"), clean_name("song").alias("song"))
         .withColumn("fingerprint", F.xxhash64("artist", "song"))
     )

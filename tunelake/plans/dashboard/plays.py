@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import HOUR
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary
 from tunelake.operators.ranking import top_per_key
 from tunelake.operators.timeline import fill_gaps
@@ -94,7 +95,7 @@ def plays_time_drilldown(wide: DataFrame) -> DataFrame:
 
 def top_songs_by_state(wide: DataFrame, limit: int = 5) -> DataFrame:
     """Each state's most played songs, with ``lift``: the song's share there over its share everywhere."""
-    counts = wide.dropna(subset=["state"]).groupBy("state", "artist_name", "song_name").agg(_plays())
+    counts = wide.where(filled("state")).groupBy("state", "artist_name", "song_name").agg(_plays())
     states = counts.groupBy("state").agg(F.sum("plays").alias("state_plays"))
     state_shares = states.select("state", _share("state_plays").alias("state_share"))
     songs = counts.withColumn("song_share", _share("plays", "artist_name", "song_name"))

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import hour_start, seconds_between
+from tunelake.functions.nulls import filled
 from tunelake.schemas import EVENT_KEY
 
 
 def active_sessions_hourly(events: DataFrame) -> DataFrame:
     """Sessions and users with an event in each hour, and the sessions that began in it."""
-    hourly = events.dropna(subset=["ts"]).select(hour_start("ts").alias("event_hour"), "session_id", "user_id")
+    hourly = events.where(filled("ts")).select(hour_start("ts").alias("event_hour"), "session_id", "user_id")
     present = hourly.unpivot("event_hour", None, "kind", "id").distinct()
     dated = present.withColumn("first_hour", F.min("event_hour").over(Window.partitionBy("kind", "id")))
     is_session = F.expr("kind = 'session_id' AND id IS NOT NULL")
@@ -25,7 +26,7 @@ def active_sessions_hourly(events: DataFrame) -> DataFrame:
 def average_session_duration(events: DataFrame) -> DataFrame:
     """Number, mean length and greatest length of the sessions that began on each day."""
     sessions = (
-        events.dropna(subset=["session_id", "ts"])
+        events.where(filled("session_id", "ts"))
         .groupBy("session_id")
         .agg(F.to_date(F.min("ts")).alias("start_date"), seconds_between(F.min("ts"), F.max("ts")).alias("seconds"))
     )
@@ -38,7 +39,7 @@ def average_session_duration(events: DataFrame) -> DataFrame:
 
 def auth_success_rate(auth_events: DataFrame) -> DataFrame:
     """The share of distinct login attempts that succeed, per hour and subscription level."""
-    attempts = auth_events.select(*EVENT_KEY, "level", "success").dropna(subset=["ts", "success"]).distinct()
+    attempts = auth_events.select(*EVENT_KEY, "level", "success").where(filled("ts", "success")).distinct()
     return (
         attempts.groupBy(hour_start("ts").alias("event_hour"), "level")
         .agg(F.count("*").alias("attempts"), F.count_if("success").alias("successes"))

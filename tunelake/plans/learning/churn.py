@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import materialize, materialize_and_measure
 from tunelake.functions.clock import DAY, instant, micros_between
+from tunelake.functions.nulls import filled
 from tunelake.plans.learning.scores import report_scores
 from tunelake.schemas import columns
 from tunelake.sinks.tables import TableSpec, Warehouse
@@ -52,7 +53,7 @@ def churn_scores(page_view_events: DataFrame) -> DataFrame:
     The model is a logistic regression, taught by the same question asked another horizon earlier,
     so neither its features nor its labels come from after the cutoff.
     """
-    views = page_view_events.dropna(subset=["user_id", "ts"])
+    views = page_view_events.where(filled("user_id", "ts"))
     latest = instant(views.agg(F.unix_micros(F.max("ts"))).first()[0])
     visits = materialize(
         views.groupBy("user_id", "session_id", F.floor(micros_between("ts", latest) / DAY).alias("days_ago")).agg(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import cached, materialize_and_measure
 from tunelake.functions.clock import DAY, HOUR, hour_start, instant, micros_between
+from tunelake.functions.nulls import filled
 from tunelake.plans.learning.scores import report_scores
 from tunelake.schemas import EVENT_KEY, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date
@@ -29,7 +30,7 @@ def forecast_last_week(listen_events: DataFrame, state_codes: DataFrame) -> Data
     a state gets its share of it. Past hours weigh half as much every two weeks. ``flat`` is the
     baseline: the plain mean of all earlier hours.
     """
-    plays = listen_events.select(*EVENT_KEY, F.col("state").alias("state_code")).dropna(subset=["ts"]).distinct()
+    plays = listen_events.select(*EVENT_KEY, F.col("state").alias("state_code")).where(filled("ts")).distinct()
     hourly = plays.groupBy("state_code", hour_start("ts").alias("event_hour")).agg(F.count("*").alias("plays"))
     counts, seen = materialize_and_measure(
         hourly.join(state_codes, "state_code", "left_semi"),

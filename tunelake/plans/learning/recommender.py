@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import materialize, materialize_and_measure, side_by_side
 from tunelake.functions.clock import DAY, instant
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary, repeat_rows
 from tunelake.operators.ordered import with_position
 from tunelake.operators.ranking import top_per_key
@@ -59,7 +60,7 @@ def _best(per_taste: list[Column]) -> Column:
 
 def catalogue_plays(listen_events: DataFrame, dim_songs: DataFrame) -> DataFrame:
     """The plays of known users and songs, matched as in the fact table."""
-    plays = with_catalogue_names(listen_events.dropna(subset=["user_id", "ts"]))
+    plays = with_catalogue_names(listen_events.where(filled("user_id", "ts")))
     return plays.join(dim_songs, ["artist_name", "title"]).select("user_id", "ts", "song_id", "artist_name")
 
 

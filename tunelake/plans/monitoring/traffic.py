@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import HOUR, MINUTE, SECOND, floor_time, hour_start, micros_between, seconds_between
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary
 from tunelake.operators.ordered import with_preceding
 from tunelake.operators.timeline import fill_gaps
@@ -18,7 +19,7 @@ BASELINE_DAYS = 7
 
 def hourly_volume(events: DataFrame) -> DataFrame:
     """Rows, mean rate and busiest second per topic and hour. Repeats count, since each was load."""
-    per_second = events.dropna(subset=["ts"]).groupBy("topic", floor_time("ts", SECOND).alias("second")).count()
+    per_second = events.where(filled("ts")).groupBy("topic", floor_time("ts", SECOND).alias("second")).count()
     return per_second.groupBy("topic", hour_start("second").alias("event_hour")).agg(
         F.sum("count").alias("events"),
         (F.sum("count") / (HOUR // SECOND)).alias("per_second"),
@@ -31,7 +32,7 @@ def volume_anomalies(events: DataFrame) -> DataFrame:
 
     A deviation below 1 counts as 1, so that quiet hours don't raise alarms over a single event.
     """
-    distinct = events.select("topic", *EVENT_KEY).dropna(subset=["ts"]).distinct()
+    distinct = events.select("topic", *EVENT_KEY).where(filled("ts")).distinct()
     counts = distinct.groupBy("topic", hour_start("ts").alias("event_hour")).agg(F.count("*").alias("events"))
     before = Window.partitionBy("topic", F.hour("event_hour")).orderBy("event_hour").rowsBetween(-BASELINE_DAYS, -1)
     compared = fill_gaps(counts, ["topic"], "event_hour", HOUR).withColumns(
@@ -47,7 +48,7 @@ def volume_anomalies(events: DataFrame) -> DataFrame:
 
 
 def _latencies(events: DataFrame) -> DataFrame:
-    timed = events.dropna(subset=["ts", "processed_time"])
+    timed = events.where(filled("ts", "processed_time"))
     return timed.selectExpr("topic", "processed_time", "unix_millis(processed_time) - unix_millis(ts) AS latency")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.execution import concurrently, materialize
+from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name, fold_name
 from tunelake.operators.combine import join_summary
 from tunelake.operators.fuzzy import near_matches
@@ -31,7 +32,7 @@ def song_suggestions(listen_events: DataFrame, dim_songs: DataFrame, max_edits:
     An entry is close if, ignoring case and outer spaces, one of artist and title is equal and the
     other at most ``max_edits`` edits away. Ties go to the least artist, then title.
     """
-    played = with_catalogue_names(listen_events.dropna(subset=["artist", "song"]))
+    played = with_catalogue_names(listen_events.where(filled("artist", "song")))
     counted = played.groupBy("artist_name", "title").agg(F.count("*").alias("plays"))
     unmatched = _with_folded_names(counted.join(dim_songs, ["artist_name", "title"], "left_anti"))
     first_entry = F.min(F.struct("artist_name", "title", "song_id")).alias("entry")

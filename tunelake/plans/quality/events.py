@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.nulls import filled
 from tunelake.schemas import PLAY_PAGE
 
 _MOMENT = ("session_id", "item_in_session", "ts")
@@ -16,7 +17,7 @@ def reconcile_plays(listen_events: DataFrame, page_view_events: DataFrame) -> Da
     viewed = page_view_events.where(F.col("page") == PLAY_PAGE).select(*_MOMENT, F.lit(False).alias("heard"))
     plays = (
         heard.unionByName(viewed)
-        .dropna()
+        .where(filled(*_MOMENT))
         .groupBy(*_MOMENT)
         .agg(F.bool_or("heard").alias("in_listens"), F.bool_or(~F.col("heard")).alias("in_views"))
     )
@@ -30,7 +31,7 @@ def reconcile_plays(listen_events: DataFrame, page_view_events: DataFrame) -> Da
 
 def page_traffic_errors(page_view_events: DataFrame) -> DataFrame:
     """Distinct requests, HTTP errors and the sessions that met one, per day, page and method."""
-    requests = page_view_events.select(*_MOMENT, "page", "method", "status").dropna(subset=["ts"]).distinct()
+    requests = page_view_events.select(*_MOMENT, "page", "method", "status").where(filled("ts")).distinct()
     status = F.col("status")
     failed = status.between(400, 599)
     return requests.groupBy(F.to_date("ts").alias("event_date"), "page", "method").agg(

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import stack
 from tunelake.plans.warehouse.facts import FACT_KEYS
 from tunelake.plans.warehouse.users import CHAIN, lasting_rows, valid_on
@@ -71,7 +72,7 @@ def user_history_findings(dim_users: DataFrame, listen_events: DataFrame) -> Dat
         (F.count("*") - F.count_distinct("user_key")).alias("repeated_keys"),
     )
     daily = (
-        listen_events.dropna(subset=["user_id", "ts", "level"])
+        listen_events.where(filled("user_id", "ts", "level"))
         .groupBy("user_id", F.to_date("ts").alias("played_on"), "level")
         .count()
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import hour_start
 from tunelake.functions.keys import surrogate_key
+from tunelake.functions.nulls import filled
 
 CHAIN = ("user_id", "first_name", "last_name", "gender")
 OBSERVED = (*CHAIN, "level", "registration", "ts")
@@ -44,7 +45,7 @@ def dim_users(listen_events: DataFrame) -> DataFrame:
     def changed(name: str, part: str) -> Column:
         return F.col(name) != F.lag(name).over(_in_order(part))
 
-    observed = listen_events.select(*OBSERVED).dropna(subset=["ts", "level"]).distinct()
+    observed = listen_events.select(*OBSERVED).where(filled("ts", "level")).distinct()
     hourly = _first_appearances(observed.withColumn("hour", hour_start("ts")), "hour", changed("level", "hour"))
     enclosed = (F.col("run") > 0) & ~F.col("in_last_run")
     rows = _first_appearances(

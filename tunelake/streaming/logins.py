@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, seconds_between, shift
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.timeline import count_in_range
 from tunelake.schemas import AUTHS, LISTENS, columns
@@ -56,7 +57,7 @@ class LoginToPlay(BatchwiseJob):
     def transform(self, auth_events: DataFrame, listen_events: DataFrame) -> DataFrame:
         logins = auth_events.where("success").selectExpr("session_id", "ts", "true AS is_login")
         plays = listen_events.selectExpr(*_EVENT, "false AS is_login")
-        return stack([plays, logins]).dropna(subset=["session_id", "ts"])
+        return stack([plays, logins]).where(filled("session_id", "ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(self.EVENTS)
@@ -92,7 +93,7 @@ class FailedLoginAlerts(BatchwiseJob):
     )
 
     def transform(self, auth_events: DataFrame) -> DataFrame:
-        return auth_events.where("NOT success").select(*_EVENT).dropna(subset=["session_id", "ts"])
+        return auth_events.where("NOT success").select(*_EVENT).where(filled("session_id", "ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(self.FAILURES)

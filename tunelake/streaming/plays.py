@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tunelake.execution import cached, concurrently, materialize
 from tunelake.functions.clock import MINUTE, floor_time, hour_start, shift
+from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name
 from tunelake.operators.ranking import top_per_key
 from tunelake.plans.staging.bronze import bronze_table, insert_first_arrivals
@@ -56,7 +57,7 @@ class LivePlayCounts(BatchwiseJob):
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
         return (
-            listen_events.dropna(subset=["ts", "artist"])
+            listen_events.where(filled("ts", "artist"))
             .groupBy(hour_start("ts").alias("event_hour"), clean_name("artist").alias("artist_name"))
             .agg(
                 F.count("*").alias("plays"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import cached
 from tunelake.functions.clock import MINUTE, floor_time, instant, micros_between
+from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary
 from tunelake.schemas import PAGE_VIEWS, PLAY_PAGE, columns
 from tunelake.sinks.tables import TableSpec, by_date, by_hash
@@ -30,7 +31,7 @@ class UserProfiles(BatchwiseJob):
     )
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
-        profiles = page_view_events.dropna(subset=["user_id", "ts", "level"]).groupBy("user_id").agg(
+        profiles = page_view_events.where(filled("user_id", "ts", "level")).groupBy("user_id").agg(
             F.max(F.struct(F.col("ts").alias("last_seen"), "level", "state", "city")).alias("latest"),
             F.min("ts").alias("first_seen"),
             F.max(F.when(F.col("level") == "paid", F.col("ts"))).alias("last_paid_at"),
@@ -67,7 +68,7 @@ class ActivityPeriods(BatchwiseJob):
     )
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
-        return page_view_events.select(*self.VIEWS.columns).dropna(subset=["user_id", "ts"])
+        return page_view_events.select(*self.VIEWS.columns).where(filled("user_id", "ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Views count as seen only once their periods are stored, and periods name the batch that changed them."""
