@@ -7,25 +7,29 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any, TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tunelake import files
+from tunelake.session import is_local
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_materialized: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that all executors can reach and that lasts until the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
+        if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tunelake-"))
-        shared = spark.sparkContext.getCheckpointDir()
+        shared = Path(tempfile.gettempdir()).as_uri()
     return files.make_temporary(spark, f"{shared.rstrip('/')}/tunelake-{purpose}-{uuid.uuid4().hex}")
 
 
@@ -36,9 +40,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     measured size with which to decide whether the rows may be broadcast.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "step")
+    rows.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _materialized[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the scratch space of results of :func:`materialize` that nothing will read again."""
+    for rows in stored:
+        if (folder := _materialized.pop(rows, None)) is not None:
+            files.remove_temporary(rows.sparkSession, folder)
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -31,3 +31,10 @@ def make_temporary(spark: SparkSession, path: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_temporary(spark: SparkSession, path: str) -> None:
+    """Remove a folder of :func:`make_temporary` ahead of time. Any other path is left alone."""
+    file_system, location = _resolve(spark, path)
+    if file_system.cancelDeleteOnExit(location):
+        file_system.delete(location, True)

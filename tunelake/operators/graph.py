@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize, materialize_and_measure
+from tunelake.execution import materialize, materialize_and_measure, release
 from tunelake.operators.combine import join_summary, stack
 
 _STEPS_PER_PASS = 5
@@ -87,11 +87,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             off_star=F.expr("count_if(lowest < hub AND degree > 1)"),
         )
         if not seen["off_star"]:
+            release(hubs)
             return links
         large_star = _downward(arcs.where("neighbour > hub").join(hubs, "hub"), "neighbour", "least(hub, lowest)")
         lowest = large_star.groupBy("node").agg(F.min("root").alias("lowest"))
         small_star = _downward(join_summary(large_star, lowest, ["node"]), "explode(array(node, root))", "lowest")
-        links = materialize(small_star)
+        former, links = links, materialize(small_star)
+        release(former, hubs)
 
 
 def _downward(rows: DataFrame, node: str, root: str) -> DataFrame:
