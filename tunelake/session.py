@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import SparkSession
 
 # Results depend on these: days and hours are UTC, and the last of two equal JSON keys counts.
@@ -64,6 +66,8 @@ def configure(spark: SparkSession) -> SparkSession:
     defaults = dict(PREFERRED_SETTINGS)
     if is_local(spark):
         defaults |= LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        # Python workers then find this package even if it isn't installed. A cluster gets it through --py-files.
+        spark.sparkContext.environment.setdefault("PYTHONPATH", str(Path(__file__).parents[1]))
     for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
