@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.execution import release
-from tunelake.llm.arrays import as_bytes, least_connected, lists, owners, places, scramble
+from tunelake.llm.arrays import as_bytes, least_connected, lists, places, scramble
 from tunelake.llm.corpus import store, store_and_measure
 from tunelake.operators.combine import join_summary, stack
 
@@ -97,7 +97,10 @@ def candidate_edges(sketches: DataFrame, plan: SearchPlan, bucket_limit: int) ->
     buckets = in_small.groupBy("path").agg(F.collect_list("member").alias("members")).select("members")
     compared = buckets.mapInArrow(partial(_brute_force, min_shared=plan.min_shared), "source bigint, target bigint")
     inseparable = members.select(F.col("id").alias("source"), F.explode("leaders").alias("target"))
-    edges = store(compared.union(inseparable).distinct())
+    # A set in a crowd has many leaders. It keeps the least, and ties the others to that one, as its peers do.
+    led = compared.union(inseparable).groupBy("source").agg(F.collect_set("target").alias("leaders"))
+    ties = led.selectExpr("explode(array_append(leaders, source)) AS source", "array_min(leaders) AS target")
+    edges = store(ties.distinct())
     release(*placements)
     return edges
 
