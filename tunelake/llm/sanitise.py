@@ -24,6 +24,8 @@ TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
 SPAN_KINDS = (*(kind.name for kind in KINDS), TERM)
 REMOVED = "[REDACTED]"
 
+_PAGE = 256
+
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
@@ -151,5 +153,13 @@ def _gather(spans: DataFrame) -> DataFrame:
 
 
 def _rewritten() -> Column:
-    pieces = "transform(edits, e -> substring(row.text, e.resume + 1, e.start - e.resume) || e.replacement)"
-    return F.expr(f"if(edits IS NULL, row.text, array_join({pieces}, '') || substring(row.text, last_end + 1))")
+    """The text with its edits made. Finding a position takes a walk, so it is cut into short pages first."""
+
+    def between(start: str, end: str) -> str:
+        pages = f"transform(sequence({start} DIV {_PAGE}, {end} DIV {_PAGE}), page -> get(pages, int(page)))"
+        return f"substring(array_join({pages}, ''), {start} % {_PAGE} + 1, {end} - {start})"
+
+    edited = f"array_join(transform(edits, e -> {between('e.resume', 'e.start')} || e.replacement), '')"
+    pages = f"regexp_extract_all(make_valid_utf8(row.text), '(?s).{{1,{_PAGE}}}', 0)"
+    whole = f"transform(array({pages}), pages -> {edited} || {between('last_end', f'(size(pages) * {_PAGE})')})[0]"
+    return F.expr(f"if(edits IS NULL, row.text, {whole})")
