@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import codecs
 import csv
 import io
 import json
@@ -20,9 +19,14 @@ _INTEGER_BITS = {"int": 32, "bigint": 64}
 
 
 def repaired(text: str | None) -> str | None:
+    if text is None:
+        return None
     try:
+        as_sent = text.encode("latin-1")
         with warnings.catch_warnings(action="ignore"):
-            return text and bytes(map(ord, codecs.unicode_escape_decode(bytes(map(ord, text)))[0])).decode()
+            unescaped = as_sent.decode("unicode_escape")
+        original_bytes = unescaped.encode("latin-1")
+        return original_bytes.decode("utf-8")
     except ValueError:
         return text
 

@@ -20,6 +20,12 @@ _SPELLINGS = {
     "bigint": r"^-?[0-9]+\z",
     "double": r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z",
 }
+FIELD_TYPES = ("string", *_SPELLINGS)
+
+# How Spark renders a decimal that it reads as text.
+_RENDERED_DECIMAL = r'^(-?[0-9]+\.[0-9]+(E-?[0-9]+)?|"-?Infinity")\z'
+# The next number of a JSON text, and all that lies before it, with strings skipped whole.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9.eE+-]++)'
 
 
 def _seal(payload: Column) -> Column:
@@ -69,25 +75,31 @@ def json_kind(variant_type: Column) -> Column:
     )
 
 
-def nested_keys(payload: str) -> Column:
-    """The top-level keys of the column ``payload`` that hold an array or object.
+def literal_texts(payload: Column, parsed: Column, keys: Iterable[str]) -> Column:
+    """The payload's top-level values as written, if one of ``keys`` may have been ``parsed`` wrongly; else null.
 
-    Read as text, such a value looks like a string that starts with a bracket. Only the rare payloads
-    with an inner bracket are parsed a second time for this; the others give null.
+    Read as text, a decimal is rendered anew, and an array or object looks like a string. Only those rare
+    payloads are parsed a second time, with their numbers in quotes. Arrays and objects then give null.
     """
-    fields = f"try_cast(try_parse_json(`{payload}`) AS map<string, variant>)"
-    nested = f"map_filter({fields}, (key, value) -> schema_of_variant(value) RLIKE '^(ARRAY|OBJECT)')"
-    return F.expr(f"if(contains(`{payload}`, '[') OR locate('{{', `{payload}`, 2) > 0, map_keys({nested}), NULL)")
+
+    def is_doubtful(text: Column) -> Column:
+        return text.startswith("[") | text.startswith("{") | ((text < ":") & text.rlike(_RENDERED_DECIMAL))
+
+    def as_text(key: Column, value: Column) -> Column:
+        return F.when(json_kind(F.schema_of_variant(value)) != "nested", value.cast("string"))
+
+    texts = F.array(*(F.get(parsed, 0)[key] for key in keys)).cast("array<string>")
+    fields = F.try_parse_json(F.regexp_replace(payload, _NEXT_NUMBER, '$1"$2"')).try_cast("map<string, variant>")
+    return F.when(F.exists(texts, is_doubtful), F.transform_values(fields, as_text))
 
 
-def typed_value(text: str, kind: str, key: str, nested: str) -> str:
+def typed_value(text: str, kind: str, key: str, literals: str) -> str:
     """SQL that converts the column ``text``, which was read from ``key``, to ``kind``; null if it doesn't fit.
 
-    Numbers and booleans may be quoted. An array or object fits no type, not even text, which is why
-    the column ``nested`` must hold the payload's :func:`nested_keys`.
+    Numbers and booleans may be quoted. The column ``literals`` must hold the payload's :func:`literal_texts`.
     """
     if kind == "string":
-        return f"if(array_contains(`{nested}`, '{key}'), NULL, `{text}`)"
+        return f"if(`{literals}` IS NULL, `{text}`, `{literals}`['{key}'])"
     value = f"try_cast(`{text}` AS {kind})"
     is_finite = f" AND abs({value}) < double('inf')" if kind == "double" else ""
     return f"CASE WHEN `{text}` RLIKE r'{_SPELLINGS[kind]}'{is_finite} THEN {value} END"

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-import unicodedata
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tunelake.functions.latin1 import character_codes
+
 # Text splits into stretches without a backslash and the escapes of Python string literals.
-_PIECE = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|N\{[A-Za-z -]++\}|.?)"
+_PIECE = r"(?s)[^\\]++|\\(?:x\p{XDigit}{2}|u\p{XDigit}{4}|U\p{XDigit}{8}|[0-7]{1,3}|N\{[A-Za-z0-9 -]++\}|.?)"
 
-# The official names of the 256 Latin-1 characters, in order. Control characters have none.
-_LATIN_1_NAMES = ",".join(unicodedata.name(chr(code), "") for code in range(256))
+# The byte of a named escape, looked up by its place in a list of names; an unknown name gives -1.
+_CODES = character_codes()
+_NAMED_BYTE = f"""int(split_part(
+    '-1,{",".join(map(str, _CODES.values()))}', ',',
+    find_in_set(upper(btrim(substr(piece, 3), '{{}}')), '{",".join(_CODES)}') + 1
+))"""
 
 # The byte that a numbered or named escape stands for; outside 0..255 or null if it is broken.
 _ESCAPED_BYTE = f"""CASE
-    WHEN substr(piece, 2, 1) = 'N' THEN find_in_set(upper(btrim(substr(piece, 3), '{{}}')), '{_LATIN_1_NAMES}') - 1
+    WHEN substr(piece, 2, 1) = 'N' THEN {_NAMED_BYTE}
     WHEN substr(piece, 2, 1) <= '7' THEN bigint(conv(substr(piece, 2), 8, 10))
     ELSE bigint(conv(substr(piece, 3), 16, 10))
 END"""

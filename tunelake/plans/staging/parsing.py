@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.payloads import nested_keys, parse_sealed, sole_object, typed_value
+from tunelake.functions.payloads import literal_texts, parse_sealed, sole_object, typed_value
 from tunelake.functions.text import repair_text
 from tunelake.schemas import MESSAGE_KEY, Topic, json_key
 
@@ -31,10 +31,11 @@ def parse_events(messages: DataFrame, fields: dict[str, str]) -> DataFrame:
     if "session_id" in kinds:
         kinds["session_variant"], keys["session_variant"] = kinds["session_id"], _SESSION_KEY_VARIANT
     payload = F.col("payload")
-    parsed = messages.withColumns({"parsed": parse_sealed(payload, keys.values()), "nested": nested_keys("payload")})
+    literals = literal_texts(payload, F.col("parsed"), [keys[name] for name in kinds if kinds[name] == "string"])
+    parsed = messages.withColumn("parsed", parse_sealed(payload, keys.values())).withColumn("literals", literals)
     # Unlike a filter, a generator drops the invalid rows without making Spark parse them twice.
-    texts = parsed.select(*_ENVELOPE, "nested", F.inline(sole_object(F.col("parsed"), payload)).alias(*keys, "seal"))
-    values = {name: typed_value(name, kind, keys[name], "nested") for name, kind in kinds.items()}
+    texts = parsed.select(*_ENVELOPE, "literals", F.inline(sole_object(F.col("parsed"), payload)).alias(*keys, "seal"))
+    values = {name: typed_value(name, kind, keys[name], "literals") for name, kind in kinds.items()}
     if "session_id" in kinds:
         values["session_id"] = f"coalesce({values['session_id']}, {values.pop('session_variant')})"
     values["ts_ms"] = values.pop("ts")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunelake.schemas import Columns, ddl
@@ -11,6 +11,9 @@ from tunelake.schemas import Columns, ddl
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# Java would also read suffixed and hexadecimal forms, such as 7f and 0x1p3, as numbers.
+_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
 _DIALECT = {"escape": '"', "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -32,11 +35,15 @@ def parse_csv_contents(files: DataFrame, declared: Columns) -> DataFrame:
     """
     text = F.regexp_replace("content", r"^\x{FEFF}?(?:\r?\n)*+", "")
     as_text = ddl(dict.fromkeys([*declared, "misfit"], "string"))
-    typed = [f"try_cast(nullif(`{name}`, '') AS {kind}) AS `{name}`" for name, kind in declared.items()]
     return (
         files.select("file_name", F.posexplode(F.regexp_extract_all(text, F.lit(_RECORD))).alias("position", "record"))
         .where("position > 0 AND record <> ''")
         .hint("rebalance")
         .select("file_name", F.inline(F.array(F.from_csv("record", as_text, _DIALECT))))
-        .selectExpr("file_name", *typed, "misfit")
+        .select("file_name", *(_typed(name, kind) for name, kind in declared.items()), "misfit")
     )
+
+
+def _typed(name: str, kind: str) -> Column:
+    field = F.col(name)
+    return F.when(field.rlike(_DECIMAL) if kind == "double" else field != "", field.try_cast(kind)).alias(name)
