@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.compare import assert_rows, connect, defined_rows, settings
 from tests.rows import at
+from tunelake.execution import materialize
 from tunelake.functions.clock import HOUR, MINUTE
 from tunelake.functions.numbers import decimal_text
+from tunelake.operators import cooccurrence
 from tunelake.operators.combine import matching, missing_from, repeat_rows
 from tunelake.operators.cooccurrence import top_neighbours
-from tunelake.operators.fuzzy import near_matches
+from tunelake.operators.fuzzy import near_matches, with_signatures
 from tunelake.operators.graph import connected_components, hitting_probability, page_rank
 from tunelake.operators.ordered import collapse_runs, with_next, with_position, with_preceding
 from tunelake.operators.timeline import count_in_range, fill_gaps, funnel_depth
@@ -116,8 +118,8 @@ def test_funnel_depth_across_hours_and_ties(spark):
     assert_rows(found, [(key, depth) for key, (depth, _) in walks.items()])
 
 
-@pytest.mark.parametrize("bounds", [(1, 1), (2, 1000), (1000, 1000)], ids=["all", "few", "none"])
-def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, bounds):
+@pytest.mark.parametrize("small_basket", [1, 10, 1000], ids=["all", "few", "none"])
+def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, small_basket):
     rng = random.Random(1)
     baskets = [rng.sample(range(60), size) for size in [60, 45, 30, 20, 12, *(rng.randint(1, 6) for _ in range(70))]]
     sizes = Counter(item for basket in baskets for item in basket)
@@ -131,16 +133,38 @@ def test_neighbours_are_exact_however_many_baskets_count_as_large(spark, bounds)
         for rank, (fewer, other) in enumerate(sorted(others)[:3], start=1)
     ]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket] * 2
-    assert_rows(top_neighbours(spark.createDataFrame(members, ["basket", "item"]), 3, 2, *bounds), expected)
+    assert_rows(top_neighbours(spark.createDataFrame(members, ["basket", "item"]), 3, 2, small_basket), expected)
 
 
-@pytest.mark.parametrize("crowd", [0, 3, 1000])
-def test_near_matches_miss_no_pair(spark, crowd):
+def test_the_pairs_of_large_baskets_are_never_stored(spark, monkeypatch):
+    def counting(rows):
+        stored = materialize(rows)
+        sizes.append(stored.count())
+        return stored
+
+    sizes, rng = [], random.Random(1)
+    monkeypatch.setattr(cooccurrence, "materialize", counting)
+    members = [(basket, item) for basket in range(12) for item in rng.sample(range(1000), 500)]
+    assert top_neighbours(spark.createDataFrame(members, ["basket", "item"]), 10, 2).count() > 9000
+    assert max(sizes) <= 11 * 1000
+
+
+def test_long_titles_with_a_common_beginning_get_few_signatures_and_few_partners(spark):
+    titles = spark.createDataFrame([(0, f"{'la' * 248} {number:03}") for number in range(600)], ["block", "text"])
+    probes, entries = with_signatures(titles, titles.toDF("block", "entry_text"), ["block"], 2)
+    assert (probes.count(), entries.count()) == (600 * 30, 600 * 6)
+    assert entries.groupBy("signature").count().agg(F.max("count")).first()[0] <= 100
+
+
+@pytest.mark.parametrize("frame", ["{}", "ab{}", "b{}ba"])
+def test_near_matches_miss_no_pair(spark, frame):
     rng = random.Random(1)
     probes, entries = (
         {(rng.randrange(2), "".join(rng.choices("ab\U0001f3b5", k=rng.randrange(9)))) for _ in range(200)}
         for _ in range(2)
     )
+    entries = {(block, frame.format(text)) for block, text in entries} | {(2, "abab")}
+    probes |= {(2, text) for _, text in probes}
     expected = [
         (block, text, entry, distance)
         for (block, text), (other_block, entry) in product(probes, entries)
@@ -151,7 +175,6 @@ def test_near_matches_miss_no_pair(spark, crowd):
         spark.createDataFrame(list(entries), ["block", "entry_text"]),
         ["block"],
         max_edits=2,
-        crowd=crowd,
     )
     assert_rows(found.select("block", "text", "entry_text", "distance").distinct(), expected)
 
@@ -183,16 +206,25 @@ def test_artist_flow_rank(spark, data_dir):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("dense_limit", [0, 1000], ids=["iterated", "solved"])
-def test_hitting_probability(spark, dense_limit):
+def test_hitting_probability(spark):
     edges = [("a", "a", 500), ("a", "b", 1), ("a", None, 3), ("b", "a", 1), ("b", "goal", 1), ("b", "lost", 2)]
     edges += [("goal", "a", 1), ("lost", "lost", 9), ("lost", None, 1)]
     links = spark.createDataFrame(edges, ["source", "target", "weight"])
-    found = hitting_probability(links, spark.createDataFrame([("goal",)], ["node"]), dense_limit=dense_limit)
+    found = hitting_probability(links, spark.createDataFrame([("goal",)], ["node"]))
     exact = brute_force.hitting_probability(["a", "b", "goal", "lost"], edges, ["goal"])
     assert dict(found.collect()) == pytest.approx({node: chance for node, chance in exact.items() if chance}, rel=1e-4)
 
 
+def test_hitting_probability_of_a_slow_loop_among_thousands_of_states(spark):
+    rare = [f"rare {number}" for number in range(5000)]
+    edges = [("a", "b", 9999 * 5000), ("b", "a", 9999), ("b", None, 1), *(("a", page, 1) for page in rare)]
+    edges += [(page, onward, 1) for page in rare for onward in ("goal", None)]
+    links = spark.createDataFrame(edges, ["source", "target", "weight"])
+    found = dict(hitting_probability(links, spark.createDataFrame([("goal",)], ["node"])).collect())
+    from_a = 0.5e-4 / (1 - 0.9999**2)
+    assert found == pytest.approx({"goal": 1, "a": from_a, "b": 0.9999 * from_a} | dict.fromkeys(rare, 0.5), rel=1e-9)
+
+
 def test_page_upgrade_probability(spark, data_dir):
     moves = defined_rows(connect(data_dir), "state_moves")
     edges = [(move[:2], None if move[2] is None else move[2:4], move[4]) for move in moves]

@@ -1,48 +1,32 @@
-"""Exact nearest neighbours by shared baskets, without pairing the items of large baskets."""
+"""Exact nearest neighbours by shared baskets, without storing or shuffling the pairs of large baskets."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.execution import concurrently, materialize
+from tunelake.execution import materialize, materialize_and_measure, side_by_side
 from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.ranking import top_per_key
 
-_SALTS = 16
 
-# So many large baskets make at most 1,023 profiles, however many items they hold.
-_FEW_BASKETS = 10
-
-
-def top_neighbours(
-    members: DataFrame, limit: int, minimum: int, small_basket: int = 128, medium_basket: int = 2048
-) -> DataFrame:
+def top_neighbours(members: DataFrame, limit: int, minimum: int, small_basket: int = 128) -> DataFrame:
     """For each ``item``, the ``limit`` others that share most baskets with it, and at least ``minimum``.
 
     ``members`` has basket and item. The result has item, rank, neighbour, ``shared`` and ``jaccard``;
     ties go to the least neighbour. Every basket counts. Those of up to ``small_basket`` items are
-    counted directly, at a bounded cost per member, and larger ones by :func:`_add_large_baskets`.
-    That is cheapest for few baskets, so if there are many, the bound rises as far as ``medium_basket``.
+    counted pair by pair, at a bounded cost per member, and :func:`_add_large_baskets` adds the others.
     """
     members = materialize(members.select("basket", "item").distinct())
-    items, oversized = concurrently(
-        members.sparkSession,
-        materialize,
-        [
-            members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum),
-            members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > small_basket),
-        ],
+    frequent = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= minimum)
+    oversized = members.groupBy("basket").count().where(F.col("count") > small_basket)
+    items, (large, seen) = side_by_side(
+        members.sparkSession, lambda: materialize(frequent), lambda: materialize_and_measure(oversized, n=F.count("*"))
     )
     eligible = members.join(items, "item", "left_semi")
-    greatest = [basket.size for basket in oversized.orderBy(F.desc("size")).take(_FEW_BASKETS + 1)]
-    if greatest:
-        bound = min(greatest[-1], medium_basket) if len(greatest) > _FEW_BASKETS else small_basket
-        large = oversized.where(F.col("size") > bound)
-        shared = _count_small_baskets(eligible.join(large, "basket", "left_anti"))
-        shared = _add_large_baskets(shared, eligible.join(large, "basket", "left_semi"), limit)
-    else:
-        shared = _count_small_baskets(eligible)
+    shared = _count_small_baskets(eligible.join(large, "basket", "left_anti"))
+    if seen["n"]:
+        shared = _add_large_baskets(materialize(shared), eligible.join(large, "basket", "left_semi"), limit)
     best = top_per_key(shared.where(F.col("shared") >= minimum), ["item"], [F.desc("shared"), "neighbour"], limit)
     sized = best.join(items, "item").join(items.toDF("neighbour", "other_baskets"), "neighbour")
     jaccard = F.expr("shared / (baskets + other_baskets - shared)").alias("jaccard")
@@ -65,34 +49,56 @@ def _count_small_baskets(members: DataFrame) -> DataFrame:
 def _add_large_baskets(shared: DataFrame, members: DataFrame, limit: int) -> DataFrame:
     """Add the large baskets to the counts of all pairs that can still reach an item's list.
 
-    Items that lie in exactly the same large baskets have one *profile*, and overlaps are counted
-    between profiles, so a single giant basket costs one pair. A neighbour that shares no small
-    basket with an item ranks by that overlap and its name alone. Only the best ``limit`` + 1 such
-    per profile can be on any list; the one extra makes room for the item itself.
+    Items that lie in exactly the same large baskets have one *profile*, named after the least of them,
+    and overlaps are counted between profiles, so a single giant basket costs one pair. A neighbour that
+    shares no small basket with an item ranks by that overlap and its name alone. Only the best
+    ``limit`` + 1 such per profile can be on any list; the one extra makes room for the item itself.
     """
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in (1, 2)))
-    profiles = materialize(members.groupBy("item").agg(fingerprint.alias("profile")))
+    marked = members.groupBy("item").agg(fingerprint.alias("fingerprint"))
+    names = marked.groupBy("fingerprint").agg(F.min("item").alias("profile"))
+    profiles = materialize(join_summary(marked, names, ["fingerprint"]).select("item", "profile"))
     others = profiles.toDF("neighbour", "other_profile")
-    placed = materialize(members.join(profiles, "item").select("basket", "profile").distinct())
-    overlaps = materialize(
-        placed.withColumn("salt", F.pmod(F.hash("profile"), F.lit(_SALTS)))
-        .join(
-            placed.toDF("basket", "other_profile").withColumn("salt", F.explode(F.lit(list(range(_SALTS))))),
-            ["basket", "salt"],
-        )
-        .groupBy("profile", "other_profile")
-        .agg(F.count("*").alias("overlap"))
-    )
+    pair = ["profile", "other_profile"]
+
+    acquainted = shared.join(profiles, "item", "left").join(others, "neighbour", "left")
+    placed = members.join(profiles.where("item = profile"), "item").select("basket", "profile")
+    overlaps = materialize(_overlaps(placed, acquainted.select(pair).dropna().distinct(), limit + 1))
+
     delegates = top_per_key(others, ["other_profile"], ["neighbour"], limit + 1).drop("rank")
-    offered = join_summary(overlaps, delegates, ["other_profile"])
+    offered = join_summary(overlaps.where("leading"), delegates, ["other_profile"])
     shortlists = top_per_key(offered, ["profile"], [F.desc("overlap"), "neighbour"], limit + 1)
-    strangers = join_summary(profiles, shortlists, ["profile"]).selectExpr("item", "neighbour", "0L AS shared")
+    strangers = join_summary(profiles, shortlists, ["profile"]).where("item <> neighbour")
     return (
-        stack([shared, strangers.where("item <> neighbour")])
+        stack([acquainted.join(overlaps, pair, "left"), strangers])
         .groupBy("item", "neighbour")
-        .agg(F.max("shared").alias("shared"))
-        .join(profiles, "item", "left")
-        .join(others, "neighbour", "left")
-        .join(overlaps, ["profile", "other_profile"], "left")
-        .selectExpr("item", "neighbour", "shared + coalesce(overlap, 0) AS shared")
+        .agg(F.expr("max(coalesce(shared, 0) + coalesce(overlap, 0)) AS shared"))
+    )
+
+
+def _overlaps(placed: DataFrame, asked: DataFrame, leading: int) -> DataFrame:
+    """The shared baskets of the ``asked`` pairs of profiles, and of each profile's ``leading`` partners.
+
+    Profiles are dealt out to slots, and a basket goes once to each slot that has a member of it. There
+    the overlaps are summed and ranked in one stage, so all other pairs end where they arise.
+    """
+
+    def slot_of(profile: str) -> Column:
+        slots = 2 * int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return F.pmod(F.xxhash64(profile), F.lit(slots)).alias("slot")
+
+    visits = placed.select("basket", slot_of("profile")).distinct()
+    baskets = join_summary(placed.toDF("basket", "other_profile"), visits, ["basket"])
+    dealt = stack([baskets, asked.select("*", slot_of("profile"))]).repartition("slot")
+    resident = F.when(F.isnull("profile") & (slot_of("other_profile") == F.col("slot")), F.col("other_profile"))
+    residents = F.collect_list(resident).over(Window.partitionBy("slot", "basket"))
+    place = F.row_number().over(Window.partitionBy("slot", "profile").orderBy(F.desc("overlap"), "other_profile"))
+    return (
+        dealt.withColumn("residents", residents)
+        .withColumn("profile", F.expr("explode(if(profile IS NULL, residents, array(profile)))"))
+        .groupBy("slot", "profile", "other_profile")
+        .agg(F.count("basket").alias("overlap"), F.bool_or(F.isnull("basket")).alias("asked"))
+        .withColumn("leading", (place <= leading) & (F.col("overlap") > 0))
+        .where("asked OR leading")
+        .select("profile", "other_profile", "overlap", "leading")
     )

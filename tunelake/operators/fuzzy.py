@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,64 @@ from pyspark.sql import functions as F
 from tunelake.execution import materialize
 
 
-def near_matches(
-    probes: DataFrame, entries: DataFrame, block: Sequence[str], max_edits: int, crowd: int = 500
-) -> DataFrame:
+def near_matches(probes: DataFrame, entries: DataFrame, block: Sequence[str], max_edits: int) -> DataFrame:
     """Pair each probe's ``text`` with every entry's ``entry_text`` within ``max_edits``, inside equal blocks.
 
     The result has both sides' columns and ``distance``; a pair may occur more than once.
-
-    An entry is cut into ``max_edits`` + 1 pieces, of which a near text must contain one unchanged
-    and close to its place (Li et al., "Pass-Join"). Where more than ``crowd`` entries share a piece,
-    as numbered titles do, texts must also agree after deleting up to ``max_edits`` characters
-    from each. Neither test loses a match, and no block is compared with itself as a whole.
     """
-    pieces = max_edits + 1
-    placements = [
-        F.expr(f"struct({longer} AS longer, {piece} AS piece, {moved} AS moved)")
-        for longer in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
-        for moved in range(-piece, piece + 1)
-        if abs(longer - moved) <= max_edits - piece
-    ]
-    in_place = [F.expr(f"struct(0 AS longer, {piece} AS piece, 0 AS moved)") for piece in range(pieces)]
-
-    def signed(rows: DataFrame, text: str, ways: list[Column]) -> DataFrame:
-        length = f"(length({text}) - longer)"
-        start, end = f"(piece * {length} div {pieces})", f"((piece + 1) * {length} div {pieces})"
-        content = F.expr(f"substr({text}, {start} + moved + 1, {end} - {start})")
-        signature = F.xxhash64(*block, F.expr(length), "piece", content)
-        return rows.select("*", F.inline(F.array(*ways))).select(*rows.columns, signature.alias("signature"))
-
-    signed_entries = signed(entries, "entry_text", in_place)
-    crowds = signed_entries.groupBy("signature").agg(F.count("*").alias("crowd"))
-    crowded = materialize(crowds.where(F.col("crowd") > crowd))
-
-    def refined(rows: DataFrame, text: str) -> DataFrame:
-        remnant = F.when(F.col("crowd").isNotNull(), F.col(text)).otherwise("")
-        shortened = rows.join(crowded, "signature", "left").withColumn("remnant", remnant)
-        shortened = shortened.withColumn("cut", F.length("remnant") + 1)
-        for _ in range(max_edits):
-            shortened = shortened.withColumn("cut", F.expr("explode(sequence(0, greatest(cut - 1, 0)))"))
-            shortened = shortened.withColumn("remnant", F.expr("if(cut = 0, remnant, overlay(remnant, '', cut, 1))"))
-        return shortened.withColumn("signature", F.xxhash64("signature", "remnant")).select(rows.columns)
-
-    candidates = refined(signed(probes, "text", placements), "text").join(
-        refined(signed_entries, "entry_text"), ["signature", *block]
-    )
+    signed_probes, signed_entries = with_signatures(probes, entries, block, max_edits)
+    candidates = signed_probes.join(signed_entries, ["signature", *block])
     measured = candidates.withColumn("distance", F.levenshtein("text", "entry_text", max_edits))
     return measured.where("distance >= 0").drop("signature")
+
+
+def with_signatures(
+    probes: DataFrame, entries: DataFrame, block: Sequence[str], max_edits: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with one row per ``signature``. Near texts share one, and their number doesn't grow with length.
+
+    Of ``max_edits`` + 2 separate pieces of an entry, a near text holds two unchanged and close to their
+    places (after Li et al., "Pass-Join"). The pieces are cut from where the block's entries of that
+    length differ, so a common beginning or end, as numbered titles have, doesn't make them all meet.
+    """
+    pieces = max_edits + 2
+    sized = entries.withColumn("size", F.length("entry_text"))
+    regions = materialize(_varying_regions(sized, block))
+
+    def signed(rows: DataFrame, text: str, edits: int) -> DataFrame:
+        def piece(number: str, moved: str) -> Column:
+            start, end = f"({number} * width div {pieces})", f"(({number} + 1) * width div {pieces})"
+            return F.expr(f"substr({text}, skipped + {start} + {moved} + 1, {end} - {start})")
+
+        shifts = range(-edits, edits + 1)
+        placements = [
+            f"struct({first} AS first, {second} AS second, {early} AS early, {late} AS late)"
+            for (first, second), early, late in product(combinations(range(pieces), 2), shifts, shifts)
+            if abs(early) + abs(late - early) <= edits and (second > first + 1 or late == early)
+        ]
+        signature = F.xxhash64("size", "first", "second", piece("first", "early"), piece("second", "late"))
+        return (
+            rows.withColumn("size", F.explode(F.sequence(F.length(text) - edits, F.length(text) + edits)))
+            .join(regions, [*block, "size"])
+            .selectExpr("*", f"inline(array({', '.join(placements)}))")
+            .where(f"abs(early) + abs(late - early) + abs(length({text}) - size - late) <= {edits}")
+            # Where all entries are equal, one signature says as much as all.
+            .where("width > 0 OR (second = 1 AND early = 0)")
+            .select(*rows.columns, signature.alias("signature"))
+        )
+
+    return signed(probes, "text", max_edits), signed(entries, "entry_text", 0)
+
+
+def _varying_regions(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Per block and size, the entries' common beginning, ``skipped``, and the ``width`` up to their common end."""
+
+    def common_start(text: Column) -> Column:
+        """What all texts begin with is what the least and the greatest begin with."""
+        agree = F.zip_with(F.split(F.min(text), ""), F.split(F.max(text), ""), lambda low, high: low == high)
+        return F.least(F.array_position(F.array_append(agree, False), False) - 1, F.col("size")).cast("int")
+
+    ends = entries.groupBy(*block, "size").agg(
+        common_start(F.col("entry_text")).alias("skipped"), common_start(F.reverse("entry_text")).alias("trailing")
+    )
+    return ends.selectExpr(*block, "size", "skipped", "greatest(size - skipped - trailing, 0) AS width")

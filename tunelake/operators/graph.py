@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +56,7 @@ def page_rank(
     per_inflow = damping / (1 - damping) / (graph["mean_inflow"] or 1)
     masses = nodes.select("node", (1 + F.col("inflow") * per_inflow).alias("mass"))
     change = F.col("mass") - F.col("before")
+    superseded = []
     while True:
         for _ in range(_STEPS_PER_PASS):
             masses = step(masses)
@@ -67,6 +66,8 @@ def page_rank(
             spread=F.greatest(F.max(change) - F.avg(change), F.avg(change) - F.min(change)),
             total=F.sum("before"),
         )
+        release(*superseded)
+        superseded = [stepped]
         if not seen["total"] or seen["spread"] * seen["scale"] <= tolerance / 2.5:
             return nodes.join(stepped.select("node", (F.col("before") / F.lit(seen["total"])).alias("score")), "node")
         masses = stepped.select("node", (1 + seen["scale"] * (F.col("mass") - 1)).alias("mass"))
@@ -101,60 +102,57 @@ def _downward(rows: DataFrame, node: str, root: str) -> DataFrame:
     return rows.selectExpr(f"{node} AS node", f"{root} AS root").where("node <> root").distinct()
 
 
-def hitting_probability(
-    edges: DataFrame, goals: DataFrame, tolerance: float = 1e-5, dense_limit: int = 1000
-) -> DataFrame:
+def hitting_probability(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``node``, the ``probability`` that a random walk from it reaches a goal before it ends.
 
-    ``edges`` has source, target and weight, with text nodes and a null target for ending, which
-    must be reachable from everywhere. Nodes that can't reach a goal get no row. A chain with at
-    most ``dense_limit`` nodes is solved directly, and a larger one by distributed iteration.
+    ``edges`` has source, target and weight, with a null target for ending, which must be reachable
+    from everywhere. Nodes that can't reach a goal get no row.
+
+    Each pass bypasses nodes of which no two are neighbours: an edge into one is shared out over its
+    exits. That is Gaussian elimination without a subtraction, so the result is exact up to rounding
+    and the passes depend on the shape of the graph, never on how long the walks are.
     """
-    onward = edges.join(goals.withColumnRenamed("node", "source"), "source", "left_anti")
-    # Staying put only delays the outcome.
-    links = materialize(_shares(onward.where("NOT source <=> target")).where("target IS NOT NULL"))
-    reached = goals.select("node", F.lit(1.0).alias("probability"))
-    if links.select("source").distinct().count() > dense_limit:
-        return _iterate_chain(links, reached, tolerance)
-    marked = links.join(reached.toDF("target", "at_goal"), "target", "left")
-    return reached.unionByName(_solve_chain(marked))
-
-
-def _solve_chain(links: DataFrame) -> DataFrame:
-    """Solve a small chain's linear system. Targets that are neither goal nor source count as ends."""
-
-    def solve(chain: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(chain["source"].unique())
-        source, target = nodes.get_indexer(chain["source"]), nodes.get_indexer(chain["target"])
-        # The last column, index -1, collects the moves into a goal.
-        moves = np.zeros((len(nodes), len(nodes) + 1))
-        np.add.at(moves, (source, target), chain["share"])
-        between, direct = moves[:, :-1], moves[:, -1]
-        hopeful = direct > 0
-        while (wider := hopeful | (between @ hopeful > 0)).sum() > hopeful.sum():
-            hopeful = wider
-        system = np.eye(hopeful.sum()) - between[np.ix_(hopeful, hopeful)]
-        chances = np.linalg.solve(system, direct[hopeful])
-        return pd.DataFrame({"node": nodes[hopeful], "probability": chances.clip(0, 1)})
-
-    into_goal = links.where("at_goal IS NOT NULL").groupBy("source").agg(F.sum("share").alias("share"))
-    among_sources = links.join(links.selectExpr("source AS target"), "target", "left_semi").drop("at_goal")
-    return stack([among_sources, into_goal]).groupBy().applyInPandas(solve, "node string, probability double")
-
-
-def _iterate_chain(links: DataFrame, reached: DataFrame, tolerance: float) -> DataFrame:
-    """Track the chance of having hit a goal and of still walking, until the latter no longer matters."""
-    fixed = reached.withColumn("walking", F.lit(0.0))
-    values = stack([fixed, links.selectExpr("source AS node", "0d AS probability", "1d AS walking").distinct()])
-    hopeful_before = None
+    marked = goals.selectExpr("node AS target", "true AS is_goal")
+    onward = edges.join(goals.withColumnRenamed("node", "source"), "source", "left_anti").join(marked, "target", "left")
+    # Reaching a goal ends the walk too, and the part of an ending edge's weight that does so is ``won``.
+    links = onward.selectExpr("source", "if(is_goal, NULL, target) target", "weight", "if(is_goal, weight, 0) won")
+    superseded = []
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            ahead = join_summary(links, values.withColumnRenamed("node", "target"), ["target"])
-            averaged = [F.sum(F.col("share") * F.col(name)).alias(name) for name in ("probability", "walking")]
-            values = stack([fixed, ahead.groupBy(F.col("source").alias("node")).agg(*averaged)])
-        values, seen = materialize_and_measure(
-            values, hopeful=F.count_if(F.col("probability") > 0), doubt=F.max(F.try_divide("walking", "probability"))
+        # Staying put only delays the outcome.
+        moving = links.where("NOT source <=> target").groupBy("source", "target")
+        links, seen = materialize_and_measure(
+            moving.agg(F.sum("weight").alias("weight"), F.sum("won").alias("won")), unresolved=F.count("target")
         )
-        if seen["hopeful"] == hopeful_before and (seen["doubt"] or 0) <= tolerance:
-            return values.where("probability > 0").select("node", "probability")
-        hopeful_before = seen["hopeful"]
+        release(*superseded)
+        if not seen["unresolved"]:
+            solved = links.where("won > 0").selectExpr("source AS node", "least(won / weight, 1) AS probability")
+            return solved.union(goals.select("node", F.lit(1.0)))
+        superseded, links = [links], _bypass(links, _cheapest_independent(links))
+
+
+def _cheapest_independent(links: DataFrame) -> DataFrame:
+    """The nodes, with their ``total`` weight, that are still entered and make fewer new edges than any neighbour."""
+    ends = links.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)").where("node IS NOT NULL")
+    nodes = (
+        ends.groupBy("node")
+        .agg(*map(F.expr, ["sum(weight) AS total", "count(weight) AS exits", "count_if(weight IS NULL) AS entries"]))
+        .where("entries > 0")
+        .selectExpr("node", "struct(entries * exits AS cost, xxhash64(node) AS lot, node, total) AS rank")
+    )
+    rivals = links.join(nodes.toDF("source", "tail"), "source", "left").join(nodes.toDF("target", "head"), "target")
+    verdicts = rivals.selectExpr("stack(2, tail, head, head, tail) AS (own, rival)").where("own IS NOT NULL")
+    best = verdicts.groupBy("own.node").agg(F.max("own.total").alias("total"), F.expr("count_if(rival < own) beaten"))
+    return best.where("beaten = 0").select("node", "total")
+
+
+def _bypass(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A node without any exit counts as an end."""
+    exits = nodes.join(links, F.expr("node = source"), "left").selectExpr(
+        "node", "target AS onward", "coalesce(weight / total, 1) AS share", "coalesce(won / total, 0) AS winning"
+    )
+    return links.join(exits, F.expr("target = node"), "left").selectExpr(
+        "source",
+        "if(node IS NULL, target, onward) AS target",
+        "weight * coalesce(share, 1) AS weight",
+        "won + weight * coalesce(winning, 0) AS won",
+    )
