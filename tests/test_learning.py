@@ -61,8 +61,11 @@ def test_recommendations_on_odd_rows(spark, odd_dir):
     checked_lists(queries.song_recommendations(spark, odd_dir).collect(), songs_by_user(odd_dir)[0])
 
 
-def test_churn_scores_separate_those_who_leave(spark, warehouse, large_dir):
-    report = churn.predict_and_score(warehouse, read_table(spark, large_dir, "page_view_events"))
+@pytest.mark.parametrize("history_days", [365, 27])
+def test_churn_scores_separate_those_who_leave(spark, warehouse, large_dir, history_days):
+    views = read_table(spark, large_dir, "page_view_events")
+    start = views.agg(F.max("ts")).first()[0] - timedelta(days=history_days)
+    report = churn.predict_and_score(warehouse, views.where(F.col("ts") > start))
     scored = warehouse.table(churn.CHURN_SCORES).read().collect()
     gone, loyal = ([row.churn_score for row in scored if row.churned == outcome] for outcome in (True, False))
     area = (np.sign(np.subtract.outer(gone, loyal)).mean() + 1) / 2

@@ -16,6 +16,9 @@ from tunelake.sinks.tables import TableSpec, Warehouse
 
 HORIZON_DAYS = 14
 
+# The window over which features and training labels are taken is cut into so many steps.
+_STEPS = 14
+
 CHURN_SCORES = TableSpec(
     "serving",
     "churn_scores",
@@ -23,25 +26,24 @@ CHURN_SCORES = TableSpec(
 )
 
 
-def _users_as_of(visits: DataFrame, days_ago: int) -> DataFrame:
-    """The users known ``days_ago``, with features from before then and whether they stayed away afterwards.
+def _users_as_of(visits: DataFrame, steps_back: int, history_steps: float) -> DataFrame:
+    """The users known ``steps_back`` before the cutoff, with features from before then and whether they stayed away.
 
-    The features look back one horizon at most, so they mean the same on both dates of use.
+    Idleness and sessions are taken relative to the history so far, so they mean the same on both dates of use.
     """
-    age = F.col("days_ago") - days_ago
+    age = F.col("steps_back") - steps_back
     past = age >= 0
-    recent = past & (age < HORIZON_DAYS)
-    idle_days = F.least(F.min(F.when(past, age)), F.lit(HORIZON_DAYS))
+    history = max(history_steps - steps_back, 1)
+    sessions = F.count_distinct(F.when(past, F.col("session_id")))
     features = [
-        idle_days,
-        F.log1p(F.count_if(recent)),
-        F.log1p(F.count_if(past & (age < HORIZON_DAYS / 2))),
-        F.bool_or(recent & F.col("paid")),
+        F.min(F.when(past, age)) / history,
+        F.log(F.greatest(sessions, F.lit(1)) / history),
+        F.log1p(F.count_if(past & (age < _STEPS))),
     ]
     users = visits.groupBy("user_id").agg(
         F.max(F.when(past, F.col("last_seen"))).alias("last_seen"),
-        F.count_distinct(F.when(past, F.col("session_id"))).alias("sessions"),
-        (~F.bool_or(~past & (age >= -HORIZON_DAYS))).alias("churned"),
+        sessions.alias("sessions"),
+        F.bool_and(past).alias("churned"),
         F.array(*(feature.cast("double") for feature in features)).alias("features"),
     )
     return users.where("last_seen IS NOT NULL")
@@ -50,22 +52,24 @@ def _users_as_of(visits: DataFrame, days_ago: int) -> DataFrame:
 def churn_scores(page_view_events: DataFrame) -> DataFrame:
     """Score the users as of one horizon before the last view, beside what they then did.
 
-    The model is a logistic regression, taught by the same question asked another horizon earlier,
-    so neither its features nor its labels come from after the cutoff.
+    The model is a logistic regression, taught by the same question asked one window earlier, so neither
+    its features nor its labels come from after the cutoff. The window is the horizon, or half of the
+    history before the cutoff if that is shorter.
     """
     views = page_view_events.where(filled("user_id", "ts"))
-    latest = instant(views.agg(F.unix_micros(F.max("ts"))).first()[0])
+    first, last = (micros or 0 for micros in views.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first())
+    cutoff = last - HORIZON_DAYS * DAY
+    step = max(min(HORIZON_DAYS * DAY, (cutoff - first) // 2) // _STEPS, 1)
+    steps_back = F.greatest(F.floor(micros_between("ts", instant(cutoff)) / step), F.lit(-1))
     visits = materialize(
-        views.groupBy("user_id", "session_id", F.floor(micros_between("ts", latest) / DAY).alias("days_ago")).agg(
-            F.max("ts").alias("last_seen"), F.bool_or(F.col("level").eqNullSafe("paid")).alias("paid")
-        )
+        views.groupBy("user_id", "session_id", steps_back.alias("steps_back")).agg(F.max("ts").alias("last_seen"))
     )
-    earlier = _users_as_of(visits.where(F.col("days_ago") >= HORIZON_DAYS), 2 * HORIZON_DAYS)
+    earlier = _users_as_of(visits.where("steps_back >= 0"), _STEPS, (cutoff - first) / step)
     examples, seen = materialize_and_measure(
         earlier.selectExpr("features", "double(churned) AS label"), users=F.count("*"), churned=F.sum("label")
     )
     users, churned = seen["users"] or 0, seen["churned"] or 0
-    current = _users_as_of(visits, HORIZON_DAYS)
+    current = _users_as_of(visits, 0, (cutoff - first) / step)
     if 0 < churned < users:
         learner = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4)
         model = learner.fit(examples.withColumn("features", array_to_vector("features")))

@@ -15,6 +15,9 @@ from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 WEEK_HOURS = 168
 HALF_LIFE = 14 * DAY
 
+# After so many half-lives a weight is lost in rounding, so the calendar need reach no further back.
+_MEMORY = 60
+
 FORECASTS = TableSpec(
     "serving",
     "play_forecasts",
@@ -40,12 +43,15 @@ def forecast_last_week(listen_events: DataFrame, state_codes: DataFrame) -> Data
     first, last = seen["first"] or 0, seen["last"] or 0
     week_start = last - (WEEK_HOURS - 1) * HOUR
     is_past = F.col("event_hour") < instant(week_start)
-    weight = F.when(is_past, F.pow(0.5, F.least(micros_between("event_hour", instant(last)) / HALF_LIFE, F.lit(60))))
+    half_lives = micros_between("event_hour", instant(last)) / HALF_LIFE
+    weight = F.when(is_past, F.pow(0.5, F.least(half_lives, F.lit(_MEMORY))))
 
     def past_sum(value: Column, *within: Column) -> Column:
         return F.sum(value * weight).over(Window.partitionBy(*within))
 
-    hours = counts.sparkSession.range(first, last + 1, HOUR, 1).select(F.timestamp_micros("id").alias("event_hour"))
+    calendar = counts.sparkSession.range(max(first, last - _MEMORY * HALF_LIFE), last + 1, HOUR, 1)
+    hours = calendar.select(F.timestamp_micros("id").alias("event_hour"))
+    flat = counts.where(is_past).agg(F.sum("plays") / max((week_start - first) // HOUR, 1)).scalar()
     totals = counts.groupBy("event_hour").agg(F.sum("plays").alias("total"))
     time_of_day, weekday, total = F.hour("event_hour"), F.dayofweek("event_hour"), F.col("total")
     usual = F.try_divide(past_sum(total, time_of_day), past_sum(F.lit(1), time_of_day))
@@ -53,7 +59,7 @@ def forecast_last_week(listen_events: DataFrame, state_codes: DataFrame) -> Data
     national = (
         hours.join(totals, "event_hour", "left")
         .fillna(0)
-        .withColumn("flat", F.avg(F.when(is_past, total)).over(Window.partitionBy()))
+        .withColumn("flat", flat)
         .withColumn("usual", F.coalesce(usual, "flat"))
         .withColumn("expected", F.col("usual") * F.coalesce(weekday_factor, F.lit(1.0)))
     )
