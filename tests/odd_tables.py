@@ -176,6 +176,31 @@ def _samples(rng: random.Random) -> list[dict]:
     return rows + [{"metric": "up", "labels": [], "ts": datetime(2025, 3, 1, 3, 4), "value": 1.0}]
 
 
+def _network_samples(rng: random.Random) -> list[dict]:
+    def sample() -> dict:
+        choices = {"instance": "xy", "tm_id": "12", "task_name": "aBé", "subtask_index": "01"}
+        labels = [{"name": name, "value": rng.choice(values)} for name, values in choices.items()]
+        return {
+            "metric": rng.choice([series.DIRECT_USED, series.IN_POOL_USAGE, series.OUT_POOL_USAGE, "other"]),
+            "labels": [_with_nulls(rng, pair, 0.08) for pair in rng.sample(labels, len(labels))],
+            "ts": datetime(2025, 3, 1) + timedelta(seconds=rng.randrange(30) * 15, milliseconds=rng.choice([0, -1, 7])),
+            "value": rng.choice([None, NAN, INFINITY, 0, 0.5, 0.899, 0.9, 1]),
+        }
+
+    return [sample() for _ in range(1500)]
+
+
+def _receipts(rng: random.Random, messages: list[dict]) -> list[dict]:
+    """None at all for one partition, and none yet for the latest messages."""
+    served = [row for row in messages if (row["topic"], row["partition_id"]) != ("auth_events", 1)]
+    reached = [row for row in served if row["broker_ts"].hour != 1]
+    return [
+        row | {"msg_offset": row["msg_offset"] - (rng.random() < 0.05), "processed_time": EPOCH + timedelta(days=day)}
+        for row in reached
+        for day in rng.choice([[], [1], [1], [1], [1, 1], [1, 2]])
+    ]
+
+
 def _lookup_files() -> list[dict]:
     header = ",".join(SOURCE_TABLES["songs"])
     rest = "1.5,3,0.5,-7,,120,1999,n/a,2e1"
@@ -203,7 +228,7 @@ def _lookup_files() -> list[dict]:
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    return {
+    tables = {
         "listen_events": _events(rng, 1200),
         "page_view_events": _events(rng, 1200),
         "auth_events": _events(rng, 900),
@@ -212,4 +237,6 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         "topic_messages": _messages(rng),
         "metric_samples": _samples(rng),
         "lookup_files": _lookup_files(),
+        "network_samples": _network_samples(rng),
     }
+    return tables | {"ingest_receipts": _receipts(rng, tables["topic_messages"])}

@@ -13,7 +13,7 @@ from tunelake.catalog import all_queries
 QUERIES = all_queries()
 
 # Without any events, these still describe their tables or steps.
-FIXED_ROWS = {"create_staging_tables": 72, "warehouse_full_build": 7, "upgrade_funnel": 4, "star_key_integrity": 1}
+FIXED_ROWS = {"create_staging_tables": 72, "warehouse_full_build": 7, "upgrade_funnel": 4, "star_key_integrity": 5}
 
 
 @pytest.fixture(scope="module")

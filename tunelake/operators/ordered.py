@@ -74,11 +74,13 @@ def collapse_runs(
     fields: Sequence[str],
     chunk: Column,
     continues: Callable[[Column, Column], Column],
+    totals: Sequence[str] = (),
 ) -> DataFrame:
     """One row per longest stretch in which ``continues(previous, current)`` holds between neighbours.
 
     Rows are ordered by ``fields``, which must tell them apart, and are shown to ``continues`` as
-    structs of them. The result has the key, the ``first`` and ``last`` such struct, and ``length``.
+    structs of them. The result has the key, the ``first`` and ``last`` such struct, the ``length``,
+    and the sums of the columns ``totals``.
     """
     in_chunk = Window.partitionBy(*key, "chunk")
 
@@ -87,9 +89,9 @@ def collapse_runs(
         joins = F.col("may_join") & continues(F.lag("last").over(ordered), F.col("first"))
         marked = pieces.withColumn("starts", F.when(joins, 0).otherwise(1))
         numbered = marked.withColumn("run", F.sum("starts").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
-        return numbered.groupBy(*key, "chunk", "run").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.sum("length").alias("length")
-        )
+        ends = F.min("first").alias("first"), F.max("last").alias("last")
+        sums = (F.sum(name).alias(name) for name in ("length", *totals))
+        return numbered.groupBy(*key, "chunk", "run").agg(*ends, *sums)
 
     row = F.struct(*fields)
     single = {"chunk": chunk, "first": row, "last": row, "length": F.lit(1), "may_join": F.lit(True)}

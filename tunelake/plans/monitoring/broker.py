@@ -15,14 +15,17 @@ DELAY_TARGET_MS = 100
 def partition_load(messages: DataFrame) -> DataFrame:
     """Messages and payload bytes per partition and hour of arrival.
 
-    ``imbalance`` is the partition's messages over the mean of its topic's partitions that had any in
-    that hour. One task reads a partition, so the busiest one decides how fast ingest can be.
+    ``imbalance`` is the partition's messages over the mean of all partitions that the log shows for its
+    topic. In an hour in which the topic had messages, its idle partitions get a row of zeros. One task
+    reads a partition, so the busiest one decides how fast ingest can be.
     """
     loads = messages.groupBy(*TOPIC_PARTITION, hour_start("broker_ts").alias("arrival_hour")).agg(
         F.count("*").alias("messages"), F.coalesce(F.sum(F.octet_length("payload")), F.lit(0)).alias("payload_bytes")
     )
+    every = loads.select(*TOPIC_PARTITION).distinct().join(loads.select("topic", "arrival_hour").distinct(), "topic")
+    filled = every.join(loads, every.columns, "left").fillna(0, ["messages", "payload_bytes"])
     usual = F.avg("messages").over(Window.partitionBy("topic", "arrival_hour"))
-    return loads.withColumn("imbalance", F.col("messages") / usual)
+    return filled.withColumn("imbalance", F.col("messages") / usual)
 
 
 def arrival_delay(messages: DataFrame) -> DataFrame:

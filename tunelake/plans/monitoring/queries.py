@@ -43,6 +43,11 @@ def cluster_jobs_and_memory(spark: SparkSession, data_dir: str) -> DataFrame:
     return workers.cluster_jobs_and_memory(read_table(spark, data_dir, "metric_samples"))
 
 
+def worker_back_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network memory and buffer usage of every worker over time, with the tasks under back-pressure."""
+    return workers.back_pressure(read_table(spark, data_dir, "network_samples"))
+
+
 def job_outage_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outages of ingest and how long each recovery took."""
     return workers.job_outages(read_table(spark, data_dir, "metric_samples"))

@@ -28,6 +28,9 @@ RECORDS_TOTAL = "flink_taskmanager_job_task_operator_numRecordsOut"
 CPU_LOAD = "flink_{role}_Status_JVM_CPU_Load"
 HEAP_USED = "flink_{role}_Status_JVM_Memory_Heap_Used"
 MANAGED_USED = "flink_{role}_Status_Flink_Memory_Managed_Used"
+DIRECT_USED = "flink_taskmanager_Status_JVM_Memory_Direct_MemoryUsed"
+IN_POOL_USAGE = "flink_taskmanager_job_task_buffers_inPoolUsage"
+OUT_POOL_USAGE = "flink_taskmanager_job_task_buffers_outPoolUsage"
 SCRAPE_WORKED = "up"
 MANAGER, WORKER = "jobmanager", "taskmanager"
 

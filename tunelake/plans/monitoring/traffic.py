@@ -87,8 +87,9 @@ def estimated_hourly_latency(events: DataFrame, accuracy: int = 5000) -> DataFra
 
 
 def staging_stalls(events: DataFrame, longest_pause: int = 15 * MINUTE) -> DataFrame:
-    """The pauses of more than ``longest_pause`` microseconds between two staged rows of a topic.
+    """The pauses of more than ``longest_pause`` microseconds after a staged row of a topic.
 
+    A pause that hasn't ended has no ``resumed_at``, and is measured up to the latest row of any topic.
     No such pause fits into a block of time of that length, so only each block's first and last row matter.
     """
     blocks = events.groupBy("topic", floor_time("processed_time", longest_pause)).agg(
@@ -97,6 +98,7 @@ def staging_stalls(events: DataFrame, longest_pause: int = 15 * MINUTE) -> DataF
     resumed = F.lead("first_staged").over(Window.partitionBy("topic").orderBy("first_staged"))
     return (
         blocks.select("topic", "stalled_at", resumed.alias("resumed_at"))
-        .where(micros_between("stalled_at", "resumed_at") > longest_pause)
-        .withColumn("seconds", seconds_between("stalled_at", "resumed_at"))
+        .withColumn("until", F.coalesce("resumed_at", F.max("stalled_at").over(Window.partitionBy())))
+        .where(micros_between("stalled_at", "until") > longest_pause)
+        .select("topic", "stalled_at", "resumed_at", seconds_between("stalled_at", "until").alias("seconds"))
     )

@@ -5,16 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import hour_start, seconds_between
+from tunelake.functions.clock import HOUR, floor_time, hour_start, micros_between, seconds_between, shift
+from tunelake.operators.combine import repeat_rows, stack
 from tunelake.operators.ordered import collapse_runs, with_next
 from tunelake.plans.monitoring.series import (
     CPU_LOAD,
+    DIRECT_USED,
     HEAP_USED,
+    IN_POOL_USAGE,
     MANAGED_USED,
     MANAGER,
+    OUT_POOL_USAGE,
     RECORDS_PER_SECOND,
     RECORDS_TOTAL,
     RUNNING_JOBS,
+    SCRAPE_INTERVAL,
     SCRAPE_WORKED,
     WORKER,
     label,
@@ -24,6 +29,9 @@ from tunelake.plans.monitoring.series import (
     value_of,
 )
 
+# A task whose input or output buffers are this full is under back-pressure.
+PRESSURED_USAGE = 0.9
+
 
 def source_throughput(samples: DataFrame) -> DataFrame:
     """Rate and running count of the source operators' records per slot: in total, by operator and by worker."""
@@ -71,6 +79,24 @@ def cluster_jobs_and_memory(samples: DataFrame) -> DataFrame:
     )
 
 
+def back_pressure(samples: DataFrame) -> DataFrame:
+    """Per worker and slot, its direct memory, its fullest buffer pools, and the tasks that these hold up."""
+    usage = value_of(IN_POOL_USAGE, OUT_POOL_USAGE)
+    gauges = {"direct_bytes": DIRECT_USED, "in_pool_usage": IN_POOL_USAGE, "out_pool_usage": OUT_POOL_USAGE}
+    fullest_first = F.when(usage.isNotNull(), F.struct(-usage, F.isnull("task_name"), "task_name"))
+    pressured = F.when(usage >= PRESSURED_USAGE, F.struct("task_name", "subtask_index"))
+    return (
+        readings(samples, *gauges.values())
+        .select("slot", "metric", "value", *map(label, ["instance", "tm_id", "task_name", "subtask_index"]))
+        .groupBy("slot", "instance", "tm_id")
+        .agg(
+            *(F.max(value_of(metric)).alias(column) for column, metric in gauges.items()),
+            F.min(fullest_first)["task_name"].alias("fullest_task"),
+            F.size(F.collect_set(pressured)).cast("bigint").alias("pressured_tasks"),
+        )
+    )
+
+
 def job_outages(samples: DataFrame) -> DataFrame:
     """The stretches in which a manager reported no running job, with the time until it reported one again."""
     reports = one_per_instant(usable_samples(samples, RUNNING_JOBS), label("instance"))
@@ -92,12 +118,40 @@ def job_outages(samples: DataFrame) -> DataFrame:
 
 
 def scrape_availability(samples: DataFrame) -> DataFrame:
-    """Per monitored process and hour, the share of scrapes that worked. It tells blind spots from real silence."""
+    """Per monitored process and hour, the share of its scrapes that worked. It tells blind spots from real silence.
+
+    A scrape is ``expected`` in every interval from the process's first sample to the latest of any
+    process. Those that left no sample are ``missed`` and count against it, as do the recorded ``failures``.
+    """
     scrapes = one_per_instant(usable_samples(samples, SCRAPE_WORKED), label("job"), label("instance"))
     failed = F.col("value") != 1
-    return scrapes.groupBy("job", "instance", hour_start("ts").alias("scrape_hour")).agg(
+    recorded = scrapes.groupBy("job", "instance", hour_start("ts").alias("scrape_hour")).agg(
         F.count("*").alias("scrapes"),
         F.count_if(failed).alias("failures"),
-        (F.count_if(~failed) / F.count("*")).alias("availability"),
         F.max(F.when(failed, F.col("ts"))).alias("last_failure"),
+        floor_time(F.min("ts"), SCRAPE_INTERVAL).alias("first_due"),
+        F.max("ts").alias("last_due"),
+    )
+    watched = recorded.groupBy("job", "instance").agg(F.min("first_due").alias("first_due"))
+    spans = watched.withColumn("last_due", recorded.agg(F.max("last_due")).scalar())
+    hours = repeat_rows(spans, F.floor(micros_between(hour_start("first_due"), "last_due") / HOUR) + 1, "step")
+    hour = shift(hour_start("first_due"), F.col("step") * HOUR)
+    covered = micros_between(F.greatest(hour, "first_due"), F.least(shift(hour, HOUR - 1), "last_due"))
+    due = hours.withColumns({"scrape_hour": hour, "expected": F.floor(covered / SCRAPE_INTERVAL) + 1})
+    counts = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("expected", "scrapes", "failures"))
+    return (
+        stack([due, recorded])
+        .groupBy("job", "instance", "scrape_hour")
+        .agg(*counts, F.max("last_failure").alias("last_failure"))
+        .selectExpr(
+            "job",
+            "instance",
+            "scrape_hour",
+            "expected",
+            "scrapes",
+            "greatest(expected - scrapes, 0) AS missed",
+            "failures",
+            "(scrapes - failures) / greatest(expected, scrapes) AS availability",
+            "last_failure",
+        )
     )

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.functions.payloads import JSON_KINDS, json_kind, sole_value
-from tunelake.operators.ordered import with_next
+from tunelake.operators.combine import stack
+from tunelake.operators.ordered import collapse_runs, with_next
 from tunelake.schemas import MESSAGE_KEY, TOPICS, TOPIC_NAMES, TOPIC_PARTITION, json_key
 from tunelake.sources.messages import offset_block
 
@@ -60,3 +62,39 @@ def topic_offset_audit(messages: DataFrame) -> DataFrame:
     )
     joined = spans.join(originals, list(TOPIC_PARTITION), "left")
     return joined.withColumn("resent", F.expr("filled - coalesce(originals, 0)")).drop("filled", "originals")
+
+
+def delivery_audit(topic_messages: DataFrame, ingest_receipts: DataFrame) -> DataFrame:
+    """Reconcile the log with ingest's receipts, as the longest stretches of offsets with one ``finding``.
+
+    A message was delivered 'once' or 'doubled', by its receipts' distinct times. Without a receipt it is
+    'lost' if its partition has a later one, and else 'pending'. A receipt without a message is 'unknown'.
+    Lost stretches are to be replayed, doubled and unknown ones cleaned up.
+    """
+    logged = topic_messages.select(*MESSAGE_KEY, F.lit(True).alias("logged"))
+    fronts = materialize(ingest_receipts.groupBy(*TOPIC_PARTITION).agg(F.max("msg_offset").alias("front")))
+    finding = (
+        F.when(F.isnull("logged"), "unknown")
+        .when(F.col("deliveries") == 1, "once")
+        .when(F.col("deliveries") > 1, "doubled")
+        .when(F.col("msg_offset") < F.col("front"), "lost")
+        .otherwise("pending")
+    )
+    positions = (
+        stack([logged, ingest_receipts])
+        .where(F.col("topic").isin(TOPIC_NAMES))
+        .groupBy(*MESSAGE_KEY)
+        .agg(F.max("logged").alias("logged"), F.size(F.collect_set("processed_time")).alias("deliveries"))
+        .join(fronts, list(TOPIC_PARTITION), "left")
+        .withColumn("finding", finding)
+    )
+    stretches = collapse_runs(
+        positions,
+        TOPIC_PARTITION,
+        ["msg_offset", "finding"],
+        offset_block(),
+        lambda previous, current: current["finding"] == previous["finding"],
+        totals=["deliveries"],
+    )
+    bounds = ("first.msg_offset AS first_offset", "last.msg_offset AS last_offset")
+    return stretches.selectExpr(*TOPIC_PARTITION, *bounds, "first.finding", "length AS positions", "deliveries")

@@ -20,6 +20,11 @@ def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.topic_offset_audit(read_table(spark, data_dir, "topic_messages"))
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of offsets that ingest delivered once, doubled, lost or has yet to reach."""
+    return messages.delivery_audit(**read_tables(spark, data_dir, "topic_messages", "ingest_receipts"))
+
+
 def listen_page_view_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plays against the page views that should mirror them, day by day."""
     return events.reconcile_plays(**read_tables(spark, data_dir, "listen_events", "page_view_events"))

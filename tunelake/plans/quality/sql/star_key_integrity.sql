@@ -20,8 +20,9 @@ WITH held AS (
     GROUP BY ALL
 )
 SELECT dimension, count(entries) AS keys, count(*) FILTER (entries > 1) AS repeated_keys,
-       count(*) FILTER (facts IS NULL) AS unused_keys,
+       count(entries) FILTER (facts IS NULL) AS unused_keys,
        coalesce(sum(facts) FILTER (entries > 1), 0)::BIGINT AS multiplied_facts,
        coalesce(sum(facts) FILTER (entries IS NULL), 0)::BIGINT AS orphan_facts
-FROM held FULL JOIN used USING (dimension, key)
+FROM (SELECT unnest(['dim_datetime', 'dim_users', 'dim_locations', 'dim_artists', 'dim_songs']) AS dimension)
+LEFT JOIN (FROM held FULL JOIN used USING (dimension, key)) USING (dimension)
 GROUP BY ALL

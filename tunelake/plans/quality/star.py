@@ -52,7 +52,9 @@ def key_integrity(
         .groupBy("dimension", "key")
         .agg(F.count("held").alias("entries"), F.count_if(F.isnull("held")).alias("facts"))
     )
-    return per_key.groupBy("dimension").agg(
+    # A row without entries or facts keeps an empty dimension in the result.
+    blanks = fact_streams.sparkSession.tvf.explode(F.lit(list(held))).toDF("dimension")
+    return stack([per_key, blanks]).groupBy("dimension").agg(
         F.expr("count_if(entries > 0) AS keys"),
         F.expr("count_if(entries > 1) AS repeated_keys"),
         F.expr("count_if(facts = 0) AS unused_keys"),

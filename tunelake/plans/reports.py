@@ -53,6 +53,7 @@ REPORTS = {
     "source_throughput": (workers.source_throughput, "metric_samples"),
     "process_cpu_memory": (workers.process_cpu_memory, "metric_samples"),
     "cluster_jobs_and_memory": (workers.cluster_jobs_and_memory, "metric_samples"),
+    "worker_back_pressure": (workers.back_pressure, "metric_samples"),
     "job_outage_recovery": (workers.job_outages, "metric_samples"),
     "scrape_availability": (workers.scrape_availability, "metric_samples"),
     "metric_minute_resample": (series.minute_grid, "metric_samples"),

@@ -87,6 +87,7 @@ METRIC_SAMPLES = {
     "ts": "timestamp",
     "value": "double",
 }
+INGEST_RECEIPTS = columns("topic string, partition_id bigint, msg_offset bigint, processed_time timestamp")
 
 SOURCE_TABLES = {
     "topic_messages": MESSAGES,
@@ -95,4 +96,6 @@ SOURCE_TABLES = {
     "state_codes": STATE_CODES,
     "lookup_files": LOOKUP_FILES,
     "metric_samples": METRIC_SAMPLES,
+    "network_samples": METRIC_SAMPLES,
+    "ingest_receipts": INGEST_RECEIPTS,
 }
