@@ -2,27 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunelake.execution import concurrently, materialize
-from tunelake.plans.warehouse import models
+from tunelake.plans.warehouse import facts, models
 from tunelake.plans.warehouse.models import Model
 from tunelake.sources.tables import read_tables
 
 
 def with_dimensions(
-    spark: SparkSession, data_dir: str, wanted: Sequence[Model] = models.DIMENSIONS
+    spark: SparkSession,
+    data_dir: str,
+    wanted: Sequence[Model] = models.DIMENSIONS,
+    reshape: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows,
 ) -> Mapping[str, DataFrame]:
-    """The source tables plus the wanted dimensions, by name.
+    """The source tables plus the wanted dimensions, by name and after ``reshape``.
 
     Those that grow with the data are put into scratch space, so that joins know their true sizes.
     """
     sources = read_tables(spark, data_dir, *models.SOURCES)
 
     def prepare(model: Model) -> tuple[str, DataFrame]:
-        rows = model.compute(spark, sources)
+        rows = reshape(model.name, model.compute(spark, sources))
         return model.name, materialize(rows) if model.inputs else rows
 
     return sources | dict(concurrently(spark, prepare, wanted))
@@ -35,5 +38,7 @@ def unstored_star(spark: SparkSession, data_dir: str) -> Mapping[str, DataFrame]
 
 
 def unstored_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide rows, likewise as a plan."""
-    return models.WIDE_STREAMS.compute(spark, unstored_star(spark, data_dir))
+    """The wide rows, likewise as a plan, and straight from the plays."""
+    tables = with_dimensions(spark, data_dir, reshape=facts.by_lookup)
+    wide = facts.wide_from_plays(**{name: tables[name] for name in models.FACT_STREAMS.inputs})
+    return wide.select(*models.WIDE_STREAMS.table.columns)

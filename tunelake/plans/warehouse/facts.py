@@ -7,7 +7,9 @@ execution then splits the partitions of hot users, artists and places.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import hour_start
@@ -16,6 +18,13 @@ from tunelake.plans.warehouse.users import lasting_rows, valid_on
 
 FACT_KEYS = ("date_key", "user_key", "location_key", "artist_key", "song_key")
 
+# What the wide table shows of each dimension, beside its key.
+_USER = ("user_key", "first_name", "last_name", "gender", "level", "user_id", "current_row AS current_user_row")
+_SONG = ("song_id AS song_key", "duration AS song_duration", "tempo", "title AS song_name")
+_PLACE = ("location_key", "city", "state_name AS state", "latitude", "longitude")
+_ARTIST = ("artist_key", "latitude AS artist_latitude", "longitude AS artist_longitude", "artist_name")
+_HOUR = ("date_key", "hour", "date_hour", "day_of_month", "day_of_week")
+
 
 def with_catalogue_names(plays: DataFrame) -> DataFrame:
     """Add the ``artist_name`` and ``title`` under which the dimensions would list a play's song."""
@@ -66,19 +75,58 @@ def wide_streams(
     A user who changes level twice in a day has a key twice; only the row that lasts takes part,
     so that the user's plays aren't doubled.
     """
-    users = lasting_rows(dim_users).selectExpr(
-        "user_key", "first_name", "last_name", "gender", "level", "user_id", "current_row current_user_row"
+    return (
+        fact_streams.selectExpr(*FACT_KEYS, "ts AS timestamp")
+        .join(lasting_rows(dim_users).selectExpr(*_USER), "user_key")
+        .join(dim_locations.selectExpr(*_PLACE), "location_key")
+        .join(dim_songs.selectExpr(*_SONG), "song_key")
+        .join(dim_artists.selectExpr(*_ARTIST), "artist_key")
+        .join(dim_datetime.selectExpr(*_HOUR), "date_key")
     )
-    songs = dim_songs.selectExpr("song_id song_key", "duration song_duration", "tempo", "title song_name")
-    places = dim_locations.selectExpr("location_key", "city", "state_name state", "latitude", "longitude")
-    artists = dim_artists.selectExpr(
-        "artist_key", "latitude artist_latitude", "longitude artist_longitude", "artist_name"
+
+
+def wide_from_plays(
+    listen_events: DataFrame,
+    dim_datetime: DataFrame,
+    dim_users: DataFrame,
+    dim_locations: DataFrame,
+    dim_artists: DataFrame,
+    dim_songs: DataFrame,
+) -> DataFrame:
+    """The rows of :func:`wide_streams` without the facts in between, so that the plays meet each dimension once.
+
+    The user, location and song dimensions must have been through :func:`by_lookup`.
+    """
+    plays = with_catalogue_names(listen_events).selectExpr(
+        "ts AS timestamp",
+        "artist_name",
+        "title",
+        "user_id AS player",
+        *(f"{name} AS play_{name}" for name in ("city", "state", "lat", "lon")),
     )
     return (
-        fact_streams.selectExpr(*FACT_KEYS, "ts AS timestamp")
-        .join(users, "user_key")
-        .join(places, "location_key")
-        .join(songs, "song_key")
-        .join(artists, "artist_key")
-        .join(dim_datetime.select("date_key", "hour", "date_hour", "day_of_month", "day_of_week"), "date_key")
+        plays.join(dim_datetime.selectExpr(*_HOUR), hour_start("timestamp") == F.col("date_hour"))
+        .join(dim_locations, ["play_city", "play_state", "play_lat", "play_lon"])
+        .join(dim_artists.selectExpr(*_ARTIST), "artist_name")
+        .join(dim_songs, ["artist_name", "title"])
+        .join(dim_users, (F.col("player") == F.col("period_user")) & valid_on(F.to_date("timestamp")))
     )
+
+
+def by_lookup(name: str, dimension: DataFrame) -> DataFrame:
+    """A dimension as what a play looks up, beside what the wide table shows for the key that it finds.
+
+    A key may repeat, as when one song id has two titles. Each of its rows then leads to all of them.
+    """
+
+    def expand(rows: DataFrame, key: str, looked_up: Sequence[str], shown: Sequence[str]) -> DataFrame:
+        namesakes = F.collect_list(F.struct(*map(F.expr, shown))).over(Window.partitionBy(key))
+        return rows.withColumn("namesakes", namesakes).selectExpr(*looked_up, "inline(namesakes)")
+
+    if name == "dim_users":
+        period = ("user_id AS period_user", "row_activation_date", "row_expiration_date")
+        return expand(lasting_rows(dimension), "user_key", period, _USER)
+    if name == "dim_locations":
+        place = ("city AS play_city", "state_code AS play_state", "latitude AS play_lat", "longitude AS play_lon")
+        return expand(dimension, "location_key", place, _PLACE)
+    return expand(dimension, "song_id", ("artist_name", "title"), _SONG) if name == "dim_songs" else dimension
