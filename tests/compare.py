@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tunelake import definitions
+from tunelake import definitions, files
 from tunelake.schemas import SOURCE_TABLES
 from tunelake.sinks.tables import Table
 
@@ -47,6 +50,51 @@ def stored_files(table: Table) -> set[Path]:
     return set(Path(table.path).rglob("*.parquet"))
 
 
+@contextmanager
+def unreadable(spoiled: Iterable[Path]):
+    """Spoil files for the length of a block, so that opening any of them fails."""
+    contents = {file: file.read_bytes() for file in spoiled}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
+def through_crashes(action: Callable[[], object]) -> int:
+    """Run an action again and again, each time dying right after a write that it hasn't died at before.
+
+    Returns the number of crashes, once the action gets through.
+    """
+
+    def dying(write: Callable, place: Callable[..., str]) -> Callable:
+        def write_and_die(*arguments):
+            write(*arguments)
+            if (where := re.sub("[0-9a-f]{32}", "", place(*arguments))) not in died_at:
+                died_at.add(where)
+                raise OSError("planned crash")
+
+        return write_and_die
+
+    died_at = set()
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Table, "_write", dying(Table._write, lambda table, *_: table.path))
+        patch.setattr(Table, "_copy_partition", dying(Table._copy_partition, lambda table, *_: f"{table.path} copy"))
+        patch.setattr(files, "write_note", dying(files.write_note, lambda _, path, text: path))
+        for crashes in itertools.count():
+            known = len(died_at)
+            try:
+                action()
+            except Exception:
+                if len(died_at) == known:
+                    raise
+            else:
+                return crashes
+
+
 def substitute(connection: duckdb.DuckDBPyConnection, table: str, query: str) -> None:
     """Let a source table's name stand for the result of a query."""
     connection.sql(f"CREATE TABLE {table}_substitute AS {query}")

@@ -31,6 +31,7 @@ def event(ts: datetime | None, **columns: object) -> dict:
     usual = {
         "ts": ts,
         "processed_time": ts and ts + timedelta(seconds=1),
+        **{part: ts and getattr(ts, part) for part in ("year", "month", "day", "hour")},
         "user_id": 1,
         "session_id": 1,
         "item_in_session": 0,

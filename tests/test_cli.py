@@ -14,7 +14,7 @@ from tunelake.cli import main
 from tunelake.plans.learning.churn import CHURN_SCORES
 from tunelake.plans.reports import REPORTS
 from tunelake.plans.staging.quarantine import QUARANTINE
-from tunelake.plans.staging.tables import read_landed
+from tunelake.plans.staging.tables import read_ingested
 from tunelake.plans.warehouse import incremental, models
 from tunelake.schemas import SONGS
 from tunelake.sinks.tables import Warehouse
@@ -133,7 +133,16 @@ def test_one_command_carries_messages_to_the_panels(warehouse, lake, inbox, resu
 
 def test_a_backfill_stages_or_quarantines_every_message(warehouse, inbox):
     run(warehouse, "backfill", inbox, "--name", "january")
-    assert (read_landed(warehouse).count(), warehouse.table(QUARANTINE).read().count()) == (len(MESSAGES) - 1, 1)
+    assert (read_ingested(warehouse).count(), warehouse.table(QUARANTINE).read().count()) == (len(MESSAGES) - 1, 1)
+
+
+def test_ingest_commits_compacts_and_can_be_restaged(warehouse, inbox, result_of):
+    run(warehouse, "ingest", "--source", inbox, "--once", "--group", "--compact-every", "1")
+    commits = result_of(warehouse, "offsets").where("topic = 'listen_events'")
+    assert_rows(commits, [("staging-ingest", "listen_events", 0, 10)])
+    run(warehouse, "restage", "2025-01-20", "2025-01-21", "--add-field", "tag=string")
+    run(warehouse, "compact")
+    assert read_ingested(warehouse).where("tag IS NULL").count() == len(MESSAGES) - 1
 
 
 def test_a_missing_table_is_an_error_and_not_an_empty_report(warehouse, capsys):

@@ -6,24 +6,30 @@ import json
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.compare import assert_defined, assert_rows, connect, source_rows, substitute
-from tests.rows import at, drop_file, frame, message, play_message, star_sources
+from tests.compare import assert_defined, assert_rows, connect, source_rows, substitute, through_crashes
+from tests.rows import at, drop_file, event, frame, message, play_message, star_sources
 from tunelake import definitions
 from tunelake.execution import materialize
 from tunelake.plans.monitoring import consumers, series, workers
-from tunelake.plans.staging.tables import backfill, read_landed
+from tunelake.plans.staging.landing import landed_messages
+from tunelake.plans.staging.parsing import stage_events
+from tunelake.plans.staging.tables import backfill, read_ingested
+from tunelake.plans.warehouse.models import DIMENSIONS
 from tunelake.schemas import LISTENS, TOPICS, TOPIC_NAMES
 from tunelake.sinks.database import Database
 from tunelake.sources.messages import FileMessages, KafkaMessages, from_kafka_records, message_source
 from tunelake.streaming import drill, queries
 from tunelake.streaming.end_to_end import messages_to_panels
-from tunelake.streaming.health import recording_health
+from tunelake.streaming.health import HealthRecorder, recording_health
 from tunelake.streaming.ingest import IngestAndDiscard, IngestToDatabase, run_ingest
+from tunelake.streaming.offsets import ConsumerGroup
+from tunelake.streaming.plays import EnrichedPlays
 
 
 @pytest.fixture
@@ -55,7 +61,7 @@ def test_ingest_can_be_left_running_and_resumes_after_a_stop(warehouse, inbox):
         running.stop()
     drop_file(inbox, [message(3, {"ts": at(1)})])
     run_ingest(warehouse, source, interval=None)
-    assert_rows(read_landed(warehouse).select("msg_offset"), [(0,), (1,), (3,)])
+    assert_rows(read_ingested(warehouse).select("msg_offset"), [(0,), (1,), (3,)])
 
 
 def test_the_discarding_sink_writes_no_staging_table(warehouse, inbox):
@@ -66,6 +72,73 @@ def test_the_discarding_sink_writes_no_staging_table(warehouse, inbox):
     assert not Path(warehouse.root, "STAGING").exists()
 
 
+def test_landing_staging_and_commits_survive_a_crash_after_each_write(warehouse, inbox):
+    def ingest():
+        staged = read_ingested(warehouse).agg(F.max("msg_offset") + 1).first()[0] or 0
+        assert all(row.committed_offset <= staged for row in group.committed().collect())
+        run_ingest(warehouse, group.source, "landing", interval=None, after_batch=[group.commit])
+
+    group = ConsumerGroup(warehouse, FileMessages(str(inbox)), "monitored")
+    drop_file(inbox, [message(1, {}, "auth_events")])
+    ingest()
+    drop_file(inbox, [message(2, None), message(3, ""), message(5, ' {"unknown": 1.50} ')])
+    assert through_crashes(ingest) == 5
+    landed = [(1, "{}", True), (2, None, False), (3, "", False), (5, ' {"unknown": 1.50} ', True)]
+    assert_rows(landed_messages(warehouse).select("msg_offset", "payload", "staged"), landed)
+    assert_rows(group.committed(), [("auth_events", 0, 2), ("listen_events", 0, 6)])
+
+
+def test_commits_go_to_the_brokers_consumer_group():
+    session = MagicMock()
+    KafkaMessages("a:9092").commit(session, "monitored", [("auth_events", 2, 8)])
+    kafka, positions = session._jvm.org.apache.kafka, session._jvm.java.util.HashMap()
+    kafka.common.TopicPartition.assert_called_once_with("auth_events", 2)
+    kafka.clients.consumer.OffsetAndMetadata.assert_called_once_with(8)
+    kafka.clients.admin.AdminClient.create().alterConsumerGroupOffsets.assert_called_once_with("monitored", positions)
+    session._jvm.java.util.Properties().put.assert_called_once_with("bootstrap.servers", "a:9092")
+
+
+def run_with_a_lost_commit(job, inbox, prepare=lambda messages: messages):
+    """Run three batches of one play each. The second is stored but not recorded, and so runs twice."""
+    for offset in range(3):
+        drop_file(inbox, [play_message(offset, at(1 + offset))])
+        job.catch_up(prepare(FileMessages(str(inbox)).stream(job.spark)))
+        if offset == 1:
+            for record in Path(job.warehouse.checkpoint(job.name), "commits").glob("*1*"):
+                record.unlink()
+    return job.result()
+
+
+def test_the_discarding_sink_counts_a_replayed_batch_once(warehouse, inbox):
+    assert_rows(run_with_a_lost_commit(IngestAndDiscard(warehouse), inbox), [("listen_events", 3, 3, 0, 0, at(3))])
+
+
+def test_the_database_job_resumes_from_its_checkpoint(warehouse, inbox, database):
+    stored = run_with_a_lost_commit(IngestToDatabase(warehouse, database), inbox)
+    assert_rows(stored.select("msg_offset"), [(0,), (1,), (2,)])
+
+
+def test_enriched_plays_are_appended_exactly_once(spark, warehouse, inbox):
+    sources = star_sources(spark, [event(at(1))])
+    job = EnrichedPlays(warehouse, sources | {model.name: model.compute(spark, sources) for model in DIMENSIONS})
+    enriched = run_with_a_lost_commit(job, inbox, lambda messages: stage_events(messages, LISTENS))
+    assert_rows(enriched.select("msg_offset", "song_id"), [(0, "S1"), (1, "S1"), (2, "S1")])
+
+
+def test_only_a_repeated_key_makes_the_database_job_try_again(spark, warehouse, database, monkeypatch):
+    monkeypatch.setattr(Database, "append", append := MagicMock(side_effect=OSError("authentication failed")))
+    with pytest.raises(OSError, match="authentication"):
+        IngestToDatabase(warehouse, database).store(frame(spark, "topic_messages", [message(0, {})]), 0)
+    assert append.call_count == 1
+
+
+def test_incomplete_health_samples_are_an_error(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr(HealthRecorder, "onQueryTerminated", lambda recorder, event: None)
+    source = FileMessages(str(inbox))
+    with pytest.raises(TimeoutError), recording_health(warehouse, source, patience_seconds=0.1):
+        run_ingest(warehouse, source, interval=None)
+
+
 def test_reconciling_notices_a_doubled_message(spark, warehouse):
     messages = frame(spark, "topic_messages", [message(0, {})])
     for name in ("once", "twice"):
@@ -110,6 +183,7 @@ def test_an_address_chooses_the_source():
         "kafka.bootstrap.servers": "a:9092,b:9092",
         "subscribe": "listen_events,page_view_events,auth_events",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50000000",
         "minPartitions": "64",
     }
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, connect, defined_rows
+from tests.compare import assert_rows, connect, defined_rows, through_crashes, unreadable
 from tests.rows import at, event, frame, message, sample
 from tunelake.operators.combine import stack
 from tunelake.plans.monitoring.series import METRIC_HISTORY
@@ -27,17 +29,17 @@ def arriving(spark, table, *steps):
 
 
 def run_with_a_crash(job, *tables):
-    """Feed the job two steps. It dies after storing the second and before recording that, and is restarted."""
+    """Feed the job two steps. In the second it dies after each single write, then after all, and is restarted."""
     history = Replay(tables, steps=2)
     job.catch_up(*history.streams(0))
 
     def store_and_die(batch, batch_id, store=job.store):
         store(batch, batch_id)
-        raise RuntimeError("planned")
+        raise RuntimeError("all stored")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="planned"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="all stored"):
         patch.setattr(job, "store", store_and_die)
-        job.catch_up(*history.streams(1))
+        through_crashes(lambda: job.catch_up(*history.streams(1)))
     job.catch_up(*history.streams(1))
     return job.result()
 
@@ -62,6 +64,7 @@ def test_a_late_play_counts_once_in_its_own_hour(spark, warehouse):
     plays = arriving(spark, "listen_events", [event(at(1, 0, 30)), event(at(20))], [event(at(1), level="paid")])
     expected = [(at(1), "Oda", 2, 1, at(1, 0, 30)), (at(20), "Oda", 1, 0, at(20))]
     assert_rows(run_with_a_crash(LivePlayCounts(warehouse), plays), expected)
+    assert not Path(warehouse.checkpoint(LivePlayCounts.name), "state").exists()
 
 
 def test_a_late_play_can_empty_a_chart(spark, warehouse):
@@ -83,6 +86,22 @@ def test_a_late_view_joins_two_periods_across_midnight(spark, warehouse):
     assert_rows(run_with_a_crash(ActivityPeriods(warehouse), views), expected)
 
 
+def test_a_period_that_grows_past_midnight_leaves_no_former_self(spark, warehouse):
+    views = arriving(spark, "page_view_events", [event(at(1, 23, 50))], [event(at(2, 0, 10))])
+    assert_rows(run_with_a_crash(ActivityPeriods(warehouse), views), [(1, at(1, 23, 50), at(2, 0, 10), 2, 2)])
+
+
+@pytest.mark.parametrize("kind", [FirstArrivals, TrendingSongs, ActivityPeriods, LoginToPlay, FailedLoginAlerts])
+def test_a_batch_opens_no_file_of_the_days_earlier_hours(spark, warehouse, kind):
+    steps = [[event(at(1, hour, 30, turn), success=turn == 0) for turn in range(4)] for hour in (2, 9)]
+    history, job = Replay([arriving(spark, topic.name, *steps) for topic in kind.topics], steps=2), kind(warehouse)
+    job.catch_up(*history.streams(0))
+    per_step = job.result().count()
+    with unreadable(Path(warehouse.root).rglob("*.parquet")):
+        job.catch_up(*history.streams(1))
+    assert job.result().count() == 2 * per_step > 0
+
+
 def test_logins_and_plays_match_whichever_arrives_first(spark, warehouse):
     logins = [event(at(1, 23, 55), session_id=session, success=True) for session in (1, 2, 3)]
     plays = [event(at(2, 0, 5)), event(at(1, 23, 55), session_id=2), event(at(2, 0, 5, 0.001), session_id=3)]

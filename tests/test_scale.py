@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, settings, stored_files
+from tests.compare import assert_defined, assert_rows, connect, settings, stored_files
 from tests.rows import at, event, frame
 from tunelake.execution import materialize
 from tunelake.operators.ranking import first_per_key
@@ -15,13 +15,15 @@ from tunelake.plans.behaviour import journeys
 from tunelake.plans.behaviour.listening import concurrent_plays_peak
 from tunelake.plans.loads import run_load
 from tunelake.plans.monitoring import queries as monitoring
+from tunelake.plans.staging.bronze import build_bronze
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import staging_table
 from tunelake.plans.stored import StoredTables
 from tunelake.plans.warehouse import facts, users
 from tunelake.plans.warehouse.adhoc import unstored_wide
-from tunelake.schemas import EVENT_KEY, LISTENS
-from tunelake.sources.tables import read_table
+from tunelake.schemas import EVENT_KEY, LISTENS, TOPIC_NAMES
+from tunelake.sinks.tables import Table
+from tunelake.sources.tables import read_table, read_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEWED_ROWS = 90_000
@@ -92,6 +94,19 @@ def test_the_star_needs_no_broadcast_and_never_loops_over_pairs(spark, small_dir
     assert not re.search("Broadcast|Cartesian", plan_of(wide))
 
 
+def test_panels_join_each_dimension_once(spark, odd_dir):
+    wide = unstored_wide(spark, odd_dir)
+    assert plan_of(wide).count("Join ") == 5
+    assert_defined(wide, connect(odd_dir), "wide_streams")
+
+
+def test_bronze_shuffles_and_sorts_whole_rows_once(spark, warehouse, small_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Table, "_write", lambda _, rows, mode: plans.append(rows.sortWithinPartitions("event_date")))
+    build_bronze(warehouse, read_tables(spark, small_dir, *TOPIC_NAMES))
+    assert [(plan.count("Exchange "), plan.count("Sort [")) for plan in map(plan_of, plans)] == [(1, 1)] * 3
+
+
 def test_the_plays_of_a_hot_user_are_split_when_the_users_are_too_many_to_broadcast(spark, skewed):
     history = materialize(users.dim_users(skewed))
     in_proportion = {

@@ -15,7 +15,8 @@ from tunelake.functions.text import repair_text
 from tunelake.plans.staging import bronze, lookups, queries, tables
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.quarantine import QUARANTINE, bad_messages, quarantine
-from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, SONGS, STATE_CODES, TOPICS, TOPIC_NAMES
+from tunelake.plans.stored import StoredTables
+from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, SONGS, STATE_CODES, TOPICS, TOPIC_NAMES, columns
 from tunelake.sources.csv_files import parse_csv_contents, read_csv_files
 
 
@@ -51,6 +52,9 @@ VALUES = [
     ('{"lat": "7f"}', "lat", None),
     ('{"lat": "NaN"}', "lat", None),
     ('{"city": 12}', "city", "12"),
+    *((f'{{"city": {number}}}', "city", number) for number in ("12345678.9", "0.0001", "1.50", "1e400", "-2E-3")),
+    (r'{"state": "7 \" 8", "zip": 9, "c\u0069ty": 0.10}', "city", "0.10"),
+    (r'{"state": "7 \" 8", "city": 0.10}', "state", '7 " 8'),
     ('{"city": false}', "city", "false"),
     ('{"city": "[old town]"}', "city", "[old town]"),
     ('{"city": ["old town"]}', "city", None),
@@ -81,7 +85,7 @@ def test_a_value_that_does_not_fit_becomes_null_and_keeps_its_row(spark):
 def test_events_of_the_year_one_can_be_stored(spark, warehouse):
     ancient = frame(spark, "topic_messages", [message(0, {"ts": -62_135_596_800_000})])
     tables.backfill(warehouse, ancient, LISTENS, "old")
-    assert_rows(tables.read_landed(warehouse).selectExpr("year", "unix_millis(ts) = ts_ms"), [(1, True)])
+    assert_rows(tables.read_ingested(warehouse).selectExpr("year", "unix_millis(ts) = ts_ms"), [(1, True)])
 
 
 REJECTS = {
@@ -104,13 +108,14 @@ def test_backfill_and_quarantine_can_be_repeated(spark, warehouse):
     for archive in (frame(spark, "topic_messages", messages[:2]), frame(spark, "topic_messages", messages)):
         tables.backfill(warehouse, archive, LISTENS, "january")
         quarantine(warehouse, archive)
-    assert_rows(tables.read_landed(warehouse).select("msg_offset"), [(0,)])
+    assert_rows(tables.read_ingested(warehouse).select("msg_offset"), [(0,)])
     assert_rows(warehouse.table(QUARANTINE).read().select("msg_offset"), [(1,), (2,)])
     assert Path(warehouse.root, "STAGING/listen_events/year=2025/month=1/day=1").is_dir()
 
 
 def test_text_repair(spark):
     changed = {r"Br\xc3\xa9l": "Brél", "BrÃ©l": "Brél", r"\303\251": "é", r"a\"b\\c\n": 'a"b\\c\n'}
+    changed |= {r"a\N{LINE FEED}b": "a\nb", r"\N{dc1}\N{SP}": "\x11 ", r"\xc2\N{NBSP}": "\xa0"}
     kept = ["Brél", r"bad\xff", "日本", "lone\\", r"AC\DC", r"cut\x4", r"\u65e5", " plain ", "", None]
     expected = [*changed.items(), *zip(kept, kept)]
     names = spark.createDataFrame(expected, "name string, expected string")
@@ -149,6 +154,13 @@ def test_lookup_files_equal_a_plain_csv_reader(spark, data_dir):
     assert_rows(loaded, expected)
 
 
+def test_only_decimal_spellings_are_numbers(spark):
+    spellings = {"7f": None, "12d": None, "0x1p3": None, "7": 7.0, "-.5": -0.5, " 2e1 ": 20.0}
+    content = "text,number\n" + "".join(f"{text},{text}\n" for text in spellings)
+    records = parse_csv_contents(frame(spark, "lookup_files", [{"content": content}]), columns("text string, n double"))
+    assert_rows(records.select("text", "n"), spellings.items())
+
+
 def test_files_on_disk_are_read_like_their_contents(spark, data_dir, tmp_path):
     files = [file for file in source_rows(data_dir, "lookup_files") if file["lookup_name"] == "songs"]
     for file in files:
@@ -186,6 +198,18 @@ def test_bronze_keeps_one_whole_row_per_event(spark, warehouse):
         assert_rows(warehouse.table(bronze.bronze_table(topic)).read(), frame(spark, topic.name, [first]))
 
 
+def test_a_slow_backfill_reaches_bronze_after_the_mark_has_passed_it(spark, warehouse):
+    def merge():
+        return bronze.merge_into_bronze(warehouse, LISTENS, *StoredTables(warehouse).for_load(LISTENS.name, 0))
+
+    staging = warehouse.table(tables.staging_table(LISTENS))
+    for name, stamped in (("quick", at(9)), ("slow", at(8))):
+        staging.deliver(frame(spark, LISTENS.name, [event(stamped)]), name)
+        assert merge()
+    assert not merge()
+    assert_rows(warehouse.table(bronze.bronze_table(LISTENS)).read().select("ts"), [(at(8),), (at(9),)])
+
+
 def test_a_merge_adds_late_events_to_their_date_and_touches_no_stored_file(spark, warehouse):
     table = warehouse.table(bronze.bronze_table(PAGE_VIEWS))
     early = [event(at(1)), event(at(2))]

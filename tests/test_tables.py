@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, settings, stored_files
+from tests.compare import assert_rows, settings, stored_files, through_crashes, unreadable
 from tests.rows import at
 from tunelake import files
-from tunelake.execution import materialize, side_by_side
+from tunelake.execution import materialize, release, side_by_side
 from tunelake.schemas import columns
 from tunelake.session import configure
-from tunelake.sinks.tables import WHOLE, TableSpec, by_date, by_hash, by_month
+from tunelake.sinks.changes import ChangeTable, FoldedSpec, KeyedSpec
+from tunelake.sinks.tables import WHOLE, Table, TableSpec, by_date, by_hash, by_month
 
 COLUMNS = "id int, ts timestamp, note string"
 LAYOUTS = {"whole": WHOLE, "date": by_date("ts"), "month": by_month("ts"), "hash": by_hash("id")}
@@ -48,21 +49,88 @@ def test_a_failed_replacement_keeps_the_former_rows(warehouse, rows, layout):
     assert_rows(table.read(), STORED)
 
 
-@pytest.mark.parametrize("layout", ["date", "hash"])
+def keyed(warehouse, rows, layout="date"):
+    table = warehouse.table(KeyedSpec("test", "notes", columns(COLUMNS), LAYOUTS[layout], key=("id", "ts")))
+    table.upsert(rows(STORED))
+    return table
+
+
+@pytest.mark.parametrize("layout", ["whole", "date", "hash"])
 def test_an_upsert_matches_null_keys_and_can_be_repeated(warehouse, rows, layout):
-    table = stocked(warehouse, rows, layout)
+    table = keyed(warehouse, rows, layout)
     changes = [(None, None, "changed"), (3, at(2), "new")]
     for offered in (changes, changes, []):
-        table.upsert(rows(offered), ["id", "ts"])
+        table.upsert(rows(offered))
         assert_rows(table.read(), STORED[:2] + changes)
 
 
-def test_replacing_keys_can_remove_rows_and_rewrites_only_their_partitions(warehouse, rows):
-    table = stocked(warehouse, rows, "date")
+def test_an_upsert_neither_reads_nor_rewrites_a_stored_file(spark, warehouse):
+    table = warehouse.table(KeyedSpec("test", "users", columns("id bigint, level string"), key=("id",)))
+    table.upsert(spark.range(500_000).withColumn("level", F.lit("free")))
+    with unreadable(before := stored_files(table)):
+        table.upsert(spark.range(40).withColumn("level", F.lit("paid")))
+    assert len(stored_files(table) ^ before) == 1
+    assert_rows(table.read().groupBy("level").count(), [("free", 499_960), ("paid", 40)])
+
+
+def test_replacing_keys_can_remove_rows_and_touches_only_their_partitions(warehouse, rows):
+    table = keyed(warehouse, rows)
     before = stored_files(table)
-    table.replace_keys(rows(STORED[:1]).select("ts"), rows([]))
+    table.replace_keys(rows(STORED[:1]), rows([]))
+    assert_rows(table.read(), STORED[1:])
+    assert {file.parts[-3] for file in before ^ stored_files(table)} == {"event_date=2025-01-01"}
+
+
+def test_versions_are_merged_without_bringing_removed_rows_back(warehouse, rows):
+    table = keyed(warehouse, rows, "whole")
+    table.replace_keys(rows(STORED[:1]), rows([]))
+    for note in "xy":
+        table.upsert(rows([(2, at(2), note)]))
+    assert through_crashes(table.compact) == 4
+    assert len({file.parent for file in stored_files(table)}) == 2
+    assert_rows(table.read(), [(2, at(2), "y"), STORED[2]])
+    table.replace(rows(STORED[:1]))
+    assert_rows(table.read(), STORED[:1])
+
+
+def test_a_replayed_update_counts_once_while_versions_merge_by_themselves(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(ChangeTable, "max_versions", 3)
+    spec = FoldedSpec("test", "total", columns("id bigint"), fold=lambda rows: rows.selectExpr("sum(id) AS id"))
+    table = warehouse.table(spec)
+    for batch in (1, 2, 3, 4, 4, 5):
+        table.merge(spark.range(batch, batch + 1), f"batch-{batch}")
+    assert_rows(table.read(), [(15,)])
+    assert len({file.parent for file in stored_files(table)}) == 3
+
+
+def test_a_rewrite_shows_all_or_nothing_wherever_it_dies(warehouse, rows, monkeypatch):
+    def lose_the_partition(table, root, partition):
+        table._write_empty(partition, "overwrite")
+        raise OSError("planned")
+
+    table = stocked(warehouse, rows, "date")
+    with pytest.raises(Exception, match="planned"):
+        table.rewrite(table.partitions(), lambda stored: stored.where("if(id = 2, raise_error('planned'), true)"))
+    assert_rows(table.read(), STORED)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="planned"):
+        patch.setattr(Table, "_copy_partition", lose_the_partition)
+        table.rewrite(table.partitions(), lambda stored: stored.where("note <> 'a'"))
+    assert_rows(table.read(), STORED[1:])
+    table.recover()
     assert_rows(table.read(), STORED[1:])
-    assert {file.parent.name for file in before ^ stored_files(table)} == {"event_date=2025-01-01"}
+    assert not list(Path(f"{table.path}.rewrites").iterdir())
+
+
+def test_a_rewrite_gives_way_to_a_delivery_that_reaches_its_partition(warehouse, rows):
+    def deliver_meanwhile(stored):
+        table.deliver(rows(STORED), "late")
+        return stored
+
+    table = warehouse.table(TableSpec("test", "notes", columns(COLUMNS), by_date("ts"), delivered=True))
+    table.deliver(rows(STORED), "first")
+    with pytest.raises(RuntimeError, match="another job"):
+        table.rewrite(table.partitions(), deliver_meanwhile)
+    assert_rows(table.read(), STORED * 2)
 
 
 def test_an_append_does_not_adopt_the_finished_tasks_of_a_killed_application(warehouse, rows):
@@ -93,6 +161,15 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark):
 def test_an_existing_folder_is_never_taken_for_scratch_space(spark, tmp_path):
     with pytest.raises(FileExistsError):
         files.make_temporary(spark, str(tmp_path))
+    files.remove_own(spark, str(tmp_path))
+    assert tmp_path.is_dir()
+
+
+def test_released_scratch_space_is_free_at_once(spark):
+    stored = materialize(spark.range(1, numPartitions=1))
+    (file,) = stored.inputFiles()
+    release(stored)
+    assert not files.exists(spark, file)
 
 
 def test_actions_side_by_side_all_finish_even_if_one_fails(spark):

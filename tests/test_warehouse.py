@@ -10,10 +10,22 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_defined, assert_rows, connect, defined_rows, source_rows, stored_files, substitute
+from tests.compare import (
+    assert_defined,
+    assert_rows,
+    connect,
+    defined_rows,
+    source_rows,
+    stored_files,
+    substitute,
+    through_crashes,
+    unreadable,
+)
 from tests.rows import at, event, frame, star_sources
 from tunelake.plans.quality.star import key_integrity
+from tunelake.plans.staging.tables import staging_table
 from tunelake.plans.warehouse import dimensions, incremental, models, queries, users
+from tunelake.schemas import LISTENS
 from tunelake.sinks.tables import Table
 
 OPEN = date(9999, 12, 31)
@@ -69,6 +81,12 @@ def test_facts_of_a_dimension_that_was_rebuilt_alone_are_reported(spark):
     assert_rows(found.where("orphan_facts > 0").select("dimension", "orphan_facts"), [("dim_locations", 1)])
 
 
+def test_an_empty_dimension_is_reported(spark):
+    tables = computed(spark, [])
+    found = key_integrity(**{name: tables[name] for name in models.WIDE_STREAMS.inputs})
+    assert_rows(found.where("keys = 0"), [("dim_users", 0, 0, 0, 0, 0), ("dim_locations", 0, 0, 0, 0, 0)])
+
+
 def test_a_failed_model_keeps_its_table_and_stops_only_its_dependants(spark, warehouse):
     models.build_models(warehouse, star_sources(spark, [event(at(1))]))
 
@@ -143,6 +161,25 @@ def test_a_load_that_dies_before_its_mark_can_be_run_again_with_more_rows(spark,
     assert_intraday_equals_a_full_build(warehouse, update(third))
 
 
+def test_a_load_survives_a_crash_after_each_write(spark, warehouse):
+    first, second = (computed(spark, plays) for plays in accumulate(LOADS[:2]))
+    incremental.update_facts(warehouse, first["listen_events"], first)
+    assert through_crashes(lambda: incremental.update_facts(warehouse, second["listen_events"], second)) >= 4
+    assert_intraday_equals_a_full_build(warehouse, second)
+
+
+def test_a_stray_old_play_opens_only_the_days_of_its_own_user(spark, warehouse):
+    history = [event(at(2)), *(event(at(number), user_id=2) for number in (3, 4))]
+    load = [event(at(1), level="paid", processed_time=at(9)), event(at(9), user_id=2)]
+    staging, tables = warehouse.table(staging_table(LISTENS)), computed(spark, history + load)
+    staging.deliver(frame(spark, LISTENS.name, history), "history")
+    incremental.update_facts(warehouse, staging.read(), tables, staging.receipts())
+    staging.deliver(frame(spark, LISTENS.name, load), "load")
+    with unreadable(file for file in stored_files(staging) if {"day=3", "day=4"} & set(file.parts)):
+        incremental.update_facts(warehouse, staging.read(), tables, staging.receipts())
+    assert_intraday_equals_a_full_build(warehouse, tables)
+
+
 def test_one_users_late_play_does_not_restate_the_past_of_others(spark, warehouse):
     history = [event(at(1)), event(at(2), user_id=2), event(at(3), user_id=2)]
     load = [event(at(1, 5), processed_time=at(9)), event(at(9), user_id=2)]
@@ -150,5 +187,5 @@ def test_one_users_late_play_does_not_restate_the_past_of_others(spark, warehous
     for plays in (history, history + load):
         incremental.update_facts(warehouse, frame(spark, "listen_events", plays), computed(spark, []))
         snapshots.append(stored_files(warehouse.table(incremental.FACTS)))
-    rewritten = {file.parent.name for file in snapshots[0] ^ snapshots[1]}
+    rewritten = {file.parts[-3] for file in snapshots[0] ^ snapshots[1]}
     assert rewritten == {"event_date=2025-01-01", "event_date=2025-01-09"}

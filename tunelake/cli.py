@@ -12,13 +12,13 @@ from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tunelake import catalog
 from tunelake.plans.dashboard import estimates
 from tunelake.plans.learning import churn, forecast, recommender
-from tunelake.plans.loads import settled
 from tunelake.plans.reports import REPORTS, run_report
-from tunelake.plans.staging import bronze, lookups, tables
+from tunelake.plans.staging import bronze, compaction, landing, lookups, tables
 from tunelake.plans.staging.quarantine import quarantine
 from tunelake.plans.stored import EVENT_LAYERS, StoredTables
 from tunelake.plans.warehouse import incremental, models
@@ -29,10 +29,11 @@ from tunelake.sources.csv_files import read_csv_files
 from tunelake.sources.messages import MessageSource, message_source
 from tunelake.streaming.end_to_end import messages_to_panels
 from tunelake.streaming.health import recording_health
-from tunelake.streaming.ingest import SINKS, IngestAndDiscard, run_ingest
+from tunelake.streaming.ingest import SINKS, IngestAndDiscard, IngestToTables, compact_every, run_ingest
 from tunelake.streaming.job import CHECKPOINT_INTERVAL
 from tunelake.streaming.live import LIVE_JOBS, start_live_job
 from tunelake.streaming.metrics import LatestMetrics
+from tunelake.streaming.offsets import COMMITS, DEFAULT_GROUP, ConsumerGroup
 from tunelake.streaming.recommendations import prepare_serving
 
 # What can be trained, by which function and from which stored tables.
@@ -76,15 +77,37 @@ def _load(args: Namespace) -> None:
 def _ingest(args: Namespace) -> None:
     """Stream the three event topics into the staging tables, a database or nowhere."""
     warehouse, source = _warehouse(args), _source(args)
+    after_batch = [ConsumerGroup(warehouse, source, args.group).commit] if args.group else []
+    if args.compact_every and issubclass(SINKS[args.sink], IngestToTables):
+        after_batch.append(compact_every(warehouse, args.compact_every))
     with recording_health(warehouse, source, args.sink) if args.record_health else nullcontext():
-        run_ingest(warehouse, source, args.sink, args.interval)
+        run_ingest(warehouse, source, args.sink, args.interval, after_batch=after_batch)
+
+
+def _offsets(args: Namespace) -> DataFrame:
+    """Show the offsets that ingest has committed, whether or not it is running."""
+    return _warehouse(args).table(COMMITS).required().read()
+
+
+def _compact(args: Namespace) -> None:
+    """Merge the small files of the staging tables' closed days."""
+    compaction.compact_staging(_warehouse(args), args.file_mb * 2**20)
+
+
+def _restage(args: Namespace) -> None:
+    """Parse the landed messages of a range of arrival times anew, and replace their staged rows."""
+    warehouse = _warehouse(args)
+    warehouse.table(landing.RAW_MESSAGES).required()
+    for name, kind in args.add_field:
+        tables.add_field(warehouse, name, kind)
+    landing.restage(warehouse, *(F.lit(time.isoformat()).cast("timestamp") for time in (args.start, args.end)))
 
 
 def _backfill(args: Namespace) -> None:
     """Stage archived messages in one batch, and quarantine those that don't parse."""
     warehouse = _warehouse(args)
     messages = warehouse.spark.read.schema(ddl(MESSAGES)).parquet(args.path)
-    for topic in TOPICS:
+    for topic in tables.declared_topics(warehouse):
         tables.backfill(warehouse, messages, topic, args.name)
     quarantine(warehouse, messages)
 
@@ -97,7 +120,7 @@ def _dedup(args: Namespace) -> None:
         bronze.build_bronze(warehouse, staged)
     else:
         for topic in TOPICS:
-            bronze.merge_into_bronze(warehouse, topic, settled(staged[topic.name], args.settle))
+            bronze.merge_into_bronze(warehouse, topic, *staged.for_load(topic.name, args.settle))
             warehouse.table(bronze.bronze_table(topic)).create()
 
 
@@ -118,7 +141,8 @@ def _update(args: Namespace) -> None:
     """Bring the intraday user, location and fact tables up to the newest staged play."""
     warehouse = _warehouse(args)
     stored = StoredTables(warehouse, args.layer)
-    incremental.update_facts(warehouse, settled(stored["listen_events"], args.settle), stored)
+    plays, receipts = stored.for_load("listen_events", args.settle)
+    incremental.update_facts(warehouse, plays, stored, receipts)
 
 
 def _run(args: Namespace) -> DataFrame:
@@ -232,8 +256,18 @@ def _parser() -> ArgumentParser:
     load.add_argument("lookup", choices=lookups.LOOKUPS)
     load.add_argument("path", help="a CSV file, a folder of them or a pattern")
     ingest = add(_ingest, "warehouse", "source", "pace")
-    ingest.add_argument("--sink", choices=SINKS, default="tables")
+    ingest.add_argument("--sink", choices=SINKS, default="landing", help="landing is tables plus the raw messages")
+    ingest.add_argument("--group", nargs="?", const=DEFAULT_GROUP, help="commit offsets under a group (%(const)s)")
+    ingest.add_argument("--compact-every", type=int, default=2160, metavar="BATCHES", help="0 for never (%(default)s)")
     ingest.add_argument("--record-health", action="store_true", help="store the job's rates and lag as samples")
+    add(_offsets, "warehouse", "rows")
+    add(_compact, "warehouse").add_argument("--file-mb", type=int, default=128, help="target file size (%(default)s)")
+    restage = add(_restage, "warehouse")
+    restage.add_argument("start", type=datetime.datetime.fromisoformat, help="first arrival time, by default in UTC")
+    restage.add_argument("end", type=datetime.datetime.fromisoformat, help="first arrival time that is left out")
+    restage.add_argument(
+        "--add-field", type=_setting, action="append", default=[], metavar="NAME=TYPE", help="declare a column first"
+    )
     backfill = add(_backfill, "warehouse")
     backfill.add_argument("path", help="Parquet files of broker records")
     backfill.add_argument("--name", required=True, help="running the same name again adds nothing twice")

@@ -51,7 +51,7 @@ def release(*stored: DataFrame) -> None:
     """Free the scratch space of results of :func:`materialize` that nothing will read again."""
     for rows in stored:
         if (folder := _materialized.pop(rows, None)) is not None:
-            files.remove_temporary(rows.sparkSession, folder)
+            files.remove_own(rows.sparkSession, folder)
 
 
 def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

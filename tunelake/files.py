@@ -1,12 +1,20 @@
-"""Folder look-ups on any file system that Spark can read."""
+"""Folders and small notes on any file system that Spark can read."""
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
+_made_here: set[str] = set()
+
+
+def _java(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -15,26 +23,54 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def subfolders(spark: SparkSession, path: str) -> set[str]:
-    """Names of the folders directly below ``path``; none if it is missing."""
-    file_system, location = _resolve(spark, path)
-    if not file_system.exists(location):
+def find(spark: SparkSession, folder: str, pattern: str) -> set[str]:
+    """The paths below ``folder`` that match a glob pattern, relative to it. They leave the JVM in one piece."""
+    file_system, location = _resolve(spark, folder)
+    found = file_system.globStatus(location.suffix(f"/{pattern}"))
+    if not found:
         return set()
-    return {entry.getPath().getName() for entry in file_system.listStatus(location) if entry.isDirectory()}
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    listed = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+    return set(f",{listed}".split(f",{file_system.makeQualified(location).toString()}/")[1:])
 
 
-def make_temporary(spark: SparkSession, path: str) -> str:
-    """Make a folder that is removed when the application ends. An existing one is never adopted."""
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file, which appears whole or not at all."""
+    folder, _, name = path.rpartition("/")
+    (file_system, draft), (_, final) = _resolve(spark, f"{folder}/.{name}.draft"), _resolve(spark, path)
+    with closing(file_system.create(draft)) as stream:
+        stream.write(text.encode())
+    if not file_system.rename(draft, final):
+        raise OSError(f"{path} could not be written")
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder that :func:`remove_own` may remove. An existing one is never adopted."""
     file_system, location = _resolve(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
+    _made_here.add(path)
+    return path
+
+
+def make_temporary(spark: SparkSession, path: str) -> str:
+    """Make a folder that is removed when the application ends, if not before."""
+    file_system, location = _resolve(spark, make_folder(spark, path))
     file_system.deleteOnExit(location)
     return path
 
 
-def remove_temporary(spark: SparkSession, path: str) -> None:
-    """Remove a folder of :func:`make_temporary` ahead of time. Any other path is left alone."""
-    file_system, location = _resolve(spark, path)
-    if file_system.cancelDeleteOnExit(location):
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this very run has made. Any other path is left alone."""
+    if path in _made_here:
+        _made_here.remove(path)
+        file_system, location = _resolve(spark, path)
+        file_system.cancelDeleteOnExit(location)
         file_system.delete(location, True)

@@ -52,6 +52,15 @@ def missing_from(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataF
     return _filter_by(rows, other, key, "left_anti")
 
 
+def unseen(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """:func:`missing_from` for few rows and many stored ones.
+
+    Stored keys are first narrowed to those on offer, so that a small load is broadcast against them
+    and they are never shuffled.
+    """
+    return missing_from(rows, matching(stored.select(*key), rows, key), key)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to an aggregate on its grouping key in such a way that hot keys can be split.
 

@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name
 from tunelake.schemas import columns
-from tunelake.sinks.tables import TableSpec, Warehouse, by_month
+from tunelake.sinks.changes import KeyedSpec
+from tunelake.sinks.tables import Warehouse, by_month
 
 # HyperLogLog sketches with 2**13 registers: a standard error near 1%, at most about 4 KB each.
 SKETCH_BITS = 13
 
-USER_SKETCHES = TableSpec(
+USER_SKETCHES = KeyedSpec(
     "analytics",
     "daily_user_sketches",
     columns("event_date date, level string, page_views bigint, sketch binary"),
     by_month("event_date"),
+    key=("event_date",),
 )
 
 
@@ -41,7 +43,7 @@ def store_user_sketches(warehouse: Warehouse, page_view_events: DataFrame) -> No
         .groupBy(F.to_date("ts").alias("event_date"), "level")
         .agg(F.count("*").alias("page_views"), _user_sketch().alias("sketch"))
     )
-    warehouse.table(USER_SKETCHES).upsert(sketches, ["event_date"])
+    warehouse.table(USER_SKETCHES).upsert(sketches)
 
 
 def roll_up_users(sketches: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ from tunelake.operators.ranking import top_per_key
 from tunelake.plans.learning.scores import report_scores
 from tunelake.plans.warehouse.facts import with_catalogue_names
 from tunelake.schemas import columns
-from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
+from tunelake.sinks.changes import KeyedSpec
+from tunelake.sinks.tables import Warehouse
 
 LIST_LENGTH = 10
 TASTES = range(8)
@@ -35,8 +36,8 @@ PASSES = 5
 # How many listens of the general public are mixed into each taste's artists and songs.
 ARTIST_SMOOTHING, SONG_SMOOTHING = 300, 1000
 
-RECOMMENDATIONS = TableSpec(
-    "serving", "recommendations", columns("user_id bigint, rank int, song_id string, score double"), by_hash("user_id")
+RECOMMENDATIONS = KeyedSpec(
+    "serving", "recommendations", columns("user_id bigint, rank int, song_id string, score double"), key=("user_id",)
 )
 
 

@@ -2,55 +2,78 @@
 
 from __future__ import annotations
 
+import datetime
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.functions.clock import SECOND, instant
 from tunelake.operators.combine import single_row
 from tunelake.schemas import columns
-from tunelake.sinks.tables import Table, TableSpec, Warehouse
+from tunelake.sinks.tables import Table, TableSpec, Warehouse, partition_date
 
 
 @dataclass(frozen=True)
 class Load:
-    """The ``new`` rows, all rows staged ``so_far`` including them, and the new rows' ``earliest`` event time."""
+    """The ``new`` rows, and all rows staged ``so_far`` including them."""
 
     new: DataFrame
     so_far: DataFrame
-    earliest: Column
 
 
 def settled(staged: DataFrame, seconds: float) -> DataFrame:
-    """The rows staged at least ``seconds`` ago.
-
-    Rows are stamped before their batch becomes visible. While ingest runs, a load must stay further
-    behind than a batch takes, or its mark could pass rows that it hasn't seen.
-    """
+    """The rows staged at least ``seconds`` ago. Staying behind running writes spares a load repeating itself."""
     return staged.where(F.col("processed_time") <= instant(int((time.time() - seconds) * SECOND)))
 
 
-def above_mark(staged: DataFrame, marked: Table) -> DataFrame:
-    """The rows staged after the greatest ``processed_time`` in a table. The mark reaches the scan as a literal."""
-    mark = marked.scan().agg(F.unix_micros(F.max("processed_time"))).first()[0] if marked.exists() else None
+def high_water_mark(marked: Table) -> int | None:
+    """The greatest ``processed_time`` in a table, in microseconds."""
+    return _latest(marked.scan()) if marked.exists() else None
+
+
+def staged_after(staged: DataFrame, mark: int | None) -> DataFrame:
+    """The mark reaches the scan as a literal."""
     return staged if mark is None else staged.where(F.col("processed_time") > instant(mark))
 
 
-def run_load(warehouse: Warehouse, job: str, staged: DataFrame, apply: Callable[[Load], None]) -> bool:
+def on_days(staged: DataFrame, days: Iterable[datetime.date | str | None]) -> DataFrame:
+    """The events of some days and those without a day. The filter is on the partition columns alone."""
+    day = F.make_date("year", "month", "day")
+    return staged.where(day.isNull() | day.cast("string").isin([str(wanted) for wanted in days if wanted]))
+
+
+def run_load(
+    warehouse: Warehouse, job: str, staged: DataFrame, apply: Callable[[Load], None], receipts: DataFrame | None = None
+) -> bool:
     """Give ``apply`` the rows above the job's mark, if any, and tell whether there were some.
 
-    The mark rises only afterwards. An interrupted load is therefore offered again, so ``apply``
-    must be safe to repeat.
+    Rows are stamped when their write begins, so a slow delivery may appear after the mark has passed it.
+    Given the table's ``receipts``, listed before ``staged`` was, the job notes which deliveries it has
+    consumed and goes back to the beginning of any other, and it looks for new rows only where deliveries
+    have put some. All this is noted only afterwards, so an interrupted load is offered again, and
+    ``apply`` must be safe to repeat.
     """
     marks = warehouse.table(TableSpec("control", f"{job}_mark", columns("processed_time timestamp")))
-    pending = above_mark(staged, marks)
-    mark, earliest = pending.agg(F.unix_micros(F.max("processed_time")), F.unix_micros(F.min("ts"))).first()
-    if mark is None:
+    consumed = warehouse.table(TableSpec("control", f"{job}_deliveries", columns("delivery string")))
+    start, pending = high_water_mark(marks), staged
+    if receipts is not None and start is not None:
+        waiting = receipts.join(consumed.read(), "delivery", "left_anti")
+        start = waiting.agg(F.least(F.min("earliest") - 1, F.lit(start))).first()[0]
+        reached = receipts.where(F.col("latest") > start).select(F.explode("partitions")).distinct()
+        pending = on_days(staged, (partition_date(name) for (name,) in reached.collect()))
+    pending = staged_after(pending, start)
+    if (mark := _latest(pending)) is None:
         return False
     in_load = F.col("processed_time") <= instant(mark)
-    apply(Load(pending.where(in_load), staged.where(in_load), instant(earliest)))
+    apply(Load(pending.where(in_load), staged.where(in_load)))
     marks.replace(single_row(warehouse.spark, processed_time=instant(mark)))
+    if receipts is not None:
+        consumed.replace(receipts)
     return True
+
+
+def _latest(rows: DataFrame) -> int | None:
+    return rows.agg(F.unix_micros(F.max("processed_time"))).first()[0]

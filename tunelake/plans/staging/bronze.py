@@ -6,10 +6,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tunelake.execution import concurrently
 from tunelake.operators.ranking import first_per_key
-from tunelake.plans.loads import run_load
+from tunelake.plans.loads import Load, run_load
 from tunelake.schemas import EVENT_KEY, TOPICS, Topic, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 
@@ -17,33 +18,43 @@ from tunelake.sinks.tables import TableSpec, Warehouse, by_date
 FIRST_STAGED = ("processed_time", "level")
 FIRST_SENT = ("broker_ts", "partition_id", "msg_offset")
 
+# A date is spread over one task in so many, which is also its number of files.
+_TASKS_PER_BUCKET = 8
+
 
 def bronze_table(topic: Topic) -> TableSpec:
     return TableSpec("bronze", topic.name, topic.staged, by_date("ts"))
 
 
 def counted_bronze_table(topic: Topic) -> TableSpec:
-    """The same table with the number of ``copies``, which only a full build knows."""
-    return replace(bronze_table(topic), columns=topic.staged | columns("copies bigint"))
+    """The same table with its date and the number of ``copies``, which only a full build knows."""
+    return replace(bronze_table(topic), columns=topic.staged | columns("copies bigint, event_date date"))
 
 
 def build_bronze(warehouse: Warehouse, staged: Mapping[str, DataFrame], order: Sequence[str] = FIRST_STAGED) -> None:
-    """Replace each topic's bronze table with the first copy of every event."""
+    """Replace each topic's bronze table with the first copy of every event.
+
+    Rows are shuffled and sorted once, by date and a bucket of the event key, and written from there.
+    """
+    buckets = max(int(warehouse.spark.conf.get("spark.sql.shuffle.partitions")) // _TASKS_PER_BUCKET, 1)
+    place = {"event_date": F.to_date("ts"), "bucket": F.pmod(F.xxhash64(*EVENT_KEY), F.lit(buckets))}
 
     def build(topic: Topic) -> None:
-        warehouse.table(counted_bronze_table(topic)).replace(first_per_key(staged[topic.name], EVENT_KEY, order))
+        placed = staged[topic.name].withColumns(place).repartition(*place)
+        firsts = first_per_key(placed, [*place, *EVENT_KEY], order)
+        warehouse.table(counted_bronze_table(topic)).replace(firsts, gather=False)
 
     concurrently(warehouse.spark, build, TOPICS)
 
 
-def insert_first_arrivals(warehouse: Warehouse, topic: Topic, rows: DataFrame) -> None:
-    """Add the events that the bronze table lacks, checking only the dates that occur in ``rows``."""
-    firsts = first_per_key(rows, EVENT_KEY, [*FIRST_STAGED, *topic.repaired])
-    warehouse.table(bronze_table(topic)).insert_missing(firsts, EVENT_KEY)
+def first_arrivals(rows: DataFrame, topic: Topic) -> DataFrame:
+    return first_per_key(rows, EVENT_KEY, [*FIRST_STAGED, *topic.repaired])
+
+
+def merge_into_bronze(warehouse: Warehouse, topic: Topic, staged: DataFrame, receipts: DataFrame | None = None) -> bool:
+    """Insert the unseen events among the rows staged since the last merge, checking only their own dates."""
 
+    def insert(load: Load) -> None:
+        warehouse.table(bronze_table(topic)).insert_missing(first_arrivals(load.new, topic), EVENT_KEY)
 
-def merge_into_bronze(warehouse: Warehouse, topic: Topic, staged: DataFrame) -> bool:
-    """Insert the unseen events among the rows staged since the last merge. Late ones reach their own date."""
-    return run_load(
-        warehouse, f"bronze_{topic.name}", staged, lambda load: insert_first_arrivals(warehouse, topic, load.new)
-    )
+    return run_load(warehouse, f"bronze_{topic.name}", staged, insert, receipts)

@@ -7,19 +7,19 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import concurrently
 from tunelake.operators.combine import stack, stack_topics
-from tunelake.plans.staging import bronze, lookups, tables
+from tunelake.plans.staging import bronze, compaction, lookups, tables
 from tunelake.plans.staging.quarantine import QUARANTINE, quarantine
 from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, PAGE_VIEWS, TOPICS, TOPIC_NAMES, Topic
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.csv_files import parse_csv_contents
-from tunelake.sources.replay import growing_snapshots
+from tunelake.sources.replay import growing_snapshots, time_ranges
 from tunelake.sources.tables import read_table, read_tables
 
 
 def _stage(spark: SparkSession, data_dir: str, topic: Topic) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     tables.backfill(warehouse, read_table(spark, data_dir, "topic_messages"), topic, "archive")
-    staged = warehouse.table(tables.landing_table(topic)).read()
+    staged = warehouse.table(tables.ingested_table(topic)).read()
     return staged.select("partition_id", "msg_offset", *topic.fields, "ts_ms", *DERIVED)
 
 
@@ -51,6 +51,30 @@ def create_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.describe_staging(warehouse)
 
 
+def compact_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill staging in four loads, compact it on the way, replay the first load, and describe each day's files."""
+    warehouse = Warehouse.scratch(spark)
+    tables.set_up_staging(warehouse)
+    events = {topic: read_table(spark, data_dir, topic.name) for topic in TOPICS}
+    loads = {topic: list(enumerate(time_ranges(rows, "processed_time", 4))) for topic, rows in events.items()}
+
+    def deliver(chosen: slice) -> None:
+        def deliver_topic(topic: Topic) -> None:
+            for number, (start, end) in loads[topic][chosen]:
+                rows = events[topic].where((F.col("processed_time") >= start) & (F.col("processed_time") < end))
+                warehouse.table(tables.staging_table(topic)).deliver(rows, f"load-{number}")
+
+        concurrently(spark, deliver_topic, TOPICS)
+
+    deliver(slice(0, 3))
+    compaction.compact_staging(warehouse)
+    deliver(slice(3, 4))
+    compaction.compact_staging(warehouse)
+    compaction.compact_staging(warehouse)
+    deliver(slice(0, 1))
+    return compaction.describe_partitions(warehouse)
+
+
 def repair_artist_song_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write repaired copies of the plays and page views, and list what the repair does to every name."""
     warehouse = Warehouse.scratch(spark)

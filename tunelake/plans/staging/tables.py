@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.execution import concurrently
+from tunelake.functions.payloads import FIELD_TYPES
 from tunelake.functions.text import repair_text
-from tunelake.operators.combine import stack, stack_topics
+from tunelake.operators.combine import single_row, stack, stack_topics
 from tunelake.plans.staging.parsing import repair_names, stage_events
-from tunelake.schemas import DERIVED, PROVENANCE, TOPICS, Topic
+from tunelake.schemas import DERIVED, MESSAGES, PROVENANCE, TOPICS, Topic, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_value
 
+# The deliveries that hold rows after they were merged, and after they were parsed anew.
+COMPACTED, RESTAGED = "compacted", "restaged"
+
+ADDED_FIELDS = TableSpec("control", "added_fields", columns("name string, kind string"))
+
 
 def staging_table(topic: Topic) -> TableSpec:
     """A topic's staging table as the warehouse models see it."""
@@ -21,7 +28,7 @@ def staging_table(topic: Topic) -> TableSpec:
     return TableSpec("staging", topic.name, topic.staged, by_day, delivered=True)
 
 
-def landing_table(topic: Topic) -> TableSpec:
+def ingested_table(topic: Topic) -> TableSpec:
     """The same table together with the columns in which ingest notes each row's message."""
     return replace(staging_table(topic), columns=topic.fields | PROVENANCE | DERIVED)
 
@@ -36,9 +43,33 @@ def set_up_staging(warehouse: Warehouse) -> None:
     concurrently(warehouse.spark, lambda table: table.create(), missing)
 
 
-def read_landed(warehouse: Warehouse) -> DataFrame:
+def declared_topics(warehouse: Warehouse) -> tuple[Topic, ...]:
+    """The topics with the fields that this warehouse has added to them."""
+    table = warehouse.table(ADDED_FIELDS)
+    if not table.exists():
+        return TOPICS
+    added = dict(sorted(table.read().collect()))
+    return tuple(replace(topic, fields=topic.fields | added) for topic in TOPICS)
+
+
+def add_field(warehouse: Warehouse, name: str, kind: str) -> None:
+    """Declare one more column of all staging tables, read from the payload like the others.
+
+    No file is touched: earlier rows read it as null until they are restaged. Jobs take it up when they start.
+    """
+    topics = declared_topics(warehouse)
+    if all(topic.fields.get(name) == kind for topic in topics):
+        return
+    taken = any(name in ingested_table(topic).columns | MESSAGES for topic in topics)
+    if taken or kind not in FIELD_TYPES or not re.fullmatch("[a-z][a-z0-9_]*", name):
+        raise ValueError(f"a new field needs an unused lower-case name and one of the types {', '.join(FIELD_TYPES)}")
+    warehouse.table(ADDED_FIELDS).append(single_row(warehouse.spark, name=name, kind=kind))
+
+
+def read_ingested(warehouse: Warehouse) -> DataFrame:
     """The rows of all three tables with their provenance, and the table's name in ``topic``."""
-    return stack_topics({topic.name: warehouse.table(landing_table(topic)).read() for topic in TOPICS})
+    topics = declared_topics(warehouse)
+    return stack_topics({topic.name: warehouse.table(ingested_table(topic)).read() for topic in topics})
 
 
 def describe_staging(warehouse: Warehouse) -> DataFrame:
@@ -58,7 +89,7 @@ def describe_staging(warehouse: Warehouse) -> DataFrame:
 
 def backfill(warehouse: Warehouse, messages: DataFrame, topic: Topic, name: str) -> None:
     """Stage a topic's archived messages. Running the backfill of that ``name`` again adds nothing twice."""
-    warehouse.table(landing_table(topic)).deliver(stage_events(messages, topic), f"backfill-{name}")
+    warehouse.table(ingested_table(topic)).deliver(stage_events(messages, topic), f"backfill-{name}")
 
 
 def write_repaired_copy(warehouse: Warehouse, staged: DataFrame, topic: Topic) -> None:

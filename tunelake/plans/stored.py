@@ -9,23 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.operators.combine import stack_topics
+from tunelake.plans.loads import settled
 from tunelake.plans.monitoring.series import METRIC_HISTORY
 from tunelake.plans.staging.bronze import bronze_table
+from tunelake.plans.staging.landing import RAW_MESSAGES
 from tunelake.plans.staging.lookups import LOOKUPS, lookup_table
 from tunelake.plans.staging.tables import staging_table
 from tunelake.plans.warehouse.models import FACT_STREAMS, MODELS, WIDE_STREAMS
 from tunelake.schemas import TOPICS, TOPIC_NAMES
-from tunelake.sinks.tables import Warehouse
+from tunelake.sinks.tables import Warehouse, partition_date
 
 # The layers that hold events: every row as it was staged, or one row per event.
 EVENT_LAYERS = {"staging": staging_table, "bronze": bronze_table}
 
+_BY_DAY = {*TOPIC_NAMES, FACT_STREAMS.name, WIDE_STREAMS.name, METRIC_HISTORY.name, RAW_MESSAGES.name}
+
 
 class StoredTables(Mapping[str, DataFrame]):
     """Tables are opened when asked for. The name ``events`` stands for the three event tables together.
 
     ``since`` and ``until`` are UTC dates, both included. They narrow the tables that are partitioned
-    by day, and no file of another day is read.
+    by day, and no folder of another day is listed.
     """
 
     def __init__(
@@ -36,27 +40,32 @@ class StoredTables(Mapping[str, DataFrame]):
         until: datetime.date | None = None,
     ):
         events = map(EVENT_LAYERS[layer], TOPICS)
-        specs = [*events, *map(lookup_table, LOOKUPS), *(model.table for model in MODELS), METRIC_HISTORY]
+        models = (model.table for model in MODELS)
+        specs = [*events, *map(lookup_table, LOOKUPS), *models, METRIC_HISTORY, RAW_MESSAGES]
         self._tables = {spec.name: warehouse.table(spec) for spec in specs}
         self._since, self._until = since, until
-        self._days = {
-            **dict.fromkeys(TOPIC_NAMES, "make_date(year, month, day)" if layer == "staging" else "event_date"),
-            FACT_STREAMS.name: "event_date",
-            WIDE_STREAMS.name: "event_date",
-            METRIC_HISTORY.name: "sample_date",
-        }
+        self._layer = layer
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "events":
             return stack_topics({topic: self[topic] for topic in TOPIC_NAMES})
         table = self._tables[name].required()
-        rows = table.scan()
-        if name in self._days and self._since:
-            rows = rows.where(F.expr(self._days[name]) >= self._since)
-        if name in self._days and self._until:
-            rows = rows.where(F.expr(self._days[name]) <= self._until)
+        narrowed = name in _BY_DAY and (self._since or self._until)
+        rows = table.scan(list(filter(self._is_wanted, table.partitions())) if narrowed else None)
+        if name in TOPIC_NAMES and self._layer == "bronze":
+            # Filters on the calendar columns then prune partitions, as they do in staging.
+            rows = rows.withColumns({part: F.expr(f"{part}(event_date)") for part in ("year", "month", "day")})
         return rows.select(*table.spec.columns)
 
+    def for_load(self, name: str, settle_seconds: float) -> tuple[DataFrame, DataFrame]:
+        """A table's settled rows, and the receipts of the deliveries that they are sure to include."""
+        receipts = self._tables[name].receipts()
+        return settled(self[name], settle_seconds), receipts
+
+    def _is_wanted(self, partition: str) -> bool:
+        day = partition_date(partition)
+        return day is not None and (self._since or day) <= day <= (self._until or day)
+
     def __iter__(self) -> Iterator[str]:
         return (name for name, table in self._tables.items() if table.exists())
 

@@ -2,71 +2,64 @@
 
 They live in their own schema, INTRADAY, so that a refresh never moves a table away from its mark.
 After every load each equals a full build over the plays staged so far. Yet a load takes up only the
-users who occur in it, and each of them only from their earliest new play on.
+users who occur in it, and each of them only from their earliest new play on. An index of the days on
+which each user played tells which partitions of staging that takes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import cached, materialize, side_by_side
-from tunelake.functions.clock import DAY, floor_time
-from tunelake.plans.loads import Load, above_mark, run_load
+from tunelake.execution import materialize_and_measure, release, side_by_side
+from tunelake.operators.combine import matching, missing_from
+from tunelake.plans.loads import Load, high_water_mark, on_days, run_load, staged_after
 from tunelake.plans.warehouse import dimensions, facts, users
-from tunelake.plans.warehouse.models import DIM_LOCATIONS, DIM_USERS, FACT_STREAMS, Model
-from tunelake.sinks.tables import Layout, TableSpec, Warehouse, by_date, by_hash
+from tunelake.plans.warehouse.models import DIM_LOCATIONS, DIM_USERS, FACT_STREAMS
+from tunelake.schemas import columns
+from tunelake.sinks.changes import FoldedSpec, KeyedSpec
+from tunelake.sinks.tables import TableSpec, Warehouse, by_month, by_value
 
+_USER_DAY = columns("user_id bigint, event_date date")
 
-def _intraday(model: Model, layout: Layout, **bookkeeping: str) -> TableSpec:
-    return replace(model.table, schema="intraday", columns=model.table.columns | bookkeeping, layout=layout)
 
+def _last_staged(places: DataFrame) -> DataFrame:
+    return places.groupBy(places.drop("processed_time").columns).agg(F.max("processed_time").alias("processed_time"))
 
-LOCATIONS = _intraday(DIM_LOCATIONS, by_hash("location_key"))
-USERS = _intraday(DIM_USERS, by_hash("user_id"), first_seen="timestamp")
-FACTS = _intraday(FACT_STREAMS, by_date("ts"), user_id="bigint")
 
-_PLACE = ("location_key", "city", "state_code", "state_name", "latitude", "longitude")
+LOCATIONS = FoldedSpec("intraday", DIM_LOCATIONS.name, DIM_LOCATIONS.table.columns, fold=_last_staged)
+USERS = KeyedSpec("intraday", DIM_USERS.name, DIM_USERS.table.columns | {"first_seen": "timestamp"}, key=("user_id",))
+FACTS = KeyedSpec(
+    "intraday",
+    FACT_STREAMS.name,
+    FACT_STREAMS.table.columns | _USER_DAY,
+    by_value(event_date="date"),
+    key=tuple(_USER_DAY),
+)
+ACTIVE_DAYS = TableSpec("intraday", "active_days", _USER_DAY, by_month("event_date"))
 
 
 def update_locations(warehouse: Warehouse, listen_events: DataFrame, state_codes: DataFrame) -> None:
     """Upsert the places of the plays staged after the dimension's own latest ``processed_time``."""
     table = warehouse.table(LOCATIONS)
-    table.upsert(dimensions.dim_locations(above_mark(listen_events, table), state_codes), _PLACE)
+    table.merge(dimensions.dim_locations(staged_after(listen_events, high_water_mark(table)), state_codes))
 
 
-def _affected_users(load: Load) -> DataFrame:
-    """Each ``affected`` user with the time ``since`` which their history may change; null if it can't."""
-    return materialize(load.new.groupBy(F.col("user_id").alias("affected")).agg(F.min("ts").alias("since")))
-
-
-def _of_affected(rows: DataFrame, affected: DataFrame, condition: Column) -> DataFrame:
-    return rows.join(affected, F.expr("user_id <=> affected") & condition, "left_semi")
-
-
-def _rewrite_histories(warehouse: Warehouse, load: Load, affected: DataFrame) -> None:
-    """Before a user's earliest new play, their stored rows stand for all their plays.
+def update_users(warehouse: Warehouse, listen_events: DataFrame, receipts: DataFrame | None = None) -> bool:
+    """Rewrite the history of the users who have newly staged plays, and tell whether there were any."""
 
-    Each such row is the first play of a run, and the plays in between decide nothing.
-    """
-    table = warehouse.table(USERS)
-    stored = table.read().withColumnRenamed("first_seen", "ts").select(*users.OBSERVED, F.lit(True).alias("stored"))
-    recent = load.so_far.where(F.col("ts") >= load.earliest).select(*users.OBSERVED, F.lit(False).alias("stored"))
-    plays = _of_affected(stored.union(recent), affected, F.expr("stored = coalesce(ts < since, true)"))
-    table.replace_keys(affected.selectExpr("affected AS user_id"), users.dim_users(plays))
+    def apply(load: Load) -> None:
+        with _Reach(warehouse, load) as reach:
+            reach.rewrite_histories()
 
+    return run_load(warehouse, USERS.name, listen_events, apply, receipts)
 
-def update_users(warehouse: Warehouse, listen_events: DataFrame) -> bool:
-    """Rewrite the history of the users who have newly staged plays, and tell whether there were any."""
-    return run_load(
-        warehouse, USERS.name, listen_events, lambda load: _rewrite_histories(warehouse, load, _affected_users(load))
-    )
 
-
-def update_facts(warehouse: Warehouse, listen_events: DataFrame, fixed: Mapping[str, DataFrame]) -> bool:
+def update_facts(
+    warehouse: Warehouse, listen_events: DataFrame, fixed: Mapping[str, DataFrame], receipts: DataFrame | None = None
+) -> bool:
     """Update the two dimensions, add the new plays' facts and restate those of the same users.
 
     ``fixed`` holds state_codes, dim_datetime, dim_artists and dim_songs. A play can move its user's
@@ -74,26 +67,64 @@ def update_facts(warehouse: Warehouse, listen_events: DataFrame, fixed: Mapping[
     """
 
     def apply(load: Load) -> None:
-        affected = _affected_users(load)
-        side_by_side(
-            warehouse.spark,
-            lambda: _rewrite_histories(warehouse, load, affected),
-            lambda: update_locations(warehouse, load.so_far, fixed["state_codes"]),
+        places = dimensions.dim_locations(load.new, fixed["state_codes"])
+        with _Reach(warehouse, load) as reach:
+            side_by_side(warehouse.spark, reach.rewrite_histories, lambda: warehouse.table(LOCATIONS).merge(places))
+            restated = facts.fact_streams(
+                reach.plays,
+                dim_datetime=fixed["dim_datetime"],
+                dim_users=warehouse.table(USERS).read(),
+                dim_locations=warehouse.table(LOCATIONS).read(),
+                dim_artists=fixed["dim_artists"],
+                dim_songs=fixed["dim_songs"],
+            )
+            warehouse.table(FACTS).upsert(restated.withColumn("event_date", F.to_date("ts")))
+
+    return run_load(warehouse, FACTS.name, listen_events, apply, receipts)
+
+
+class _Reach:
+    """What a load can change: its users, and their ``plays`` on its days and on all their later ones."""
+
+    def __init__(self, warehouse: Warehouse, load: Load):
+        self._warehouse = warehouse
+        new_days, seen = materialize_and_measure(
+            load.new.groupBy("user_id", F.to_date("ts").alias("event_date")).agg(F.min("ts").alias("since")),
+            earliest=F.unix_date(F.min("event_date")),
         )
-
-        def undated_or_from(start: Column | str) -> Column:
-            return F.isnull("ts") | (F.col("ts") >= floor_time(start, DAY))
-
-        plays = _of_affected(load.so_far.where(undated_or_from(load.earliest)), affected, undated_or_from("since"))
-        restated = facts.fact_streams(
-            plays,
-            dim_datetime=fixed["dim_datetime"],
-            dim_users=warehouse.table(USERS).read(),
-            dim_locations=warehouse.table(LOCATIONS).read(),
-            dim_artists=fixed["dim_artists"],
-            dim_songs=fixed["dim_songs"],
+        # Each user with the time since which their history may change; null if it can't.
+        self._affected = new_days.groupBy(F.col("user_id").alias("affected")).agg(F.min("since").alias("since"))
+
+        index = warehouse.table(ACTIVE_DAYS)
+        first_month = F.trunc(F.date_from_unix_date(F.lit(seen["earliest"])), "month")
+        recent = index.scan().where(F.col("month") >= first_month).select(*_USER_DAY)
+        known = self._of_affected(recent, F.col("event_date") >= F.to_date("since"))
+        unknown = missing_from(new_days.select(*_USER_DAY), known, _USER_DAY)
+        user_days, seen = materialize_and_measure(
+            known.withColumn("known", F.lit(True)).union(unknown.withColumn("known", F.lit(False))),
+            days=F.collect_set(F.col("event_date").cast("string")),
         )
-        with cached(plays.select("user_id", F.to_date("ts").alias("event_date")).distinct()) as user_days:
-            warehouse.table(FACTS).replace_keys(user_days, restated)
+        index.append(user_days.where("NOT known AND event_date IS NOT NULL"))
+
+        nearby = on_days(load.so_far, seen["days"]).withColumn("event_date", F.to_date("ts"))
+        self.plays = matching(nearby, user_days, _USER_DAY)
+        self._scratch = new_days, user_days
+
+    def __enter__(self) -> _Reach:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        release(*self._scratch)
+
+    def rewrite_histories(self) -> None:
+        """Before a user's earliest new play, their stored rows stand for all their plays.
+
+        Each such row is the first play of a run, and the plays in between decide nothing.
+        """
+        table = self._warehouse.table(USERS)
+        stored = table.read().withColumnRenamed("first_seen", "ts").select(*users.OBSERVED, F.lit(True).alias("stored"))
+        both = stored.union(self.plays.select(*users.OBSERVED, F.lit(False)))
+        table.upsert(users.dim_users(self._of_affected(both, F.expr("stored = coalesce(ts < since, true)"))))
 
-    return run_load(warehouse, FACTS.name, listen_events, apply)
+    def _of_affected(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return rows.join(self._affected.hint("rebalance"), F.expr("user_id <=> affected") & condition, "left_semi")

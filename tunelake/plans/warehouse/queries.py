@@ -20,6 +20,11 @@ def _build(spark: SparkSession, data_dir: str, layers: Sequence[Sequence[Model]]
     return models.build_models(Warehouse.scratch(spark), read_tables(spark, data_dir, *models.SOURCES), layers)
 
 
+def _as_staged(plays: DataFrame) -> DataFrame:
+    """Loads find plays by their calendar columns, which ingest derives from ``ts`` but a source table may lack."""
+    return plays.withColumns({part: F.expr(f"{part}(ts)") for part in ("year", "month", "day")})
+
+
 def dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the artist dimension."""
     return _build(spark, data_dir, [[models.DIM_ARTISTS]])["dim_artists"]
@@ -77,7 +82,7 @@ def dim_locations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_users_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the user dimension load by load, correcting past periods as late plays arrive."""
     warehouse = Warehouse.scratch(spark)
-    plays = read_table(spark, data_dir, "listen_events")
+    plays = _as_staged(read_table(spark, data_dir, "listen_events"))
     for staged in [*growing_snapshots(plays), plays]:
         incremental.update_users(warehouse, staged)
     return warehouse.table(incremental.USERS).read().select(*models.DIM_USERS.table.columns)
@@ -87,7 +92,7 @@ def fact_streams_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the fact table load by load, restating the facts whose user period changes."""
     warehouse = Warehouse.scratch(spark)
     fixed = with_dimensions(spark, data_dir, [models.DIM_DATETIME, models.DIM_ARTISTS, models.DIM_SONGS])
-    plays = fixed["listen_events"]
+    plays = _as_staged(fixed["listen_events"])
     for staged in [*growing_snapshots(plays), plays]:
         incremental.update_facts(warehouse, staged, fixed)
     return warehouse.table(incremental.FACTS).read().select(*models.FACT_STREAMS.table.columns)

@@ -1,27 +1,35 @@
 """Partitioned Parquet tables under ``<root>/<SCHEMA>/<table>``.
 
-Apart from the plain append, every way of writing here can be repeated after a failure. Rewrites use
-Spark's dynamic partition overwrite, which swaps new files in only once all tasks have succeeded, so
-a failed job leaves the former rows readable and a job may read the partitions that it replaces.
+Apart from the plain append, every way of writing here can be repeated after a failure, and stored
+files are only ever superseded through Spark's own overwrite. A table has one writer at a time, except
+that deliveries under different names may overlap. Two folders may lie beside it: ``<table>.receipts``
+notes the finished deliveries, and ``<table>.rewrites`` holds the new content of partitions for as long
+as they are being rewritten.
 """
 
 from __future__ import annotations
 
+import datetime
+import json
+import re
 import secrets
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunelake import files
-from tunelake.execution import cached, scratch_folder
-from tunelake.operators.combine import matching, missing_from
-from tunelake.schemas import Columns, ddl
+from tunelake.execution import cached, concurrently, scratch_folder
+from tunelake.operators.combine import unseen
+from tunelake.schemas import Columns, columns, ddl
 from tunelake.session import configure
 
+# A receipt names a delivery and, for events, its least and greatest processed_time in microseconds and its partitions.
+RECEIPT = columns("delivery string, earliest bigint, latest bigint, partitions array<string>")
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -53,14 +61,31 @@ def by_month(column: str) -> Layout:
     return (PartitionColumn("month", "date", f"trunc(`{column}`, 'month')"),)
 
 
-def by_hash(*columns: str, buckets: int = 8) -> Layout:
-    """For updated tables without a time axis. A bucket is the unit of rewriting; it may hold many files."""
-    return (PartitionColumn("bucket", "int", f"pmod(hash({', '.join(columns)}), {buckets})"),)
+def by_hour(column: str) -> Layout:
+    """For the tables in which live jobs look things up. Hours are counted from the epoch."""
+    return (PartitionColumn("epoch_hour", "bigint", f"floor(unix_seconds(`{column}`) / 3600)"),)
+
 
+def by_hash(*names: str, buckets: int = 8) -> Layout:
+    """For tables without a time axis that are read by key."""
+    return (PartitionColumn("bucket", "int", f"pmod(hash({', '.join(names)}), {buckets})"),)
 
-def by_value(**columns: str) -> Layout:
+
+def by_value(**declared: str) -> Layout:
     """Partition by declared columns, given as ``name=type``."""
-    return tuple(PartitionColumn(name, kind, f"`{name}`") for name, kind in columns.items())
+    return tuple(PartitionColumn(name, kind, f"`{name}`") for name, kind in declared.items())
+
+
+def partition_values(partition: str) -> list[str | None]:
+    """The values in a partition's name, as text."""
+    values = (level.partition("=")[2] for level in partition.split("/"))
+    return [None if value == _NULL_PARTITION else value for value in values]
+
+
+def partition_date(partition: str) -> datetime.date | None:
+    """The day of a partition by date, or by year, month and day."""
+    values = partition_values(partition)
+    return None if None in values else datetime.date(*map(int, "-".join(values).split("-")))
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,6 +102,9 @@ class TableSpec:
     layout: Layout = WHOLE
     delivered: bool = False
 
+    def open(self, spark: SparkSession, path: str) -> Table:
+        return Table(spark, path, self)
+
 
 class Warehouse:
     """The folder that holds all tables and the checkpoints of the jobs that fill them."""
@@ -91,7 +119,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, f"{self.root}/{spec.schema.upper()}/{spec.name}", spec)
+        return spec.open(self.spark, f"{self.root}/{spec.schema.upper()}/{spec.name}")
 
     def checkpoint(self, job: str) -> str:
         return f"{self.root}/checkpoints/{job}"
@@ -105,6 +133,7 @@ class Table:
         self._levels = {column.name: column.kind for column in spec.layout}
         if spec.delivered:
             self._levels["delivery"] = "string"
+        self._stored_columns = spec.columns | self._levels
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -129,15 +158,13 @@ class Table:
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {select} FROM parquet.`{self.path}`")
 
     def scan(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The rows with their partition columns. Given ``partitions``, no other folder is even listed."""
-        stored = self.spec.columns | self._levels
-        if partitions is None:
-            folders = [self.path] if self.exists() else []
-        else:
-            folders = [f"{self.path}/{name}" for name in self.partitions().intersection(partitions)]
-        if not folders:
-            return self._no_rows(stored)
-        return self.spark.read.schema(ddl(stored)).option("basePath", self.path).parquet(*folders)
+        """The rows with their partition columns. Given ``partitions``, no other partition is even listed."""
+        journal, rewritten = self._open_rewrite()
+        if journal is None:
+            return self._scan_folder(self.path, partitions)
+        wanted = self.partitions() if partitions is None else set(partitions)
+        unchanged = self._scan_folder(self.path, wanted - rewritten)
+        return unchanged.unionByName(self._scan_folder(f"{journal}/rows", wanted & rewritten))
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows with exactly the declared columns. A table that doesn't exist yet has none."""
@@ -145,84 +172,148 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The partitions that are stored."""
-
-        def descend(parents: set[str], level: PartitionColumn) -> set[str]:
-            return {
-                f"{parent}/{name}".lstrip("/")
-                for parent in parents
-                for name in files.subfolders(self.spark, f"{self.path}/{parent}")
-                if name.startswith(f"{level.name}=")
-            }
-
-        return reduce(descend, self.spec.layout, {""})
+        every = "/".join(f"{level.name}=*" for level in self.spec.layout)
+        return files.find(self.spark, self.path, every) | self._open_rewrite()[1]
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions in which these rows belong: at most one per date or bucket."""
-        return set(self._placed(rows).agg(F.collect_set(self._partition_name())).first()[0])
+        """The partitions in which these rows belong: at most one per date, hour or bucket."""
+        if self.spec.layout == WHOLE:
+            return {"edition=current"}
+        return set(self.with_partition(rows).agg(F.collect_set("partition")).first()[0])
+
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Add the name of the ``partition`` in which each row belongs."""
+        return self._placed(rows).withColumn("partition", self._partition_name())
+
+    def data_files(self) -> DataFrame:
+        """The ``partition``, ``delivery`` and ``bytes`` of every file of a delivered table, without opening any."""
+        listed = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        place = rf"/({'/'.join(f'{level.name}=[^/]*' for level in self.spec.layout)})/delivery=([^/]*)/[^/]*$"
+        partition, delivery = (F.regexp_extract("path", place, group) for group in (1, 2))
+        named = listed.select(partition, F.nullif(delivery, F.lit(_NULL_PARTITION)), "length")
+        return named.toDF("partition", "delivery", "bytes")
+
+    def receipts(self) -> DataFrame:
+        """One :data:`RECEIPT` for every delivery and append that has finished."""
+        if not files.exists(self.spark, f"{self.path}.receipts"):
+            return self._no_rows(RECEIPT)
+        return self.spark.read.schema(ddl(RECEIPT)).json(f"{self.path}.receipts")
 
     def append(self, rows: DataFrame) -> None:
-        self._write(self._clustered(rows), "append")
+        self._write_with_receipt(self._arranged(rows), "append", uuid.uuid4().hex)
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """Append a stream through Spark's file sink, which must then be the table's only writer."""
-        writer = self._placed(self._declared(rows)).writeStream
+        writer = self._arranged(rows, gather=False).writeStream
         return writer.format("parquet").partitionBy(*self._levels).option("path", self.path)
 
-    def deliver(self, rows: DataFrame, delivery: str) -> None:
-        """Append rows under a name, without a shuffle. Delivering the name again replaces them instead of adding."""
-        self._write(self._placed(self._declared(rows)).withColumn("delivery", F.lit(delivery)), "overwrite")
+    def deliver(self, rows: DataFrame, delivery: str, gather: bool = False) -> None:
+        """Append rows under a name, exactly once.
 
-    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None) -> None:
-        """Make ``rows`` the whole content of ``partitions`` (default: all) and of those that they fall in."""
-        former = self.partitions()
-        if partitions is not None:
-            former.intersection_update(partitions)
+        Delivering a name again completes an interrupted attempt, and does nothing after a finished one,
+        wherever its rows have been merged since. Only ``gather`` shuffles, for one file per partition.
+        """
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
+            raise ValueError(f"{delivery!r} can't name a delivery: use letters, digits, '_', '.' and '-'")
+        if not files.exists(self.spark, f"{self.path}.receipts/{delivery}"):
+            self.recover()
+            placed = self._arranged(rows, gather)
+            self._write_with_receipt(placed.withColumn("delivery", F.lit(delivery)), "overwrite", delivery)
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str] | None = None, gather: bool = True) -> None:
+        """Make ``rows`` the whole content of ``partitions`` (default: all) and of those that they fall in.
+
+        This is for rows computed from other tables, which a rerun computes again. A failed job leaves the
+        former rows. Rows that are already grouped by partition need no ``gather``.
+        """
+        placed = self._arranged(rows, gather)
+        former = self.partitions() if partitions is None else self._stored(self.path, partitions)
         if not former:
-            self._write(self._clustered(rows), "overwrite")
+            self._write(placed, "overwrite")
             return
         written = Observation()
-        names = F.collect_set(self._partition_name()).alias("names")
-        self._write(self._clustered(rows).observe(written, names), "overwrite")
-        for emptied in former.difference(written.get["names"]):
-            self._write_empty(emptied, "overwrite")
+        self._write(placed.observe(written, F.collect_set(self._partition_name()).alias("names")), "overwrite")
+        emptied = former.difference(written.get["names"])
+        concurrently(self.spark, lambda partition: self._write_empty(partition, "overwrite"), emptied)
 
-    def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The rows whose key isn't stored. The key must determine the partition.
+    def rewrite(self, partitions: Iterable[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace partitions by a ``change`` of their own :meth:`scan`, all at once or not at all.
 
-        Stored keys are first narrowed to those on offer, so that a small load is broadcast against
-        them and they are never shuffled.
+        The new rows are first written beside the table, and one note commits them. From then on readers
+        take these partitions from there, until they have been copied into place. If that is interrupted,
+        the next writer finishes it.
         """
-        if not self.exists():
-            return rows
-        return missing_from(rows, matching(self.read(self.partitions_of(rows)).select(*key), rows, key), key)
+        self.recover()
+        if not (partitions := sorted(partitions)):
+            return
+        journal = files.make_folder(self.spark, f"{self.path}.rewrites/{uuid.uuid4().hex}")
+        try:
+            content = self._stored(self.path, partitions, "/*")
+            self._write(change(self.scan(partitions)), "append", f"{journal}/rows")
+            if self._stored(self.path, partitions, "/*") != content:
+                raise RuntimeError(f"another job wrote to {self.path} during its rewrite, which was given up")
+        except BaseException:
+            files.remove_own(self.spark, journal)
+            raise
+        commit = files.make_folder(self.spark, f"{journal}/commit")
+        files.write_note(self.spark, f"{commit}/partitions", json.dumps(partitions))
+        self.recover()
+
+    def recover(self) -> None:
+        """Copy a committed rewrite into place, if there is one."""
+        journal, rewritten = self._open_rewrite()
+        if journal is not None:
+            concurrently(self.spark, lambda partition: self._copy_partition(f"{journal}/rows", partition), rewritten)
+            files.write_note(self.spark, f"{journal}/finished", "")
+            # The commit goes first, so that it never points to rows that are partly gone.
+            files.remove_own(self.spark, f"{journal}/commit")
+            files.remove_own(self.spark, journal)
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows, unique by ``key``, that are :meth:`unseen`. No stored file is touched."""
+        """Append the rows, unique by ``key``, whose key isn't stored. The key must determine the partition."""
         if not self.exists():
             self.append(rows)
             return
         with cached(rows):
-            self.append(self.unseen(rows, key))
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert rows, unique by ``key``, in place of the stored ones with the same key."""
-        if not self.exists():
-            self.replace(rows)
-            return
-        with cached(self._declared(rows)) as changed:
-            self.replace_keys(changed.select(*key), changed)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` all that is stored under ``keys``, which must include the key of every one of them.
-
-        A key holds the partition column or what it is computed from. Only the keys' partitions are
-        read and rewritten. ``keys`` is evaluated twice, so it should be cached or stored.
-        """
-        if not self.exists():
-            self.replace(rows)
-        elif touched := self.partitions_of(keys):
-            others = missing_from(self.scan(touched), keys, keys.columns)
-            self.replace(self._declared(others).union(self._declared(rows)), touched)
+            self.append(unseen(rows, self.read(self.partitions_of(rows)), key))
+
+    def _open_rewrite(self) -> tuple[str | None, set[str]]:
+        """The folder and the partitions of a rewrite that is committed but not finished."""
+        for commit in files.find(self.spark, f"{self.path}.rewrites", "*/commit/partitions"):
+            journal = f"{self.path}.rewrites/{commit.partition('/')[0]}"
+            if not files.exists(self.spark, f"{journal}/finished"):
+                return journal, set(json.loads(files.read_note(self.spark, f"{journal}/commit/partitions")))
+        return None, set()
+
+    def _stored(self, root: str, partitions: Iterable[str], below: str = "") -> set[str]:
+        """Those of the partitions that exist, or what matches a pattern ``below`` them."""
+        names = ",".join(partitions)
+        return files.find(self.spark, root, f"{{{names}}}{below}") if names else set()
+
+    def _scan_folder(self, root: str, partitions: Iterable[str] | None) -> DataFrame:
+        if partitions is None:
+            folders = [root] if files.exists(self.spark, root) else []
+        else:
+            folders = [f"{root}/{name}" for name in self._stored(root, partitions)]
+        if not folders:
+            return self._no_rows(self._stored_columns)
+        return self.spark.read.schema(ddl(self._stored_columns)).option("basePath", root).parquet(*folders)
+
+    def _copy_partition(self, root: str, partition: str) -> None:
+        rows = self._scan_folder(root, [partition]).drop(*(level.name for level in self.spec.layout))
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*(name for name in self._levels if name in rows.columns)).parquet(f"{self.path}/{partition}")
+
+    def _write_with_receipt(self, rows: DataFrame, mode: str, name: str) -> None:
+        contents = {}
+        if "processed_time" in self.spec.columns:
+            seen, stamp = Observation(), F.unix_micros("processed_time")
+            span = F.min(stamp).alias("earliest"), F.max(stamp).alias("latest")
+            self._write(rows.observe(seen, *span, F.collect_set(self._partition_name()).alias("partitions")), mode)
+            contents = seen.get
+        else:
+            self._write(rows, mode)
+        files.write_note(self.spark, f"{self.path}.receipts/{name}", json.dumps({"delivery": name, **contents}))
 
     def _partitioning(self) -> Layout:
         return () if self.spec.layout == WHOLE else self.spec.layout
@@ -239,17 +330,17 @@ class Table:
         lacking = [column for column in self.spec.layout if column.name not in rows.columns]
         return rows.selectExpr("*", *(f"{column.expression} AS `{column.name}`" for column in lacking))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows for few, full files. Spark splits partitions that are too large."""
+    def _arranged(self, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Rows as they are stored. Gathering gives few, full files; Spark splits partitions that are too large."""
         placed = self._placed(self._declared(rows))
         levels = [column.name for column in self._partitioning()]
-        return placed.hint("rebalance", *levels) if levels else placed
+        return placed.hint("rebalance", *levels) if levels and gather else placed
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _write(self, rows: DataFrame, mode: str, root: str | None = None) -> None:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         # Hadoop commits all tasks that it finds under the attempt's number, even those of a killed application.
         writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.partitionBy(*self._levels).parquet(self.path)
+        writer.partitionBy(*self._levels).parquet(root or self.path)
 
     def _write_empty(self, partition: str, mode: str) -> None:
         in_files = {name: kind for name, kind in self.spec.columns.items() if name not in self._levels}

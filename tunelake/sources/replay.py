@@ -7,6 +7,7 @@ in steps as in one go.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,14 @@ def _time_cuts(tables: Sequence[DataFrame], column: str, steps: int) -> list[Col
     return [instant(cut) for cut in cuts or [0] * len(shares)]
 
 
+def time_ranges(table: DataFrame, column: str, steps: int = STEPS) -> list[tuple[Column, Column]]:
+    """Consecutive ranges of similar size that cover all rows, each with its start and without its end."""
+    micros = F.unix_micros(column)
+    cuts = F.percentile_approx(micros, [step / steps for step in range(steps)], 100)
+    first, inner, last = table.agg(F.min(micros), cuts, F.max(micros) + 1).first()
+    return list(pairwise(map(instant, [first, *inner[1:], last]))) if inner else []
+
+
 def growing_snapshots(table: DataFrame, steps: int = STEPS) -> list[DataFrame]:
     """A staging table as it stood at ``steps`` successive moments, the last being now."""
     cuts = _time_cuts([table], "processed_time", steps)
@@ -65,6 +74,15 @@ class Replay:
         placed = messages.join(materialize(spans), list(TOPIC_PARTITION))
         return cls([placed.selectExpr(*messages.columns, step)], steps)
 
+    @classmethod
+    def last_day_apart(cls, messages: DataFrame) -> Replay:
+        """The second of two steps begins, in each partition, at its first offset of the log's last day."""
+        last_day = messages.agg(F.to_date(F.max("broker_ts"))).scalar()
+        on_last_day = messages.where(F.to_date("broker_ts") == last_day)
+        cuts = materialize(on_last_day.groupBy(*TOPIC_PARTITION).agg(F.min("msg_offset").alias("cut")))
+        placed = messages.join(cuts, list(TOPIC_PARTITION), "left")
+        return cls([placed.selectExpr(*messages.columns, "if(msg_offset >= cut, 1, 0) AS step")], steps=2)
+
     def paths(self, step: int) -> list[str]:
         """Per table, a pattern for the folders that have arrived by the end of a step."""
         arrived = ",".join(map(str, range(step + 1)))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import materialize
 from tunelake.plans.staging.parsing import parse_events
-from tunelake.plans.staging.tables import read_landed
-from tunelake.schemas import TOPICS, TOPIC_NAMES, TOPIC_PARTITION, Topic
+from tunelake.plans.staging.tables import read_ingested
+from tunelake.schemas import TOPIC_NAMES, TOPIC_PARTITION, Topic
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.replay import Replay
 from tunelake.streaming.ingest import IngestToTables
@@ -21,7 +21,7 @@ class _CrashingIngest(IngestToTables):
     crashed = False
 
     def store_topic(self, messages: DataFrame, topic: Topic, batch_id: int) -> None:
-        if topic is not TOPICS[-1]:
+        if topic.name != TOPIC_NAMES[-1]:
             super().store_topic(messages, topic, batch_id)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +54,7 @@ def _coverage(rows: DataFrame) -> DataFrame:
 
 def reconcile(warehouse: Warehouse, messages: DataFrame) -> DataFrame:
     """Rows and offsets staged from each partition. Raises unless they are exactly those of its valid messages."""
-    staged = materialize(_coverage(read_landed(warehouse)))
+    staged = materialize(_coverage(read_ingested(warehouse)))
     expected = _coverage(parse_events(messages.where(F.col("topic").isin(TOPIC_NAMES)), {}))
     differing = staged.union(expected).groupBy(staged.columns).count().where("count = 1")
     if examples := differing.select(*TOPIC_PARTITION).distinct().take(5):

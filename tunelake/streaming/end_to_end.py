@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tunelake.plans.dashboard.plays import play_panels
 from tunelake.plans.staging.bronze import FIRST_SENT, bronze_table, build_bronze
-from tunelake.plans.staging.tables import landing_table
+from tunelake.plans.staging.tables import ingested_table
 from tunelake.plans.warehouse.models import WIDE_STREAMS, build_models
 from tunelake.schemas import LISTENS, TOPICS
 from tunelake.sinks.tables import Warehouse
@@ -22,7 +22,7 @@ def messages_to_panels(
     Landing resumes from its checkpoint and the later layers are replaced, so a rerun doubles nothing.
     """
     run_ingest(warehouse, source, interval=None)
-    build_bronze(warehouse, {topic.name: warehouse.table(landing_table(topic)).read() for topic in TOPICS}, FIRST_SENT)
+    build_bronze(warehouse, {topic.name: warehouse.table(ingested_table(topic)).read() for topic in TOPICS}, FIRST_SENT)
     plays = warehouse.table(bronze_table(LISTENS)).read()
     stored = build_models(warehouse, {"listen_events": plays, "songs": songs, "state_codes": state_codes})
     return play_panels(stored[WIDE_STREAMS.name])

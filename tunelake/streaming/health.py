@@ -64,8 +64,8 @@ class HealthRecorder(StreamingQueryListener):
 
     def wait(self, seconds: float) -> None:
         """Wait until the last report of the query, if it was started, has been recorded."""
-        if self._run:
-            self._finished.wait(seconds)
+        if self._run and not self._finished.wait(seconds):
+            raise TimeoutError(f"the samples of {self._job} were still incomplete after {seconds:g} seconds")
 
     def _rates(self, progress: StreamingQueryProgress) -> DataFrame:
         messages = progress.observedMetrics[MESSAGE_COUNTS].asDict()
@@ -116,5 +116,7 @@ def recording_health(
     try:
         yield
     finally:
-        recorder.wait(patience_seconds)
-        warehouse.spark.streams.removeListener(recorder)
+        try:
+            recorder.wait(patience_seconds)
+        finally:
+            warehouse.spark.streams.removeListener(recorder)

@@ -6,14 +6,19 @@ from abc import ABC, abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tunelake.functions.clock import instant
 from tunelake.schemas import Columns, Topic
-from tunelake.sinks.tables import TableSpec, Warehouse
+from tunelake.sinks.tables import Table, TableSpec, Warehouse
 from tunelake.sources.replay import Replay
 
 CHECKPOINT_INTERVAL = "10 seconds"
 
+# So many of a batch's latest hours get a time range of their own in a scan.
+_RANGED_HOURS = 8
+
 
 class StreamJob(ABC):
     """One streaming query with one checkpoint, from which it resumes whenever it is started again."""
@@ -75,6 +80,23 @@ class BatchwiseJob(StreamJob):
         return f"{self.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
 
 
+def logged_at(log: Table, times: DataFrame, length: int = 1) -> DataFrame:
+    """Scan an hourly log for the ``length`` microseconds from each ``ts`` on, which must stay within its hour.
+
+    Only those hours are listed, and their time ranges reach the scan as literals, so a batch skips even
+    the earlier files of the running hour. Rows between the wanted times may come along.
+    """
+    micros = F.unix_micros("ts")
+    hours = log.with_partition(times).groupBy("partition").agg(F.min(micros), F.max(micros) + length).collect()
+    spans = sorted((start, end) for _, start, end in hours if start is not None)
+    if older := spans[:-_RANGED_HOURS]:
+        spans[:-_RANGED_HOURS] = [(older[0][0], older[-1][1])]
+    wanted = F.isnull("ts")
+    for start, end in spans:
+        wanted |= (F.col("ts") >= instant(start)) & (F.col("ts") < instant(end))
+    return log.scan([hour.partition for hour in hours]).where(wanted)
+
+
 class CarriedRows:
     """A few rows that each batch hands to the next.
 

@@ -18,8 +18,9 @@ from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary, stack
 from tunelake.operators.timeline import count_in_range
 from tunelake.schemas import AUTHS, LISTENS, columns
-from tunelake.sinks.tables import Table, TableSpec, by_date
-from tunelake.streaming.job import BatchwiseJob
+from tunelake.sinks.changes import KeyedSpec
+from tunelake.sinks.tables import Table, TableSpec, by_date, by_hour
+from tunelake.streaming.job import BatchwiseJob, logged_at
 
 _EVENT = columns("session_id bigint, item_in_session int, ts timestamp")
 
@@ -36,7 +37,7 @@ def _logged_near(log: Table, batch: DataFrame, span: int, changing: Sequence[int
         .withColumn("affected", F.col("step").isin(*changing))
     )
     wanted = blocks.groupBy("session_id", F.col("ts").alias("block")).agg(F.bool_or("affected").alias("affected"))
-    logged = log.read(log.partitions_of(blocks)).withColumn("block", block)
+    logged = logged_at(log, blocks, span).select(*log.spec.columns).withColumn("block", block)
     return join_summary(logged, wanted, ["session_id", "block"]).distinct()
 
 
@@ -46,12 +47,13 @@ class LoginToPlay(BatchwiseJob):
     name = "login_to_play"
     topics = (AUTHS, LISTENS)
     span = 10 * MINUTE
-    EVENTS = TableSpec("live", "logins_and_plays", _EVENT | columns("is_login boolean"), by_date("ts"), delivered=True)
-    MATCHES = TableSpec(
+    EVENTS = TableSpec("live", "logins_and_plays", _EVENT | columns("is_login boolean"), by_hour("ts"), delivered=True)
+    MATCHES = KeyedSpec(
         "live",
         "login_to_play",
         columns("session_id bigint, auth_ts timestamp, first_play_ts timestamp, wait_seconds double, plays bigint"),
         by_date("auth_ts"),
+        key=("session_id", "auth_ts"),
     )
 
     def transform(self, auth_events: DataFrame, listen_events: DataFrame) -> DataFrame:
@@ -62,7 +64,7 @@ class LoginToPlay(BatchwiseJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(self.EVENTS)
         with cached(batch):
-            log.deliver(batch, self.delivery(batch_id))
+            log.deliver(batch, self.delivery(batch_id), gather=True)
             events = _logged_near(log, batch, self.span, changing=(-1, 0)).selectExpr(
                 "session_id", "ts", "affected AND is_login AS is_anchor", "NOT is_login AS is_point"
             )
@@ -71,7 +73,7 @@ class LoginToPlay(BatchwiseJob):
                 .toDF("session_id", "auth_ts", "plays", "first_play_ts")
                 .withColumn("wait_seconds", seconds_between("auth_ts", "first_play_ts"))
             )
-            self.warehouse.table(self.MATCHES).upsert(matches, ["session_id", "auth_ts"])
+            self.warehouse.table(self.MATCHES).upsert(matches, self.delivery(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.MATCHES).read()
@@ -84,12 +86,13 @@ class FailedLoginAlerts(BatchwiseJob):
     topics = (AUTHS,)
     span = 5 * MINUTE
     threshold = 3
-    FAILURES = TableSpec("live", "failed_logins", _EVENT, by_date("ts"), delivered=True)
-    ALERTS = TableSpec(
+    FAILURES = TableSpec("live", "failed_logins", _EVENT, by_hour("ts"), delivered=True)
+    ALERTS = KeyedSpec(
         "live",
         "failed_login_alerts",
         columns("session_id bigint, alert_ts timestamp, first_failure_ts timestamp, failures bigint"),
         by_date("alert_ts"),
+        key=("session_id", "alert_ts"),
     )
 
     def transform(self, auth_events: DataFrame) -> DataFrame:
@@ -98,7 +101,7 @@ class FailedLoginAlerts(BatchwiseJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         log = self.warehouse.table(self.FAILURES)
         with cached(batch):
-            log.deliver(batch, self.delivery(batch_id))
+            log.deliver(batch, self.delivery(batch_id), gather=True)
             failures = _logged_near(log, batch, self.span, changing=(0, 1)).selectExpr(
                 "session_id", "ts", "affected AS is_anchor", "true AS is_point"
             )
@@ -107,7 +110,7 @@ class FailedLoginAlerts(BatchwiseJob):
                 .toDF("session_id", "alert_ts", "failures", "first_failure_ts")
                 .where(F.col("failures") >= self.threshold)
             )
-            self.warehouse.table(self.ALERTS).upsert(alerts, ["session_id", "alert_ts"])
+            self.warehouse.table(self.ALERTS).upsert(alerts, self.delivery(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.ALERTS).read()

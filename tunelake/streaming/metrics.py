@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import cached, side_by_side
+from tunelake.execution import side_by_side
 from tunelake.functions.clock import shift
-from tunelake.operators.combine import matching
 from tunelake.plans.monitoring.series import LOOKBACK, METRIC_HISTORY, SERIES, label_text, latest, usable_samples
 from tunelake.schemas import columns
-from tunelake.sinks.tables import TableSpec, by_hash
+from tunelake.sinks.changes import FoldedSpec
 from tunelake.streaming.job import BatchwiseJob
 
 
@@ -18,26 +17,24 @@ class LatestMetrics(BatchwiseJob):
     """Keep the history of all finite samples, and each series' newest one by sample time."""
 
     name = "latest_metrics"
-    _KEY = ("metric", "label_text")
-    LATEST = TableSpec(
+    LATEST = FoldedSpec(
         "monitoring",
         "latest_samples",
         columns("metric string, label_text string, ts timestamp, value double"),
-        by_hash(*_KEY),
+        fold=lambda samples: latest(samples, "metric", "label_text"),
     )
 
     def transform(self, samples: DataFrame) -> DataFrame:
         return usable_samples(samples)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        history = self.warehouse.table(METRIC_HISTORY)
-        side_by_side(self.spark, lambda: history.deliver(batch, self.delivery(batch_id)), lambda: self._advance(batch))
-
-    def _advance(self, batch: DataFrame) -> None:
-        table = self.warehouse.table(self.LATEST)
-        with cached(latest(batch, *SERIES).select("metric", label_text(), "ts", "value")) as arrived:
-            rivals = matching(table.read(), arrived, self._KEY)
-            table.replace_keys(arrived.select(*self._KEY), latest(rivals.unionByName(arrived), *self._KEY))
+        table, delivery = self.warehouse.table, self.delivery(batch_id)
+        newest = latest(batch, *SERIES).select("metric", label_text(), "ts", "value")
+        side_by_side(
+            self.spark,
+            lambda: table(METRIC_HISTORY).deliver(batch, delivery),
+            lambda: table(self.LATEST).merge(newest, delivery),
+        )
 
     def result(self) -> DataFrame:
         """The live series: those with a sample less than five minutes before the newest of all."""

@@ -12,62 +12,72 @@ from tunelake.execution import cached, concurrently, materialize
 from tunelake.functions.clock import MINUTE, floor_time, hour_start, shift
 from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name
+from tunelake.operators.combine import unseen
 from tunelake.operators.ranking import top_per_key
-from tunelake.plans.staging.bronze import bronze_table, insert_first_arrivals
+from tunelake.plans.staging.bronze import first_arrivals
 from tunelake.plans.stored import StoredTables
 from tunelake.plans.warehouse.facts import with_catalogue_names, with_user_key
 from tunelake.plans.warehouse.users import sole_periods
-from tunelake.schemas import LISTENS, columns
-from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_month
-from tunelake.streaming.job import BatchwiseJob, StreamJob
+from tunelake.schemas import EVENT_KEY, LISTENS, columns
+from tunelake.sinks.changes import FoldedSpec, KeyedSpec
+from tunelake.sinks.tables import TableSpec, Warehouse, by_date, by_hour, by_month
+from tunelake.streaming.job import BatchwiseJob, StreamJob, logged_at
 
 
 class FirstArrivals(BatchwiseJob):
-    """Append each play to the bronze table once, however much later a copy of it comes.
+    """Append each play to a bronze table once, however much later a copy of it comes.
 
     The table itself is the memory. Stream state would have to keep every key for ever, whereas a
-    batch checks only the keys of its own dates.
+    batch checks only the keys of its own times.
     """
 
     name = "first_arrivals"
     topics = (LISTENS,)
+    PLAYS = TableSpec("bronze", "live_listen_events", LISTENS.staged, by_hour("ts"), delivered=True)
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
         return listen_events.select(*LISTENS.staged)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        insert_first_arrivals(self.warehouse, LISTENS, batch)
+        bronze, delivery = self.warehouse.table(self.PLAYS), self.delivery(batch_id)
+        with cached(first_arrivals(batch, LISTENS)) as firsts:
+            earlier = logged_at(bronze, firsts).where(F.col("delivery") != delivery)
+            bronze.deliver(unseen(firsts, earlier, EVENT_KEY), delivery, gather=True)
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(bronze_table(LISTENS)).read()
+        return self.warehouse.table(self.PLAYS).read()
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("event_hour", "artist_name").agg(
+        *(F.sum(name).alias(name) for name in ("plays", "paid_plays")), F.max("last_played").alias("last_played")
+    )
 
 
 class LivePlayCounts(BatchwiseJob):
-    """Plays per artist and hour. The query emits new totals, not increments, so a replayed batch is harmless."""
+    """Plays per artist and hour. Each batch merges its own counts into the table, so the query holds no state."""
 
     name = "play_counts"
     topics = (LISTENS,)
-    output_mode = "update"
-    COUNTS = TableSpec(
+    COUNTS = FoldedSpec(
         "live",
         "play_counts",
         columns("event_hour timestamp, artist_name string, plays bigint, paid_plays bigint, last_played timestamp"),
         by_date("event_hour"),
+        fold=_add_counts,
     )
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
-        return (
-            listen_events.where(filled("ts", "artist"))
-            .groupBy(hour_start("ts").alias("event_hour"), clean_name("artist").alias("artist_name"))
-            .agg(
-                F.count("*").alias("plays"),
-                F.count_if(F.col("level") == "paid").alias("paid_plays"),
-                F.max("ts").alias("last_played"),
-            )
+        return listen_events.where(filled("ts", "artist")).select(
+            hour_start("ts").alias("event_hour"),
+            clean_name("artist").alias("artist_name"),
+            F.lit(1).alias("plays"),
+            F.col("level").eqNullSafe("paid").cast("int").alias("paid_plays"),
+            F.col("ts").alias("last_played"),
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.table(self.COUNTS).upsert(batch, ["event_hour", "artist_name"])
+        self.warehouse.table(self.COUNTS).merge(_add_counts(batch), self.delivery(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.COUNTS).read()
@@ -83,9 +93,13 @@ class TrendingSongs(BatchwiseJob):
     topics = (LISTENS,)
     chart_length = 5
     PLAYS = TableSpec(
-        "live", "chart_plays", columns("session_id bigint, ts timestamp, artist string, song string"), by_date("ts")
+        "live",
+        "chart_plays",
+        columns("session_id bigint, ts timestamp, artist string, song string"),
+        by_hour("ts"),
+        delivered=True,
     )
-    CHARTS = TableSpec(
+    CHARTS = KeyedSpec(
         "live",
         "trending_songs",
         columns(
@@ -93,6 +107,7 @@ class TrendingSongs(BatchwiseJob):
             gain bigint"""
         ),
         by_month("chart_time"),
+        key=("chart_time",),
     )
     _QUARTER = 15 * MINUTE
     _PER_HOUR = 4
@@ -106,15 +121,16 @@ class TrendingSongs(BatchwiseJob):
         return listen_events.select("session_id", "ts", *names).dropna()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        plays = self.warehouse.table(self.PLAYS)
+        plays, delivery = self.warehouse.table(self.PLAYS), self.delivery(batch_id)
         quarter = floor_time("ts", self._QUARTER).alias("ts")
         affected = batch.select(quarter).distinct().select(F.explode(self._two_hours("ts", 1)).alias("chart_time"))
         with cached(batch), cached(affected.distinct()) as chart_times:
-            plays.insert_missing(batch.distinct(), batch.columns)
+            plays.deliver(batch, delivery, gather=True)
             needed = chart_times.select(F.explode(self._two_hours("chart_time", -1)).alias("ts"))
-            stored = plays.read(plays.partitions_of(needed)).select(quarter, "artist", "song")
+            logged = logged_at(plays, needed, self._QUARTER).select(batch.columns).distinct()
+            stored = logged.select(quarter, "artist", "song")
             counts = stored.join(needed, "ts", "left_semi").groupBy("ts", "artist", "song").count()
-            self.warehouse.table(self.CHARTS).replace_keys(chart_times, self._charts(counts, chart_times))
+            self.warehouse.table(self.CHARTS).replace_keys(chart_times, self._charts(counts, chart_times), delivery)
 
     def _charts(self, counts: DataFrame, chart_times: DataFrame) -> DataFrame:
         """A song has one count per quarter hour, and gathering those first spares shuffling them eightfold."""

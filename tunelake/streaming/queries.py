@@ -12,17 +12,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tunelake.execution import materialize
 from tunelake.functions.clock import hour_start
+from tunelake.operators.combine import stack
 from tunelake.plans.monitoring.series import METRIC_HISTORY
+from tunelake.plans.staging.landing import RAW_MESSAGES, landed_messages, restage
 from tunelake.plans.staging.parsing import stage_events
-from tunelake.plans.staging.tables import read_landed
+from tunelake.plans.staging.tables import add_field, read_ingested
 from tunelake.plans.warehouse.adhoc import with_dimensions
 from tunelake.plans.warehouse.models import DIM_ARTISTS, DIM_SONGS, DIM_USERS
-from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, MESSAGE_KEY, PAGE_VIEWS, TOPICS, Topic
+from tunelake.schemas import AUTHS, DERIVED, EVENT_KEY, LISTENS, MESSAGE_KEY, PAGE_VIEWS, TOPICS, TOPIC_NAMES, Topic
 from tunelake.sinks.database import URL_VARIABLE, Database
 from tunelake.sinks.tables import Warehouse
 from tunelake.sources.messages import FileMessages
-from tunelake.sources.replay import Replay
+from tunelake.sources.replay import Replay, time_ranges
 from tunelake.sources.tables import BACKLOG_OPTIONS, read_table, read_tables, stream_table, table_pattern
 from tunelake.streaming import drill
 from tunelake.streaming.end_to_end import messages_to_panels
@@ -32,10 +35,13 @@ from tunelake.streaming.job import StreamJob
 from tunelake.streaming.lateness import LateMessages, MinuteCounts
 from tunelake.streaming.logins import FailedLoginAlerts, LoginToPlay
 from tunelake.streaming.metrics import LatestMetrics
+from tunelake.streaming.offsets import ConsumerGroup
 from tunelake.streaming.plays import EnrichedPlays, FirstArrivals, LivePlayCounts, TrendingSongs
 from tunelake.streaming.recommendations import LiveRecommendations, prepare_serving
 from tunelake.streaming.visitors import ActivityPeriods, UserProfiles
 
+_INGESTED = (*MESSAGE_KEY, *PAGE_VIEWS.fields, "success", "ts_ms", *DERIVED)
+
 
 def _messages(data_dir: str) -> FileMessages:
     return FileMessages(table_pattern(data_dir, "topic_messages"), BACKLOG_OPTIONS)
@@ -55,7 +61,39 @@ def stream_topics_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the three topics into their staging tables, and stack those."""
     warehouse = Warehouse.scratch(spark)
     run_ingest(warehouse, _messages(data_dir), interval=None)
-    return read_landed(warehouse).select(*MESSAGE_KEY, *PAGE_VIEWS.fields, "success", "ts_ms", *DERIVED)
+    return read_ingested(warehouse).select(*_INGESTED)
+
+
+def stream_raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest while keeping every message as it came, and tell of each whether it was staged."""
+    warehouse = Warehouse.scratch(spark)
+    run_ingest(warehouse, _messages(data_dir), sink="landing", interval=None)
+    return landed_messages(warehouse)
+
+
+def restage_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, declare the field ``tag`` afterwards, and recover it from the landed messages range by range."""
+    warehouse = Warehouse.scratch(spark)
+    run_ingest(warehouse, _messages(data_dir), sink="landing", interval=None)
+    add_field(warehouse, "tag", "string")
+    ranges = time_ranges(warehouse.table(RAW_MESSAGES).read(), "broker_ts", steps=2)
+    for start, end in ranges + ranges[-1:]:
+        restage(warehouse, start, end)
+    return read_ingested(warehouse).select(*_INGESTED, "tag")
+
+
+def stream_offset_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest up to the log's last day and then the rest, and read the group's commits and lag after each run."""
+    warehouse = Warehouse.scratch(spark)
+    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic").isin(TOPIC_NAMES))
+    history = Replay.last_day_apart(messages)
+
+    def run(step: int) -> DataFrame:
+        group = ConsumerGroup(warehouse, FileMessages(*history.paths(step)))
+        run_ingest(warehouse, group.source, interval=None, after_batch=[group.commit])
+        return materialize(group.lag(messages).select(F.lit(step + 1).alias("run"), "*"))
+
+    return stack(map(run, range(history.steps)))
 
 
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tunelake.execution import cached, concurrently
-from tunelake.operators.combine import join_summary
+from tunelake.execution import cached, concurrently, materialize, release
+from tunelake.operators.combine import join_summary, missing_from
 from tunelake.plans.learning.recommender import RECOMMENDATIONS, TASTES, catalogue_plays, pick_unheard, tastes_of, train
 from tunelake.schemas import LISTENS, columns
 from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
@@ -46,13 +46,16 @@ class LiveRecommendations(BatchwiseJob):
         return catalogue_plays(listen_events, songs).select(*HEARD.columns)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        table = self.warehouse.table
-        with cached(batch), cached(batch.select("user_id").distinct()) as users:
-            table(HEARD).insert_missing(batch.distinct(), batch.columns)
-            heard = join_summary(table(HEARD).read(table(HEARD).partitions_of(users)), users, ["user_id"], "left_semi")
-            with cached(heard):
+        """The history is scanned once, for the batch's users, and both tables only get rows appended."""
+        table, history = self.warehouse.table, self.warehouse.table(HEARD)
+        with cached(batch.distinct()) as played, cached(played.select("user_id").distinct()) as users:
+            known = materialize(join_summary(history.read(history.partitions_of(users)), users, ["user_id"], "semi"))
+            new = missing_from(played, known, played.columns)
+            with cached(known.unionByName(new)) as heard:
                 lists = pick_unheard(table(SHELVES).read(), tastes_of(heard, table(ARTIST_FITS).read()), heard)
-                table(RECOMMENDATIONS).replace_keys(users, lists)
+                table(RECOMMENDATIONS).replace_keys(users, lists, self.delivery(batch_id))
+            history.append(new)
+            release(known)
 
     def result(self) -> DataFrame:
         return self.warehouse.table(RECOMMENDATIONS).read()

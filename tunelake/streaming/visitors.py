@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.execution import cached
-from tunelake.functions.clock import MINUTE, floor_time, instant, micros_between
+from tunelake.functions.clock import HOUR, MINUTE, floor_time, instant, micros_between
 from tunelake.functions.nulls import filled
-from tunelake.operators.combine import join_summary
+from tunelake.operators.combine import join_summary, unseen
 from tunelake.schemas import PAGE_VIEWS, PLAY_PAGE, columns
-from tunelake.sinks.tables import TableSpec, by_date, by_hash
-from tunelake.streaming.job import BatchwiseJob
+from tunelake.sinks.changes import KeyedSpec
+from tunelake.sinks.tables import TableSpec, by_hour, partition_values
+from tunelake.streaming.job import BatchwiseJob, logged_at
 
 
 class UserProfiles(BatchwiseJob):
@@ -20,14 +21,14 @@ class UserProfiles(BatchwiseJob):
     name = "user_profiles"
     topics = (PAGE_VIEWS,)
     output_mode = "update"
-    PROFILES = TableSpec(
+    PROFILES = KeyedSpec(
         "live",
         "user_profiles",
         columns(
             """user_id bigint, level string, state string, city string, first_seen timestamp, last_seen timestamp,
             last_paid_at timestamp"""
         ),
-        by_hash("user_id"),
+        key=("user_id",),
     )
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ class UserProfiles(BatchwiseJob):
         return profiles.select("user_id", "latest.*", "first_seen", "last_paid_at")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.warehouse.table(self.PROFILES).upsert(batch, ["user_id"])
+        self.warehouse.table(self.PROFILES).upsert(batch, self.delivery(batch_id))
 
     def result(self) -> DataFrame:
         return self.warehouse.table(self.PROFILES).read()
@@ -60,31 +61,35 @@ class ActivityPeriods(BatchwiseJob):
         "live",
         "period_views",
         columns("user_id bigint, session_id bigint, item_in_session int, ts timestamp, page string"),
-        by_date("ts"),
+        by_hour("ts"),
+        delivered=True,
     )
-    _PERIOD = columns("user_id bigint, started_at timestamp, ended_at timestamp, page_views bigint, plays bigint")
-    PERIODS = TableSpec(
-        "live", "activity_periods", _PERIOD | columns("changed_by string"), by_date("ended_at", "end_date")
+    PERIODS = KeyedSpec(
+        "live",
+        "activity_periods",
+        columns("user_id bigint, started_at timestamp, ended_at timestamp, page_views bigint, plays bigint"),
+        by_hour("ended_at"),
+        key=("user_id", "ended_at"),
     )
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
         return page_view_events.select(*self.VIEWS.columns).where(filled("user_id", "ts"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Views count as seen only once their periods are stored, and periods name the batch that changed them."""
-        views = self.warehouse.table(self.VIEWS)
-        with cached(batch.distinct()) as offered, cached(views.unseen(offered, offered.columns)) as fresh:
-            earliest = fresh.agg(F.unix_micros(F.min("ts"))).first()[0]
-            if earliest is not None:
-                self._extend_periods(fresh, earliest, self.delivery(batch_id))
-                views.append(fresh)
-
-    def _extend_periods(self, fresh: DataFrame, earliest: int, delivery: str) -> None:
+        """Both tables are read as they were before this batch, so a replay makes the same two writes again."""
+        views, delivery = self.warehouse.table(self.VIEWS), self.delivery(batch_id)
+        with cached(batch.distinct()) as offered:
+            earlier = logged_at(views, offered).where(F.col("delivery") != delivery)
+            with cached(unseen(offered, earlier, offered.columns)) as fresh:
+                earliest = fresh.agg(F.unix_micros(F.min("ts"))).first()[0]
+                if earliest is not None:
+                    self._extend_periods(fresh, earliest - self.idle_limit, delivery)
+                    views.deliver(fresh, delivery, gather=True)
+
+    def _extend_periods(self, fresh: DataFrame, reach: int, delivery: str) -> None:
         table = self.warehouse.table(self.PERIODS)
-        reach = instant(earliest - self.idle_limit)
-        reachable = table.scan().where((F.col("end_date") >= F.to_date(reach)) & (F.col("ended_at") >= reach))
-        if not reachable.where(F.col("changed_by") == delivery).isEmpty():
-            return
+        hours = [name for name in table.partitions() if int(partition_values(name)[0]) >= reach // HOUR]
+        reachable = table.read(hours, before=delivery).where(F.col("ended_at") >= instant(reach))
         former = join_summary(reachable, fresh.select("user_id").distinct(), ["user_id"], "left_semi")
         pieces = fresh.groupBy("user_id", floor_time("ts", self.idle_limit)).agg(
             F.min("ts").alias("started_at"),
@@ -92,9 +97,8 @@ class ActivityPeriods(BatchwiseJob):
             F.count("*").alias("page_views"),
             F.count_if(F.col("page") == PLAY_PAGE).alias("plays"),
         )
-        with cached(former.select(*self._PERIOD).union(pieces.select(*self._PERIOD))) as parts:
-            merged = self._merge(parts).withColumn("changed_by", F.lit(delivery))
-            table.replace_keys(parts.select("user_id", "ended_at"), merged)
+        with cached(former):
+            table.replace_keys(former, self._merge(former.union(pieces.select(former.columns))), delivery)
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("user_id").orderBy("started_at")
@@ -112,4 +116,4 @@ class ActivityPeriods(BatchwiseJob):
         )
 
     def result(self) -> DataFrame:
-        return self.warehouse.table(self.PERIODS).read().select(*self._PERIOD)
+        return self.warehouse.table(self.PERIODS).read()
