@@ -7,6 +7,8 @@ rows in the second; how each stage treats such rows on its own is stated by the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from tunelake.llm.mixing import mix_documents
 from tunelake.llm.queries import ENCODING_RANKS
 from tunelake.llm.repetition import drop_repetitive
 from tunelake.llm.sanitise import sanitise_documents
+from tunelake.session import start_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         former, docs = docs, store(stage(spark, docs, sf_dir))
         release(former)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(start_session("corpus-pipeline"), args.tables).write.parquet(args.output)
