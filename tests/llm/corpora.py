@@ -39,7 +39,7 @@ ODD: list[Document] = [
     (901, ""),
     (902, " \t\r\n\x0b\x0c"),
     (903, "one"),
-    (904, "\x00   \x1c\x85 ﻿\U0001f3b5\U0001f3b5 é İß"),
+    (904, "\x00 \u00a0\u2028\x1c\x85 \ufeff\U0001f3b5\U0001f3b5 é İß"),
     (905, prose(120, 905)),
     (905, prose(120, 905)),
     (906, prose(90, 906)),

@@ -56,7 +56,7 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, length):
 
 def test_a_cut_character_stays_in_the_bytes_and_is_replaced_in_the_text(spark):
     found = remove_repeated_substrings(documents(spark, [(1, "abcé"), (2, "abcè!")]), length=4)
-    assert_rows(found.select("kept", "text"), [(b"\xa9", "�"), (b"\xa8!", "�!")])
+    assert_rows(found.select("kept", "text"), [(b"\xa9", "\ufffd"), (b"\xa8!", "\ufffd!")])
 
 
 def test_the_query(spark, small_dir):

@@ -56,5 +56,5 @@ class PreTokenizer:
         """With ``mask``, recent characters count as signs, which is how the tokenizer libraries see them."""
         if not mask:
             return self._pattern.findall(text, concurrent=False)
-        masked = self._matches(regex.sub(self._recent, "�", text), mask=False)
+        masked = self._matches(regex.sub(self._recent, "\ufffd", text), mask=False)
         return [text[start:end] for start, end in pairwise(accumulate(map(len, masked), initial=0))]
