@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_defined, assert_rows, connect, settings, stored_files
 from tests.rows import at, event, frame
 from tunelake.execution import materialize
+from tunelake.operators import ordered
 from tunelake.operators.ranking import first_per_key
 from tunelake.plans.behaviour import journeys
 from tunelake.plans.behaviour.listening import concurrent_plays_peak
+from tunelake.plans.learning.recommender import pick_unheard
 from tunelake.plans.loads import run_load
 from tunelake.plans.monitoring import queries as monitoring
 from tunelake.plans.staging.bronze import build_bronze
@@ -27,6 +29,11 @@ from tunelake.sources.tables import read_table, read_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 SKEWED_ROWS = 90_000
+IN_PROPORTION = {
+    "spark.sql.shuffle.partitions": 32,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+}
 
 
 def plan_of(rows):
@@ -79,6 +86,18 @@ def test_no_task_receives_a_hot_key_whole(spark, skewed, name):
     assert max(largest for largest, _ in sizes) < 0.15 * max(total for _, total in sizes)
 
 
+@pytest.mark.parametrize("name", ["user_history", "page_transitions", "upgrade_funnel"])
+def test_a_key_that_is_hot_within_one_hour_is_split_too(spark, skewed, monkeypatch, name):
+    rush = skewed.withColumn("ts", F.expr("timestamp_millis(item_in_session * 30)"))
+    expected = ORDERED_JOBS[name](rush).collect()
+    monkeypatch.setattr(ordered, "CHUNK_ROWS", 500)
+    with settings(spark, {"spark.sql.shuffle.partitions": 32}):
+        result = ORDERED_JOBS[name](rush)
+        sizes = largest_shuffle_partitions(result)
+    assert max(largest for largest, _ in sizes) < 0.15 * max(total for _, total in sizes)
+    assert_rows(result, expected)
+
+
 def test_no_task_sweeps_a_hot_hour_whole(spark, skewed):
     rush = skewed.withColumns({"ts": F.expr("timestamp_millis(item_in_session * 30)"), "duration": F.lit(200.0)})
     with settings(spark, {"spark.sql.shuffle.partitions": 32}):
@@ -109,17 +128,21 @@ def test_bronze_shuffles_and_sorts_whole_rows_once(spark, warehouse, small_dir,
 
 def test_the_plays_of_a_hot_user_are_split_when_the_users_are_too_many_to_broadcast(spark, skewed):
     history = materialize(users.dim_users(skewed))
-    in_proportion = {
-        "spark.sql.shuffle.partitions": 32,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, NO_BROADCASTS | in_proportion):
+    with settings(spark, NO_BROADCASTS | IN_PROPORTION):
         keyed = facts.with_user_key(skewed, history).agg(F.count("user_key"))
         assert_rows(keyed, [(SKEWED_ROWS,)])
     assert "skew=true" in plan_of(keyed)
 
 
+def test_the_top_of_a_shelf_is_split_when_the_shelves_are_too_long_to_broadcast(spark):
+    shelves = spark.range(500).selectExpr("0 AS taste", "id AS position", "string(id) AS song_id", "1d AS score")
+    heard = spark.range(20_000).selectExpr("xxhash64(id) AS user_id", "0 AS taste", "'7' AS song_id")
+    with settings(spark, NO_BROADCASTS | IN_PROPORTION):
+        lists = pick_unheard(shelves, heard.drop("song_id"), heard.drop("taste")).agg(F.count("*"))
+        assert_rows(lists, [(200_000,)])
+    assert re.search(r"skew=true\) \[[^]]*position", plan_of(lists))
+
+
 def test_ingest_parses_once_without_a_shuffle_or_python(spark, small_dir):
     plan = plan_of(stage_events(read_table(spark, small_dir, "topic_messages"), LISTENS))
     assert plan.count("from_json(") == 1

@@ -61,6 +61,11 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return stored, seen.get
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's guess of the size of some rows, which starts from the sizes of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while the block runs. The lineage stays, so lost blocks are rebuilt."""

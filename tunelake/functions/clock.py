@@ -11,7 +11,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 
-def floor_time(ts: Column | str, step: int) -> Column:
+def floor_time(ts: Column | str, step: Column | int) -> Column:
     """The latest multiple of ``step`` microseconds at or before ``ts``."""
     micros = F.unix_micros(ts)
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(step)))

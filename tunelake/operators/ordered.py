@@ -12,9 +12,28 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize
+from tunelake.execution import estimated_bytes, materialize
+from tunelake.functions.clock import HOUR, floor_time, hour_start
 from tunelake.operators.combine import stack
 
+# About as many rows of one key as one task should have to sort.
+CHUNK_ROWS = 1_000_000
+
+
+def with_stretch(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``stretch``, a chunk along ``ts``: the start of its hour, halved until the key's rows in it fit a task.
+
+    The crowded hours are counted first, unless the input is too small to hold one.
+    """
+    if estimated_bytes(rows) <= 8 * CHUNK_ROWS:
+        return rows.withColumn("stretch", hour_start("ts"))
+    marked = rows.withColumn("key_hour", F.xxhash64(*key, hour_start("ts")))
+    counts = marked.groupBy("key_hour").count().where(F.col("count") > CHUNK_ROWS)
+    # An hour's microseconds can be halved ten times.
+    step = f"shiftright({HOUR}, int(least(ceil(log2(count / {CHUNK_ROWS})), 10))) AS stretch_micros"
+    sized = marked.join(materialize(counts.selectExpr("key_hour", step)), "key_hour", "left")
+    return sized.select(*rows.columns, floor_time("ts", F.coalesce("stretch_micros", F.lit(HOUR))).alias("stretch"))
+
 
 def with_next(
     rows: DataFrame, key: Sequence[str], order: Sequence[str], chunk: Column, carry: Sequence[str]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import HOUR, MINUTE, floor_time, hour_start, micros_between, shift
 from tunelake.operators.combine import repeat_rows
-from tunelake.operators.ordered import with_preceding
+from tunelake.operators.ordered import with_preceding, with_stretch
 
 
 def fill_gaps(counts: DataFrame, key: Sequence[str], period: str, step: int) -> DataFrame:
@@ -95,8 +95,8 @@ def funnel_depth(hits: DataFrame, key: Sequence[str], steps: int) -> DataFrame:
     """Per key, the ``depth``: how many of the steps 1, 2, ... occur in that order at strictly rising times.
 
     ``hits`` has the key, ``step`` and ``ts``. Taking each step at its earliest chance is optimal.
-    Whichever step a walk is waiting for when an hour begins, it uses only a handful of that hour's
-    hits, so all others are dropped before the key's hours meet.
+    Whichever step a walk is waiting for when a stretch of time begins, it uses only a handful of the
+    hits in it, so all others are dropped before the key's stretches meet.
     """
 
     def walk(rows: DataFrame, group: Sequence[str], entries: range) -> DataFrame:
@@ -117,10 +117,10 @@ def funnel_depth(hits: DataFrame, key: Sequence[str], steps: int) -> DataFrame:
     thinned = (
         hits.groupBy(*key, "step", inner_time.alias("inner_time"))
         .agg(F.when(F.col("step") == 1, F.min("ts")).otherwise(F.max("ts")).alias("ts"))
-        .withColumn("hour", hour_start("ts"))
+        .transform(with_stretch, key)
     )
-    hourly = walk(thinned, [*key, "hour"], range(1, steps + 1))
-    used = F.col("ts").isin(*(F.col(name) for name in hourly.columns if name not in thinned.columns))
-    whole = walk(hourly.where(used).select(*key, "step", "ts"), key, range(1, 2))
+    local = walk(thinned, [*key, "stretch"], range(1, steps + 1))
+    used = F.col("ts").isin(*(F.col(name) for name in local.columns if name not in thinned.columns))
+    whole = walk(local.where(used).select(*key, "step", "ts"), key, range(1, 2))
     depth = sum(F.col(f"at_1_{step}").isNotNull().cast("int") for step in range(1, steps + 1))
     return whole.groupBy(*key).agg(F.max(depth).alias("depth"))

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.execution import materialize
-from tunelake.functions.clock import hour_start, seconds_between
+from tunelake.functions.clock import seconds_between
 from tunelake.functions.nulls import filled
 from tunelake.operators.graph import hitting_probability
-from tunelake.operators.ordered import with_next
+from tunelake.operators.ordered import with_next, with_stretch
 from tunelake.operators.timeline import funnel_depth
 from tunelake.schemas import AUTHS, LISTENS, PAGE_VIEWS, PLAY_PAGE
 
@@ -73,8 +73,9 @@ def upgrade_funnel(page_view_events: DataFrame) -> DataFrame:
 def _views_with_next(page_view_events: DataFrame, state: Sequence[str]) -> DataFrame:
     """Each session's distinct, complete views, with the time and ``state`` columns of the following one."""
     order = ["ts", "item_in_session", *state]
-    views = page_view_events.select("session_id", *order).where(filled("session_id", *order)).distinct()
-    return with_next(views, ["session_id"], order, hour_start("ts"), ["ts", *state])
+    views = page_view_events.select("session_id", *order).where(filled("session_id", *order))
+    distinct = with_stretch(views, ["session_id"]).distinct()
+    return with_next(distinct, ["session_id"], order, F.col("stretch"), ["ts", *state])
 
 
 def page_transitions(page_view_events: DataFrame) -> DataFrame:

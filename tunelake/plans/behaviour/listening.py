@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import DAY, SECOND, hour_start, seconds_between, shift
+from tunelake.functions.clock import DAY, SECOND, seconds_between, shift
 from tunelake.functions.nulls import filled
 from tunelake.functions.numbers import is_finite
 from tunelake.functions.text import clean_name
-from tunelake.operators.ordered import with_next
+from tunelake.operators.ordered import with_next, with_stretch
 from tunelake.operators.timeline import hourly_peak_overlap
 from tunelake.schemas import EVENT_KEY
 
@@ -32,8 +32,8 @@ def song_skip_rates(listen_events: DataFrame) -> DataFrame:
     even one without a usable name or duration.
     """
     timed = listen_events.where(filled("session_id", "ts"))
-    moments = timed.select("session_id", "ts").distinct()
-    successions = with_next(moments, ["session_id"], ["ts"], hour_start("ts"), ["ts"])
+    moments = with_stretch(timed.select("session_id", "ts"), ["session_id"]).distinct()
+    successions = with_next(moments, ["session_id"], ["ts"], F.col("stretch"), ["ts"])
     plays = (
         timed.where(is_finite("duration") & (F.col("duration") > 0))
         .select("session_id", "ts", "duration", clean_name("artist").alias("artist"), clean_name("song").alias("song"))

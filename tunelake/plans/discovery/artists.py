@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunelake.execution import materialize
-from tunelake.functions.clock import hour_start
 from tunelake.functions.nulls import filled
 from tunelake.functions.text import clean_name
 from tunelake.operators.cooccurrence import top_neighbours
 from tunelake.operators.graph import page_rank
-from tunelake.operators.ordered import with_next
+from tunelake.operators.ordered import with_next, with_stretch
 
 
 def _session_plays(listen_events: DataFrame) -> DataFrame:
@@ -28,9 +27,9 @@ def similar_artists(listen_events: DataFrame, limit: int = 10, min_sessions: int
 
 def flow_rank(listen_events: DataFrame) -> DataFrame:
     """Each artist's PageRank in the graph of who is played right after whom, and their ``inflow`` of such moves."""
-    plays = _session_plays(listen_events).where(filled("ts")).distinct()
+    plays = with_stretch(_session_plays(listen_events).where(filled("ts")), ["session_id"]).distinct()
     moves = materialize(
-        with_next(plays, ["session_id"], ["ts", "artist"], hour_start("ts"), ["artist"])
+        with_next(plays, ["session_id"], ["ts", "artist"], F.col("stretch"), ["artist"])
         .groupBy(F.col("artist").alias("source"), F.nullif("next.artist", "artist").alias("target"))
         .agg(F.count("*").alias("weight"))
     )

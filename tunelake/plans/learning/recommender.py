@@ -17,7 +17,7 @@ from itertools import zip_longest
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize, materialize_and_measure, side_by_side
+from tunelake.execution import materialize, materialize_and_measure, release, side_by_side
 from tunelake.functions.clock import DAY, instant
 from tunelake.functions.nulls import filled
 from tunelake.operators.combine import join_summary, repeat_rows
@@ -92,8 +92,11 @@ def _learn_memberships(heard: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select("user_id", "artists", *_per_taste("double(start = {k}) AS w_{k}"))
     )
     sizes = F.array(*_per_taste("coalesce(sum(w_{k} * artists), 0)"))
+    superseded = []
     for _ in range(PASSES):
         weights, seen = materialize_and_measure(weights, sizes=sizes)
+        release(*superseded)
+        superseded = [weights]
         totals = [size + ARTIST_SMOOTHING for size in seen["sizes"]]
         weighted = follows.join(weights, "user_id")
         artists = weighted.groupBy("artist_name").agg(prior, *_per_taste("sum(w_{k}) AS in_{k}"))

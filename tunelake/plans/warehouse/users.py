@@ -4,8 +4,8 @@ A *chain* is the plays of one user under one name and gender. A *run* is a longe
 chain with one level, and the dimension has a row for each run and registration seen in it.
 
 One chain, such as a shared account or the logged-out visitors, may hold much of the table, so runs
-are found inside each hour first. A run with others on both sides in the same hour is complete and
-expires the day it starts. Only the first and last run of each hour meet in the chain's window.
+are found inside each hour first, or each part of a crowded hour. A run with others on both sides in it
+is complete and expires the day it starts. Only the first and last run of each meet in the chain's window.
 """
 
 from __future__ import annotations
@@ -13,9 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tunelake.functions.clock import hour_start
 from tunelake.functions.keys import surrogate_key
 from tunelake.functions.nulls import filled
+from tunelake.operators.ordered import with_stretch
 
 CHAIN = ("user_id", "first_name", "last_name", "gender")
 OBSERVED = (*CHAIN, "level", "registration", "ts")
@@ -45,8 +45,8 @@ def dim_users(listen_events: DataFrame) -> DataFrame:
     def changed(name: str, part: str) -> Column:
         return F.col(name) != F.lag(name).over(_in_order(part))
 
-    observed = listen_events.select(*OBSERVED).where(filled("ts", "level")).distinct()
-    hourly = _first_appearances(observed.withColumn("hour", hour_start("ts")), "hour", changed("level", "hour"))
+    observed = with_stretch(listen_events.select(*OBSERVED).where(filled("ts", "level")), ["user_id"]).distinct()
+    hourly = _first_appearances(observed.withColumnRenamed("stretch", "hour"), "hour", changed("level", "hour"))
     enclosed = (F.col("run") > 0) & ~F.col("in_last_run")
     rows = _first_appearances(
         hourly.withColumn("enclosing_hour", F.when(enclosed, F.col("hour"))),
