@@ -11,10 +11,11 @@ from tests import brute_force
 from tests.compare import assert_rows, connect, defined_rows, source_rows, stored_files, through_crashes
 from tests.rows import at, drop_file, event, frame, message
 from tunelake import files
+from tunelake.plans.loads import run_load
 from tunelake.plans.staging.compaction import compact_staging
 from tunelake.plans.staging.landing import RAW_MESSAGES, restage
 from tunelake.plans.staging.queries import compact_staging_tables
-from tunelake.plans.staging.tables import add_field, read_ingested, set_up_staging, staging_table
+from tunelake.plans.staging.tables import add_field, ingested_table, read_ingested, set_up_staging, staging_table
 from tunelake.schemas import LISTENS, TOPICS, Topic
 from tunelake.sources.messages import FileMessages
 from tunelake.streaming.ingest import run_ingest
@@ -88,9 +89,14 @@ def test_restaging_replaces_only_its_range_and_its_field_survives_compaction(war
     drop_file(inbox, sent[:4])
     run_ingest(warehouse, FileMessages(str(inbox)), "landing", interval=None)
     landed = stored_files(warehouse.table(RAW_MESSAGES))
+    plays = warehouse.table(ingested_table(LISTENS))
+    run_load(warehouse, "test", plays.read(), lambda load: None, plays.receipts())
     add_field(warehouse, "tag", "string")
-    assert through_crashes(restage_two_days) == 4
+    assert through_crashes(restage_two_days) == 5
     assert stored_files(warehouse.table(RAW_MESSAGES)) == landed
+    offered = []
+    run_load(warehouse, "test", plays.read(), lambda load: offered.extend(load.new.collect()), plays.receipts())
+    assert sorted(row.msg_offset for row in offered) == [1, 2]
 
     drop_file(inbox, sent[4:])
     run_ingest(warehouse, FileMessages(str(inbox)), "landing", interval=None)

@@ -46,6 +46,7 @@ def restage(warehouse: Warehouse, start: Column, end: Column) -> None:
 
         days = rows.select(*_DAY).union(table.scan().where(arrived).select(*_DAY))
         table.rewrite(table.partitions_of(days), exchange)
+        table.announce(rows)
         release(rows)
 
     concurrently(warehouse.spark, restage_topic, declared_topics(warehouse))

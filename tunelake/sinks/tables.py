@@ -199,6 +199,10 @@ class Table:
             return self._no_rows(RECEIPT)
         return self.spark.read.schema(ddl(RECEIPT)).json(f"{self.path}.receipts")
 
+    def announce(self, rows: DataFrame) -> None:
+        """Leave a receipt for events that a rewrite has brought in, so that loads look for them."""
+        self._write_receipt(uuid.uuid4().hex, **self._placed(rows).agg(*self._receipt_contents()).first().asDict())
+
     def append(self, rows: DataFrame) -> None:
         self._write_with_receipt(self._arranged(rows), "append", uuid.uuid4().hex)
 
@@ -305,14 +309,19 @@ class Table:
         writer.partitionBy(*(name for name in self._levels if name in rows.columns)).parquet(f"{self.path}/{partition}")
 
     def _write_with_receipt(self, rows: DataFrame, mode: str, name: str) -> None:
-        contents = {}
         if "processed_time" in self.spec.columns:
-            seen, stamp = Observation(), F.unix_micros("processed_time")
-            span = F.min(stamp).alias("earliest"), F.max(stamp).alias("latest")
-            self._write(rows.observe(seen, *span, F.collect_set(self._partition_name()).alias("partitions")), mode)
-            contents = seen.get
+            seen = Observation()
+            self._write(rows.observe(seen, *self._receipt_contents()), mode)
+            self._write_receipt(name, **seen.get)
         else:
             self._write(rows, mode)
+            self._write_receipt(name)
+
+    def _receipt_contents(self) -> list[Column]:
+        stamp, partitions = F.unix_micros("processed_time"), F.collect_set(self._partition_name())
+        return [F.min(stamp).alias("earliest"), F.max(stamp).alias("latest"), partitions.alias("partitions")]
+
+    def _write_receipt(self, name: str, **contents: object) -> None:
         files.write_note(self.spark, f"{self.path}.receipts/{name}", json.dumps({"delivery": name, **contents}))
 
     def _partitioning(self) -> Layout:
