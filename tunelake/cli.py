@@ -258,7 +258,7 @@ def _parser() -> ArgumentParser:
     ingest = add(_ingest, "warehouse", "source", "pace")
     ingest.add_argument("--sink", choices=SINKS, default="landing", help="landing is tables plus the raw messages")
     ingest.add_argument("--group", nargs="?", const=DEFAULT_GROUP, help="commit offsets under a group (%(const)s)")
-    ingest.add_argument("--compact-every", type=int, default=2160, metavar="BATCHES", help="0 for never (%(default)s)")
+    ingest.add_argument("--compact-every", type=int, metavar="BATCHES", help="not while a backfill runs")
     ingest.add_argument("--record-health", action="store_true", help="store the job's rates and lag as samples")
     add(_offsets, "warehouse", "rows")
     add(_compact, "warehouse").add_argument("--file-mb", type=int, default=128, help="target file size (%(default)s)")
