@@ -12,7 +12,7 @@ makes one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import count
@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.execution import release
-from tunelake.llm.arrays import batches_of, hash_strings, owners, places, run_starts, scramble, slices, split_words
-from tunelake.llm.corpus import store_and_measure, whole_text
+from tunelake.llm.arrays import hash_strings, owners, places, run_starts, scramble, slices, split_words
+from tunelake.llm.corpus import store, store_and_measure, whole_text
+from tunelake.operators.combine import stack
 
 _BLOCKS = pa.schema(
     {
@@ -42,7 +42,10 @@ _BLOCKS = pa.schema(
     }
 )
 _REQUESTS = pa.schema({"shard": pa.int64(), "block": pa.int64(), "ngrams": pa.binary(), "counts": pa.binary()})
-_SCORES = "doc_id bigint, n_tokens bigint, n_unknown bigint, target_loss double, background_loss double"
+_SCORES = pa.schema(
+    dict.fromkeys(["doc_id", "n_tokens", "n_unknown"], pa.int64())
+    | dict.fromkeys(["target_loss", "background_loss"], pa.float64())
+)
 
 # The hashes of the two tokens that aren't words.
 _END, _UNKNOWN = np.uint64(1), np.uint64(2)
@@ -70,51 +73,75 @@ class NgramModel:
             raise ValueError("order, min_count and prior must be positive")
 
 
-def cross_entropy_difference(docs: DataFrame, in_target: Column, model: NgramModel = NgramModel()) -> DataFrame:
+def cross_entropy_difference(docs: DataFrame, target: DataFrame, model: NgramModel = NgramModel()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_tokens``, ``n_unknown``, both losses and their difference, ``score``.
 
-    The target model learns from the rows where ``in_target`` holds, and the background model from all.
-    To score against other texts, add those as rows. A document's own counts are left out of the models
-    that score it. Losses are in bits per token, and tokens are the runs between ASCII white space and
-    an end mark.
+    The target model learns from the rows whose ``doc_id`` is in ``target``, and the background model from
+    all. To score against other texts, add those as rows. A document's own counts are left out of the
+    models that score it. Losses are in bits per token, and tokens are the runs between ASCII white space
+    and an end mark.
 
-    A null or empty text is just its end mark, and a null ``in_target`` is false. Repeated rows count
-    as separate documents, whatever their ids. Without any target, every score is 0. Other columns
-    are ignored, and no rows give no rows.
+    A null or empty text is just its end mark, and a null id is never in the target. Repeated rows count
+    as separate documents. Without any target, every score is 0. Other columns are ignored, and no rows
+    give no rows.
     """
-    marked = F.coalesce(in_target, F.lit(False)).alias("in_target")
-    rows = docs.select(F.col("doc_id").cast("bigint"), marked, whole_text().alias("text"))
-    tokenise = partial(_tokenise, block_bytes=model.block_bytes)
-    open_blocks, sizes = store_and_measure(
-        rows.mapInArrow(tokenise, from_arrow_schema(_BLOCKS)),
-        target_tokens=F.expr("sum(aggregate(filter(lengths, (n, at) -> in_target[at]), 0L, (a, n) -> a + n))"),
-        all_tokens=F.expr("sum(aggregate(lengths, 0L, (a, n) -> a + n))"),
-        target_documents=F.expr("sum(size(filter(in_target, t -> t)))"),
-        all_documents=F.expr("sum(size(in_target))"),
+    rows = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
+    open_blocks, whole = store_and_measure(
+        rows.mapInArrow(partial(_tokenise, block_bytes=model.block_bytes), from_arrow_schema(_BLOCKS)),
+        tokens=F.expr("coalesce(sum(aggregate(lengths, 0L, (total, n) -> total + n)), 0)"),
+        documents=F.sum(F.size("lengths")),
     )
-    shards = (sizes["all_tokens"] or 0) // model.shard_entries + 1
-
-    def close_vocabulary(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _close_vocabulary(_Block.read(block), _read_totals(replies), model.min_count)
-
-    blocks, seen = store_and_measure(
-        _with_totals(open_blocks, 1, shards).applyInArrow(close_vocabulary, from_arrow_schema(_BLOCKS)),
-        words=F.sum("vocabulary_share"),
-    )
-    release(open_blocks)
-    corpus = _Corpus(
-        vocabulary=round(seen["words"] or 0) + 2,
-        tokens=(sizes["target_tokens"], sizes["all_tokens"]),
-        documents=(sizes["target_documents"], sizes["all_documents"]),
+    members = open_blocks.selectExpr("block AS asker", "posexplode(arrays_zip(doc_ids, lengths)) AS (place, member)")
+    marks, marked = store_and_measure(
+        members.join(target.select("doc_id"), F.col("member.doc_ids") == F.col("doc_id"), "left_semi"),
+        tokens=F.expr("coalesce(sum(member.lengths), 0)"),
+        documents=F.count("*"),
     )
+    shards = whole["tokens"] // model.shard_entries + 1
+    blocks, words = _in_one_vocabulary(open_blocks, marks.drop("member"), model.min_count, shards)
+    release(open_blocks, marks)
+    corpus = _Corpus(words + 2, (marked["tokens"], whole["tokens"]), (marked["documents"], whole["documents"]))
+
+    def ask_for_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_requests(_Block.read(batch, row), model.order, shards) for row in range(len(batch)))
 
     def score_block(block: pa.Table, replies: pa.Table) -> pa.Table:
         return _score(_Block.read(block), _read_totals(replies), corpus, model)
 
-    scores = _with_totals(blocks, model.order, shards * model.order).applyInArrow(score_block, _SCORES)
+    replies = store(_replies(blocks.mapInArrow(ask_for_ngrams, from_arrow_schema(_REQUESTS))))
+    scores = _per_block(blocks, replies, score_block, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
+def _in_one_vocabulary(blocks: DataFrame, marks: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, int]:
+    """The blocks with their target documents marked and their unknown words replaced, and the number of known ones."""
+
+    def read_marked(stored: pa.Table, notes: pa.Table) -> _Block:
+        block = _Block.read(stored)
+        return replace(block, in_target=np.isin(np.arange(len(block.lengths)), notes["place"].drop_null()))
+
+    def ask_for_words(block: pa.Table, notes: pa.Table) -> pa.Table:
+        return pa.table(_requests(read_marked(block, notes), 1, shards))
+
+    def close_vocabulary(block: pa.Table, notes: pa.Table) -> pa.Table:
+        return _close_vocabulary(read_marked(block, notes), _read_totals(notes), min_count)
+
+    replies = _replies(_per_block(blocks, marks, ask_for_words, _REQUESTS))
+    closed = _per_block(blocks, stack([replies, marks]), close_vocabulary, _BLOCKS)
+    stored, seen = store_and_measure(closed, words=F.sum("vocabulary_share"))
+    return stored, round(seen["words"] or 0)
+
+
+def _per_block(blocks: DataFrame, notes: DataFrame, step: Callable[..., pa.Table], result: pa.Schema) -> DataFrame:
+    """Apply a step to each block and the notes that are addressed to it."""
+    return blocks.groupBy("block").cogroup(notes.groupBy("asker")).applyInArrow(step, from_arrow_schema(result))
+
+
+def _replies(requests: DataFrame) -> DataFrame:
+    return requests.groupBy("shard").applyInArrow(_add_up_shard, "asker bigint, shard bigint, totals binary")
+
+
 @dataclass(frozen=True)
 class _Corpus:
     """The size of the vocabulary, and the sizes of the target and of the background."""
@@ -174,34 +201,23 @@ def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
             yield _Block(
                 number=next(numbers),
                 doc_ids=batch["doc_id"][part],
-                in_target=batch["in_target"][part].to_numpy(zero_copy_only=False),
+                in_target=np.zeros(len(words.counts), bool),
                 lengths=words.counts + 1,
                 words=np.append(hash_strings(words.distinct), _END),
                 tokens=np.insert(words.ids, np.cumsum(words.counts), len(words.distinct)),
             ).write()
 
 
-def _with_totals(blocks: DataFrame, order: int, shards: int) -> PandasCogroupedOps:
-    """Each block beside the corpus-wide counts of its n-grams."""
-    requests = blocks.mapInArrow(partial(_requests, order=order, shards=shards), from_arrow_schema(_REQUESTS))
-    replies = requests.groupBy("shard").applyInArrow(_add_up_shard, "asker bigint, shard bigint, totals binary")
-    return blocks.groupBy("block").cogroup(replies.groupBy("asker"))
-
-
-def _requests(batches: Iterator[pa.RecordBatch], order: int, shards: int) -> Iterator[pa.RecordBatch]:
-    """Each block's n-grams with their counts in its target and in all its documents, by range of hashes."""
-
-    def split(block: _Block) -> Iterator[tuple]:
-        distinct, index = block.ngrams(order)
-        in_target = index[:, np.repeat(block.in_target, block.lengths)]
-        counts = np.stack([np.bincount(used.ravel(), minlength=len(distinct)) for used in (in_target, index)], axis=1)
-        shard = (distinct >> 32) * shards >> 32
-        cuts = run_starts(shard)
-        for first, ngrams, own in zip(cuts, np.split(distinct, cuts[1:]), np.split(counts, cuts[1:])):
-            yield int(shard[first]), block.number, _pack(np.diff(ngrams, prepend=np.uint64(0))), _pack(own)
-
-    blocks = (_Block.read(batch, row) for batch in batches for row in range(len(batch)))
-    return batches_of((request for block in blocks for request in split(block)), _REQUESTS)
+def _requests(block: _Block, order: int, shards_per_order: int) -> pa.RecordBatch:
+    """A block's n-grams with their counts in its target and in all its documents, by range of hashes."""
+    distinct, index = block.ngrams(order)
+    in_target = index[:, np.repeat(block.in_target, block.lengths)]
+    counts = np.stack([np.bincount(used.ravel(), minlength=len(distinct)) for used in (in_target, index)], axis=1)
+    shard = (distinct >> 32) * (shards_per_order * order) >> 32
+    cuts = run_starts(shard)
+    steps = [_pack(np.diff(ngrams, prepend=np.uint64(0))) for ngrams in np.split(distinct, cuts[1:])]
+    columns = [shard[cuts].tolist(), [block.number] * len(cuts), steps, list(map(_pack, np.split(counts, cuts[1:])))]
+    return pa.record_batch(columns, schema=_REQUESTS)
 
 
 def _add_up_shard(requests: pa.Table) -> pa.Table:
@@ -216,7 +232,8 @@ def _add_up_shard(requests: pa.Table) -> pa.Table:
 
 def _read_totals(replies: pa.Table) -> np.ndarray:
     """The target's and the background's counts, in the order of a block's sorted n-grams."""
-    return np.concatenate([_unpack(part) for part in replies.sort_by("shard")["totals"].to_pylist()]).reshape(-1, 2).T
+    parts = replies.sort_by("shard")["totals"].drop_null().to_pylist()
+    return np.concatenate([_unpack(part) for part in parts]).reshape(-1, 2).T
 
 
 def _close_vocabulary(block: _Block, totals: np.ndarray, min_count: int) -> pa.Table:
@@ -246,8 +263,7 @@ def _score(block: _Block, totals: np.ndarray, corpus: _Corpus, model: NgramModel
         return np.bincount(owner, -np.log2(probability)) / block.lengths
 
     unknown = np.bincount(owner[block.words[block.tokens] == _UNKNOWN], minlength=len(block.lengths))
-    columns = [block.doc_ids, block.lengths, unknown, mean_loss(0), mean_loss(1)]
-    return pa.table(columns, names=["doc_id", "n_tokens", "n_unknown", "target_loss", "background_loss"])
+    return pa.table([block.doc_ids, block.lengths, unknown, mean_loss(0), mean_loss(1)], schema=_SCORES)
 
 
 def _multiplicity(values: np.ndarray) -> np.ndarray:

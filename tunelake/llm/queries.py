@@ -57,8 +57,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_likeness_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's cross-entropy difference, with those labelled good and harmless as the target."""
     good = read_corpus(spark, data_dir, "labels").where("quality = 1 AND toxic = 0")
-    marks = good.select("doc_id", F.lit(True).alias("good")).distinct()
-    return cross_entropy_difference(read_corpus(spark, data_dir).join(marks, "doc_id", "left"), F.col("good"))
+    return cross_entropy_difference(read_corpus(spark, data_dir), good)
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
