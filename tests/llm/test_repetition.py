@@ -57,8 +57,8 @@ def test_each_limit_rejects_and_clean_rows_stay_whole(spark):
     def twice(repeated, between):
         return f"{prose(repeated, 1)} {prose(between, 2)} {prose(repeated, 1)}"
 
-    clean = [(1, prose(50, 1)), (2, twice(12, 60)), (3, twice(100, 300)), *[(None, twice(150, 3000))] * 2]
-    rejected = [(5, prose(49, 1)), (6, twice(40, 20)), (7, twice(49, 102)), (8, twice(101, 300)), (9, None)]
+    clean = [(1, prose(50, 1)), (2, twice(12, 70)), (3, twice(100, 600)), *[(None, twice(150, 3000))] * 2]
+    rejected = [(5, prose(49, 1)), (6, twice(40, 20)), (7, twice(40, 140)), (8, twice(101, 600)), (9, None)]
     docs = documents(spark, clean + rejected)
     assert_rows(repetition_report(docs).where("NOT kept AND NOT base_failed").select("doc_id"), [(7,), (8,)])
     assert_rows(drop_repetitive(docs), documents(spark, clean))

@@ -44,9 +44,9 @@ class RepetitionRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     phrase_words: int = 5
-    max_covered: float = 0.45
+    max_covered: float = 0.3
     max_repeat_words: int = 100
-    max_repeat_share: float = 0.15
+    max_repeat_share: float = 0.1
 
     def __post_init__(self) -> None:
         if self.phrase_words < WINDOW:
