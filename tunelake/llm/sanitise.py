@@ -37,7 +37,7 @@ class DisclosurePolicy:
     """
 
     max_disclosure: float = 0.95
-    min_support: int = 3
+    min_support: int = 2
     stem: int = 3
 
 
