@@ -14,6 +14,8 @@ from tunelake.llm.arrays import offsets, places, run_starts
 
 _PENDING = -1
 _STRIDE_BITS = 15
+# With fewer suffixes per bucket than this, as deep in the recursion, strides are too short to pay.
+_FULL_BUCKET = 8
 _WIDEST_COMPARISON = 1024
 
 
@@ -24,9 +26,8 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     smaller = _classify(text)
     leftmost = np.flatnonzero(smaller[1:] & ~smaller[:-1]) + 1
     if len(leftmost) > 1:
-        roughly = _induce(text, smaller, leftmost[np.argsort(text[leftmost])])
-        order, names = _name_substrings(text, leftmost, roughly)
-        leftmost = leftmost[order if names.max() + 1 == len(names) else suffix_array(names)]
+        roughly = _induce(text, smaller, leftmost[np.argsort(text[leftmost], kind="stable")])
+        leftmost = leftmost[_sort_reduced(*_name_substrings(text, leftmost, roughly))]
     return _induce(text, smaller, leftmost)
 
 
@@ -96,32 +97,61 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
 
 
 def _scan(order: np.ndarray, heads: np.ndarray, bucket_of: np.ndarray) -> None:
-    """Walk along ``order`` and append each suffix's predecessor to its bucket, unless that is negative.
+    """Walk along ``order`` and append each suffix's predecessor to its bucket, unless that is negative."""
+    walk = _walk_in_strides if len(order) >= _FULL_BUCKET * len(heads) else _walk_slot_by_slot
+    walk(order, heads, np.insert(bucket_of[:-1], 0, -1))
 
-    The slots before the first pending one are final, so they are all taken in one stride.
-    """
-    bucket_before = np.insert(bucket_of[:-1], 0, -1)
-    first_of = np.empty(len(heads), np.int64)
+
+def _walk_slot_by_slot(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
+    slots, free, buckets = order.data, heads.data, bucket_before.data
+    for suffix in slots:
+        if (bucket := buckets[suffix]) >= 0:
+            slot = free[bucket]
+            slots[slot], free[bucket] = suffix - 1, slot + 1
+
+
+def _walk_in_strides(order: np.ndarray, heads: np.ndarray, bucket_before: np.ndarray) -> None:
+    """The slots before the first pending one are final, so they are all taken at once."""
+    # A bucket and a place in the stride make one sort key, of 32 bits where they fit.
+    keys = bucket_before.astype(np.int32 if len(heads) << _STRIDE_BITS < 2**31 else np.int64) << _STRIDE_BITS
+    numbers = np.arange(2**_STRIDE_BITS, dtype=keys.dtype)
     done, look_ahead = 0, 256
     while done < len(order):
         ahead = order[done : done + look_ahead]
         least = ahead.argmin()
         ready = ahead[:least] if ahead[least] == _PENDING else ahead
-        done, look_ahead = done + len(ready), min(4 * len(ready) + 256, 2**_STRIDE_BITS)
+        done, look_ahead = done + len(ready), min(2 * len(ready) + 256, len(numbers))
 
-        buckets = bucket_before[ready]
-        inducing = (buckets >= 0).nonzero()[0]
-        queue = (buckets[inducing].astype(np.int64) << _STRIDE_BITS) | inducing
+        queue = keys.take(ready) | numbers[: len(ready)]
+        queue = queue.compress(queue >= 0)
         queue.sort()
-        buckets, number = queue >> _STRIDE_BITS, np.arange(len(queue))
-        first_of[buckets] = len(queue)
-        np.minimum.at(first_of, buckets, number)
-        order[heads[buckets] + number - first_of[buckets]] = ready[queue & (2**_STRIDE_BITS - 1)] - 1
-        np.add.at(heads, buckets, 1)
+        buckets = queue >> _STRIDE_BITS
+        opens = np.ones(len(queue) + 1, bool)
+        np.not_equal(buckets[1:], buckets[:-1], out=opens[1:-1])
+        (bounds,) = opens.nonzero()
+        starts, sizes = bounds[:-1], bounds[1:] - bounds[:-1]
+        filled = buckets.take(starts)
+        free = heads.take(filled)
+        order[(free - starts).repeat(sizes) + numbers[: len(queue)]] = ready.take(queue & (len(numbers) - 1)) - 1
+        heads.put(filled, free + sizes)
+
+
+def _sort_reduced(names: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The suffix array of a text of names, given its ``order`` by the first name alone.
+
+    A name that occurs once settles every comparison that reaches it, so the recursion needs only the
+    repeated names and whatever directly follows one.
+    """
+    repeated = np.bincount(names)[names] > 1
+    needed = np.flatnonzero(repeated | np.roll(repeated, 1))
+    renamed = np.cumsum(np.bincount(names[needed]) > 0, dtype=np.int32)[names[needed]] - 1
+    ranked = needed[suffix_array(renamed)]
+    order[repeated[order]] = ranked[repeated[ranked]]
+    return order
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, roughly: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the substrings from each leftmost-smaller position to the next, and their ranks in text order."""
+    """The ranks of the substrings from each leftmost-smaller position to the next, and their sorted order."""
     number = np.full(len(text), -1, np.int32)
     number[leftmost] = np.arange(len(leftmost))
     order = number[roughly]
@@ -133,7 +163,7 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, roughly: np.ndarray
     differs[alike] = _match_lengths(text, starts[alike], starts[alike + 1], lengths[alike]) < lengths[alike]
     names = np.empty(len(order), np.int32)
     names[order] = offsets(differs)
-    return order, names
+    return names, order
 
 
 def _match_lengths(text: np.ndarray, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
