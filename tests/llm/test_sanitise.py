@@ -48,8 +48,8 @@ def test_patterns_equal_plain_matching_on_jumbles(spark):
 def test_long_runs_neither_hang_nor_overflow(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "7 " * 200_000, "+7" + " " * 300_000, "7" * 300_000 + ".7"]
     found = sanitise(documents(spark, enumerate([*(f"{text}; a@b.example" for text in texts), "a@b" + ".c" * 200_000])))
-    # A lone 7 never appears without the address, so one text gets 200,000 edits.
-    masked = [(re.sub(r"\b7\b", "[REDACTED]", text) + "; [EMAIL]",) for text in texts]
+    # No run of sevens appears without the address, so one text gets 200,000 edits.
+    masked = [(re.sub("7+", "[REDACTED]", text) + "; [EMAIL]",) for text in texts]
     assert_rows(found.select("text"), [*masked, ("[EMAIL]",)])
 
 
