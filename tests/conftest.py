@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import sys
 import time
 
 import pytest
@@ -11,6 +12,13 @@ from tests.odd_tables import odd_tables, write_tables
 from tunelake.session import start_session
 from tunelake.sinks.tables import Warehouse
 
+JVM_OPTIONS = (
+    # The tables are small, so the JVM's quick compiler finishes the tests sooner than its thorough one.
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file that it writes.
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,8 +27,7 @@ def spark(tmp_path_factory):
     time.tzset()
     settings = {
         "spark.driver.memory": "6g",
-        # The tables are small, so the JVM's quick compiler finishes the tests sooner than its thorough one.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
