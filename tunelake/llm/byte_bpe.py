@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +26,7 @@ from tunelake.llm.perfect_hash import PerfectHash
 from tunelake.llm.pretokens import BYTE_LEVEL_PATTERN, PreTokenizer
 
 # A worker remembers the merges of this many pre-tokens of up to this many bytes.
-_REMEMBERED, _REMEMBERED_BYTES = 400_000, 32
+_REMEMBERED, _REMEMBERED_BYTES = 340_000, 32
 # Vocabularies are broadcast, so their size is checked.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
@@ -55,16 +55,14 @@ class Vocabulary:
         self._whole = PerfectHash(self._tokens)
         self._splitter = PreTokenizer(pattern)
         self._by_id = self._tokens.take(pc.index_in(np.arange(self._ids.max() + 1), pa.array(self._ids)))
+        self._remembered: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pretokens = self._splitter.split(texts)
         distinct = pretokens.distinct.cast(pa.binary())
         found = self._whole.find(distinct)
         misses = np.flatnonzero(found < 0)
-        merged = [
-            self._remembered(piece) if len(piece) <= _REMEMBERED_BYTES else self._merge(piece)
-            for piece in as_bytes(distinct.take(misses))
-        ]
+        merged = [self._remembered.get(piece) or self._learn(piece) for piece in as_bytes(distinct.take(misses))]
         # One table of id lists: the whole tokens, then the merged pre-tokens.
         found[misses] = len(self._ids) + np.arange(len(misses))
         sizes = np.concatenate([np.ones_like(self._ids), np.fromiter(map(len, merged), np.int32) // self._ids.itemsize])
@@ -78,9 +76,14 @@ class Vocabulary:
             raise IndexError("an id is null or not in the vocabulary")
         return pc.binary_join(lists(tokens, ids.value_lengths().fill_null(0).to_numpy()), b"")
 
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED)(self._merge)
+    def _learn(self, piece: bytes) -> bytes:
+        """Merge a pre-token and remember it. A full memory keeps its older half, where the frequent ones are."""
+        ids = self._merge(piece)
+        if len(self._remembered) >= _REMEMBERED:
+            self._remembered = dict(islice(self._remembered.items(), _REMEMBERED // 2))
+        if len(piece) <= _REMEMBERED_BYTES:
+            self._remembered[piece] = ids
+        return ids
 
     def _merge(self, piece: bytes) -> bytes:
         """The packed ids of one pre-token. Of pairs with equal rank, the leftmost merges first."""
@@ -114,7 +117,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([shared.value.encode(texts[part]) for part in slices(texts)])
+            return pa.concat_arrays([shared.value.encode(texts[part]) for part in slices(texts, 2**20)])
 
         # The optimiser would otherwise be free to encode again for each use of the ids.
         return bpe_encode.asNondeterministic()(whole_text(text))
