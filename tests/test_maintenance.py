@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tests.compare import assert_rows, connect, defined_rows, source_rows, store
 from tests.rows import at, drop_file, event, frame, message
 from tunelake import files
 from tunelake.plans.loads import run_load
-from tunelake.plans.staging.compaction import compact_staging
+from tunelake.plans.staging.compaction import compact_landing, compact_staging
 from tunelake.plans.staging.landing import RAW_MESSAGES, restage
 from tunelake.plans.staging.queries import compact_staging_tables
 from tunelake.plans.staging.tables import add_field, ingested_table, read_ingested, set_up_staging, staging_table
@@ -67,6 +68,24 @@ def test_a_day_waits_for_its_unfinished_delivery(spark, warehouse, staging, monk
     assert staging.read().count() == 2 * len(PLAYS) + 1
 
 
+def test_merged_receipts_still_stop_a_replay(spark, staging):
+    assert through_crashes(lambda: staging.merge_receipts(at_least=2)) == 4
+    assert not list(Path(f"{staging.path}.receipts").rglob("receipt-*"))
+    for name in ("first", "third"):
+        staging.deliver(frame(spark, LISTENS.name, PLAYS), name)
+    assert (staging.read().count(), staging.receipts().count()) == (3 * len(PLAYS), 3)
+
+
+def test_raw_messages_are_merged_up_to_their_latest_day(spark, warehouse):
+    landing = warehouse.table(RAW_MESSAGES)
+    messages = frame(spark, "topic_messages", [message(day, None) | {"broker_ts": at(day)} for day in (1, 2)])
+    for name in ("first", "second"):
+        landing.deliver(messages, name)
+    compact_landing(warehouse)
+    assert_rows(landing.read(), messages.union(messages))
+    assert sorted(file.parts[-3][-2:] for file in stored_files(landing)) == ["01", "02", "02"]
+
+
 def test_files_of_the_target_size_stay(warehouse, staging):
     before = stored_files(staging)
     compact_staging(warehouse, target_bytes=1000)

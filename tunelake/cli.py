@@ -90,8 +90,10 @@ def _offsets(args: Namespace) -> DataFrame:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge the small files of the staging tables' closed days."""
-    compaction.compact_staging(_warehouse(args), args.file_mb * 2**20)
+    """Merge the small files of the closed days of the staging and landing tables."""
+    warehouse = _warehouse(args)
+    compaction.compact_staging(warehouse, args.file_mb * 2**20)
+    compaction.compact_landing(warehouse, args.file_mb * 2**20)
 
 
 def _restage(args: Namespace) -> None:

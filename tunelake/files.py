@@ -34,12 +34,12 @@ def find(spark: SparkSession, folder: str, pattern: str) -> set[str]:
     return set(f",{listed}".split(f",{file_system.makeQualified(location).toString()}/")[1:])
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Write a small new file, which appears whole or not at all."""
     folder, _, name = path.rpartition("/")
     (file_system, draft), (_, final) = _resolve(spark, f"{folder}/.{name}.draft"), _resolve(spark, path)
     with closing(file_system.create(draft)) as stream:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     if not file_system.rename(draft, final):
         raise OSError(f"{path} could not be written")
 

@@ -1,6 +1,6 @@
-"""Merging of the small files that continuous ingest leaves in the staging tables.
+"""Merging of the small files that continuous ingest leaves in the staging tables and the landing table.
 
-A day is *closed* unless it is the date on which its table's latest row was staged. Late rows may
+A staging day is *closed* unless it is the date on which its table's latest row was staged. Late rows may
 still reach it, and then it is merged again.
 """
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import concurrently
 from tunelake.operators.combine import stack
+from tunelake.plans.staging.landing import RAW_MESSAGES
 from tunelake.plans.staging.tables import COMPACTED, RESTAGED, declared_topics, ingested_table, staging_table
 from tunelake.schemas import TOPICS, Topic
 from tunelake.sinks.tables import Table, Warehouse
@@ -27,36 +28,44 @@ def compact_staging(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
     since its retry must find its own files.
     """
     tables = [warehouse.table(ingested_table(topic)).required() for topic in declared_topics(warehouse)]
-    concurrently(warehouse.spark, lambda table: _compact(table, target_bytes), tables)
+    concurrently(warehouse.spark, lambda table: _compact(table, _open_days(table), target_bytes), tables)
 
 
-def _compact(table: Table, target_bytes: int) -> None:
+def compact_landing(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Likewise merge the raw messages, if any are kept, of all but their latest day of arrival."""
+    table = warehouse.table(RAW_MESSAGES)
+    if days := table.partitions():
+        _compact(table, {max(days)}, target_bytes)
+
+
+def _open_days(table: Table) -> set[str]:
+    return table.partitions_of(table.receipts().agg(*_calendar(F.timestamp_micros(F.max("latest")))))
+
+
+def _compact(table: Table, open_days: set[str], target_bytes: int) -> None:
     def merge(stored: DataFrame) -> DataFrame:
         files = F.create_map(*(F.lit(value) for day in wanted.items() for value in day))[F.col("partition")]
-        spread = table.with_partition(stored).repartition(*_DAY, F.pmod(F.xxhash64(*stored.columns), files))
+        spread = table.with_partition(stored).repartition("partition", F.pmod(F.xxhash64(*stored.columns), files))
         return spread.drop("partition").withColumn("delivery", F.lit(COMPACTED))
 
     table.recover()
-    wanted = _files_wanted(table, target_bytes)
+    wanted = {day: files for day, files in _files_wanted(table, target_bytes).items() if day not in open_days}
     table.rewrite(wanted, merge)
+    table.merge_receipts()
 
 
 def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
-    """The days to merge, each with its new number of files. No data file is opened for this."""
-    receipts = table.receipts()
-    latest = receipts.agg(F.timestamp_micros(F.max("latest")).alias("latest"))
-    open_day = table.with_partition(latest.select(*_calendar(F.col("latest"))))
+    """The days worth merging, each with its new number of files. No data file is opened for this."""
     finished = F.isnotnull("receipt") | F.isnull("delivery") | F.col("delivery").isin(COMPACTED, RESTAGED)
     days = (
         table.data_files()
-        .join(receipts.selectExpr("delivery", "true AS receipt"), "delivery", "left")
+        .join(table.receipts().selectExpr("delivery", "true AS receipt"), "delivery", "left")
         .groupBy("partition")
         .agg(
             F.count("*").alias("files"),
             F.ceil(F.sum("bytes") / target_bytes).alias("wanted"),
             (F.every(finished) & F.bool_or(F.col("delivery") != COMPACTED)).alias("ready"),
         )
-        .join(open_day, "partition", "left_anti")
     )
     return dict(days.where("ready AND files > wanted").select("partition", "wanted").collect())
 

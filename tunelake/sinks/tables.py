@@ -10,13 +10,17 @@ as they are being rewritten.
 from __future__ import annotations
 
 import datetime
+import io
 import json
 import re
 import secrets
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -29,6 +33,7 @@ from tunelake.session import configure
 
 # A receipt names a delivery and, for events, its least and greatest processed_time in microseconds and its partitions.
 RECEIPT = columns("delivery string, earliest bigint, latest bigint, partitions array<string>")
+_RECEIPT_FILE = pa.schema(zip(RECEIPT, [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string())]))
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -50,6 +55,7 @@ Layout = tuple[PartitionColumn, ...]
 
 # For tables that are only ever replaced as a whole: a single folder, with a file from each writing task.
 WHOLE: Layout = (PartitionColumn("edition", "string", "'current'"),)
+_WHOLE_PARTITION = "edition=current"
 
 
 def by_date(column: str, name: str = "event_date") -> Layout:
@@ -178,7 +184,7 @@ class Table:
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which these rows belong: at most one per date, hour or bucket."""
         if self.spec.layout == WHOLE:
-            return {"edition=current"}
+            return {_WHOLE_PARTITION}
         return set(self.with_partition(rows).agg(F.collect_set("partition")).first()[0])
 
     def with_partition(self, rows: DataFrame) -> DataFrame:
@@ -195,9 +201,13 @@ class Table:
 
     def receipts(self) -> DataFrame:
         """One :data:`RECEIPT` for every delivery and append that has finished."""
-        if not files.exists(self.spark, f"{self.path}.receipts"):
-            return self._no_rows(RECEIPT)
-        return self.spark.read.schema(ddl(RECEIPT)).json(f"{self.path}.receipts")
+        return self._receipts.read()
+
+    def merge_receipts(self, at_least: int = 100) -> None:
+        """Gather the receipts into few files, once they are ``at_least`` so many."""
+        self._receipts.recover()
+        if len(files.find(self.spark, self._receipts.path, "*/receipt-*")) >= at_least:
+            self._receipts.rewrite([_WHOLE_PARTITION], lambda receipts: receipts.hint("rebalance"))
 
     def announce(self, rows: DataFrame) -> None:
         """Leave a receipt for events that a rewrite has brought in, so that loads look for them."""
@@ -219,7 +229,7 @@ class Table:
         """
         if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", delivery):
             raise ValueError(f"{delivery!r} can't name a delivery: use letters, digits, '_', '.' and '-'")
-        if not files.exists(self.spark, f"{self.path}.receipts/{delivery}"):
+        if not self._has_receipt(delivery):
             self.recover()
             placed = self._arranged(rows, gather)
             self._write_with_receipt(placed.withColumn("delivery", F.lit(delivery)), "overwrite", delivery)
@@ -322,7 +332,24 @@ class Table:
         return [F.min(stamp).alias("earliest"), F.max(stamp).alias("latest"), partitions.alias("partitions")]
 
     def _write_receipt(self, name: str, **contents: object) -> None:
-        files.write_note(self.spark, f"{self.path}.receipts/{name}", json.dumps({"delivery": name, **contents}))
+        """One row isn't worth a Spark job."""
+        self._receipts.recover()
+        pq.write_table(pa.Table.from_pylist([{"delivery": name, **contents}], _RECEIPT_FILE), file := io.BytesIO())
+        files.write_note(self.spark, self._receipt_path(name), file.getvalue())
+
+    def _has_receipt(self, name: str) -> bool:
+        self._receipts.recover()
+        if files.exists(self.spark, self._receipt_path(name)):
+            return True
+        merged = files.find(self.spark, self._receipts.path, "*/part-*")
+        return bool(merged) and not self.receipts().where(F.col("delivery") == name).isEmpty()
+
+    def _receipt_path(self, name: str) -> str:
+        return f"{self._receipts.path}/{_WHOLE_PARTITION}/receipt-{name}"
+
+    @cached_property
+    def _receipts(self) -> Table:
+        return Table(self.spark, f"{self.path}.receipts", TableSpec(self.spec.schema, "receipts", RECEIPT))
 
     def _partitioning(self) -> Layout:
         return () if self.spec.layout == WHOLE else self.spec.layout
