@@ -67,5 +67,11 @@ def test_one_whole_row_of_each_class_stays(spark):
     assert_rows(drop_near_duplicates(documents(spark, go + stay)), documents(spark, stay))
 
 
+def test_deduplication_finds_the_same_classes_without_counting_links(spark):
+    rows = families()
+    kept = drop_near_duplicates(documents(spark, rows), JoinSettings(tile=TileSize(sets=12)))
+    assert_rows(kept.select("doc_id"), {(class_id,) for _, class_id, _, _ in by_all_pairs(rows)})
+
+
 def test_the_query(spark, small_dir):
     assert_rows(queries.near_duplicate_classes(spark, small_dir), by_all_pairs(given_documents(small_dir)))

@@ -54,7 +54,7 @@ def jaccard_classes(docs: DataFrame, settings: JoinSettings = JoinSettings()) ->
 
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One whole row of each class of :func:`jaccard_classes`: that with the least id, ties by a hash."""
-    keepers = store(_classify(docs, settings).where("key = keeper").groupBy("key").count())
+    keepers = store(_classify(docs, settings, connect_only=True).where("key = keeper").groupBy("key").count())
     rows = keyed_rows(docs, document_key())
     single = rows.join(keepers.where("count = 1"), "key", "left_semi")
     if (repeated_keys := keepers.where("count > 1")).isEmpty():
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return single.union(distinct.join(repeated_keys, "key", "left_semi")).select("row.*")
 
 
-def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _classify(docs: DataFrame, settings: JoinSettings, connect_only: bool = False) -> DataFrame:
     plan = SearchPlan.for_recall(settings.threshold, settings.recall)
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     rows = store(texts.select("key", _summary(settings.ngram).alias("set")).select("key", "set.*"))
@@ -76,7 +76,7 @@ def _classify(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     wanted = sets.join(groups, "id").select("key", "id", "group", "copies", "size")
     sources = texts.join(wanted, "key").dropDuplicates(["key"])
     members = store(sources.select("id", "group", "copies", "size", _elements(settings.ngram).alias("elements")))
-    links = store(count_links(members, settings.threshold, settings.tile))
+    links = store(count_links(members, settings.threshold, settings.tile, connect_only))
     release(candidates, members)
 
     roots = connected_components(links.selectExpr("id AS source", "partner AS target")).withColumnRenamed("node", "id")

@@ -37,11 +37,12 @@ class TileSize:
         return F.least(needed, F.count_if(included))
 
 
-def count_links(members: DataFrame, threshold: float, tile: TileSize) -> DataFrame:
+def count_links(members: DataFrame, threshold: float, tile: TileSize, connect_only: bool = False) -> DataFrame:
     """Rows (id, links, partner) for ``members`` (id, group, copies, size, elements), which must be stored.
 
     A set's ``links`` add up to the copies of all other sets with a Jaccard similarity of at least
-    ``threshold``. The edges from id to partner connect exactly what these links connect.
+    ``threshold``. The edges from id to partner connect exactly what these links connect. With
+    ``connect_only`` just the edges are valid, which spares comparing sets that are connected anyway.
     """
     ratio = Fraction(threshold).limit_denominator(10_000)
     groups, seen = store_and_measure(
@@ -54,12 +55,14 @@ def count_links(members: DataFrame, threshold: float, tile: TileSize) -> DataFra
 
     large = store(sized.where("large"))
     sorted_out = store(large.join(_against_consensus(large, ratio), "id"))
+    if connect_only:
+        sorted_out = store(_widen_core(sorted_out, ratio))
     compared = _compare_tiles(stack([tiled, _spread_over_tiles(sorted_out, tile)]), ratio)
     return compared.union(_core_links(sorted_out.where("core")))
 
 
 def _against_consensus(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """The ids of the members that can have links, and whether each is in the ``core``.
+    """The members that can have links, with their ``distance`` from the consensus and if they are ``core``.
 
     Two sets are similar if they differ in at most (1 - t) / (1 + t) of their sizes' sum, and they
     differ from each other in no more elements than from the consensus.
@@ -78,10 +81,19 @@ def _against_consensus(members: DataFrame, ratio: Fraction) -> DataFrame:
     return (
         join_summary(measured, consensus, ["group"])
         .where(f"shared * {bottom} >= size * {top}")
-        .selectExpr("id", f"(size + consensus - 2 * agreed) * {bottom + top} <= size * {bottom - top} AS core")
+        .withColumn("differing", F.expr("size + consensus - 2 * agreed"))
+        .selectExpr("id", "differing / size AS distance", f"differing * {bottom + top} <= size * {bottom - top} core")
     )
 
 
+def _widen_core(members: DataFrame, ratio: Fraction) -> DataFrame:
+    """Take into the core all that are linked to the member nearest the consensus. It stays connected."""
+    centres = members.groupBy("group").agg(F.min_by("elements", F.struct("distance", "id")).alias("centre"))
+    top, bottom = ratio.as_integer_ratio()
+    linked = f"size(array_intersect(elements, centre)) * {bottom + top}L >= (size + size(centre)) * {top}"
+    return join_summary(members, centres, ["group"]).withColumn("core", F.expr(f"core OR {linked}")).drop("centre")
+
+
 def _core_links(core: DataFrame) -> DataFrame:
     totals = core.groupBy("group").agg(F.sum("copies").alias("total"), F.min("id").alias("partner"))
     return join_summary(core, totals, ["group"]).selectExpr("id", "total - copies AS links", "partner")
