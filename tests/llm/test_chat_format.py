@@ -9,11 +9,11 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, source_rows
+from tests.compare import assert_rows, settings, source_rows
 from tests.llm.corpora import CLASHING, prose
 from tunelake.llm.chat_format import ChatTemplate, GrammarError, Turn, format_conversations
 from tunelake.llm.corpus import TABLES
-from tunelake.llm.queries import chat_digests
+from tunelake.llm.queries import chat_digests, conversation_digests
 
 TEMPLATES = [ChatTemplate(), ChatTemplate("<|start|>", "\n", "<|end|>\n", "~"), ChatTemplate("[[", "==", "]]", "^")]
 
@@ -77,3 +77,11 @@ def test_odd_and_given_conversations_read_back(spark, small_dir, bounds):
     assert_rows([row[:5] for row in found], digests(ODD_TURNS + given))
     assert_rows(pieces.agg(F.sum(F.length("text"))), [(sum(row.formatted_chars for row in found),)])
     assert pieces.where("conv_id = 4").select("part").distinct().count() >= 3
+
+
+@pytest.mark.parametrize("broadcast_bytes", [2**20, -1], ids=["broadcast", "shuffled"])
+def test_short_and_long_conversations_are_each_digested_once(spark, broadcast_bytes):
+    rows = [*ODD_TURNS, (None, 5000, "assistant", "far"), (5, -2000, "user", "early"), (6, 7, "user", "alone")]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        assert_rows(conversation_digests(conversations(spark, rows)).drop("formatted_chars"), digests(rows))
+        assert conversation_digests(conversations(spark, [])).collect() == []

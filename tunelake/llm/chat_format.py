@@ -21,13 +21,14 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.llm.arrays import batches_of, rows_of
 from tunelake.llm.corpus import whole_text
 
+PART_TURNS = 1024
 PIECES = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -162,8 +163,13 @@ def _any_of(strings: Iterable[str]) -> str:
     return "|".join(map(re.escape, strings))
 
 
+def part_number(part_turns: int = PART_TURNS) -> Column:
+    """The part of its conversation in which a row's ``turn`` lies."""
+    return F.expr(f"coalesce(turn DIV {part_turns}, {2**63 - 1})")
+
+
 def format_conversations(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024, piece_chars: int = 2**20
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = PART_TURNS, piece_chars: int = 2**20
 ) -> DataFrame:
     """Render rows (conv_id, turn, role, text) as ``text`` with ``loss_spans``, in code points of that text.
 
@@ -177,7 +183,7 @@ def format_conversations(
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"),
-        F.expr(f"coalesce(turn DIV {part_turns}, {2**63 - 1}) AS part"),
+        part_number(part_turns).alias("part"),
         "turn",
         *(whole_text(name).alias(name) for name in ("role", "text")),
     )

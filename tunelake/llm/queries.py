@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.llm.arrays import batches_of, rows_of
 from tunelake.llm.byte_bpe import ByteBpe, encode_documents, read_ranks
-from tunelake.llm.chat_format import ChatTemplate
-from tunelake.llm.corpus import read_corpus, tokenizer_file
+from tunelake.llm.chat_format import ChatTemplate, format_conversations, part_number
+from tunelake.llm.corpus import read_corpus, store, tokenizer_file
 from tunelake.llm.jaccard_join import jaccard_classes
 from tunelake.llm.lm_scoring import cross_entropy_difference
 from tunelake.llm.mixing import mixing_plan
@@ -27,6 +27,7 @@ from tunelake.llm.repetition import repetition_report
 from tunelake.llm.sanitise import TERM, sanitise
 from tunelake.llm.substring_dedup import remove_repeated_substrings
 from tunelake.llm.token_counts import count_tokens
+from tunelake.operators.combine import matching, missing_from
 
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -113,11 +114,29 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def conversation_digests(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """Format conversations and give their :func:`chat_digests`.
+
+    Those that lie within their first part are read back in the task that renders them, so only the
+    texts of long conversations are shuffled a second time.
+    """
+    rows = turns.select("conv_id", "turn", "role", "text")
+    long = store(rows.where(part_number() != 0).select("conv_id").distinct())
+    whole = format_conversations(missing_from(rows, long, ["conv_id"]), template)
+    spread = format_conversations(matching(rows, long, ["conv_id"]), template)
+    return _read_back(whole, template).union(chat_digests(spread, template))
+
+
 def chat_digests(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Read formatted conversations back, and digest each one's turns and the text under its loss mask.
 
     A digest is sequential, so a conversation's pieces stream through one task, one at a time.
     """
+    return _read_back(pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece"), template)
+
+
+def _read_back(pieces: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Each conversation's pieces must follow each other within one partition."""
 
     def digest(conv_id: int | None, rows: Iterator[tuple]) -> tuple:
         turns, loss = hashlib.sha256(), hashlib.sha256()
@@ -132,9 +151,8 @@ def chat_digests(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) ->
             formatted_chars += len(text)
         return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
 
-    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         conversations = groupby(rows_of(batches), itemgetter(0))
         return batches_of((digest(conv_id, rows) for conv_id, rows in conversations), _CHAT_DIGESTS)
 
-    ordered = pieces.repartition("conv_id").sortWithinPartitions("conv_id", "part", "piece")
-    return ordered.select("conv_id", "text", "loss_spans").mapInArrow(read_back, from_arrow_schema(_CHAT_DIGESTS))
+    return pieces.select("conv_id", "text", "loss_spans").mapInArrow(digest_all, from_arrow_schema(_CHAT_DIGESTS))
