@@ -45,7 +45,13 @@ def plain_scores(rows, model):
 
 
 @pytest.mark.parametrize(
-    "model", [NgramModel(order=1), NgramModel(), NgramModel(order=3, prior=2, block_bytes=200, shard_entries=5000)]
+    "model",
+    [
+        NgramModel(order=1),
+        NgramModel(),
+        NgramModel(order=3, prior=2, block_bytes=200, shard_entries=5000),
+        NgramModel(block_bytes=200, shard_entries=5000, fan_out=4),
+    ],
 )
 def test_scores_of_odd_rows(spark, model):
     rows = [(seed, prose(40, seed, 25 + seed % 2 * 60), ["target", "other"][seed % 2]) for seed in range(30)]

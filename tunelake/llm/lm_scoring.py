@@ -5,9 +5,8 @@ background model of the same order, smoothing and vocabulary give each token a l
 scores the mean difference. The lower it is, the more the document resembles the target.
 
 Both models count every n-gram of their documents, unpruned, and are never gathered in one place.
-Documents are tokenised once into *blocks*. A block sends each of its distinct n-grams to a *shard*,
-which adds up the counts of all blocks and returns the totals. However frequent an n-gram is, it
-makes one entry per block.
+Documents are tokenised once into *blocks*. A block counts its own n-grams and gets their totals back
+through a :class:`CountExchange`, in which no task grows with the corpus or with an n-gram's frequency.
 """
 
 from __future__ import annotations
@@ -19,15 +18,15 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tunelake.execution import release
-from tunelake.llm.arrays import hash_strings, owners, places, run_starts, scramble, slices, split_words
+from tunelake.llm.arrays import hash_strings, owners, places, scramble, slices, split_words
 from tunelake.llm.corpus import store, store_and_measure, whole_text
+from tunelake.llm.count_exchange import REQUESTS, CountExchange, pack, read_totals, unpack
 from tunelake.operators.combine import stack
 
 _BLOCKS = pa.schema(
@@ -41,7 +40,6 @@ _BLOCKS = pa.schema(
         "vocabulary_share": pa.float64(),
     }
 )
-_REQUESTS = pa.schema({"shard": pa.int64(), "block": pa.int64(), "ngrams": pa.binary(), "counts": pa.binary()})
 _SCORES = pa.schema(
     dict.fromkeys(["doc_id", "n_tokens", "n_unknown"], pa.int64())
     | dict.fromkeys(["target_loss", "background_loss"], pa.float64())
@@ -58,8 +56,8 @@ class NgramModel:
     The vocabulary is the words that the target uses at least ``min_count`` times; all others are one
     unknown word. Single words are smoothed by adding one. A longer history adds ``prior`` imagined
     continuations, spread as the next shorter history predicts. The background's counts are scaled to
-    the target's size, so that smoothing weighs the same in both. ``block_bytes`` and ``shard_entries``
-    bound a task's memory and don't change the scores.
+    the target's size, so that smoothing weighs the same in both. ``block_bytes``, ``shard_entries`` and
+    ``fan_out`` bound a task's memory and don't change the scores.
     """
 
     order: int = 2
@@ -67,10 +65,11 @@ class NgramModel:
     prior: float = 100.0
     block_bytes: int = 4 * 2**20
     shard_entries: int = 2_000_000
+    fan_out: int = 8192
 
     def __post_init__(self) -> None:
-        if self.order < 1 or self.min_count < 1 or self.prior <= 0:
-            raise ValueError("order, min_count and prior must be positive")
+        if self.order < 1 or self.min_count < 1 or self.prior <= 0 or self.fan_out < 2:
+            raise ValueError("order, min_count and prior must be positive, and fan_out at least 2")
 
 
 def cross_entropy_difference(docs: DataFrame, target: DataFrame, model: NgramModel = NgramModel()) -> DataFrame:
@@ -98,23 +97,26 @@ def cross_entropy_difference(docs: DataFrame, target: DataFrame, model: NgramMod
         documents=F.count("*"),
     )
     shards = whole["tokens"] // model.shard_entries + 1
-    blocks, words = _in_one_vocabulary(open_blocks, marks.drop("member"), model.min_count, shards)
+    of_words, of_ngrams = (CountExchange.over(shards * order, model.fan_out) for order in (1, model.order))
+    blocks, words = _in_one_vocabulary(open_blocks, marks.drop("member"), model.min_count, of_words)
     release(open_blocks, marks)
     corpus = _Corpus(words + 2, (marked["tokens"], whole["tokens"]), (marked["documents"], whole["documents"]))
 
     def ask_for_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from (_requests(_Block.read(batch, row), model.order, shards) for row in range(len(batch)))
+            yield from (_requests(_Block.read(batch, row), model.order, of_ngrams) for row in range(len(batch)))
 
     def score_block(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _score(_Block.read(block), _read_totals(replies), corpus, model)
+        return _score(_Block.read(block), read_totals(replies).T, corpus, model)
 
-    replies = store(_replies(blocks.mapInArrow(ask_for_ngrams, from_arrow_schema(_REQUESTS))))
+    replies = store(of_ngrams.replies(blocks.mapInArrow(ask_for_ngrams, from_arrow_schema(REQUESTS))))
     scores = _per_block(blocks, replies, score_block, _SCORES)
     return scores.withColumn("score", F.col("target_loss") - F.col("background_loss"))
 
 
-def _in_one_vocabulary(blocks: DataFrame, marks: DataFrame, min_count: int, shards: int) -> tuple[DataFrame, int]:
+def _in_one_vocabulary(
+    blocks: DataFrame, marks: DataFrame, min_count: int, exchange: CountExchange
+) -> tuple[DataFrame, int]:
     """The blocks with their target documents marked and their unknown words replaced, and the number of known ones."""
 
     def read_marked(stored: pa.Table, notes: pa.Table) -> _Block:
@@ -122,12 +124,12 @@ def _in_one_vocabulary(blocks: DataFrame, marks: DataFrame, min_count: int, shar
         return replace(block, in_target=np.isin(np.arange(len(block.lengths)), notes["place"].drop_null()))
 
     def ask_for_words(block: pa.Table, notes: pa.Table) -> pa.Table:
-        return pa.table(_requests(read_marked(block, notes), 1, shards))
+        return pa.table(_requests(read_marked(block, notes), 1, exchange))
 
     def close_vocabulary(block: pa.Table, notes: pa.Table) -> pa.Table:
-        return _close_vocabulary(read_marked(block, notes), _read_totals(notes), min_count)
+        return _close_vocabulary(read_marked(block, notes), read_totals(notes).T, min_count)
 
-    replies = _replies(_per_block(blocks, marks, ask_for_words, _REQUESTS))
+    replies = exchange.replies(_per_block(blocks, marks, ask_for_words, REQUESTS))
     closed = _per_block(blocks, stack([replies, marks]), close_vocabulary, _BLOCKS)
     stored, seen = store_and_measure(closed, words=F.sum("vocabulary_share"))
     return stored, round(seen["words"] or 0)
@@ -138,10 +140,6 @@ def _per_block(blocks: DataFrame, notes: DataFrame, step: Callable[..., pa.Table
     return blocks.groupBy("block").cogroup(notes.groupBy("asker")).applyInArrow(step, from_arrow_schema(result))
 
 
-def _replies(requests: DataFrame) -> DataFrame:
-    return requests.groupBy("shard").applyInArrow(_add_up_shard, "asker bigint, shard bigint, totals binary")
-
-
 @dataclass(frozen=True)
 class _Corpus:
     """The size of the vocabulary, and the sizes of the target and of the background."""
@@ -166,12 +164,12 @@ class _Block:
     def read(cls, stored: pa.Table | pa.RecordBatch, row: int = 0) -> _Block:
         number, doc_ids, in_target, lengths, words, tokens = (stored[name][row] for name in _BLOCKS.names[:-1])
         flags, sizes = in_target.values.to_numpy(zero_copy_only=False), lengths.values.to_numpy()
-        hashes = _unpack(words.as_py()).view(np.uint64)
-        return cls(number.as_py(), doc_ids.values, flags, sizes, hashes, _unpack(tokens.as_py()))
+        hashes = unpack(words.as_py()).view(np.uint64)
+        return cls(number.as_py(), doc_ids.values, flags, sizes, hashes, unpack(tokens.as_py()))
 
     def write(self, vocabulary_share: float = 0.0) -> pa.RecordBatch:
         documents = (self.doc_ids.to_pylist(), self.in_target, self.lengths)
-        values = (self.number, *documents, _pack(self.words), _pack(self.tokens), vocabulary_share)
+        values = (self.number, *documents, pack(self.words), pack(self.tokens), vocabulary_share)
         return pa.record_batch([[value] for value in values], schema=_BLOCKS)
 
     def ngrams(self, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -184,15 +182,6 @@ class _Block:
         return distinct, np.concatenate([index[self.tokens], index[len(self.words) :]]).reshape(order, -1)
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit integers byte plane by byte plane, which removes their leading zeros."""
-    return zstandard.compress(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel()
-
-
 def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     numbers = count(TaskContext.get().partitionId() << 32)
     for batch in batches:
@@ -208,32 +197,12 @@ def _tokenise(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[p
             ).write()
 
 
-def _requests(block: _Block, order: int, shards_per_order: int) -> pa.RecordBatch:
+def _requests(block: _Block, order: int, exchange: CountExchange) -> pa.RecordBatch:
     """A block's n-grams with their counts in its target and in all its documents, by range of hashes."""
     distinct, index = block.ngrams(order)
     in_target = index[:, np.repeat(block.in_target, block.lengths)]
     counts = np.stack([np.bincount(used.ravel(), minlength=len(distinct)) for used in (in_target, index)], axis=1)
-    shard = (distinct >> 32) * (shards_per_order * order) >> 32
-    cuts = run_starts(shard)
-    steps = [_pack(np.diff(ngrams, prepend=np.uint64(0))) for ngrams in np.split(distinct, cuts[1:])]
-    columns = [shard[cuts].tolist(), [block.number] * len(cuts), steps, list(map(_pack, np.split(counts, cuts[1:])))]
-    return pa.record_batch(columns, schema=_REQUESTS)
-
-
-def _add_up_shard(requests: pa.Table) -> pa.Table:
-    asked = [np.cumsum(_unpack(steps)) for steps in requests["ngrams"].to_pylist()]
-    counts = np.concatenate([_unpack(packed) for packed in requests["counts"].to_pylist()]).reshape(-1, 2)
-    index = np.unique(np.concatenate(asked), return_inverse=True)[1]
-    for side in counts.T:
-        side[:] = np.bincount(index, side)[index]
-    totals = [_pack(own) for own in np.split(counts, np.cumsum([len(ngrams) for ngrams in asked[:-1]], dtype=int))]
-    return pa.table({"asker": requests["block"], "shard": requests["shard"], "totals": totals})
-
-
-def _read_totals(replies: pa.Table) -> np.ndarray:
-    """The target's and the background's counts, in the order of a block's sorted n-grams."""
-    parts = replies.sort_by("shard")["totals"].drop_null().to_pylist()
-    return np.concatenate([_unpack(part) for part in parts]).reshape(-1, 2).T
+    return exchange.requests(block.number, distinct, counts)
 
 
 def _close_vocabulary(block: _Block, totals: np.ndarray, min_count: int) -> pa.Table:
