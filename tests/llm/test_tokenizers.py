@@ -10,6 +10,7 @@ from hashlib import sha256
 import pyarrow as pa
 import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.compare import assert_rows
@@ -77,6 +78,13 @@ def test_counts_equal_the_library_however_much_is_broadcast(spark, count, rows,
     assert_rows(found, [(doc_id, len((text or "").encode()), count(text)) for doc_id, text in rows])
 
 
+def test_counts_equal_sentencepiece(spark, rows):
+    model = SentencePieceProcessor(model_file=(path := tokenizer_file("piece_bpe_32k.model")))
+    texts = [*rows, *enumerate([" ", "a ", " a", "a" + " " * 40 + "b  ", "\u2581 a\u2581b", "<s>a</s> <unk>"])]
+    expected = [(doc_id, len((text or "").encode()), len(model.encode(text or ""))) for doc_id, text in texts]
+    assert_rows(count_tokens(documents(spark, texts), path, frequent=40), expected)
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused(spark):
     with pytest.raises(ValueError, match="byte-level"):
         count_tokens(documents(spark, []), tokenizer_file("word_bpe_49k.json"))

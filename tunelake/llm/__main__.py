@@ -99,7 +99,7 @@ def _parser() -> ArgumentParser:
     add(_sanitise, DisclosurePolicy)
     add(_score, NgramModel).add_argument("--target", required=True, help="a Parquet table of the target's doc_id")
     add(_mix, Mix)
-    add(_count).add_argument("--tokenizer", required=True, help="the JSON file of a byte-level tokenizer")
+    add(_count).add_argument("--tokenizer", required=True, help="a byte-level BPE .json or a SentencePiece .model")
     add(_encode).add_argument("--ranks", required=True, help="a file of base64 tokens and their ranks")
     add(_fingerprint)
     add(_chat, ChatTemplate)

@@ -6,7 +6,6 @@ pre-token of the corpus, joined to each document's pre-token frequencies, and su
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -16,12 +15,10 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, normalizers
 
 from tunelake.llm.arrays import owners, slices
-from tunelake.llm.byte_bpe import read_vocabulary_file
 from tunelake.llm.corpus import document_key, store, whole_text
-from tunelake.llm.pretokens import PreTokenizer
+from tunelake.llm.piece_models import Split, load_piece_model
 from tunelake.operators.combine import stack
 
 # A task hands its counts to the shuffle once it has gathered this many.
@@ -33,28 +30,28 @@ _FREQUENT_BYTES = 32
 def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = 500_000) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``.
 
-    ``tokenizer_path`` names the JSON file of a byte-level BPE tokenizer. Nothing is added to a text
-    or cut from it; a special string inside it is one token. The join has two tiers: the ``frequent``
-    most common pre-tokens, which would be hot keys, are broadcast, and only the rest is shuffled.
-    That number doesn't change the result.
+    ``tokenizer_path`` names a byte-level BPE tokenizer in JSON or a SentencePiece ``.model``. No begin or
+    end token is added and nothing is cut. A special string inside a text is one token for the former
+    and ordinary text for the latter. The join has two tiers: the ``frequent`` most common pre-tokens,
+    which would be hot keys, are broadcast, and only the rest is shuffled. That number doesn't change
+    the result.
 
     Null and empty texts count 0. Repeated rows and rows with null or shared ids each get their own
     count. Other columns are ignored, and no rows give no rows.
     """
-    tokenizer, special = _load(tokenizer_path)
-    splitter, context = PreTokenizer(special=special), docs.sparkSession.sparkContext
+    (split, count), context = load_piece_model(tokenizer_path), docs.sparkSession.sparkContext
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
 
-    seen = texts.select("text").mapInArrow(partial(_occurrences, splitter=splitter), "pretoken string, uses bigint")
+    seen = texts.select("text").mapInArrow(partial(_occurrences, split=split), "pretoken string, uses bigint")
     distinct = seen.groupBy("pretoken").agg(F.sum("uses").alias("uses"))
-    count_pieces = partial(_count_pieces, tokenizer=context.broadcast(tokenizer), special=frozenset(special))
+    count_pieces = partial(_count_pieces, count=context.broadcast(count))
     pieces = store(distinct.mapInArrow(count_pieces, "pretoken string, uses bigint, pieces bigint"))
 
     short = pieces.where((F.col("uses") > 1) & (F.octet_length("pretoken") <= _FREQUENT_BYTES))
     head = context.broadcast(_most_used(short, frequent).select("pretoken", "pieces").toArrow().combine_chunks())
     per_text = store(
         texts.mapInArrow(
-            partial(_frequencies, splitter=splitter, head=head),
+            partial(_frequencies, split=split, head=head),
             "doc_id bigint, text_hash bigint, n_bytes bigint, n_tokens bigint, pretoken string, frequency bigint",
         )
     )
@@ -68,18 +65,6 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, frequent: int = 500_000)
     return rows.join(counted, "key").select("key.doc_id", "n_bytes", "n_tokens")
 
 
-def _load(path: str) -> tuple[Tokenizer, tuple[str, ...]]:
-    """The tokenizer and its special strings, if it splits texts as :class:`PreTokenizer` does."""
-    definition = read_vocabulary_file(path).decode()
-    spec = json.loads(definition)
-    splitting, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
-    by_pattern = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True)
-    stripping = any(token[flag] for token in added for flag in ("single_word", "lstrip", "rstrip"))
-    if not by_pattern or splitting["add_prefix_space"] or spec["normalizer"] or stripping:
-        raise ValueError(f"{path} is not a plain byte-level tokenizer")
-    return Tokenizer.from_str(definition), tuple(token["content"] for token in added)
-
-
 def _most_used(pieces: DataFrame, most: int) -> DataFrame:
     """At most ``most`` pre-tokens, taken by whole octaves of their number of uses, which needs no sort."""
     octave = F.floor(F.log2("uses"))
@@ -88,12 +73,12 @@ def _most_used(pieces: DataFrame, most: int) -> DataFrame:
     return pieces.where(octave.isin(fitting))
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch], splitter: PreTokenizer) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], split: Split) -> Iterator[pa.RecordBatch]:
     """How often a task's texts use each pre-token."""
     gathered: list[pa.RecordBatch] = []
     for batch in batches:
         for part in slices(batch["text"]):
-            tokens = splitter.split(batch["text"][part])
+            tokens = split(batch["text"][part])
             gathered.append(pa.record_batch({"pretoken": tokens.distinct, "uses": np.bincount(tokens.ids)}))
             if sum(map(len, gathered)) >= _GATHERED_COUNTS:
                 yield _add_up(gathered)
@@ -109,24 +94,17 @@ def _add_up(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
     return pa.record_batch({"pretoken": encoded.dictionary, "uses": uses.astype(np.int64)})
 
 
-def _count_pieces(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, special: frozenset[str]
-) -> Iterator[pa.RecordBatch]:
-    tokenize, as_byte_level = tokenizer.value.model.tokenize, normalizers.ByteLevel().normalize_str
+def _count_pieces(batches: Iterator[pa.RecordBatch], count: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pretokens = batch["pretoken"].to_pylist()
-        pieces = [1 if pretoken in special else len(tokenize(as_byte_level(pretoken))) for pretoken in pretokens]
-        yield batch.append_column("pieces", pa.array(pieces, pa.int64()))
+        yield batch.append_column("pieces", pa.array(count.value(batch["pretoken"].to_pylist()), pa.int64()))
 
 
-def _frequencies(
-    batches: Iterator[pa.RecordBatch], splitter: PreTokenizer, head: Broadcast
-) -> Iterator[pa.RecordBatch]:
+def _frequencies(batches: Iterator[pa.RecordBatch], split: Split, head: Broadcast) -> Iterator[pa.RecordBatch]:
     """For each text, one row with the pieces of its frequent pre-tokens, and one per other pre-token."""
     for batch in batches:
         for part in slices(batch["text"], 4 * 2**20):
             texts, keys = batch["text"][part], pa.Table.from_struct_array(batch["key"][part])
-            tokens = splitter.split(texts)
+            tokens = split(texts)
             pairs, frequency = np.unique(owners(tokens.counts) << 32 | tokens.ids, return_counts=True)
             row, pretoken = pairs >> 32, pairs & (2**32 - 1)
 
