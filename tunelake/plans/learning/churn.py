@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
@@ -76,7 +78,7 @@ def churn_scores(page_view_events: DataFrame) -> DataFrame:
         terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
         scored = current.withColumn("churn_score", 1 / (1 + F.exp(-sum(terms, model.intercept))))
     else:
-        # With only one outcome to learn from, all that is known is its smoothed rate.
+        logging.getLogger(__name__).warning("the history lacks one outcome, so all users get the smoothed churn rate")
         scored = current.withColumn("churn_score", F.lit((churned + 1) / (users + 2)))
     return scored.select(*CHURN_SCORES.columns)
 
