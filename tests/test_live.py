@@ -8,18 +8,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, connect, defined_rows, through_crashes, unreadable
+from tests.compare import assert_rows, connect, defined_rows, stored_files, through_crashes, unreadable
 from tests.rows import at, event, frame, message, sample
+from tunelake import cli
 from tunelake.operators.combine import stack
 from tunelake.plans.monitoring.series import METRIC_HISTORY
 from tunelake.plans.warehouse.dimensions import dim_songs
+from tunelake.sinks.tables import Warehouse
 from tunelake.sources.replay import Replay
 from tunelake.streaming import queries
 from tunelake.streaming.lateness import LateMessages, MinuteCounts
 from tunelake.streaming.logins import FailedLoginAlerts, LoginToPlay
 from tunelake.streaming.metrics import LatestMetrics
 from tunelake.streaming.plays import FirstArrivals, LivePlayCounts, TrendingSongs
-from tunelake.streaming.recommendations import LiveRecommendations, prepare_serving
+from tunelake.streaming.recommendations import HEARD, LiveRecommendations, prepare_serving
 from tunelake.streaming.visitors import ActivityPeriods, UserProfiles
 
 
@@ -28,10 +30,11 @@ def arriving(spark, table, *steps):
     return stack(frame(spark, table, rows).withColumn("step", F.lit(number)) for number, rows in enumerate(steps))
 
 
-def run_with_a_crash(job, *tables):
-    """Feed the job two steps. In the second it dies after each single write, then after all, and is restarted."""
-    history = Replay(tables, steps=2)
-    job.catch_up(*history.streams(0))
+def run_with_a_crash(job, *tables, steps=2):
+    """Feed the job some steps. In the last it dies after each single write, then after all, and is restarted."""
+    history, last = Replay(tables, steps=steps), steps - 1
+    for step in range(last):
+        job.catch_up(*history.streams(step))
 
     def store_and_die(batch, batch_id, store=job.store):
         store(batch, batch_id)
@@ -39,8 +42,8 @@ def run_with_a_crash(job, *tables):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="all stored"):
         patch.setattr(job, "store", store_and_die)
-        through_crashes(lambda: job.catch_up(*history.streams(1)))
-    job.catch_up(*history.streams(1))
+        through_crashes(lambda: job.catch_up(*history.streams(last)))
+    job.catch_up(*history.streams(last))
     return job.result()
 
 
@@ -91,6 +94,30 @@ def test_a_period_that_grows_past_midnight_leaves_no_former_self(spark, warehous
     assert_rows(run_with_a_crash(ActivityPeriods(warehouse), views), [(1, at(1, 23, 50), at(2, 0, 10), 2, 2)])
 
 
+def test_a_log_is_merged_between_batches_and_a_replay_still_knows_its_own_rows(spark, warehouse):
+    first, second = ([event(at(1, hour, minute)) for hour in (2, 9)] for minute in (0, 10))
+    views = arriving(spark, "page_view_events", first, second, [first[0], event(at(1, 9, 35)), event(at(1, 10))])
+    job = ActivityPeriods(warehouse)
+    job.batches_per_compaction = 2
+    expected = [(1, at(1, 2), at(1, 2, 10), 2, 2), (1, at(1, 9), at(1, 10), 4, 4)]
+    assert_rows(run_with_a_crash(job, views, steps=3), expected)
+    log = warehouse.table(job.VIEWS)
+    assert log.read().count() == 6
+    assert sorted(file.parent.name == "delivery=compacted" for file in stored_files(log)) == [False, False, True, True]
+
+
+@pytest.mark.parametrize("kind", [FirstArrivals, TrendingSongs, LoginToPlay, FailedLoginAlerts])
+def test_merging_its_log_changes_no_result_of_a_job(spark, warehouse, kind):
+    steps = [[event(at(1, 2, 30, turn), success=turn == 0) for turn in range(last)] for last in (2, 3, 5)]
+    history = Replay([arriving(spark, topic.name, *steps) for topic in kind.topics], steps=3)
+    merging, at_once = kind(warehouse), kind(Warehouse.scratch(spark))
+    merging.batches_per_compaction = 2
+    merging.replay(history)
+    at_once.catch_up(*history.streams(2))
+    assert_rows(merging.result(), at_once.result())
+    assert [len(stored_files(warehouse.table(spec))) for spec in kind.logs] == [2]
+
+
 @pytest.mark.parametrize("kind", [FirstArrivals, TrendingSongs, ActivityPeriods, LoginToPlay, FailedLoginAlerts])
 def test_a_batch_opens_no_file_of_the_days_earlier_hours(spark, warehouse, kind):
     steps = [[event(at(1, hour, 30, turn), success=turn == 0) for turn in range(4)] for hour in (2, 9)]
@@ -124,7 +151,10 @@ def test_a_late_sample_joins_the_history_but_does_not_replace_a_newer_one(spark,
     late = [sample("up", at(1, 0, 8), 7, b="2", a="1"), sample("up", at(1, 0, 10), float("nan"), a="1", b="2")]
     current = run_with_a_crash(LatestMetrics(warehouse), arriving(spark, "metric_samples", first, late))
     assert_rows(current, [("up", "a=1,b=2", at(1, 0, 9), 1.0)])
-    assert warehouse.table(METRIC_HISTORY).read().count() == 3
+    history = warehouse.table(METRIC_HISTORY)
+    assert history.read().count() == 3
+    assert cli.main(["compact", "-w", warehouse.root, "--samples"]) == 0
+    assert (history.read().count(), len(stored_files(history))) == (3, 1)
 
 
 def test_each_partition_keeps_its_watermark_across_restarts(spark, warehouse):
@@ -161,3 +191,6 @@ def test_a_play_leaves_its_listeners_list_and_gives_a_newcomer_one(spark, wareho
     plays = arriving(spark, "listen_events", [event(at(2), song="B")], later)
     lists = run_with_a_crash(LiveRecommendations(warehouse), plays)
     assert_rows(lists.select("user_id", "song_id"), [(1, "C"), (3, "A"), (3, "B"), (4, "B"), (4, "C")])
+    heard = warehouse.table(HEARD)
+    heard.compact()
+    assert_rows(heard.read().groupBy("user_id").count(), [(1, 2), (2, 3), (3, 1), (4, 1)])

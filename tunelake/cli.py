@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tunelake import catalog
 from tunelake.plans.dashboard import estimates
 from tunelake.plans.learning import churn, forecast, recommender
+from tunelake.plans.monitoring.series import METRIC_HISTORY
 from tunelake.plans.reports import REPORTS, run_report
 from tunelake.plans.staging import bronze, compaction, landing, lookups, tables
 from tunelake.plans.staging.quarantine import quarantine
@@ -90,10 +91,13 @@ def _offsets(args: Namespace) -> DataFrame:
 
 
 def _compact(args: Namespace) -> None:
-    """Merge the small files of the closed days of the staging and landing tables."""
-    warehouse = _warehouse(args)
-    compaction.compact_staging(warehouse, args.file_mb * 2**20)
-    compaction.compact_landing(warehouse, args.file_mb * 2**20)
+    """Merge the small files of the closed days of the staging and landing tables, or of the monitoring samples."""
+    warehouse, target_bytes = _warehouse(args), args.file_mb * 2**20
+    if args.samples:
+        compaction.compact_log(warehouse.table(METRIC_HISTORY).required(), target_bytes=target_bytes)
+    else:
+        compaction.compact_staging(warehouse, target_bytes)
+        compaction.compact_landing(warehouse, target_bytes)
 
 
 def _restage(args: Namespace) -> None:
@@ -263,7 +267,9 @@ def _parser() -> ArgumentParser:
     ingest.add_argument("--compact-every", type=int, metavar="BATCHES", help="not while a backfill runs")
     ingest.add_argument("--record-health", action="store_true", help="store the job's rates and lag as samples")
     add(_offsets, "warehouse", "rows")
-    add(_compact, "warehouse").add_argument("--file-mb", type=int, default=128, help="target file size (%(default)s)")
+    compact = add(_compact, "warehouse")
+    compact.add_argument("--file-mb", type=int, default=128, help="target file size (%(default)s)")
+    compact.add_argument("--samples", action="store_true", help="merge the samples, while no job records any")
     restage = add(_restage, "warehouse")
     restage.add_argument("start", type=datetime.datetime.fromisoformat, help="first arrival time, by default in UTC")
     restage.add_argument("end", type=datetime.datetime.fromisoformat, help="first arrival time that is left out")

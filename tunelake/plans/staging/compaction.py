@@ -1,4 +1,4 @@
-"""Merging of the small files that continuous ingest leaves in the staging tables and the landing table.
+"""Merging of the small files that streaming jobs leave in the staging tables, the landing table and their logs.
 
 A staging day is *closed* unless it is the date on which its table's latest row was staged. Late rows may
 still reach it, and then it is merged again.
@@ -18,6 +18,9 @@ from tunelake.sinks.tables import Table, Warehouse
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A log's partition is merged once it has more than so many times the files that it needs.
+_LOG_SLACK = 1.5
+
 _DAY = ("year", "month", "day")
 
 
@@ -38,26 +41,37 @@ def compact_landing(warehouse: Warehouse, target_bytes: int = TARGET_FILE_BYTES)
         _compact(table, {max(days)}, target_bytes)
 
 
+def compact_log(table: Table, running: str | None = None, target_bytes: int = TARGET_FILE_BYTES) -> None:
+    """Merge the partitions of any delivered table that have many more files than they need.
+
+    Those that hold the ``running`` delivery wait, since a replay of its batch must tell its own rows
+    from earlier ones.
+    """
+    if table.exists():
+        _compact(table, table.partitions_with(running) if running else set(), target_bytes, _LOG_SLACK)
+
+
 def _open_days(table: Table) -> set[str]:
     return table.partitions_of(table.receipts().agg(*_calendar(F.timestamp_micros(F.max("latest")))))
 
 
-def _compact(table: Table, open_days: set[str], target_bytes: int) -> None:
+def _compact(table: Table, still_open: set[str], target_bytes: int, slack: float = 1) -> None:
     def merge(stored: DataFrame) -> DataFrame:
-        files = F.create_map(*(F.lit(value) for day in wanted.items() for value in day))[F.col("partition")]
+        files = F.create_map(*(F.lit(value) for entry in wanted.items() for value in entry))[F.col("partition")]
         spread = table.with_partition(stored).repartition("partition", F.pmod(F.xxhash64(*stored.columns), files))
         return spread.drop("partition").withColumn("delivery", F.lit(COMPACTED))
 
     table.recover()
-    wanted = {day: files for day, files in _files_wanted(table, target_bytes).items() if day not in open_days}
+    worthwhile = _files_wanted(table, target_bytes, slack)
+    wanted = {partition: files for partition, files in worthwhile.items() if partition not in still_open}
     table.rewrite(wanted, merge)
     table.merge_receipts()
 
 
-def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
-    """The days worth merging, each with its new number of files. No data file is opened for this."""
+def _files_wanted(table: Table, target_bytes: int, slack: float) -> dict[str, int]:
+    """The partitions worth merging, each with its new number of files. No data file is opened for this."""
     finished = F.isnotnull("receipt") | F.isnull("delivery") | F.col("delivery").isin(COMPACTED, RESTAGED)
-    days = (
+    partitions = (
         table.data_files()
         .join(table.receipts().selectExpr("delivery", "true AS receipt"), "delivery", "left")
         .groupBy("partition")
@@ -67,7 +81,7 @@ def _files_wanted(table: Table, target_bytes: int) -> dict[str, int]:
             (F.every(finished) & F.bool_or(F.col("delivery") != COMPACTED)).alias("ready"),
         )
     )
-    return dict(days.where("ready AND files > wanted").select("partition", "wanted").collect())
+    return dict(partitions.where(f"ready AND files > {slack} * wanted").select("partition", "wanted").collect())
 
 
 def _calendar(time: Column) -> list[Column]:

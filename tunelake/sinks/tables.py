@@ -187,6 +187,11 @@ class Table:
             return {_WHOLE_PARTITION}
         return set(self.with_partition(rows).agg(F.collect_set("partition")).first()[0])
 
+    def partitions_with(self, delivery: str) -> set[str]:
+        """The partitions that hold a folder of this delivery."""
+        every = "/".join(f"{level.name}=*" for level in self.spec.layout)
+        return {found.rpartition("/")[0] for found in files.find(self.spark, self.path, f"{every}/delivery={delivery}")}
+
     def with_partition(self, rows: DataFrame) -> DataFrame:
         """Add the name of the ``partition`` in which each row belongs."""
         return self._placed(rows).withColumn("partition", self._partition_name())

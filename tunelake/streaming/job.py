@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tunelake.functions.clock import instant
+from tunelake.plans.staging.compaction import compact_log
 from tunelake.schemas import Columns, Topic
 from tunelake.sinks.tables import Table, TableSpec, Warehouse
 from tunelake.sources.replay import Replay
@@ -64,6 +65,10 @@ class BatchwiseJob(StreamJob):
 
     output_mode: ClassVar[str] = "append"
 
+    # The tables to which this job alone delivers, and how often it merges their files: hourly, at the usual pace.
+    logs: ClassVar[tuple[TableSpec, ...]] = ()
+    batches_per_compaction = 360
+
     @abstractmethod
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the query. Filters and projections placed here reach the source."""
@@ -73,7 +78,13 @@ class BatchwiseJob(StreamJob):
         """Store one batch in such a way that storing it twice changes nothing."""
 
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
-        return self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        return self.transform(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._run_batch)
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % self.batches_per_compaction == 0:
+            for spec in self.logs:
+                compact_log(self.warehouse.table(spec), self.delivery(batch_id))
+        self.store(batch, batch_id)
 
     def delivery(self, batch_id: int) -> str:
         """A name for the running batch that survives restarts and differs under another checkpoint."""

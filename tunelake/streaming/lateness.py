@@ -40,6 +40,7 @@ class MinuteCounts(BatchwiseJob):
         delivered=True,
     )
     LATE_ROWS = TableSpec("live", "late_rows", INPUT, by_date("processed_time", "arrival_date"), delivered=True)
+    logs = (COUNTS, LATE_ROWS)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
@@ -106,6 +107,7 @@ class LateMessages(BatchwiseJob):
         by_date("watermark", "watermark_date"),
         delivered=True,
     )
+    logs = (LATE,)
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)

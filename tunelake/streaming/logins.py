@@ -55,6 +55,7 @@ class LoginToPlay(BatchwiseJob):
         by_date("auth_ts"),
         key=("session_id", "auth_ts"),
     )
+    logs = (EVENTS,)
 
     def transform(self, auth_events: DataFrame, listen_events: DataFrame) -> DataFrame:
         logins = auth_events.where("success").selectExpr("session_id", "ts", "true AS is_login")
@@ -94,6 +95,7 @@ class FailedLoginAlerts(BatchwiseJob):
         by_date("alert_ts"),
         key=("session_id", "alert_ts"),
     )
+    logs = (FAILURES,)
 
     def transform(self, auth_events: DataFrame) -> DataFrame:
         return auth_events.where("NOT success").select(*_EVENT).where(filled("session_id", "ts"))

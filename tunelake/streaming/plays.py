@@ -34,6 +34,7 @@ class FirstArrivals(BatchwiseJob):
     name = "first_arrivals"
     topics = (LISTENS,)
     PLAYS = TableSpec("bronze", "live_listen_events", LISTENS.staged, by_hour("ts"), delivered=True)
+    logs = (PLAYS,)
 
     def transform(self, listen_events: DataFrame) -> DataFrame:
         return listen_events.select(*LISTENS.staged)
@@ -109,6 +110,7 @@ class TrendingSongs(BatchwiseJob):
         by_month("chart_time"),
         key=("chart_time",),
     )
+    logs = (PLAYS,)
     _QUARTER = 15 * MINUTE
     _PER_HOUR = 4
 

@@ -8,11 +8,19 @@ from tunelake.execution import cached, concurrently, materialize, release
 from tunelake.operators.combine import join_summary, missing_from
 from tunelake.plans.learning.recommender import RECOMMENDATIONS, TASTES, catalogue_plays, pick_unheard, tastes_of, train
 from tunelake.schemas import LISTENS, columns
+from tunelake.sinks.changes import FoldedSpec
 from tunelake.sinks.tables import TableSpec, Warehouse, by_hash
 from tunelake.streaming.job import BatchwiseJob
 
 SONG_NAMES = TableSpec("serving", "song_names", columns("artist_name string, title string, song_id string"))
-HEARD = TableSpec("serving", "heard", columns("user_id bigint, song_id string, artist_name string"), by_hash("user_id"))
+# Each version holds only what its users hadn't heard before, so the versions fold by being put together.
+HEARD = FoldedSpec(
+    "serving",
+    "heard",
+    columns("user_id bigint, song_id string, artist_name string"),
+    by_hash("user_id"),
+    fold=lambda heard: heard,
+)
 ARTIST_FITS = TableSpec("serving", "artist_fits", {"artist_name": "string"} | {f"fit_{k}": "double" for k in TASTES})
 SHELVES = TableSpec("serving", "shelves", columns("taste int, position bigint, song_id string, score double"))
 
@@ -47,14 +55,15 @@ class LiveRecommendations(BatchwiseJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """The history is scanned once, for the batch's users, and both tables only get rows appended."""
-        table, history = self.warehouse.table, self.warehouse.table(HEARD)
+        table, history, delivery = self.warehouse.table, self.warehouse.table(HEARD), self.delivery(batch_id)
         with cached(batch.distinct()) as played, cached(played.select("user_id").distinct()) as users:
-            known = materialize(join_summary(history.read(history.partitions_of(users)), users, ["user_id"], "semi"))
+            earlier = history.read(history.partitions_of(users), before=delivery)
+            known = materialize(join_summary(earlier, users, ["user_id"], "semi"))
             new = missing_from(played, known, played.columns)
             with cached(known.unionByName(new)) as heard:
                 lists = pick_unheard(table(SHELVES).read(), tastes_of(heard, table(ARTIST_FITS).read()), heard)
-                table(RECOMMENDATIONS).replace_keys(users, lists, self.delivery(batch_id))
-            history.append(new)
+                table(RECOMMENDATIONS).replace_keys(users, lists, delivery)
+            history.merge(new, delivery)
             release(known)
 
     def result(self) -> DataFrame:

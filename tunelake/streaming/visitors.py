@@ -71,6 +71,7 @@ class ActivityPeriods(BatchwiseJob):
         by_hour("ended_at"),
         key=("user_id", "ended_at"),
     )
+    logs = (VIEWS,)
 
     def transform(self, page_view_events: DataFrame) -> DataFrame:
         return page_view_events.select(*self.VIEWS.columns).where(filled("user_id", "ts"))
