@@ -23,6 +23,7 @@ from tunelake.execution import release
 from tunelake.llm.arrays import as_bytes, least_connected, lists, places, scramble
 from tunelake.llm.corpus import store, store_and_measure
 from tunelake.operators.combine import join_summary, stack
+from tunelake.operators.graph import connected_components
 
 SKETCH_TOKENS = 128
 # A path depends only on its own set, so sets descend this many levels between two counts of the buckets.
@@ -74,8 +75,8 @@ class SearchPlan:
         return cls(threshold, runs, min_shared)
 
 
-def candidate_edges(sketches: DataFrame, plan: SearchPlan, bucket_limit: int) -> DataFrame:
-    """Edges (source, target) that connect every pair found among ``sketches`` (id, sketch).
+def candidate_components(sketches: DataFrame, plan: SearchPlan, bucket_limit: int) -> DataFrame:
+    """The connected components (node, root) of all pairs found among ``sketches`` (id, sketch).
 
     A bucket gives a spanning forest of its pairs and never the pairs themselves. All runs go through
     the same shuffles. A bucket that is still large at the deepest level is connected as a whole.
@@ -100,9 +101,9 @@ def candidate_edges(sketches: DataFrame, plan: SearchPlan, bucket_limit: int) ->
     # A set in a crowd has many leaders. It keeps the least, and ties the others to that one, as its peers do.
     led = compared.union(inseparable).groupBy("source").agg(F.collect_set("target").alias("leaders"))
     ties = led.selectExpr("explode(array_append(leaders, source)) AS source", "array_min(leaders) AS target")
-    edges = store(ties.distinct())
+    components = connected_components(ties)
     release(*placements)
-    return edges
+    return components
 
 
 def _place(walked: DataFrame, bucket_limit: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tunelake.execution import release
 from tunelake.llm.arrays import hash_strings, offsets, record, run_starts, scramble, slices, split_words
-from tunelake.llm.chosen_path import SearchPlan, candidate_edges, sketch
+from tunelake.llm.chosen_path import SearchPlan, candidate_components, sketch
 from tunelake.llm.corpus import document_key, keyed_rows, store, whole_text
 from tunelake.llm.link_counts import TileSize, count_links
 from tunelake.operators.combine import join_summary
@@ -71,7 +71,7 @@ def _classify(docs: DataFrame, settings: JoinSettings, connect_only: bool = Fals
     distinct = rows.groupBy("digest", "size", "sketch").agg(F.count("*").alias("copies"), F.min("key").alias("key"))
     sets = store(distinct.withColumn("id", F.monotonically_increasing_id()))
 
-    candidates = connected_components(candidate_edges(sets.select("id", "sketch"), plan, settings.bucket_limit))
+    candidates = candidate_components(sets.select("id", "sketch"), plan, settings.bucket_limit)
     groups = candidates.selectExpr("explode(array(node, root)) AS id", "root AS group").distinct()
     wanted = sets.join(groups, "id").select("key", "id", "group", "copies", "size")
     sources = texts.join(wanted, "key").dropDuplicates(["key"])

@@ -114,7 +114,8 @@ def _spread_over_tiles(members: DataFrame, tile: TileSize) -> DataFrame:
 
 def _compare_tiles(tiled: DataFrame, ratio: Fraction) -> DataFrame:
     def compare_tile(members: pa.Table) -> pa.Table:
-        return _compare(members, ratio)
+        # In this order a partner is the least id that the tile connects to, which saves passes over the edges.
+        return _compare(members.sort_by("id"), ratio)
 
     corners = ("least(block, other) AS low", "greatest(block, other) AS high")
     sides = ("block <= other AS in_rows", "block >= other AS in_columns")
