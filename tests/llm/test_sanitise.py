@@ -48,24 +48,43 @@ def test_patterns_equal_plain_matching_on_jumbles(spark):
 def test_long_runs_neither_hang_nor_overflow(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "7 " * 200_000, "+7" + " " * 300_000, "7" * 300_000 + ".7"]
     found = sanitise(documents(spark, enumerate([*(f"{text}; a@b.example" for text in texts), "a@b" + ".c" * 200_000])))
-    # No run of sevens appears without the address, so one text gets 200,000 edits.
-    masked = [(re.sub("7+", "[REDACTED]", text) + "; [EMAIL]",) for text in texts]
+    # None of the runs appears without the address, so one text gets 200,000 edits.
+    masked = [(re.sub("7+|a+", "[REDACTED]", text) + "; [EMAIL]",) for text in texts]
     assert_rows(found.select("text"), [*masked, ("[EMAIL]",)])
 
 
 def test_disclosing_terms_are_generalised_or_removed(spark):
     others = [(number, f"{prose(20, number)} write to the harbour office") for number in range(200)]
-    others += [(200, "Harbinger"), *ODD]
+    others += [*[(201, "the office is at the harbour")] * 20, *ODD]
 
-    def letters(wording, once):
+    def letters(wording, once, alone):
         signed = [(300 + number, f"{prose(3, number, 10**9)} {wording}") for number in range(12)]
-        return [*others, *signed, *[(400, once)] * 5]
+        return [*others, *signed, *[(400, once)] * 5, (200, alone)]
 
-    source = letters("write to Zyxwell, the Harbinger: zyx@mail.example", "Quillon is at 192.0.2.1 +30000000000004.")
-    wanted = letters("write to [REDACTED], the har…: [EMAIL]", "Quillon is at [IP] [PHONE].")
+    source = letters(
+        "write to Zyxwell, the Harbinger: zyx@mail.example", "Quillon is at 192.0.2.1 +30000000000004.", "Harbinger"
+    )
+    wanted = letters("write to [REDACTED], the har…: [EMAIL]", "[REDACTED] is at [IP] [PHONE].", "har…")
     assert_rows(sanitise_documents(documents(spark, source).drop("n_chars")), documents(spark, wanted).drop("n_chars"))
 
 
+def test_names_beside_a_one_off_address_go_and_distant_rare_words_stay(spark):
+    others = [(number, "one two three four") for number in range(50)]
+    letter = "Aardwolf {} one two three four {} one two three four {} zeugma"
+    found = sanitise(documents(spark, [*others, (50, letter.format("Quillon", "192.0.2.1", "Vexley"))]))
+    assert_rows(found.select("doc_id", "text"), [*others, (50, letter.format("[REDACTED]", "[IP]", "[REDACTED]"))])
+
+
+def test_a_risky_term_is_replaced_in_texts_without_its_entity(spark):
+    def letters(name, address):
+        others = [(number, f"ask for room {number % 30} at the desk") for number in range(300)]
+        signed = [(300 + number, f"ask {name} for room {number} at the desk {address}") for number in range(30)]
+        return [*others, *signed, *[(400, f"ask for {name.upper()}")] * 2]
+
+    found = sanitise(documents(spark, letters("Zyxwell", "zyx@mail.example")))
+    assert_rows(found.select("doc_id", "text"), letters("[REDACTED]", "[EMAIL]"))
+
+
 def test_an_entity_in_every_document_has_no_risky_terms(spark):
     found = sanitise(documents(spark, [(number, f"note {'x' * number} by a@b.example") for number in range(5)]))
     assert_rows(found.select("spans.kind"), [(["email"],)] * 5)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tunelake.execution import release
 from tunelake.llm.corpus import keyed_rows, store, whole_text
 from tunelake.llm.personal_data import KINDS, holds_personal_data, locate, personal_spans
-from tunelake.operators.combine import join_summary
+from tunelake.operators.combine import join_summary, stack
 
 TERM = "term"
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]+"
@@ -25,20 +25,23 @@ SPAN_KINDS = (*(kind.name for kind in KINDS), TERM)
 REMOVED = "[REDACTED]"
 
 _PAGE = 256
+_FILTER_CELLS = 2**20
 
 
 @dataclass(frozen=True)
 class DisclosurePolicy:
     """A term is risky if it discloses more than ``max_disclosure`` of an entity.
 
-    Any rare word seems to reveal whatever stands near it, so the two must meet in at least
-    ``min_support`` different texts. A risky term is generalised to its first ``stem`` letters if
-    that much is safe, and removed otherwise.
+    Any rare word seems to reveal whatever shares a text with it, so the two need ``min_support`` pieces
+    of evidence. Each different text in which they meet gives one, and a second if the term stands
+    within ``reach`` words of the entity there. A risky term is generalised to its first ``stem``
+    letters if that much is safe, and removed otherwise.
     """
 
     max_disclosure: float = 0.95
     min_support: int = 2
     stem: int = 3
+    reach: int = 5
 
 
 def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
@@ -47,8 +50,8 @@ def sanitise(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) ->
     A span has a ``kind``, a ``start`` and an exclusive ``end`` in code points of the input, and its
     ``replacement``. Spans are ordered by start, then as in ``SPAN_KINDS``; where they overlap, the first
     one's replacement stands for all. Terms are runs of letters and digits, compared in lower case.
-    They are counted over all documents, and sanitised in those that hold the entity they reveal, so
-    a text without personal data is never changed.
+    They are counted over all documents, and a risky one is replaced wherever it occurs, since it gives
+    its entity away in texts that don't spell the entity out as well.
 
     Null and empty texts have no spans and stay as they are. Repeated rows and copies count as documents,
     but as one text towards the support. An entity that is in every document tells nothing, and has
@@ -67,16 +70,19 @@ def _text_key() -> Column:
 
 
 def _with_spans(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    suspects = docs.select(whole_text().alias("text")).where(holds_personal_data(F.col("text")))
+    texts = docs.select(whole_text().alias("text"))
+    suspects = texts.where(holds_personal_data(F.col("text")))
     holders = store(suspects.groupBy("text").agg(F.count("*").alias("copies")).withColumn("key", _text_key()))
     entities = store(personal_spans(holders))
     terms = store(docs.select(_terms()).groupBy("term").agg(F.count("*").alias("with_term")))
     risky = store(_risky_terms(holders, entities, terms, docs.count(), policy))
 
-    words = locate(holders.join(risky, "key", "left_semi"), {TERM: TERM_PATTERN}).withColumn("term", F.lower("value"))
+    keyed = texts.withColumn("key", _text_key())
+    affected = store(_only_risky(keyed.select("key", _terms()), risky).select("key").distinct())
+    words = _only_risky(_words(keyed.join(affected, "key", "left_semi").distinct()), risky)
     masked = entities.withColumn("replacement", F.format_string("[%s]", F.upper("kind")))
-    spans = store(_gather(masked.unionByName(words.join(risky, ["key", "term"]).drop("term"))))
-    release(holders, entities, terms, risky)
+    spans = store(_gather(masked.unionByName(words.drop("term"))))
+    release(holders, entities, terms, risky, affected)
     joined = keyed_rows(docs, _text_key()).join(spans, "key", "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
@@ -87,25 +93,46 @@ def _terms() -> Column:
     return F.explode(F.array_distinct(terms)).alias("term")
 
 
+def _words(texts: DataFrame) -> DataFrame:
+    """The span of every use of a ``term``."""
+    return locate(texts, {TERM: TERM_PATTERN}).withColumn("term", F.lower("value"))
+
+
+def _only_risky(uses: DataFrame, risky: DataFrame) -> DataFrame:
+    """The rows whose ``term`` is risky, with its ``replacement``.
+
+    A bitmap of bounded size, which every risky term passes, keeps most other words out of the join's shuffle.
+    """
+    cell = F.pmod(F.xxhash64("term"), F.lit(_FILTER_CELLS))
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(xxhash64(term), 58)))")
+    bitmap = risky.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
+    likely = uses.withColumn("cell", cell).join(F.broadcast(bitmap), "cell").where(bit.bitwiseAND(F.col("bits")) != 0)
+    return likely.drop("cell", "bits").join(risky, "term")
+
+
 def _risky_terms(
     holders: DataFrame, entities: DataFrame, terms: DataFrame, documents: int, policy: DisclosurePolicy
 ) -> DataFrame:
-    """For each text (key), the terms that disclose one of its entities, with their replacement."""
+    """Each ``term`` that discloses some entity, with its ``replacement``."""
 
     def discloses(together: str, with_term: str) -> Column:
         information = F.log(documents / F.col("with_entity"))
         mutual = F.log(F.col(together) / F.col(with_term)) + information
         return mutual > policy.max_disclosure * information
 
-    mentions = store(_entity_mentions(holders, entities, policy.min_support))
-    nearby = holders.join(mentions, "key", "left_semi").select("key", "copies", _terms())
-    counted = nearby.join(terms.where(F.col("with_term") >= policy.min_support), "term")
+    named = store(_entity_mentions(holders, entities))
+    mentions = named.select("key", "entity", "with_entity").distinct()
+    counted = holders.select("key", "copies", _terms()).join(terms, "term")
     # Most terms are too common to be risky even if they accompanied every mention of an entity.
-    meetings = store(counted.join(mentions, "key").where(discloses("with_entity", "with_term")))
-    pairs = meetings.groupBy("entity", "term", "with_entity", "with_term").agg(
-        F.sum("copies").alias("together"), F.count("*").alias("support")
+    meetings = counted.join(mentions, "key").where(discloses("with_entity", "with_term"))
+    neighbours = _neighbours(_words(holders), named, policy.reach).withColumn("is_near", F.lit(True))
+    pairs = (
+        meetings.join(neighbours, ["key", "entity", "term"], "left")
+        .groupBy("entity", "term", "with_entity", "with_term")
+        .agg(F.sum("copies").alias("together"), (F.count("*") + F.count("is_near")).alias("support"))
     )
-    revealing = pairs.where((F.col("support") >= policy.min_support) & discloses("together", "with_term"))
+    revealing = store(pairs.where((F.col("support") >= policy.min_support) & discloses("together", "with_term")))
+    release(named)
 
     # A stem is in at least as many documents as its commonest term, and at worst in all of the entity's.
     stem = F.substring("term", 1, policy.stem)
@@ -114,22 +141,33 @@ def _risky_terms(
         "entity", "term", ((F.length("term") > policy.stem) & ~discloses("with_entity", "with_stem")).alias("safe")
     )
     replacement = F.when(F.every("safe"), F.concat(stem, F.lit("…"))).otherwise(REMOVED)
-    return meetings.join(judged, ["entity", "term"]).groupBy("key", "term").agg(replacement.alias("replacement"))
+    return judged.groupBy("term").agg(replacement.alias("replacement"))
 
 
-def _entity_mentions(holders: DataFrame, entities: DataFrame, min_support: int) -> DataFrame:
-    """Which texts mention each ``entity`` that has enough support, and in how many documents it is.
+def _entity_mentions(holders: DataFrame, entities: DataFrame) -> DataFrame:
+    """Where the texts mention each ``entity``, and in how many documents it is.
 
     Entities that occur in exactly the same texts have the same statistics and count as one. That keeps
     a directory of thousands of addresses from being paired with each of its words.
     """
-    named = entities.select("key", "kind", F.lower("value").alias("value")).distinct()
-    mentions = named.join(holders.select("key", "copies"), "key")
+    named = entities.withColumn("value", F.lower("value"))
+    mentions = named.select("key", "kind", "value").distinct().join(holders.select("key", "copies"), "key")
     profiles = mentions.groupBy("kind", "value").agg(
-        F.bit_xor(F.xxhash64("key")).alias("entity"), F.sum("copies").alias("with_entity"), F.count("*").alias("texts")
+        F.bit_xor(F.xxhash64("key")).alias("entity"), F.sum("copies").alias("with_entity")
     )
-    supported = profiles.where(F.col("texts") >= min_support)
-    return join_summary(mentions, supported, ["kind", "value"]).select("key", "entity", "with_entity").distinct()
+    return join_summary(named, profiles, ["kind", "value"]).select("key", "start", "end", "entity", "with_entity")
+
+
+def _neighbours(words: DataFrame, mentions: DataFrame, reach: int) -> DataFrame:
+    """For each text (key) and ``entity``, each ``term`` within ``reach`` words of either end of a mention."""
+    edges = mentions.select("key", "entity", F.explode(F.array("start", "end")).alias("start"))
+    so_far = Window.partitionBy("key").orderBy("start", F.col("term").isNotNull())
+    placed = stack([words.select("key", "start", "term"), edges]).withColumn("place", F.count("term").over(so_far))
+    offset = F.explode(F.lit(list(range(1 - reach, reach + 1))).cast("array<int>")).alias("offset")
+    around = placed.where("term IS NULL").select("key", "entity", "place", offset)
+    wanted = around.withColumn("place", F.col("place") + F.col("offset"))
+    found = wanted.join(placed.where("term IS NOT NULL").drop("entity"), ["key", "place"])
+    return found.select("key", "entity", "term").distinct()
 
 
 def _gather(spans: DataFrame) -> DataFrame:
