@@ -55,6 +55,26 @@ def test_a_whole_budget_of_one_source_returns_every_odd_row(spark):
     assert_rows(mix_documents(docs, Mix(budget=2), tokens=F.col("n_chars")), docs.union(docs))
 
 
+@pytest.mark.parametrize("ordinary", [0, 300])
+def test_a_row_that_makes_up_a_third_of_the_table_fills_its_quota(spark, ordinary):
+    rows = [(number, "two words", "hot" if number < ordinary else f"s{number % 19}") for number in range(3000)]
+    docs = documents(spark, [*rows, *[(None, "same again", "hot")] * 1500])
+    draws = mixing_plan(docs).collect()
+    hot = [row for row in draws if row.source == "hot"]
+    assert len(hot) == len({row.position for row in hot}) == math.floor(hot[0].weight * Mix().budget * 4500)
+    assert sum(row.doc_id is None for row in hot) / len(hot) == pytest.approx(1500 / (1500 + ordinary), abs=0.05)
+    assert_rows(mix_documents(docs).select("doc_id", "source"), [row[:2] for row in draws])
+
+
+def test_rows_that_differ_only_in_other_columns_are_drawn_one_by_one(spark):
+    docs = spark.range(100).selectExpr("1L AS doc_id", "'same' AS text", "'s' AS source", "map('page', id) AS notes")
+    first, second = (
+        sorted(row.notes["page"] for row in mix_documents(rows, Mix(budget=0.5)).collect())
+        for rows in (docs, docs.repartition(3))
+    )
+    assert first == second and len(first) == len(set(first)) == 50
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="budget"):
         Mix(budget=3, max_epochs=2)

@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunelake.llm.corpus import document_key, keyed_rows, store, store_and_measure
+from tunelake.operators.combine import join_summary
 from tunelake.operators.ordered import with_preceding
 
 # One job evaluates all midpoints that this many halvings can reach.
 _HALVINGS_PER_JOB, _BISECTION_JOBS = 7, 3
 _ROUNDING = 1e-12
+_COPIES_PER_LOT = 1024
 
 
 @dataclass(frozen=True)
@@ -55,18 +57,24 @@ def mixing_plan(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None)
     document. The plan depends on the rows and the seed, not on their order or partitioning.
 
     The null source is a source like any other. Null and empty texts have one token. Rows that are equal
-    in id, text, source and size are drawn together, and each gets its row. Other columns are ignored,
+    in id, text, source and size are separate documents, each drawn on its own. Other columns are ignored,
     and no rows give no rows.
     """
-    units = store(docs.select(_unit(tokens).alias("key")))
+    units = docs.groupBy(_unit(tokens).alias("key")).agg(F.count("*").alias("copies"))
     columns = ("key.doc_id", "key.source", "key.n_tokens", "epoch", "position", "weight", "exponent")
-    return units.join(_draws(units, mix), "key").select(*columns)
+    return _draws(_each_copy(units, F.lit(0)), mix).select(*columns)
 
 
 def mix_documents(docs: DataFrame, mix: Mix = Mix(), tokens: Column | None = None) -> DataFrame:
     """Whole input rows, each as often as :func:`mixing_plan` draws it."""
-    rows = keyed_rows(docs, _unit(tokens))
-    return rows.join(store(_draws(rows.select("key"), mix).select("key")), "key").select("row.*")
+    rows, same_row = keyed_rows(docs, _unit(tokens)).withColumn("variant", _variant()), ["key", "variant"]
+    units, seen = store_and_measure(rows.groupBy(same_row).agg(F.count("*").alias("copies")), most=F.max("copies"))
+    ranged = with_preceding(units, ["key"], ["variant"], F.shiftright("variant", 54), F.sum, "copies")
+    draws = store(_draws(_each_copy(ranged, F.coalesce("preceding", F.lit(0))), mix).select(same_row))
+    if seen["most"] == 1:
+        return draws.join(rows, same_row).select("row.*")
+    # One of a row's copies stands for all, at the price of a second shuffle of the texts.
+    return join_summary(draws, rows.dropDuplicates(same_row), same_row).select("row.*")
 
 
 def _unit(tokens: Column | None) -> Column:
@@ -74,9 +82,25 @@ def _unit(tokens: Column | None) -> Column:
     return document_key().withField("source", F.col("source")).withField("n_tokens", size)
 
 
-def _draws(rows: DataFrame, mix: Mix) -> DataFrame:
+def _variant() -> Column:
+    """Tells apart rows that share a key, whatever their columns' types. JSON keeps nulls, the cast microseconds."""
+    others = F.col("row").withField("text", F.col("row.text").isNull())
+    return F.xxhash64("row.text", F.to_json(others), others.cast("string"))
+
+
+def _each_copy(units: DataFrame, first: Column) -> DataFrame:
+    """A row for each of a unit's ``copies``, numbered in its key from ``first``. Large units spread over tasks."""
+    last = F.col("copies") - 1
+    lots = units.withColumn("lot", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_LOT))))
+    in_lot = F.sequence("lot", F.least(last, F.col("lot") + _COPIES_PER_LOT - 1))
+    copies = lots.repartition(*lots.columns).withColumn("copy", F.explode(in_lot))
+    return copies.withColumn("key", F.col("key").withField("copy", first + F.col("copy"))).drop("copies", "lot", "copy")
+
+
+def _draws(copies: DataFrame, mix: Mix) -> DataFrame:
+    """The rows of :func:`_each_copy`, once per draw and without their numbers."""
     # Wrapped in a struct, the null source joins like any other.
-    units = store(rows.groupBy("key", F.struct("key.source").alias("origin")).agg(F.sum("key.n_tokens").alias("size")))
+    units = store(copies.withColumns({"origin": F.struct("key.source"), "size": F.col("key.n_tokens")}))
     sources = store(_weigh_sources(units, mix))
     block = F.pmod(F.xxhash64("key", F.lit(mix.seed)), F.col("blocks"))
     placed = units.join(sources, "origin").withColumn("block", block)
@@ -93,7 +117,8 @@ def _draws(rows: DataFrame, mix: Mix) -> DataFrame:
     in_block = Window.partitionBy("origin", "block", "epoch").orderBy(turn_in_block, "key")
     drawn = placed.join(starts, ["origin", "block"]).where("block_start < quota")
     drawn = drawn.withColumn("end", F.col("block_start") + F.sum("size").over(in_block)).where("end <= quota")
-    return drawn.selectExpr("key", "epoch", "(end - size) / quota AS position", "weight", "exponent")
+    drawn = drawn.withColumn("key", F.col("key").dropFields("copy"))
+    return drawn.selectExpr(*copies.columns, "epoch", "(end - size) / quota AS position", "weight", "exponent")
 
 
 def _weigh_sources(units: DataFrame, mix: Mix) -> DataFrame:
