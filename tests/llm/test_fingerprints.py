@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import random
 from os.path import commonprefix
+from statistics import mean
+
+import pytest
 
 from tests.compare import assert_rows
-from tests.llm.corpora import ODD, documents, prose
+from tests.llm.corpora import ODD, documents, edited, prose
 from tunelake.llm.fingerprints import common_extensions, fingerprint, fingerprint_documents, likeness, spans_equal
 
 
@@ -49,3 +52,25 @@ def test_likeness_is_the_shared_beginning_and_end(spark):
         common = len(commonprefix([left, right])) + len(commonprefix([left[::-1], right[::-1]]))
         exact = min(common, len(left), len(right)) / max(len(left), len(right)) if left != right else 1
         assert exact - 1 / 8 < found <= exact and (found == 1) == (left == right)
+
+
+@pytest.mark.parametrize("words", [200, 5000])
+def test_shared_text_counts_wherever_it_lies(spark, words):
+    rows = []
+    for seed in range(20):
+        text, other = prose(words, seed), prose(words, seed + 100)
+        quarter = len(text) // 4
+        rows += [
+            ("near", text, f"<{edited(text, words // 100, seed)}>"),
+            ("near", text, text[quarter:] + text[:quarter]),
+            ("half", text, other[:quarter] + text[: 2 * quarter] + other[-quarter:]),
+            ("little", f"({text}{'#' * 40 * quarter})", f"[{text}{'%' * 40 * quarter}]"),
+            ("none", text, other),
+        ]
+    pairs = spark.createDataFrame(rows, ["kind", "left", "right"])
+    scores = pairs.select("kind", likeness(fingerprint("left"), fingerprint("right"))).collect()
+    found = {wanted: [score for kind, score in scores if kind == wanted] for wanted, _ in scores}
+    assert 0.75 < min(found["near"]) <= max(found["near"]) < 1 and mean(found["near"]) > 0.9
+    assert mean(found["half"]) == pytest.approx(0.5, abs=0.1)
+    assert mean(found["little"]) == pytest.approx(1 / 11, abs=0.06)
+    assert max(found["none"]) == 0

@@ -6,7 +6,9 @@ two positions is found by binary search.
 
 A fingerprint keeps a text's length, its whole hash, and the hashes of up to 32 evenly spaced
 prefixes and suffixes. The spacing is a power of two, so any two fingerprints have marks in common
-and the same search runs on them without the texts. The hashes resist accidents, not attackers.
+and the same search runs on them without the texts. It also keeps *anchors*: short spans from all
+over the text that are chosen by their hashes, so that texts pick the same ones from what they share,
+wherever it lies. The hashes resist accidents, not attackers.
 
 Positions count code points from 0, and a null text is empty. Everything here works row by row,
 without a shuffle.
@@ -14,6 +16,7 @@ without a shuffle.
 
 from __future__ import annotations
 
+from base64 import b64decode, b64encode
 from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
@@ -24,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tunelake.llm.arrays import scramble
 from tunelake.llm.corpus import whole_text
 
 # Two primes just below 2 ** 31 and an arbitrary base for each, one per row.
@@ -31,7 +35,8 @@ _MODULI = np.array([[2_147_483_647], [2_147_483_629]], np.uint64)
 _BASES = np.array([[1_540_483_477], [972_663_749]], np.uint64)
 _INVERSES = np.array([[pow(int(base), -1, int(prime))] for (base,), (prime,) in zip(_BASES, _MODULI)], np.uint64)
 
-_MARK_BITS, _MARK_DIGITS = 5, 8
+_MARK_BITS, _MARK_BYTES = 5, 4
+_ANCHORS, _ANCHOR_LENGTH, _TAG_BITS = 32, 16, 32 - _MARK_BITS
 # Powers up to this exponent are tabulated once per worker, and higher ones for the text that needs them.
 _TABULATED_BITS = 18
 
@@ -61,7 +66,7 @@ class PrefixHashes:
             row -= row // prime * prime
         np.cumsum(terms, axis=1, out=self._sums[:, 1:])
 
-    def spans(self, starts: np.ndarray | list[int], ends: np.ndarray | list[int]) -> np.ndarray:
+    def spans(self, starts: np.ndarray | list[int] | slice, ends: np.ndarray | list[int] | slice) -> np.ndarray:
         """The hashes of spans, one column each. They don't depend on where a span lies."""
         return (self._sums[:, ends] - self._sums[:, starts]) % _MODULI * self._inverse_powers[:, starts] % _MODULI
 
@@ -80,26 +85,43 @@ def _longest(most: int, agrees: Callable[[int], bool]) -> int:
     return bisect_left(range(1, most + 1), True, key=lambda size: not agrees(size))
 
 
+def _anchors(hashes: PrefixHashes) -> np.ndarray:
+    """An even sample of a text's spans, each as the number of the mark that it follows and a tag of its content."""
+    count = hashes.length - _ANCHOR_LENGTH + 1
+    if count < 1:
+        return np.zeros(0, np.uint64)
+    numbers = np.arange(count, dtype=np.uint64)
+    ordered = np.sort(hashes.spans(slice(count), slice(_ANCHOR_LENGTH, None))[0] << 32 | numbers)
+    contents, first = ordered >> 32, numbers.copy()
+    # Repeats of a span are numbered, so that a passage weighs as much as the room that it takes.
+    first[1:] *= contents[1:] != contents[:-1]
+    ranks = scramble(contents << 32 | numbers - np.maximum.accumulate(first))
+    chosen = np.argpartition(ranks, min(_ANCHORS, count) - 1)[:_ANCHORS]
+    marks = (ordered[chosen] % 2**32) // _spacing(hashes.length)
+    return np.sort(marks << _TAG_BITS | ranks[chosen] % 2**_TAG_BITS)
+
+
 class Fingerprint(NamedTuple):
     length: int
-    whole: str
-    prefixes: str
-    suffixes: str
+    whole: bytes
+    prefixes: bytes
+    suffixes: bytes
+    anchors: bytes
 
     @classmethod
     def of(cls, text: str) -> Fingerprint:
         hashes, size = PrefixHashes(text), len(text)
         marks = np.arange(1, size // _spacing(size) + 1) * _spacing(size)
         parts = hashes.spans([0], [size]), hashes.spans([0], marks)[0], hashes.spans(size - marks, [size])[0]
-        return cls(size, *(part.astype(">u4").tobytes().hex() for part in parts))
+        return cls(size, *(part.astype(">u4").tobytes() for part in (*parts, _anchors(hashes))))
 
     @classmethod
     def parse(cls, written: str) -> Fingerprint:
         length, *hashes = written.split(":")
-        return cls(int(length), *hashes)
+        return cls(int(length), *map(b64decode, hashes))
 
     def __str__(self) -> str:
-        return ":".join(map(str, self))
+        return ":".join([str(self.length), *(b64encode(part).decode() for part in self[1:])])
 
     def likeness(self, other: Fingerprint) -> float:
         if self == other:
@@ -108,19 +130,27 @@ class Fingerprint(NamedTuple):
         step = _spacing(longer.length)
         marks, finer = shorter.length // step, step // _spacing(shorter.length)
 
-        def shared(fine: str, coarse: str) -> int:
+        def shared(fine: bytes, coarse: bytes) -> int:
             return step * _longest(marks, lambda mark: _mark(fine, mark * finer) == _mark(coarse, mark))
 
-        common = shared(shorter.prefixes, longer.prefixes) + shared(shorter.suffixes, longer.suffixes)
-        return min(common, shorter.length, longer.length - 1) / longer.length
+        head, tail = shared(shorter.prefixes, longer.prefixes), shared(shorter.suffixes, longer.suffixes)
+        # The first and last step of the middle may still belong to the common ends, and say nothing about the rest.
+        inner = range(head // step + 1, (longer.length - tail) // step - 1)
+        tags = {tag for _, tag in shorter._marked_tags()}
+        found = [tag in tags for mark, tag in longer._marked_tags() if mark in inner]
+        middle = (longer.length - head - tail) * sum(found) / max(len(found), 1)
+        return min(head + middle + tail, shorter.length, longer.length - 1) / longer.length
+
+    def _marked_tags(self) -> list[tuple[int, int]]:
+        return [divmod(anchor, 1 << _TAG_BITS) for anchor in np.frombuffer(self.anchors, ">u4").tolist()]
 
 
 def _spacing(length: int) -> int:
     return 1 << max(length.bit_length() - _MARK_BITS, 0)
 
 
-def _mark(marks: str, number: int) -> str:
-    return marks[(number - 1) * _MARK_DIGITS : number * _MARK_DIGITS]
+def _mark(marks: bytes, number: int) -> bytes:
+    return marks[(number - 1) * _MARK_BYTES : number * _MARK_BYTES]
 
 
 def _per_row(function: Callable, kind: pa.DataType, sql_type: str) -> Callable[..., Column]:
@@ -140,10 +170,11 @@ def fingerprint(text: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """From two fingerprints, the part of the longer text that lies in the texts' common beginning or end.
+    """From two fingerprints, the part of the longer text that the other one shares.
 
-    It is 1 only for equal texts, and null if a fingerprint is. Both stretches are rounded down to
-    marks, each by less than a sixteenth of the longer text.
+    It is 1 only for equal texts, and null if a fingerprint is. The common beginning and end are rounded
+    down to marks, each by less than a sixteenth of the longer text. What lies between them is estimated
+    from the share of its anchors that the other text has too, at any place.
     """
 
     def compare(left: str, right: str) -> float:
