@@ -75,6 +75,12 @@ def test_rows_that_differ_only_in_other_columns_are_drawn_one_by_one(spark):
     assert first == second and len(first) == len(set(first)) == 50
 
 
+def test_even_sources_keep_every_document_once(spark):
+    rows = [(number, "word " * (number % 9), f"s{number % 7}") for number in range(500)]
+    draws = mixing_plan(documents(spark, rows)).select("doc_id", "epoch", "exponent")
+    assert_rows(draws, [(number, 0, 1.0) for number in range(500)])
+
+
 def test_a_budget_beyond_the_repetition_limit_is_refused():
     with pytest.raises(ValueError, match="budget"):
         Mix(budget=3, max_epochs=2)

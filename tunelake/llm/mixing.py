@@ -34,7 +34,7 @@ class Mix:
 
     target_entropy: float = 0.98
     max_epochs: float = 2.0
-    budget: float = 0.8
+    budget: float = 1.0
     block_documents: int = 256
     seed: int = 0
 
