@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_defined, assert_rows, connect, settings, stored_files
 from tests.rows import at, event, frame
 from tunelake.execution import materialize
-from tunelake.operators import ordered
+from tunelake.operators import lookups, ordered
 from tunelake.operators.ranking import first_per_key
 from tunelake.plans.behaviour import journeys
 from tunelake.plans.behaviour.listening import concurrent_plays_peak
@@ -21,8 +21,8 @@ from tunelake.plans.staging.bronze import build_bronze
 from tunelake.plans.staging.parsing import stage_events
 from tunelake.plans.staging.tables import staging_table
 from tunelake.plans.stored import StoredTables
-from tunelake.plans.warehouse import facts, users
-from tunelake.plans.warehouse.adhoc import unstored_wide
+from tunelake.plans.warehouse import facts, models, users
+from tunelake.plans.warehouse.adhoc import unstored_star, unstored_wide
 from tunelake.schemas import EVENT_KEY, LISTENS, TOPIC_NAMES
 from tunelake.sinks.tables import Table
 from tunelake.sources.tables import read_table, read_tables
@@ -56,6 +56,17 @@ def largest_shuffle_partitions(rows):
     return sizes
 
 
+def shuffled_columns(rows):
+    """For each shuffle in a query's plan, the names of the columns that it moves."""
+    shuffles, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            shuffles.append(set(node.schema().fieldNames()))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return shuffles
+
+
 @pytest.fixture(scope="module")
 def skewed(spark):
     """A third of the events belong to one session of one user, and another third are copies of a single event."""
@@ -119,6 +130,50 @@ def test_panels_join_each_dimension_once(spark, odd_dir):
     assert_defined(wide, connect(odd_dir), "wide_streams")
 
 
+@pytest.mark.parametrize("model", [models.FACT_STREAMS, models.WIDE_STREAMS], ids=lambda model: model.name)
+def test_a_build_shuffles_its_plays_once_when_no_dimension_is_broadcast(spark, warehouse, odd_dir, monkeypatch, model):
+    def remember(table, rows, mode, write=Table._write):
+        shuffles.extend(shuffled_columns(rows))
+        write(table, rows, mode)
+
+    tables, shuffles = dict(unstored_star(spark, odd_dir)), []
+    tables["fact_streams"] = materialize(tables["fact_streams"])
+    monkeypatch.setattr(Table, "_write", remember)
+    with settings(spark, NO_BROADCASTS):
+        stored = models.build_models(warehouse, tables, [[model]])[model.name]
+    assert sum(bool(names & {"ts", "timestamp"}) for names in shuffles) == 1
+    assert_defined(stored, connect(odd_dir), model.name)
+    table = warehouse.table(model.table)
+    assert len(stored_files(table)) < len(table.partitions()) + spark.sparkContext.defaultParallelism
+
+
+def test_a_crowded_day_and_a_hot_key_are_spread_over_even_batches(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BATCH_ROWS", 1000)
+    rows = spark.range(12_000).selectExpr(
+        "id",
+        "if(id % 3 = 0, 0, nullif(id % 50, 1)) AS key",
+        "if(id % 7 = 0, NULL, timestamp_seconds(if(id % 2 = 0, 0, id * 100))) AS ts",
+    )
+    table = spark.range(60).selectExpr("nullif(id % 40, 2) AS key", "id AS value")
+    batches = lookups.DayBatches(rows, "id")
+    with settings(spark, NO_BROADCASTS):
+        found = batches.look_up(batches.rows(), table, ["key"], "left")
+    assert_rows(found.drop("batch"), rows.join(table, "key", "left"))
+    assert max(size for _, size in batches.rows().groupBy(F.spark_partition_id()).count().collect()) < 1200
+
+
+def test_the_copies_of_one_row_are_spread_over_batches_that_all_find_its_key(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BATCH_ROWS", 100)
+    numbers = spark.range(7200, numPartitions=24).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    rows = numbers.selectExpr("n % 50 AS key", "timestamp_seconds(n * 100) AS ts")
+    table = spark.range(40).selectExpr("id AS key", "-id AS value")
+    batches = lookups.DayBatches(rows, "key")
+    with settings(spark, NO_BROADCASTS):
+        found = batches.look_up(batches.rows(), table, ["key"])
+    assert_rows(found.drop("batch"), rows.join(table, "key"))
+    assert max(size for _, size in batches.rows().groupBy(F.spark_partition_id()).count().collect()) < 200
+
+
 def test_bronze_shuffles_and_sorts_whole_rows_once(spark, warehouse, small_dir, monkeypatch):
     plans = []
     monkeypatch.setattr(Table, "_write", lambda _, rows, mode: plans.append(rows.sortWithinPartitions("event_date")))

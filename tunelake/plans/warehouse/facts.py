@@ -1,8 +1,8 @@
 """The fact table of plays and the wide table that joins it with all dimensions.
 
-No join here carries a hint. The dimensions are meant to be read from storage, so the planner knows
-their sizes: it broadcasts those below its threshold and shuffles the others, and adaptive
-execution then splits the partitions of hot users, artists and places.
+Both shuffle their plays once, however large the dimensions are, and come out grouped by day, as
+they are stored. Only the calendar, whose size is fixed, is always broadcast. The other dimensions
+are meant to be read from storage, so that the planner knows their sizes.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from tunelake.functions.clock import hour_start
 from tunelake.functions.text import clean_name
+from tunelake.operators.lookups import DayBatches
 from tunelake.plans.warehouse.users import lasting_rows, valid_on
 
 FACT_KEYS = ("date_key", "user_key", "location_key", "artist_key", "song_key")
 
+# What the fact table needs to know of a play.
+PLAYED = ("ts", "user_id", "artist", "song", "city", "state", "lat", "lon")
+
 # What the wide table shows of each dimension, beside its key.
 _USER = ("user_key", "first_name", "last_name", "gender", "level", "user_id", "current_row AS current_user_row")
 _SONG = ("song_id AS song_key", "duration AS song_duration", "tempo", "title AS song_name")
@@ -31,13 +35,13 @@ def with_catalogue_names(plays: DataFrame) -> DataFrame:
     return plays.withColumns({"artist_name": clean_name("artist"), "title": clean_name("song")})
 
 
-def with_user_key(plays: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the key of every history row of the play's user that is valid on its day, or null."""
-    periods = lasting_rows(users).select(
-        F.col("user_id").alias("period_user"), "row_activation_date", "row_expiration_date", "user_key"
-    )
-    on = (F.col("user_id") == F.col("period_user")) & valid_on(F.to_date("ts"))
-    return plays.join(periods, on, "left").drop("period_user", "row_activation_date", "row_expiration_date")
+def with_user_key(plays: DataFrame, users: DataFrame, key: Sequence[str] = ("user_id",)) -> DataFrame:
+    """Add the key of every history row that shares the play's ``key`` and is valid on its day, or null."""
+    renamed = {name: f"period_{name}" for name in key}
+    validity = ("row_activation_date", "row_expiration_date")
+    periods = lasting_rows(users).select(*key, *validity, "user_key").withColumnsRenamed(renamed)
+    on = [*(F.col(name) == F.col(other) for name, other in renamed.items()), valid_on(F.to_date("ts"))]
+    return plays.join(periods, on, "left").drop(*renamed.values(), *validity)
 
 
 def fact_streams(
@@ -51,13 +55,14 @@ def fact_streams(
     """Every play with its five keys, its time and its ``user_id``. A failed look-up leaves a null key."""
     places = dim_locations.selectExpr("city", "state_code state", "latitude lat", "longitude lon", "location_key")
     songs = dim_songs.selectExpr("artist_name", "title", "song_id song_key")
+    plays = DayBatches(with_catalogue_names(listen_events.select(*PLAYED)).drop("artist", "song"), "user_id")
     return (
-        with_catalogue_names(listen_events)
-        .join(dim_artists.select("artist_name", "artist_key"), "artist_name", "left")
-        .join(songs, ["artist_name", "title"], "left")
-        .join(places, ["city", "state", "lat", "lon"], "left")
-        .transform(with_user_key, dim_users)
-        .join(dim_datetime.select("date_hour", "date_key"), hour_start("ts") == F.col("date_hour"), "left")
+        plays.rows()
+        .transform(plays.look_up, dim_artists.select("artist_name", "artist_key"), ["artist_name"], "left")
+        .transform(plays.look_up, songs, ["artist_name", "title"], "left")
+        .transform(plays.look_up, places, ["city", "state", "lat", "lon"], "left")
+        .transform(with_user_key, *plays.entries(dim_users, ["user_id"]))
+        .join(F.broadcast(dim_datetime.select("date_hour", "date_key")), hour_start("ts") == F.col("date_hour"), "left")
         .select(*FACT_KEYS, "ts", "user_id")
     )
 
@@ -75,13 +80,15 @@ def wide_streams(
     A user who changes level twice in a day has a key twice; only the row that lasts takes part,
     so that the user's plays aren't doubled.
     """
+    plays = DayBatches(fact_streams.select(*FACT_KEYS, "ts"), "user_key")
     return (
-        fact_streams.selectExpr(*FACT_KEYS, "ts AS timestamp")
-        .join(lasting_rows(dim_users).selectExpr(*_USER), "user_key")
-        .join(dim_locations.selectExpr(*_PLACE), "location_key")
-        .join(dim_songs.selectExpr(*_SONG), "song_key")
-        .join(dim_artists.selectExpr(*_ARTIST), "artist_key")
-        .join(dim_datetime.selectExpr(*_HOUR), "date_key")
+        plays.rows()
+        .transform(plays.look_up, lasting_rows(dim_users).selectExpr(*_USER), ["user_key"])
+        .transform(plays.look_up, dim_locations.selectExpr(*_PLACE), ["location_key"])
+        .transform(plays.look_up, dim_songs.selectExpr(*_SONG), ["song_key"])
+        .transform(plays.look_up, dim_artists.selectExpr(*_ARTIST), ["artist_key"])
+        .join(F.broadcast(dim_datetime.selectExpr(*_HOUR)), "date_key")
+        .withColumnRenamed("ts", "timestamp")
     )
 
 

@@ -13,7 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunelake.execution import materialize_and_measure, release, side_by_side
+from tunelake.execution import cached, materialize_and_measure, release, side_by_side
 from tunelake.operators.combine import matching, missing_from
 from tunelake.plans.loads import Load, high_water_mark, on_days, run_load, staged_after
 from tunelake.plans.warehouse import dimensions, facts, users
@@ -68,10 +68,10 @@ def update_facts(
 
     def apply(load: Load) -> None:
         places = dimensions.dim_locations(load.new, fixed["state_codes"])
-        with _Reach(warehouse, load) as reach:
+        with _Reach(warehouse, load) as reach, cached(reach.plays.select(*facts.PLAYED)) as plays:
             side_by_side(warehouse.spark, reach.rewrite_histories, lambda: warehouse.table(LOCATIONS).merge(places))
             restated = facts.fact_streams(
-                reach.plays,
+                plays,
                 dim_datetime=fixed["dim_datetime"],
                 dim_users=warehouse.table(USERS).read(),
                 dim_locations=warehouse.table(LOCATIONS).read(),

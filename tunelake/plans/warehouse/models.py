@@ -23,12 +23,16 @@ SOURCES = ("listen_events", "songs", "state_codes")
 
 @dataclass(frozen=True)
 class Model:
-    """A stored table, the function that computes it from the named ``inputs``, and its main ``key``."""
+    """A stored table, the function that computes it from the named ``inputs``, and its main ``key``.
+
+    ``gathered`` marks a function whose rows are already grouped by the table's partitions.
+    """
 
     table: TableSpec
     logic: Callable[..., DataFrame]
     inputs: tuple[str, ...]
     key: str
+    gathered: bool = False
 
     @property
     def name(self) -> str:
@@ -114,6 +118,7 @@ FACT_STREAMS = Model(
     facts.fact_streams,
     inputs=("listen_events", *(model.name for model in DIMENSIONS)),
     key="user_key",
+    gathered=True,
 )
 WIDE_STREAMS = Model(
     TableSpec(
@@ -131,6 +136,7 @@ WIDE_STREAMS = Model(
     facts.wide_streams,
     inputs=("fact_streams", *(model.name for model in DIMENSIONS)),
     key="user_key",
+    gathered=True,
 )
 
 # Each layer needs only the sources and the layers before it.
@@ -174,7 +180,8 @@ def build_models(
             return
         table = warehouse.table(model.table)
         try:
-            table.replace(model.compute(warehouse.spark, _overlay(stored, sources, model.inputs)))
+            rows = model.compute(warehouse.spark, _overlay(stored, sources, model.inputs))
+            table.replace(rows, gather=not model.gathered)
         except Exception as error:
             log.exception("model %s failed", model.name)
             failed[model.name] = error
